@@ -1,0 +1,30 @@
+"""Deciding booking requests as they arrive."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ambula.plans.requests.bookings import booking_job
+from ambula.plans.scheduling.policies import DEFAULT_POLICY
+from ambula.sources.snapshot import open_snapshot
+from ambula.sources.store import Store
+from ambula.streaming.runtime import Pace, inbox_stream, run_batches
+
+
+def stream_bookings(
+    spark: SparkSession, source: str, output: str | None = None, policy: str = DEFAULT_POLICY, pace: Pace = Pace()
+) -> DataFrame:
+    """Decide each booking request against everything stored or accepted so far, and return all decisions.
+
+    A booking can lie any distance ahead, so what has been accepted cannot expire with a watermark. It lives in the
+    appointment table that each micro-batch commits to, and refusals go to ``refused_requests``. As long as requests
+    arrive in ``seq`` order, batch boundaries and restarts change no decision and no id. One that arrives late is
+    decided when it comes.
+    """
+    job = booking_job(policy)
+    store = Store(spark, output, seed=open_snapshot(spark, source))
+    stream = inbox_stream(spark, source, pace)
+    outcomes = run_batches(stream, partial(job.apply, store), store, job.outcomes_table, pace)
+    return outcomes.select("seq", "appt_id", "doctor_id", "error")

@@ -41,6 +41,12 @@ def register_views(spark: SparkSession, source: Source) -> None:
     _define(spark, tables, VIEWS)
 
 
+def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
+    """Answer a Spark SQL query over the tables and the reporting views."""
+    register_views(spark, source)
+    return spark.sql(query)
+
+
 def _above(spark: SparkSession, source: Source | None, view: str, **thresholds: int | Decimal) -> DataFrame:
     """The rows of a view that exceed all thresholds. Without a source, the view must be registered already."""
     if source is not None:

@@ -92,7 +92,9 @@ class Draft:
         """
         key = TABLES[table].key
         named = having(self.rows(table), requests if named_in is None else named_in, *key)
-        found = lookup(requests, named.select(*key, F.struct(*LIFETIME).alias("lifetime")), *key)
+        lifetimes = named.select(*key, F.struct(*LIFETIME).alias("lifetime"))
+        # A link has no id of its own, so nothing has kept it from being stored twice.
+        found = lookup(requests, lifetimes.distinct() if len(key) > 1 else lifetimes, *key)
         exists = F.col("lifetime").isNotNull() & is_alive("lifetime.")
         return found.select(*requests.columns, exists.alias(f"{table}_exists"))
 

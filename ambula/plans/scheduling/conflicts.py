@@ -84,12 +84,12 @@ def room_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The appointments that share a room with others at the same time, and with how many.
 
     Assigning a room never checks for this. The clashes are counted without being paired, so a hall that hosts
-    thousands of visits at once costs no more than as many quiet rooms.
+    thousands of visits at once costs no more than as many quiet rooms. A link that is stored twice counts once.
     """
     tables = open_tables(spark, source)
     stays = tables["appointment_room"].join(_lasting(tables).select("appt_id", "starts_at", "ends_at"), "appt_id")
     return (
-        count_overlaps(with_bounds(stays), "room_id")
+        count_overlaps(with_bounds(stays.distinct()), "room_id")
         .where("overlap_count > 0")
         .selectExpr("room_id", "appt_id", "starts_at", "ends_at", "overlap_count AS clash_count")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup, union_all
-from ambula.session import materialize
+from ambula.scratch import materialize
 
 MAX_QUEUE = 50_000
 

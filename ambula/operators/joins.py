@@ -27,7 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in ``others``. Either side may repeat a key any number of times."""
+    """The rows whose key occurs in ``others``. Either side may repeat a key any number of times.
+
+    Use it to cut a large table down before a batch is left-joined to it. An outer join cannot broadcast the side it
+    keeps and would shuffle the whole table, where this lets a small batch get by with a scan.
+    """
     return lookup(rows, others.select(*keys).distinct(), *keys, how="left_semi")
 
 
@@ -41,15 +45,6 @@ def flagged(rows: DataFrame, flag: str, members: DataFrame) -> DataFrame:
     return lookup(rows, members.withColumn(flag, F.lit(True)), *members.columns).fillna(False, [flag])
 
 
-def fetch(batch: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """Left-join a batch to a much larger table.
-
-    An outer join cannot broadcast the side it keeps, so it would shuffle the whole table. Cutting the table down to
-    the batch's keys first lets a small batch get by with a scan.
-    """
-    return lookup(batch, having(table, batch, *keys), *keys)
-
-
 def only_ids(rows: DataFrame, column: str, ids: Ids | None) -> DataFrame:
     """The rows whose ``column`` is in a list of ids, or in a DataFrame with that column. None keeps all rows."""
     if ids is None:

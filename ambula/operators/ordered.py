@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambula.session import materialize
+from ambula.scratch import materialize
 
 Combine = Callable[[str], Column]
 
@@ -69,12 +69,12 @@ def _scan(
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:
     """Add the column ``name`` with the numbers ``first``, ``first + 1`` and so on in ``order``, which must be unique.
 
-    The rows are sorted across the cluster and checkpointed, so a lost executor cannot change a number. Only one
+    The rows are sorted across the cluster and written down, so a lost executor cannot change a number. Only one
     count for each partition is collected.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = f"CAST(shiftright(_place, {_ROW_BITS}) AS int)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if len(placed.inputFiles()) > 1 else {}
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     number = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + _place % {1 << _ROW_BITS}"
     return placed.withColumn(name, F.expr(number)).drop("_place")

@@ -11,6 +11,7 @@ from ambula.functions.audit import AUDITED_COLUMN, AUDITED_TABLES, any_audit_det
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.ordered import along_numbers, number_rows, running
 from ambula.schema import INBOX, TABLES
+from ambula.scratch import workspace
 from ambula.sources.inbox import each_once, not_yet_in, row_changes
 from ambula.sources.snapshot import Source, Tables, open_snapshot, open_tables
 from ambula.sources.store import Edit, Store, Writes
@@ -46,7 +47,8 @@ def audit_trail(spark: SparkSession, source: str, output: str | None = None) ->
     origin = open_snapshot(spark, source)
     store = Store(spark, output, seed=origin)
     entries = not_yet_in(audit_entries(origin[INBOX]), store.tables, AUDIT_LOG)
-    return store.commit(audit_writes(store.tables, entries))[AUDIT_LOG].drop("seq")
+    with workspace(spark):
+        return store.commit(audit_writes(store.tables, entries))[AUDIT_LOG].drop("seq")
 
 
 def _audited_value(image: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ambula.operators.joins import flagged, having, lookup
 from ambula.operators.ordered import along_numbers, running
 from ambula.schema import INBOX
-from ambula.session import materialize
+from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import each_once, row_changes
 from ambula.sources.snapshot import Source, Tables, open_tables
 from ambula.sources.store import save
@@ -61,4 +61,5 @@ def bill_history(spark: SparkSession, source: Source, output: str | None = None)
     A version is valid from the change that made it to the bill's next change. A deletion ends a version and makes
     none. Times are the senders' own, so a lagging clock can put ``valid_to`` before ``valid_from``.
     """
-    return save(spark, output, bill_history=bill_versions(open_tables(spark, source)))["bill_history"]
+    with workspace(spark):
+        return save(spark, output, bill_history=bill_versions(open_tables(spark, source)))["bill_history"]

@@ -14,7 +14,8 @@ from ambula.functions.measures import money_or_zero, money_sum
 from ambula.operators.joins import having, lacking, union_all
 from ambula.plans.reports.revenue import billed_totals, billing_per_doctor
 from ambula.schema import INBOX, TABLES
-from ambula.session import in_parallel, materialize
+from ambula.scratch import materialize, workspace
+from ambula.session import in_parallel
 from ambula.sources.inbox import row_changes
 from ambula.sources.snapshot import Snapshot, Tables, open_snapshot
 from ambula.sources.store import Edit, Replace, Store, Writes
@@ -50,8 +51,9 @@ class Merge:
 
 def merge_changes(store: Store, table: str, inbox: DataFrame) -> Snapshot:
     """Merge the changes of ``appointment``, ``billing`` or ``prescription``, as a new version if any is news."""
-    merge = Merge(store.tables, table, inbox)
-    return store.tables if store.tables.version and merge.keys.isEmpty() else store.commit(merge.writes())
+    with workspace(store.spark):
+        merge = Merge(store.tables, table, inbox)
+        return store.tables if store.tables.version and merge.keys.isEmpty() else store.commit(merge.writes())
 
 
 def _merged_table(spark: SparkSession, source: str, output: str | None, table: str) -> DataFrame:
@@ -81,19 +83,8 @@ def _revenue_shift(tables: Tables, appointments: Merge, bills: Merge) -> DataFra
     return after.unionByName(undone).withColumn("billed_change", F.col("total_billed"))
 
 
-def refresh_doctor_billing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Keep the saved report ``doctor_billing`` current as bills and appointments change, and return it.
-
-    The first run saves the report of the snapshot. Every run then corrects it by the difference that the new
-    changes make, and commits it together with the merged tables. ``billed_change`` is the sum of those corrections.
-    """
-    origin = open_snapshot(spark, source)
-    store = Store(spark, output, seed=origin)
-    if DOCTOR_BILLING not in store.tables:
-        report = billing_per_doctor(spark, store.tables).drop("full_name")
-        store.commit({DOCTOR_BILLING: Replace(report.withColumn("billed_change", money_or_zero(F.lit(0))))})
-    tables, inbox = store.tables, origin[INBOX]
-    merges = in_parallel(spark, lambda table: Merge(tables, table, inbox), ["appointment", "billing"])
+def _refresh(tables: Tables, inbox: DataFrame) -> Writes:
+    merges = in_parallel(inbox.sparkSession, lambda table: Merge(tables, table, inbox), ["appointment", "billing"])
     appointments, bills = merges.values()
     shift = _revenue_shift(tables, appointments, bills).join(tables[DOCTOR_BILLING], "doctor_id", "left_semi")
     report = (
@@ -106,4 +97,19 @@ def refresh_doctor_billing(spark: SparkSession, source: str, output: str | None
             money_sum("billed_change").alias("billed_change"),
         )
     )
-    return store.commit(appointments.writes() | bills.writes() | {DOCTOR_BILLING: Replace(report)})[DOCTOR_BILLING]
+    return appointments.writes() | bills.writes() | {DOCTOR_BILLING: Replace(report)}
+
+
+def refresh_doctor_billing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Keep the saved report ``doctor_billing`` current as bills and appointments change, and return it.
+
+    The first run saves the report of the snapshot. Every run then corrects it by the difference that the new
+    changes make, and commits it together with the merged tables. ``billed_change`` is the sum of those corrections.
+    """
+    origin = open_snapshot(spark, source)
+    store = Store(spark, output, seed=origin)
+    if DOCTOR_BILLING not in store.tables:
+        report = billing_per_doctor(spark, store.tables).drop("full_name")
+        store.commit({DOCTOR_BILLING: Replace(report.withColumn("billed_change", money_or_zero(F.lit(0))))})
+    with workspace(spark):
+        return store.commit(_refresh(store.tables, origin[INBOX]))[DOCTOR_BILLING]

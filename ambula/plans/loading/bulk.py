@@ -14,9 +14,10 @@ from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, key_value, table_keys
 from ambula.operators.claims import winning_claims
 from ambula.operators.joins import flagged, having, lookup, union_all
 from ambula.plans.changes.audit import audit_writes
-from ambula.plans.loading.lines import clean_rows, screen_lines, staged
+from ambula.plans.loading.lines import clean_rows, stage_lines
 from ambula.schema import INBOX, TABLES, Table
-from ambula.session import in_parallel, materialize
+from ambula.scratch import materialize, workspace
+from ambula.session import in_parallel
 from ambula.sources.inbox import dump_lines, each_once, not_yet_in
 from ambula.sources.snapshot import Source, Tables, open_tables
 from ambula.sources.store import Edit, Store
@@ -34,7 +35,8 @@ def bulk_load(spark: SparkSession, source: Source, output: str | None = None) ->
     """
     store = Store(spark, output)
     lines = not_yet_in(each_once(dump_lines(open_tables(spark, source)[INBOX])), store.tables, LOAD_OUTCOMES)
-    with staged(screen_lines(lines)) as screened:
+    with workspace(spark):
+        screened = stage_lines(lines)
         judged: dict[str, DataFrame] = {}
         for generation in _generations():
             judged |= in_parallel(spark, partial(_judge, screened, store.tables, judged), generation)

@@ -6,15 +6,14 @@ and a value that does not fit its type apart from both.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambula.functions.rules import CHECK, COLUMN, MALFORMED, negative_amount_error
 from ambula.schema import DATE, ID, INT, MONEY, TABLES, TEXT, TIME, Field, Table
-from ambula.sources.folders import staging_folder
+from ambula.scratch import materialize
 
 # The only spellings that a dump may use for each type. The cast then rules out impossible dates and overflow.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -126,14 +125,10 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumns(checked).select(*lines.columns, "fields", error.alias("error"))
 
 
-@contextmanager
-def staged(screened: DataFrame) -> Iterator[DataFrame]:
-    """The screened lines, parsed once and laid out by table for as long as the block lasts."""
-    spark = screened.sparkSession
-    laid_out = screened.withColumn("clean_table", F.expr("if(error IS NULL, target, NULL)"))
-    with staging_folder(spark) as folder:
-        laid_out.write.partitionBy("clean_table").parquet(f"{folder}/lines")
-        yield spark.read.schema(laid_out.schema).parquet(f"{folder}/lines")
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Screen lines once, and lay the result out by table."""
+    screened = screen_lines(lines).withColumn("clean_table", F.expr("if(error IS NULL, target, NULL)"))
+    return materialize(screened, split_by="clean_table")
 
 
 def clean_rows(staged_lines: DataFrame, table: Table) -> DataFrame:

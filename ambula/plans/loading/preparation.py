@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ambula.functions.rules import MALFORMED, negative_amount_error
 from ambula.plans.loading.lines import IS_UNDATED, is_omitted, parse_lines, typed_columns
 from ambula.schema import INBOX, TABLES, Table
-from ambula.session import materialize
+from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import dump_lines, each_once
 from ambula.sources.snapshot import Source, open_tables
 from ambula.sources.store import save
@@ -43,11 +43,12 @@ def _lines(spark: SparkSession, source: Source, table: Table) -> DataFrame:
 
 def _save(prepared: DataFrame, output: str | None, table: Table, *extras: str) -> DataFrame:
     """Write the readable lines as ``<table>_prepared`` and those with an error as ``<table>_set_aside``."""
-    prepared = materialize(prepared.drop("fields").withColumn("record", F.expr("if(error IS NULL, NULL, record)")))
-    readable = prepared.where(f"error IS DISTINCT FROM '{MALFORMED}'").select("seq", *table.columns, *extras)
-    set_aside = prepared.where("error IS NOT NULL").select("seq", "record", "error")
-    results = {f"{table.name}_prepared": readable, f"{table.name}_set_aside": set_aside}
-    return save(prepared.sparkSession, output, **results)[f"{table.name}_prepared"]
+    spark, name = prepared.sparkSession, f"{table.name}_prepared"
+    with workspace(spark):
+        rows = materialize(prepared.drop("fields").withColumn("record", F.expr("if(error IS NULL, NULL, record)")))
+        readable = rows.where(f"error IS DISTINCT FROM '{MALFORMED}'").select("seq", *table.columns, *extras)
+        set_aside = rows.where("error IS NOT NULL").select("seq", "record", "error")
+        return save(spark, output, **{name: readable, f"{table.name}_set_aside": set_aside})[name]
 
 
 def load_prescription_defaults(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup
-from ambula.session import materialize
+from ambula.scratch import materialize
 from ambula.sources.snapshot import Snapshot, Tables
 from ambula.sources.store import save
 

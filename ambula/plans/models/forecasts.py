@@ -16,6 +16,7 @@ from ambula.defaults import TRAINING_CUTOFF
 from ambula.functions.text import has_status
 from ambula.functions.times import visit_minutes, wall_clock
 from ambula.plans.models.factors import FactorModel
+from ambula.scratch import workspace
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 CANCELLATION_MODEL = "cancellation_model"
@@ -65,8 +66,9 @@ def cancellation_risk(
         .withColumn("label", is_cancelled.cast("double"))
     )
     factors = ("complaint", "reason", "insured", "weekday", "hour", "doctor_id", "patient_id")
-    model = FactorModel.fit(examples, factors, fallback=0)
-    return score_cancellations(spark, tables, model.save(spark, output, CANCELLATION_MODEL), cutoff)
+    with workspace(spark):
+        saved = FactorModel.fit(examples, factors, fallback=0).save(spark, output, CANCELLATION_MODEL)
+    return score_cancellations(spark, tables, saved, cutoff)
 
 
 def score_durations(spark: SparkSession, source: Source, model: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
@@ -87,8 +89,9 @@ def visit_duration_estimate(
         .withColumn("label", visit_minutes().cast("double"))
         .where(_is_before(cutoff) & F.col("label").between(SHORTEST_VISIT, LONGEST_VISIT))
     )
-    model = FactorModel.fit(examples, ("complaint", "doctor_id", "reason"), fallback=_USUAL_VISIT)
-    # A few long visits pull the mean up, so the median is the estimate with the smallest typical error.
-    typical = model.predict(examples).selectExpr("percentile_approx(label / prediction, 0.5)").first()[0]
-    model = replace(model, base=model.base * (typical or 1))
-    return score_durations(spark, tables, model.save(spark, output, DURATION_MODEL), cutoff)
+    with workspace(spark):
+        model = FactorModel.fit(examples, ("complaint", "doctor_id", "reason"), fallback=_USUAL_VISIT)
+        # A few long visits pull the mean up, so the median is the estimate with the smallest typical error.
+        typical = model.predict(examples).selectExpr("percentile_approx(label / prediction, 0.5)").first()[0]
+        saved = replace(model, base=model.base * (typical or 1)).save(spark, output, DURATION_MODEL)
+    return score_durations(spark, tables, saved, cutoff)

@@ -14,7 +14,7 @@ from ambula.functions.audit import AUDITED_TABLES, DELETE, INSERT, UPDATE, audit
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.lifetimes import LIFETIME, is_alive
 from ambula.schema import TABLES
-from ambula.session import materialize
+from ambula.scratch import materialize
 from ambula.sources.layout import forms_of
 from ambula.sources.snapshot import Tables
 from ambula.sources.store import Edit, Replace, Writes
@@ -68,7 +68,7 @@ class Draft:
 
     def _stored(self, table: str) -> DataFrame:
         if table == _FORMS and table not in self.tables:
-            return forms_of(self.tables["medication_variant"])
+            return self.tables["medication_variant"].select(*TABLES[_FORMS].columns)
         return self.tables[table]
 
     def _removals_from(self, table: str) -> dict[str, DataFrame]:
@@ -135,7 +135,7 @@ class Draft:
         writes = {table: self._edit(table) for table in (*self.added, *self.updates, *self.shrinking_tables)}
         if "medication_variant" in writes and _FORMS not in self.tables:
             # A form outlives the variants that embed it, so from now on forms get a table of their own.
-            writes[_FORMS] = Replace(self.rows(_FORMS).drop(*LIFETIME))
+            writes[_FORMS] = Replace(forms_of(self.rows(_FORMS)))
         if self.removals:
             retired = self.removed.where("entity_name <> 'appointment_room'").groupBy("entity_name").max("entity_id")
             writes[RETIRED_IDS] = Edit(retired.toDF("table_name", "last_id"))

@@ -12,10 +12,10 @@ from ambula.operators.joins import lookup
 from ambula.plans.changes.audit import audit_writes
 from ambula.plans.requests.draft import Decision, Draft
 from ambula.schema import INBOX
-from ambula.session import materialize
+from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import not_yet_in, requests
 from ambula.sources.snapshot import Snapshot, open_snapshot
-from ambula.sources.store import Edit, Store
+from ambula.sources.store import Edit, Store, Writes
 
 REQUEST_LOG = "request_log"
 REFUSED_REQUESTS = "refused_requests"
@@ -48,20 +48,23 @@ class RequestJob:
         The same commit enters the requests in ``request_log``. So a run that stopped has applied nothing, and a
         run that is repeated, by this job or another, finds nothing left to apply.
         """
-        pending = materialize(not_yet_in(requests(inbox, *self.actions), store.tables, REQUEST_LOG))
-        if self.outcomes_table in store.tables and pending.isEmpty():
-            return store.tables
-        draft, outcomes = self.decide(Draft(store.tables), pending)
+        with workspace(store.spark):
+            pending = materialize(not_yet_in(requests(inbox, *self.actions), store.tables, REQUEST_LOG))
+            if self.outcomes_table in store.tables and pending.isEmpty():
+                return store.tables
+            return store.commit(self._writes(store.tables, pending))
+
+    def _writes(self, tables: Snapshot, pending: DataFrame) -> Writes:
+        draft, outcomes = self.decide(Draft(tables), pending)
         writes = draft.writes() | {
             self.outcomes_table: Edit(outcomes),
             REQUEST_LOG: Edit(outcomes.select(*_HEADER, "error")),
             REFUSED_REQUESTS: Edit(_refusals(pending, outcomes)),
         }
         changes = draft.audited_changes()
-        if changes is not None:
-            entries = lookup(changes, pending.selectExpr("seq", "sent_at AS performed_at"), "seq")
-            writes |= audit_writes(store.tables, entries)
-        return store.commit(writes)
+        if changes is None:
+            return writes
+        return writes | audit_writes(tables, lookup(changes, pending.selectExpr("seq", "sent_at AS performed_at"), "seq"))
 
 
 def _refusals(pending: DataFrame, outcomes: DataFrame) -> DataFrame:

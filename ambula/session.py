@@ -1,16 +1,14 @@
-"""Session settings, the cluster's shared folder, and running independent Spark actions side by side."""
+"""Session settings, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,32 +42,10 @@ def apply_preferred_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="ambula-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def scratch_location(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/ambula-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they outlive any executor and start a short plan."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run ``action`` on each item at once, so that small tables fill the cores a large one leaves idle."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        }
         return {item: future.result() for item, future in futures.items()}

@@ -8,8 +8,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from ambula.session import scratch_location
-
 
 class Folder:
     """A folder that may not exist yet."""
@@ -54,11 +52,11 @@ class Folder:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared folder, removed again when the block ends."""
-    folder = Folder(spark, scratch_location(spark))
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
+    """Make a folder with a new name inside ``parent``, and remove that folder again when the block ends."""
+    folder = Folder(spark, f"{parent}/ambula-work-{uuid.uuid4().hex}")
     folder._files.mkdirs(folder._path(""))
     try:
-        yield folder.location
+        yield folder
     finally:
         folder._files.delete(folder._path(""), True)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ambula.functions.times import month_label
 from ambula.operators.joins import lookup, union_all
-from ambula.session import in_parallel, scratch_location
+from ambula.scratch import new_location
+from ambula.session import in_parallel
 from ambula.sources.folders import Folder
 from ambula.sources.snapshot import MONTH_COLUMN, Manifests, Snapshot, TableFiles
 
@@ -55,7 +56,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str | None = None, seed: Snapshot | None = None) -> None:
         self.spark = spark
-        self._manifests = Manifests(spark, location or scratch_location(spark))
+        self._manifests = Manifests(spark, location or new_location(spark))
         self.location = self._manifests.location
         version = self._manifests.latest_version()
         committed = self._manifests.read(version).files if version else {}

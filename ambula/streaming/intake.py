@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.functions.rules import CHECK, NEGATIVE_AMOUNT
-from ambula.plans.loading.lines import clean_rows, screen_lines, staged
+from ambula.plans.loading.lines import clean_rows, stage_lines
 from ambula.schema import TABLES
+from ambula.scratch import workspace
 from ambula.sources.inbox import dump_lines, each_once, not_yet_in
 from ambula.sources.store import Edit, Replace, Store
 from ambula.streaming.runtime import Pace, inbox_stream, run_batches
@@ -21,7 +22,8 @@ INTAKE_COUNTS = "intake_counts"
 
 def land_lines(store: Store, lines: DataFrame) -> None:
     """Commit the lines that the store has not seen: their typed rows, the quarantine and the new counts."""
-    with staged(screen_lines(not_yet_in(each_once(lines), store.tables, INTAKE_LOG))) as screened:
+    with workspace(store.spark):
+        screened = stage_lines(not_yet_in(each_once(lines), store.tables, INTAKE_LOG))
         outcome = F.expr(f"if(error = '{NEGATIVE_AMOUNT}', '{CHECK}', coalesce(error, 'landed'))")
         judged = screened.select("seq", "sent_at", "target", "record", outcome.alias("outcome"))
         counts = judged.selectExpr("target", "outcome", "1L AS line_count")

@@ -14,6 +14,7 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def day_of(column: str) -> Column:
+    """The date of a time."""
     return F.col(column).cast("date")
 
 
@@ -33,6 +34,7 @@ def month_label(column: str) -> Column:
 
 
 def hour_start(column: str) -> Column:
+    """The start of the clock hour. ``date_trunc`` would shift the hour that summer time skips."""
     return F.expr(f"CAST(CAST({column} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({column}))")
 
 
@@ -41,6 +43,11 @@ def microseconds(column: str) -> Column:
     return F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 MICROSECOND")
 
 
+def time_at(column: str) -> Column:
+    """The inverse of :func:`microseconds`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {column}")
+
+
 def visit_minutes() -> Column:
     """An appointment's length, cut toward zero to whole minutes. Null while it has no end."""
     return F.expr("(ends_at - starts_at) DIV INTERVAL 1 MINUTE")

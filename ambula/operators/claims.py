@@ -19,22 +19,22 @@ def winning_claims(claims: DataFrame, *keys: str, max_queue: int = MAX_QUEUE) ->
 
     With one key the earliest claim on each value wins. With more, a claim that loses on one key leaves its other
     keys free for later claims, so winners are found in waves. Each wave takes the claims that are earliest on all
-    their keys and drops whatever those beat. That alone would unpick a long chain one link at a time, so the later
-    waves also walk the ``max_queue`` earliest claims in order.
+    their keys and drops whatever those beat, until what is left fits a queue that one task walks in order. That
+    alone would unpick a long chain one link at a time, so later waves also walk the ``max_queue`` earliest claims.
     """
     claims = claims.select("seq", *keys)
     if len(keys) == 1:
         return claims.groupBy(*keys).agg(F.min("seq").alias("seq"))
     waves = []
-    while not waves or not claims.isEmpty():
+    while not waves or claims.count() > max_queue:
         winners = _earliest_on_all_keys(claims, keys)
         if waves:
-            winners = winners.unionByName(_walk_earliest(claims, keys, max_queue))
+            winners = winners.union(_walk(claims.orderBy("seq").limit(max_queue)).select("seq"))
         waves.append(materialize(claims.join(winners, "seq", "left_semi")))
         for key in keys:
             claims = lookup(claims, waves[-1].select(key), key, how="left_anti")
-        claims = materialize(claims)
-    return union_all(waves)
+        claims = materialize(claims.select("seq", *keys))
+    return union_all([*waves, _walk(claims)])
 
 
 def _earliest_on_all_keys(claims: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -42,16 +42,17 @@ def _earliest_on_all_keys(claims: DataFrame, keys: tuple[str, ...]) -> DataFrame
     return earliest.groupBy("seq").count().where(F.col("count") == len(keys)).select("seq")
 
 
-def _walk_earliest(claims: DataFrame, keys: tuple[str, ...], max_queue: int) -> DataFrame:
+def _walk(queue: DataFrame) -> DataFrame:
+    """The winners among a bounded number of claims."""
+
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         taken = set()
         for batch in batches:
-            winners = []
-            for seq, *values in zip(*batch.to_pydict().values()):
-                if taken.isdisjoint(values):
-                    taken.update(values)
-                    winners.append(seq)
-            yield pa.record_batch({"seq": pa.array(winners, pa.int64())})
-
-    earliest = claims.orderBy("seq").limit(max_queue).coalesce(1).sortWithinPartitions("seq")
-    return earliest.select("seq", *(F.to_json(F.struct(key)).alias(key) for key in keys)).mapInArrow(walk, "seq bigint")
+            wins = []
+            for _, *values in zip(*batch.to_pydict().values()):
+                wins.append(taken.isdisjoint(enumerate(values)))
+                if wins[-1]:
+                    taken.update(enumerate(values))
+            yield batch.filter(pa.array(wins, pa.bool_()))
+
+    return queue.coalesce(1).sortWithinPartitions("seq").mapInArrow(walk, queue.schema)

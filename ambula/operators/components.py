@@ -1,23 +1,70 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
+"""Connected components of a graph that falls into blocks, such as the records of each name."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup, union_all
+from ambula.operators.skew import Keys
 from ambula.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with the lowest node connected to it as its ``component``.
+def connected_components(edges: DataFrame, blocks: Keys) -> DataFrame:
+    """Each ``node`` that has an edge, with its ``component``, named after the lowest node in it, and that ``size``.
 
     Args:
-        edges: the columns ``node`` and ``lower``, a smaller node, and ``block``, any label that connected edges
-            share. A block leaves the loop as soon as it is solved, so long chains do not hold up the rest.
+        edges: the 64-bit columns ``node`` and ``lower``, a smaller node.
+        blocks: columns whose values all connected edges share.
+
+    A calm block is solved by union-find inside a task. A crowded one is contracted across the cluster, in a number
+    of steps that grows with the logarithm of its longest chain, and no step gathers a node's neighbours.
+    """
+    return blocks.apart(edges, lambda part, keys: (_contract if keys.crowded else _union_find)(part, keys.columns))
+
+
+def _union_find(edges: DataFrame, block: tuple[str, ...]) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = parents[parent]
+                node = parents[node]
+            return node
+
+        def solved() -> pa.RecordBatch:
+            nodes = list(parents)
+            components = list(map(root, nodes))
+            sizes = Counter(components)
+            parents.clear()
+            columns = {"node": nodes, "component": components, "size": [sizes[lowest] for lowest in components]}
+            return pa.record_batch({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+        current = None
+        for batch in batches:
+            for node, lower, *label in zip(*batch.to_pydict().values()):
+                if label != current and len(parents) > batch.num_rows:
+                    yield solved()
+                current = label
+                lowest, highest = sorted((root(node), root(lower)))
+                parents[highest] = lowest
+        yield solved()
+
+    in_blocks = edges.select("node", "lower", *block).sortWithinPartitions(*block)
+    return in_blocks.mapInArrow(solve, "node bigint, component bigint, size bigint")
+
+
+def _contract(edges: DataFrame, block: tuple[str, ...]) -> DataFrame:
+    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars are left.
 
-    The number of steps grows with the logarithm of the longest chain, and no step gathers a node's neighbours.
+    A block leaves the loop as soon as it is solved, so long chains do not hold up the rest.
     """
+    edges = edges.select(F.xxhash64(*block).alias("block"), "node", "lower")
     solved = []
     while True:
         edges = edges.distinct()
@@ -27,7 +74,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         edges = _small_star(_large_star(edges))
-    return union_all(solved).selectExpr("explode(array(node, lower)) AS node", "lower AS component").distinct()
+    rays = union_all(solved).selectExpr("node", "lower AS component")
+    stars = rays.groupBy("component").agg(F.expr("count(*) + 1 AS size"))
+    return stars.selectExpr("component AS node", "*").unionByName(lookup(rays, stars, "component"))
 
 
 def _unsolved_blocks(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running aggregates and consecutive numbers that never sort a whole key, or a whole table, in one task."""
+"""Running aggregates and consecutive numbers that never sort a crowded key, or a whole table, in one task."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ambula.operators.joins import lookup
+from ambula.operators.skew import Keys
 from ambula.scratch import materialize
 
 Combine = Callable[[str], Column]
@@ -19,51 +21,70 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class Axis:
-    """A column to order by, and SQL expressions that cut its values into nested ranges, widest first."""
+    """An integer column without nulls to order by.
+
+    Attributes:
+        block_bits: how a crowded key is cut along the axis: into blocks of ``2**block_bits[0]`` values, those into
+            groups of ``2**block_bits[1]`` blocks, and so on.
+        has_ties: whether rows of one key can share a value. If so, rows with a null key get no defined result.
+    """
 
     column: str
-    blocks: tuple[str, ...]
+    block_bits: tuple[int, ...]
+    has_ties: bool = False
     descending: bool = False
 
 
 def along_numbers(column: str, descending: bool = False) -> Axis:
-    """An axis for 64-bit integers. However they are spread, no window sees more than 2**24 rows."""
-    return Axis(column, (f"shiftright({column}, 40)", f"shiftright({column}, 18)"), descending)
-
+    """An axis for unique 64-bit integers. However they are spread, no window sees more than 2**24 rows."""
+    return Axis(column, (18, 22), descending=descending)
 
-def along_time(column: str) -> Axis:
-    """An axis for times in microseconds. A window sees the instants of 19 hours, or one row for every 19 hours."""
-    return Axis(column, (f"shiftright({column}, 36)",))
 
-
-def running(rows: DataFrame, keys: Sequence[str], axis: Axis, **measures: tuple[Combine, Column]) -> DataFrame:
+def running(rows: DataFrame, keys: Keys, axis: Axis, **measures: tuple[Combine, Column]) -> DataFrame:
     """Add to each row aggregates over the rows of its key that come strictly before it on ``axis``.
 
-    A measure is ``name=(combine, value)``, where ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. It is null on a
-    key's first row. Within a key, the axis column must be unique and not null.
-
-    A plain window would give each key to one task. Here a window covers one block of the axis, and begins with one
-    extra row that sums up the key's earlier blocks.
+    A measure is ``name=(combine, value)``, where ``combine`` is ``F.sum``, ``F.min`` or ``F.max``. It is null where
+    no row comes before. Calm keys get a plain window, and crowded ones a window for each block of the axis.
     """
-    blocks = {f"_block{level}": F.expr(block) for level, block in enumerate(axis.blocks)}
     values = {name: value for name, (_, value) in measures.items()}
     combiners = {name: combine for name, (combine, _) in measures.items()}
-    prepared = rows.withColumns(blocks | values)
-    return _scan(prepared, keys, [*blocks, axis.column], axis.descending, combiners).drop(*blocks)
-
-
-def _scan(
-    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], descending: bool, combiners: Mapping[str, Combine]
-) -> DataFrame:
-    *blocks, position = levels
-    if blocks:
-        totals = rows.groupBy(*keys, *blocks).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
-        carried = _scan(totals, keys, blocks, descending, combiners).dropna(how="all", subset=list(combiners))
-        rows = rows.unionByName(carried, allowMissingColumns=True)
-    order = F.desc_nulls_first(position) if descending else F.asc_nulls_first(position)
-    earlier = Window.partitionBy(*keys, *blocks).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = rows.withColumns({name: combine(name).over(earlier) for name, combine in combiners.items()})
-    return scanned.where(f"{position} IS NOT NULL")
+
+    def scan(part: DataFrame, part_keys: Keys) -> DataFrame:
+        valued = part.withColumns(values)
+        if not part_keys.crowded:
+            return _over_earlier_rows(valued, keys.columns, axis, combiners)
+        if not axis.has_ties:
+            return _in_blocks(valued, keys.columns, axis, combiners)
+        # Any number of rows can share a place, so each place is scanned once and its rows look the result up.
+        place = [*keys.columns, axis.column]
+        scanned = _in_blocks(_combined(valued, place, combiners), keys.columns, axis, combiners)
+        return lookup(part.drop(*measures), scanned, *place).select(*valued.columns)
+
+    return keys.apart(rows, scan)
+
+
+def _combined(rows: DataFrame, group: Sequence[str], combiners: Mapping[str, Combine]) -> DataFrame:
+    return rows.groupBy(*group).agg(*(combine(name).alias(name) for name, combine in combiners.items()))
+
+
+def _over_earlier_rows(rows: DataFrame, keys: Sequence[str], axis: Axis, combiners: Mapping[str, Combine]) -> DataFrame:
+    order = F.desc_nulls_first(axis.column) if axis.descending else F.asc_nulls_first(axis.column)
+    ordered = Window.partitionBy(*keys).orderBy(order)
+    earlier = (ordered.rangeBetween if axis.has_ties else ordered.rowsBetween)(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: combine(name).over(earlier) for name, combine in combiners.items()})
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], axis: Axis, combiners: Mapping[str, Combine]) -> DataFrame:
+    """Scan each block by itself, beginning with one extra row that sums up the key's earlier blocks."""
+    if not axis.block_bits:
+        return _over_earlier_rows(rows, keys, axis, combiners)
+    blocks = Axis(f"{axis.column}_block", axis.block_bits[1:], descending=axis.descending)
+    block = [*keys, blocks.column]
+    rows = rows.withColumn(blocks.column, F.shiftright(axis.column, axis.block_bits[0]))
+    carried = _in_blocks(_combined(rows, block, combiners), keys, blocks, combiners)
+    positions = Axis(axis.column, (), descending=axis.descending)
+    scanned = _over_earlier_rows(rows.unionByName(carried, allowMissingColumns=True), block, positions, combiners)
+    return scanned.where(f"{axis.column} IS NOT NULL").drop(blocks.column)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first: int = 1) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ambula.functions.audit import AUDITED_COLUMN, AUDITED_TABLES, any_audit_details
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.ordered import along_numbers, number_rows, running
+from ambula.operators.skew import measure_keys
 from ambula.schema import INBOX, TABLES
 from ambula.scratch import workspace
-from ambula.sources.inbox import each_once, not_yet_in, row_changes
+from ambula.sources.inbox import each_once, new_messages, row_changes
 from ambula.sources.snapshot import Source, Tables, open_snapshot, open_tables
 from ambula.sources.store import Edit, Store, Writes
 
@@ -21,8 +22,8 @@ AUDIT_COLUMNS = ("entity_name", "entity_id", "action", "performed_at", "details"
 
 
 def audit_entries(inbox: DataFrame) -> DataFrame:
-    """One unnumbered audit row, with its ``seq``, for each row change of a batch or a stream."""
-    return each_once(
+    """An unnumbered audit row, with its ``seq``, for each delivery of a row change in a batch or a stream."""
+    return (
         row_changes(inbox, *AUDITED_TABLES)
         .withColumn("details", any_audit_details())
         .withColumnsRenamed({"target": "entity_name", "sent_at": "performed_at"})
@@ -42,13 +43,19 @@ def audit_writes(tables: Tables, entries: DataFrame, order: Sequence[Column | st
     return {AUDIT_LOG: Edit(numbered.select("log_id", *AUDIT_COLUMNS, "seq"))}
 
 
+def log_entries(store: Store, entries: DataFrame) -> Snapshot:
+    """Commit those of :func:`audit_entries` that the store's audit log does not hold yet."""
+    unlogged = new_messages(entries, store.tables, AUDIT_LOG)
+    if AUDIT_LOG in store.tables and unlogged.isEmpty():
+        return store.tables
+    with workspace(store.spark):
+        return store.commit(audit_writes(store.tables, unlogged, order=["seq"]))
+
+
 def audit_trail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Log the row changes that the audit log does not hold yet, even updates that changed nothing. Returns the log."""
     origin = open_snapshot(spark, source)
-    store = Store(spark, output, seed=origin)
-    entries = not_yet_in(audit_entries(origin[INBOX]), store.tables, AUDIT_LOG)
-    with workspace(spark):
-        return store.commit(audit_writes(store.tables, entries))[AUDIT_LOG].drop("seq")
+    return log_entries(Store(spark, output, seed=origin), audit_entries(origin[INBOX]))[AUDIT_LOG].drop("seq")
 
 
 def _audited_value(image: str) -> str:
@@ -79,10 +86,9 @@ def change_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
     the change saw is not the one that the row had.
     """
     tables = open_tables(spark, source)
+    delivered = row_changes(tables[INBOX], *AUDITED_TABLES).where("entity_id IS NOT NULL")
     changes = each_once(
-        row_changes(tables[INBOX], *AUDITED_TABLES)
-        .where("entity_id IS NOT NULL")
-        .selectExpr(
+        delivered.selectExpr(
             "seq",
             "target",
             "entity_id",
@@ -92,14 +98,15 @@ def change_feed_gaps(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     left_behind = F.expr("struct(seq, struct(action <> 'DELETE' AS present, new_value AS value) AS state)")
-    chained = running(changes, ["target", "entity_id"], along_numbers("seq"), previous=(F.max, left_behind))
+    changed_rows = measure_keys(delivered, "target", "entity_id")
+    chained = running(changes, changed_rows, along_numbers("seq"), previous=(F.max, left_behind))
     problem = """
         CASE WHEN action = 'INSERT' THEN if(state.present, 'insert_of_present', NULL)
              WHEN state.present IS NOT TRUE THEN 'change_of_absent'
              WHEN state.value IS DISTINCT FROM old_value THEN 'stale_value' END
     """
     return (
-        lookup(chained, _stored_states(tables, changes), "target", "entity_id")
+        lookup(chained, _stored_states(tables, delivered), "target", "entity_id")
         .withColumn("state", F.coalesce("previous.state", "stored"))
         .selectExpr("seq", "target", "entity_id", f"{problem} AS problem")
         .where("problem IS NOT NULL")

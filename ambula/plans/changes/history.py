@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ambula.operators.joins import flagged, having, lookup
 from ambula.operators.ordered import along_numbers, running
+from ambula.operators.skew import measure_keys
 from ambula.schema import INBOX
 from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import each_once, row_changes
@@ -39,7 +40,7 @@ def bill_versions(tables: Tables) -> DataFrame:
     )
     looking_ahead = running(
         changes,
-        ["bill_id"],
+        measure_keys(changes, "bill_id"),
         along_numbers("seq", descending=True),
         later_versions=(F.sum, F.expr("if(is_version, 1, 0)")),
         next_change=(F.min, F.struct("seq", "sent_at")),

@@ -24,13 +24,13 @@ DOCTOR_BILLING = "doctor_billing"
 
 
 class Merge:
-    """The net effect that a batch of messages has on one table."""
+    """The net effect that a batch of row changes has on their table: the ``keys`` that change, and the ``new_rows``."""
 
-    def __init__(self, tables: Tables, table: str, inbox: DataFrame) -> None:
+    def __init__(self, tables: Tables, table: str, changes: DataFrame) -> None:
         self._table = table
         self._positions = f"{table}_positions"
         key = TABLES[table].id_column
-        changes = row_changes(inbox, table).where("entity_id IS NOT NULL").withColumnRenamed("entity_id", key)
+        changes = changes.where("entity_id IS NOT NULL").withColumnRenamed("entity_id", key)
         latest = changes.groupBy(key).agg(
             F.max("seq").alias("seq"), F.expr("max_by(if(action = 'DELETE', NULL, new), seq) AS new")
         )
@@ -46,19 +46,20 @@ class Merge:
         return lacking(rows, self.keys, *self.keys.columns).unionByName(self.new_rows.select(*rows.columns))
 
     def writes(self) -> Writes:
+        """What a store must do to hold the merged table and remember how far each row has been merged."""
         return {self._table: Edit(self.new_rows, [self.keys]), self._positions: Edit(self._latest.drop("new"))}
 
 
-def merge_changes(store: Store, table: str, inbox: DataFrame) -> Snapshot:
+def merge_changes(store: Store, changes: DataFrame, table: str) -> Snapshot:
     """Merge the changes of ``appointment``, ``billing`` or ``prescription``, as a new version if any is news."""
     with workspace(store.spark):
-        merge = Merge(store.tables, table, inbox)
+        merge = Merge(store.tables, table, changes)
         return store.tables if store.tables.version and merge.keys.isEmpty() else store.commit(merge.writes())
 
 
 def _merged_table(spark: SparkSession, source: str, output: str | None, table: str) -> DataFrame:
     origin = open_snapshot(spark, source)
-    return merge_changes(Store(spark, output, seed=origin), table, origin[INBOX])[table]
+    return merge_changes(Store(spark, output, seed=origin), row_changes(origin[INBOX], table), table)[table]
 
 
 def merge_appointment_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -84,8 +85,9 @@ def _revenue_shift(tables: Tables, appointments: Merge, bills: Merge) -> DataFra
 
 
 def _refresh(tables: Tables, inbox: DataFrame) -> Writes:
-    merges = in_parallel(inbox.sparkSession, lambda table: Merge(tables, table, inbox), ["appointment", "billing"])
-    appointments, bills = merges.values()
+    appointments, bills = in_parallel(
+        inbox.sparkSession, lambda table: Merge(tables, table, row_changes(inbox, table)), ["appointment", "billing"]
+    ).values()
     shift = _revenue_shift(tables, appointments, bills).join(tables[DOCTOR_BILLING], "doctor_id", "left_semi")
     report = (
         tables[DOCTOR_BILLING]

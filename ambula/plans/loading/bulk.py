@@ -1,30 +1,35 @@
-"""Loading a whole dump under all declared rules."""
+"""Loading a whole dump under all declared rules.
+
+Lines are parsed and screened once. Which of the faultless ones load is then worked out from their keys alone, a
+generation of tables at a time, so the records themselves go through no join with their parents.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.functions.audit import AUDITED_TABLES, INSERT, audit_details
-from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, key_value, table_keys
+from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, comparable, table_keys
 from ambula.operators.claims import winning_claims
-from ambula.operators.joins import flagged, having, lookup, union_all
+from ambula.operators.joins import having, lookup, union_all
 from ambula.plans.changes.audit import audit_writes
 from ambula.plans.loading.lines import clean_rows, stage_lines
-from ambula.schema import INBOX, TABLES, Table
+from ambula.schema import INBOX, TABLES, Field, Table
 from ambula.scratch import materialize, workspace
-from ambula.session import in_parallel
-from ambula.sources.inbox import dump_lines, each_once, not_yet_in
+from ambula.sources.inbox import dump_lines, new_messages
 from ambula.sources.snapshot import Source, Tables, open_tables
-from ambula.sources.store import Edit, Store
+from ambula.sources.store import Edit, Store, Writes
 
 LOAD_OUTCOMES = "load_outcomes"
 LOAD_QUARANTINE = "load_quarantine"
 
+# The ``seq`` at which the rows that are there before the load count as loaded.
+_BEFORE_THE_DUMP = -(2**63)
+
 
 def bulk_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Load a dump into the fifteen declared tables at ``output``, and return each line's error, null if it loaded.
@@ -34,23 +39,56 @@ def bulk_load(spark: SparkSession, source: Source, output: str | None = None) ->
     history. Everything is one commit, and a later run loads only new lines, on top of the rows already there.
     """
     store = Store(spark, output)
-    lines = not_yet_in(each_once(dump_lines(open_tables(spark, source)[INBOX])), store.tables, LOAD_OUTCOMES)
+    lines = new_messages(dump_lines(open_tables(spark, source)[INBOX]), store.tables, LOAD_OUTCOMES)
     with workspace(spark):
-        screened = stage_lines(lines)
-        judged: dict[str, DataFrame] = {}
-        for generation in _generations():
-            judged |= in_parallel(spark, partial(_judge, screened, store.tables, judged), generation)
-        loaded = {name: rows.where("error IS NULL") for name, rows in judged.items()}
-        key_errors = union_all(rows.selectExpr("seq", "error AS key_error") for rows in judged.values()).dropna()
-        outcomes = screened.join(key_errors, "seq", "left").selectExpr(
-            "seq", "target", "record", "coalesce(error, key_error) AS error"
-        )
-        writes = {name: Edit(rows.select(*TABLES[name].columns)) for name, rows in loaded.items()} | {
-            LOAD_OUTCOMES: Edit(outcomes.drop("record")),
-            LOAD_QUARANTINE: Edit(outcomes.where("error IS NOT NULL")),
-        }
-        audit = audit_writes(store.tables, _audit_entries(loaded), order=["load_order", "seq"])
-        return store.commit(writes | audit)[LOAD_OUTCOMES]
+        staged = stage_lines(lines, own_keys=_per_table(_own_keys), parent_keys=_per_table(_parent_keys))
+        if LOAD_OUTCOMES not in store.tables or not staged.isEmpty():
+            store.commit(_writes(store.tables, staged))
+    return store.tables[LOAD_OUTCOMES]
+
+
+def _writes(tables: Tables, staged: DataFrame) -> Writes:
+    refusals = _key_errors(staged, _key_holders(staged, tables))
+    loaded = {name: clean_rows(staged, table).join(refusals, "seq", "left_anti") for name, table in TABLES.items()}
+    outcomes = staged.join(refusals, "seq", "left").selectExpr(
+        "seq", "target", "record", "coalesce(error, key_error) AS error"
+    )
+    return {
+        LOAD_OUTCOMES: Edit(outcomes.drop("record")),
+        LOAD_QUARANTINE: Edit(outcomes.where("error IS NOT NULL")),
+        **{name: Edit(rows.select(*TABLES[name].columns)) for name, rows in loaded.items()},
+        **audit_writes(tables, _audit_entries(loaded), order=["load_order", "seq"]),
+    }
+
+
+def _line_value(field: Field) -> Column:
+    return F.expr(f"try_cast(fields['{field.name}'] AS {field.type})")
+
+
+def _key(table: str, fields: Iterable[Field], value: Callable[[Field], Column]) -> Column:
+    """A key as text that no other table or key can produce. It is null if one of its values is."""
+    parts = (part for field in fields for part in (F.lit(f" {field.name}="), comparable(field, value(field))))
+    return F.concat(F.lit(table), *parts)
+
+
+def _own_keys(table: Table, value: Callable[[Field], Column] = _line_value) -> list[Column]:
+    """The primary key, and then the unique key if the table has one."""
+    return [_key(table.name, fields, value) for fields in table_keys(table).values()]
+
+
+def _parent_keys(table: Table) -> list[Column]:
+    return [_key(field.parent, [field], _line_value) for field in table.foreign_keys]
+
+
+def _per_table(keys: Callable[[Table], list[Column]]) -> Column:
+    """The array of ``keys`` of a faultless line's table."""
+    arrays = {name: keys(table) for name, table in TABLES.items()}
+    branches = (F.when(F.expr(f"clean_table = '{name}'"), F.array(*array)) for name, array in arrays.items() if array)
+    return F.coalesce(*branches)
+
+
+def _each_key(lines: DataFrame, keys: str) -> DataFrame:
+    return lines.selectExpr("seq", f"explode({keys}) AS key").where("key IS NOT NULL")
 
 
 def _generations() -> Iterator[tuple[str, ...]]:
@@ -63,39 +101,51 @@ def _generations() -> Iterator[tuple[str, ...]]:
         order.done(*ready)
 
 
-def _judge(screened: DataFrame, stored: Tables, judged: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """One table's faultless lines as typed rows, with the ``error`` that their keys give them.
+def _key_holders(staged: DataFrame, tables: Tables) -> DataFrame:
+    """Each ``key`` that ends up loaded, with the ``seq`` of the line that holds it.
 
     Only a line that loads holds its keys, so an orphan makes no later line a duplicate.
     """
-    table = TABLES[name]
-    keys = {f"{rule}_key": key_value(fields) for rule, fields in table_keys(table).items()}
-    lines = clean_rows(screened, table).withColumns(keys)
-    rows = _flag_orphans(lines, table, stored, judged).withColumn("is_repeat", F.lit(False))
-    if name in stored:
-        for key, value in keys.items():
-            taken = having(stored[name].select(value.alias(key)), lines, key).distinct()
-            rows = flagged(rows, "is_taken", taken).withColumn("is_repeat", F.expr("is_repeat OR is_taken"))
-            rows = rows.drop("is_taken")
-    if table.foreign_keys or name in stored:
-        rows = materialize(rows)
-    winners = winning_claims(rows.where("NOT is_orphan AND NOT is_repeat"), *keys)
-    for key in keys:
-        rows = lookup(rows, winners.selectExpr(key, f"seq AS {key}_won_at"), key)
-    is_duplicate = " OR ".join(["is_repeat", *(f"{key}_won_at < seq" for key in keys)])
-    error = f"CASE WHEN {is_duplicate} THEN '{DUPLICATE}' WHEN is_orphan THEN '{FOREIGN_KEY}' END AS error"
-    return materialize(rows.selectExpr("seq", "sent_at", *table.columns, error))
-
-
-def _flag_orphans(lines: DataFrame, table: Table, stored: Tables, judged: Mapping[str, DataFrame]) -> DataFrame:
-    rows = lines
-    for key in table.foreign_keys:
-        parents = judged[key.parent].where("error IS NULL").select(key.name)
-        if key.parent in stored:
-            parents = parents.union(having(stored[key.parent].select(key.name), lines, key.name))
-        rows = flagged(rows, f"has_{key.parent}", parents)
-    unmet = (f"({key.name} IS NOT NULL AND NOT has_{key.parent})" for key in table.foreign_keys)
-    return rows.withColumn("is_orphan", F.expr(" OR ".join(unmet) or "false"))
+    stored = _stored_holders(staged, tables)
+    holders = [] if stored is None else [stored]
+    for generation in _generations():
+        lines = staged.where(F.col("clean_table").isin(*generation))
+        claims = lines.selectExpr("seq", "own_keys[0] AS primary_key", "get(own_keys, 1) AS unique_key")
+        if holders:
+            orphans = lookup(_each_key(lines, "parent_keys"), union_all(holders), "key", how="left_anti")
+            claims = claims.join(orphans, "seq", "left_anti")
+        if stored is not None:
+            repeats = lookup(_each_key(lines, "own_keys"), stored, "key", how="left_semi")
+            claims = claims.join(repeats, "seq", "left_anti")
+        held = winning_claims(claims.where("unique_key IS NULL"), "primary_key").selectExpr("seq", "primary_key AS key")
+        if any(TABLES[name].unique for name in generation):
+            winners = winning_claims(claims.where("unique_key IS NOT NULL"), "primary_key", "unique_key")
+            held = held.unionByName(_each_key(winners, "array(primary_key, unique_key)"))
+        holders.append(materialize(held))
+    return union_all(holders)
+
+
+def _stored_holders(staged: DataFrame, tables: Tables) -> DataFrame | None:
+    """The keys of rows that earlier runs have loaded, as far as the lines name them. None on the first run."""
+    keys = [
+        tables[name].select(F.explode(F.array(*_own_keys(table, lambda field: F.col(field.name)))).alias("key"))
+        for name, table in TABLES.items()
+        if name in tables
+    ]
+    if not keys:
+        return None
+    named = _each_key(staged, "own_keys").unionByName(_each_key(staged, "parent_keys"))
+    return materialize(having(union_all(keys), named, "key").distinct().withColumn("seq", F.lit(_BEFORE_THE_DUMP)))
+
+
+def _key_errors(staged: DataFrame, holders: DataFrame) -> DataFrame:
+    """The faultless lines that do not load. Unless an earlier line holds one of their keys, they lack a parent."""
+    return materialize(
+        lookup(_each_key(staged, "own_keys"), holders.withColumnRenamed("seq", "holder"), "key")
+        .where("holder IS DISTINCT FROM seq")
+        .groupBy("seq")
+        .agg(F.expr(f"if(min(holder) < seq, '{DUPLICATE}', '{FOREIGN_KEY}') AS key_error"))
+    )
 
 
 def _audit_entries(loaded: Mapping[str, DataFrame]) -> DataFrame:

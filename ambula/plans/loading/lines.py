@@ -125,10 +125,10 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).withColumns(checked).select(*lines.columns, "fields", error.alias("error"))
 
 
-def stage_lines(lines: DataFrame) -> DataFrame:
-    """Screen lines once, and lay the result out by table."""
+def stage_lines(lines: DataFrame, **extras: Column) -> DataFrame:
+    """Screen lines once, add ``extras``, and lay them out by ``clean_table``, the target of a faultless line."""
     screened = screen_lines(lines).withColumn("clean_table", F.expr("if(error IS NULL, target, NULL)"))
-    return materialize(screened, split_by="clean_table")
+    return materialize(screened.withColumns(extras), split_by="clean_table")
 
 
 def clean_rows(staged_lines: DataFrame, table: Table) -> DataFrame:

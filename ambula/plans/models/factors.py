@@ -5,13 +5,14 @@ can be as many effects as there are patients, so they are fitted by grouping, sa
 no coefficient vector or vocabulary is ever collected.
 
 A level's effect is its observed total over its expected total, drawn toward 1 by credibility weighting (Bühlmann
-and Straub, 1970). How strongly is estimated from the data, so a factor that explains nothing has no effect.
+and Straub, 1970). How strongly is estimated from the data, and a factor that explains nothing is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,33 +25,36 @@ from ambula.sources.store import save
 
 @dataclass(frozen=True)
 class FactorModel:
-    """``effects`` holds, for each factor column, a DataFrame of ``level`` and ``effect``. Null is a level too."""
+    """``effects`` holds, for each factor column, a DataFrame of ``level`` and ``effect``."""
 
     base: float
     effects: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, examples: DataFrame, factors: Sequence[str], fallback: float) -> FactorModel:
-        """Fit the non-negative column ``label``; each factor explains what the ones before it left over.
+    def fit(cls, examples: DataFrame, stages: Sequence[Sequence[str]], fallback: float) -> FactorModel:
+        """Fit the non-negative column ``label``.
 
-        ``fallback`` is the prediction when there are no examples.
+        Args:
+            stages: groups of factors that have little to do with each other. Each group takes one pass over the
+                examples, and explains what the groups before it left over.
+            fallback: the prediction when there are no examples.
         """
-        examples = materialize(examples.select("label", *factors))
+        examples = materialize(examples.select("label", *chain(*stages)))
         mean = examples.agg(F.avg("label")).first()[0]
-        model = cls(fallback if mean is None else mean, {})
-        for factor in factors if mean else ():
-            model = cls(mean, {**model.effects, factor: _fit_effects(model.predict(examples), factor)})
+        if not mean:
+            return cls(fallback if mean is None else mean, {})
+        model = cls(mean, {})
+        for factors in stages:
+            model = cls(mean, {**model.effects, **_fit_effects(model.predict(examples), factors)})
         return model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. A level that the model has not seen has no effect."""
+        columns = rows.columns
         rows = rows.withColumn("prediction", F.lit(float(self.base)))
         for factor, effects in self.effects.items():
-            rows = (
-                lookup(rows.withColumn("level", F.struct(factor)), effects, "level")
-                .withColumn("prediction", F.expr("prediction * coalesce(effect, 1)"))
-                .drop("level", "effect")
-            )
+            found = lookup(rows.selectExpr("*", f"{_level(factor)} AS level"), effects, "level")
+            rows = found.selectExpr(*columns, "prediction * coalesce(effect, 1) AS prediction")
         return rows
 
     def save(self, spark: SparkSession, output: str | None, name: str) -> Snapshot:
@@ -58,30 +62,45 @@ class FactorModel:
         header = spark.range(0, 1, 1, 1).select(
             F.lit(float(self.base)).alias("base"), F.lit(list(self.effects)).cast("array<string>").alias("factors")
         )
-        return save(spark, output, **{name: header}, **{f"{name}_{factor}": rows for factor, rows in self.effects.items()})
+        effects = {f"{name}_{factor}": rows for factor, rows in self.effects.items()}
+        return save(spark, output, **{name: header}, **effects)
 
     @classmethod
     def load(cls, tables: Tables, name: str) -> FactorModel:
+        """The model that :meth:`save` committed under ``name``."""
         header = tables[name].first()
         return cls(header.base, {factor: tables[f"{name}_{factor}"] for factor in header.factors})
 
 
-def _fit_effects(predicted: DataFrame, factor: str) -> DataFrame:
+def _level(factor: str) -> str:
+    """A factor's value inside a struct, which makes null a level like any other."""
+    return f"struct(CAST({factor} AS string) AS value)"
+
+
+def _fit_effects(predicted: DataFrame, factors: Sequence[str]) -> dict[str, DataFrame]:
+    pairs = ", ".join(f"'{factor}', {_level(factor)}" for factor in factors)
     levels = materialize(
-        predicted.groupBy(F.struct(factor).alias("level")).agg(
+        predicted.selectExpr("label", "prediction", f"stack({len(factors)}, {pairs}) AS (factor, level)")
+        .groupBy("factor", "level")
+        .agg(
             F.expr("sum(label) AS observed"),
             F.expr("sum(prediction) AS expected"),
             F.expr("sum(pow(label - prediction, 2)) AS squared_errors"),
             F.expr("sum(pow(prediction, 2)) AS squared_predictions"),
-        )
+        ),
+        split_by="factor",
     )
     # Noise is how much single rows vary. Signal is how much more the levels vary than that noise would explain.
-    noise, signal = levels.selectExpr(
-        "sum(squared_errors) / sum(expected)",
-        "try_divide(sum((pow(observed - expected, 2) - squared_errors) / expected),"
-        " sum((pow(expected, 2) - squared_predictions) / expected))",
-    ).first()
-    if not noise or signal is None or signal <= 0:
-        return levels.where("false").selectExpr("level", "1D AS effect")
-    prior = noise / signal
-    return levels.select("level", ((F.col("observed") + prior) / (F.col("expected") + prior)).alias("effect"))
+    noise = F.expr("sum(squared_errors) / sum(expected)")
+    signal = F.try_divide(
+        F.expr("sum((pow(observed - expected, 2) - squared_errors) / expected)"),
+        F.expr("sum((pow(expected, 2) - squared_predictions) / expected)"),
+    )
+    priors = dict(levels.groupBy("factor").agg(F.try_divide(noise, signal).alias("prior")).where("prior > 0").collect())
+    return {
+        factor: levels.where(F.col("factor") == factor).select(
+            "level", ((F.col("observed") + priors[factor]) / (F.col("expected") + priors[factor])).alias("effect")
+        )
+        for factor in factors
+        if factor in priors
+    }

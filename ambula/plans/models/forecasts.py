@@ -22,6 +22,10 @@ from ambula.sources.snapshot import Source, Tables, open_tables
 CANCELLATION_MODEL = "cancellation_model"
 DURATION_MODEL = "duration_model"
 
+# Broad factors are fitted first, so that a single doctor or patient only has to account for what is special to them.
+_CANCELLATION_FACTORS = (("complaint", "insured", "weekday", "hour"), ("reason", "doctor_id", "patient_id"))
+_DURATION_FACTORS = (("complaint",), ("reason", "doctor_id"))
+
 # Lengths outside this range are entry errors or blocked-out time, not visits.
 SHORTEST_VISIT, LONGEST_VISIT = 1, 480
 _USUAL_VISIT = 20
@@ -47,7 +51,9 @@ def _is_before(cutoff: datetime) -> Column:
     return F.col("starts_at") < wall_clock(cutoff)
 
 
-def score_cancellations(spark: SparkSession, source: Source, model: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def score_cancellations(
+    spark: SparkSession, source: Source, model: Source, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """The probability that each appointment from ``cutoff`` on is cancelled, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), CANCELLATION_MODEL)
     later = _with_cover(open_tables(spark, source)).where(~_is_before(cutoff))
@@ -65,13 +71,14 @@ def cancellation_risk(
         .where(_is_before(cutoff) & (is_cancelled | has_status("status", "completed")))
         .withColumn("label", is_cancelled.cast("double"))
     )
-    factors = ("complaint", "reason", "insured", "weekday", "hour", "doctor_id", "patient_id")
     with workspace(spark):
-        saved = FactorModel.fit(examples, factors, fallback=0).save(spark, output, CANCELLATION_MODEL)
+        saved = FactorModel.fit(examples, _CANCELLATION_FACTORS, fallback=0).save(spark, output, CANCELLATION_MODEL)
     return score_cancellations(spark, tables, saved, cutoff)
 
 
-def score_durations(spark: SparkSession, source: Source, model: Source, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+def score_durations(
+    spark: SparkSession, source: Source, model: Source, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """The expected minutes of each appointment from ``cutoff`` on, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), DURATION_MODEL)
     later = _with_booking_facts(open_tables(spark, source)["appointment"]).where(~_is_before(cutoff))
@@ -90,7 +97,7 @@ def visit_duration_estimate(
         .where(_is_before(cutoff) & F.col("label").between(SHORTEST_VISIT, LONGEST_VISIT))
     )
     with workspace(spark):
-        model = FactorModel.fit(examples, ("complaint", "doctor_id", "reason"), fallback=_USUAL_VISIT)
+        model = FactorModel.fit(examples, _DURATION_FACTORS, fallback=_USUAL_VISIT)
         # A few long visits pull the mean up, so the median is the estimate with the smallest typical error.
         typical = model.predict(examples).selectExpr("percentile_approx(label / prediction, 0.5)").first()[0]
         saved = replace(model, base=model.base * (typical or 1)).save(spark, output, DURATION_MODEL)

@@ -7,34 +7,29 @@ from pyspark.sql import functions as F
 
 from ambula.functions.text import fold
 from ambula.operators.components import connected_components
-from ambula.operators.joins import lookup
+from ambula.operators.skew import Keys, measure_keys, with_totals
 from ambula.sources.snapshot import Source, open_tables
 
 
+def _same_people(records: DataFrame, names: Keys) -> DataFrame:
+    """Each record is tied only to the first one with its name and contact.
+
+    So a placeholder that a million records share makes a million links, not their square.
+    """
+    contacts = records.selectExpr(
+        "patient_id AS node", "name", "stack(2, 'email', lower(email), 'phone', phone) AS (kind, contact)"
+    ).where("contact <> ''")
+    links = with_totals(contacts, names, within=("kind", "contact"), lower=F.min("node")).where("lower < node")
+    return connected_components(links, names)
+
+
 def patient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The patient ids that belong to one person, under the lowest of them as ``group_id``.
 
     Two records are linked when they have the same name and share an email or a phone, and links are followed
-    through any number of records. Each record is tied only to the first one with its name and contact, so a
-    placeholder that a million records share makes a million links, not their square.
+    through any number of records. Patients without a link are absent.
     """
-    contact = ("name", "kind", "contact")
-    contacts = (
-        open_tables(spark, source)["patient"]
-        .withColumn("name", F.trim(fold("full_name")))
-        .selectExpr("patient_id", "name", "stack(2, 'email', lower(email), 'phone', phone) AS (kind, contact)")
-        .where("contact <> ''")
-    )
-    shared = (
-        contacts.groupBy(*contact)
-        .agg(F.min("patient_id").alias("first_id"), F.count("*").alias("records"))
-        .where("records > 1")
-    )
-    links = (
-        lookup(contacts, shared, *contact, how="inner")
-        .where("first_id < patient_id")
-        .selectExpr("xxhash64(name) AS block", "patient_id AS node", "first_id AS lower")
-    )
-    members = connected_components(links).selectExpr("node AS patient_id", "component AS group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return lookup(members, sizes, "group_id").select("patient_id", "group_id", "group_size")
+    patients = open_tables(spark, source)["patient"]
+    records = patients.select("patient_id", F.trim(fold("full_name")).alias("name"), "email", "phone")
+    people = measure_keys(records, "name").apart(records, _same_people)
+    return people.selectExpr("node AS patient_id", "component AS group_id", "size AS group_size")

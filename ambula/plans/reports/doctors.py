@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ambula.functions.measures import mean_minutes, money_sum, percentage
 from ambula.functions.text import has_status
 from ambula.functions.times import month_label, month_start, visit_minutes
-from ambula.operators.joins import lacking
+from ambula.operators.joins import lacking, lookup
 from ambula.plans.reports.revenue import bills_per_appointment
+from ambula.sources.layout import specialties_per_doctor
 from ambula.sources.snapshot import Source, open_tables
 
 
@@ -39,20 +40,14 @@ def specialty_monthly_report(spark: SparkSession, source: Source) -> DataFrame:
     An appointment counts in full under each specialty of its doctor, or under null if the doctor has none.
     """
     tables = open_tables(spark, source)
-    specialties = tables["doctor"].selectExpr(
-        "doctor_id", "explode_outer(array_distinct(array_compact(specialties))) AS specialty"
-    )
-    return (
+    specialties = specialties_per_doctor(tables).withColumnRenamed("specialty_name", "specialty")
+    visits = (
         tables["appointment"]
-        .select(
-            "appt_id",
-            "patient_id",
-            "doctor_id",
-            month_start("starts_at").alias("month"),
-            has_status("status", "completed").alias("is_completed"),
-        )
+        .withColumns({"month": month_start("starts_at"), "is_completed": has_status("status", "completed")})
         .join(bills_per_appointment(tables["billing"]), "appt_id", "left")
-        .join(specialties, "doctor_id")
+    )
+    return (
+        lookup(visits, specialties, "doctor_id", how="inner")
         .groupingSets([["specialty", "month"], ["specialty"]], "specialty", "month")
         .agg(
             F.count("*").alias("appointments_count"),

@@ -6,16 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.plans.reports.appointments import with_names
+from ambula.sources.layout import awaiting_results
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 
-def awaiting_results(tests: DataFrame) -> DataFrame:
-    """The tests that have no result, whatever their status says."""
-    return tests.where("results IS NULL OR size(results) = 0")
-
-
 def result_worklist(tables: Tables) -> DataFrame:
-    visits = awaiting_results(tables["lab_test"]).drop("status").join(tables["appointment"], "appt_id")
+    """The lab tests that have no result, with the names of their patient and doctor, in no order."""
+    visits = awaiting_results(tables).drop("status").join(tables["appointment"], "appt_id")
     return with_names(visits, tables).selectExpr(
         "test_id", "patient_name AS patient", "doctor_name AS doctor", "test_name", "test_date"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ambula.functions.text import fold
 from ambula.operators.joins import lookup
+from ambula.sources.layout import variants_with_forms
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 
@@ -24,7 +25,7 @@ def default_variants(spark: SparkSession, source: Source) -> DataFrame:
 def medication_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Every medication with its variants, by name, marking the default. One without variants appears once."""
     tables = open_tables(spark, source)
-    variants = tables["medication_variant"]
+    variants = variants_with_forms(tables)
     defaults = variants.groupBy("med_id").agg(F.min("variant_id").alias("default_id"))
     is_default = "coalesce(variant_id = default_id, false) AS is_default"
     return (

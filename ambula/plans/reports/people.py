@@ -13,7 +13,7 @@ from ambula.functions.text import has_status
 from ambula.functions.times import wall_clock
 from ambula.operators.joins import union_all
 from ambula.plans.reports.billing import amount_if
-from ambula.plans.reports.lab_tests import awaiting_results
+from ambula.sources.layout import awaiting_results
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 _PEOPLE = ("patient", "doctor")
@@ -60,7 +60,7 @@ def _activity_per_appointment(tables: Tables) -> DataFrame:
     items = union_all(
         [
             tables["prescription"].selectExpr("appt_id", "1 AS prescriptions_count"),
-            awaiting_results(tables["lab_test"]).selectExpr("appt_id", "1 AS open_lab_tests"),
+            awaiting_results(tables).selectExpr("appt_id", "1 AS open_lab_tests"),
             tables["billing"].select(
                 "appt_id", F.col("amount").alias("total_billed"), amount_if("unpaid").alias("total_due")
             ),

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ambula.defaults import REPORT_YEAR
 from ambula.functions.measures import money_or_zero, money_sum
 from ambula.functions.times import month_label, month_start
-from ambula.operators.joins import lookup
 from ambula.operators.ordered import Axis, running
+from ambula.operators.skew import Keys
 from ambula.sources.snapshot import Source, Tables, dated_rows, open_tables
 
-# Amounts are in cents, so no block of either width holds more than a million different values.
-_HIGHEST_TOTAL_FIRST = Axis("total_billed", ("total_billed DIV 5000000000", "total_billed DIV 5000"), descending=True)
+# Totals are ranked in bands of 2**18 cents. Even a hundred trillion in revenue cannot fill 300,000 such bands.
+_HIGHEST_TOTAL_FIRST = Axis("cents", block_bits=(18,), has_ties=True, descending=True)
 
 
 def bills_per_appointment(bills: DataFrame) -> DataFrame:
@@ -70,9 +70,9 @@ def doctor_revenue_rank(spark: SparkSession, source: Source) -> DataFrame:
 
     The rank is a running count of doctors over the distinct totals; ``rank()`` would sort all doctors in one task.
     """
-    doctors = billing_per_doctor(spark, source).drop("invoices_count")
-    ranks = running(doctors.groupBy("total_billed").count(), [], _HIGHEST_TOTAL_FIRST, ahead=(F.sum, F.col("count")))
-    return lookup(doctors, ranks, "total_billed").selectExpr(
+    doctors = billing_per_doctor(spark, source).withColumn("cents", F.expr("CAST(total_billed * 100 AS bigint)"))
+    everyone = Keys(columns=(), crowded=True)
+    return running(doctors, everyone, _HIGHEST_TOTAL_FIRST, ahead=(F.sum, F.lit(1))).selectExpr(
         "doctor_id", "full_name", "total_billed", "CAST(coalesce(ahead, 0) + 1 AS int) AS billing_rank"
     )
 

@@ -13,7 +13,7 @@ from ambula.plans.changes.audit import audit_writes
 from ambula.plans.requests.draft import Decision, Draft
 from ambula.schema import INBOX
 from ambula.scratch import materialize, workspace
-from ambula.sources.inbox import not_yet_in, requests
+from ambula.sources.inbox import new_messages, requests
 from ambula.sources.snapshot import Snapshot, open_snapshot
 from ambula.sources.store import Edit, Store, Writes
 
@@ -36,20 +36,20 @@ class RequestJob:
     def run(self, spark: SparkSession, source: str, output: str | None) -> Snapshot:
         """Apply the source's inbox to the tables at ``output``, which start as those of the source."""
         origin = open_snapshot(spark, source)
-        return self.apply(Store(spark, output, seed=origin), origin[INBOX])
+        return self.apply(Store(spark, output, seed=origin), requests(origin[INBOX], *self.actions))
 
     def outcomes(self, spark: SparkSession, source: str, output: str | None) -> DataFrame:
         """Run the job, and return the outcomes of all requests that it has decided at ``output``."""
         return self.run(spark, source, output)[self.outcomes_table]
 
-    def apply(self, store: Store, inbox: DataFrame) -> Snapshot:
+    def apply(self, store: Store, delivered: DataFrame) -> Snapshot:
         """Decide the requests that the store has not seen, and commit everything that follows from them at once.
 
         The same commit enters the requests in ``request_log``. So a run that stopped has applied nothing, and a
         run that is repeated, by this job or another, finds nothing left to apply.
         """
         with workspace(store.spark):
-            pending = materialize(not_yet_in(requests(inbox, *self.actions), store.tables, REQUEST_LOG))
+            pending = materialize(new_messages(delivered, store.tables, REQUEST_LOG))
             if self.outcomes_table in store.tables and pending.isEmpty():
                 return store.tables
             return store.commit(self._writes(store.tables, pending))
@@ -64,7 +64,8 @@ class RequestJob:
         changes = draft.audited_changes()
         if changes is None:
             return writes
-        return writes | audit_writes(tables, lookup(changes, pending.selectExpr("seq", "sent_at AS performed_at"), "seq"))
+        times = pending.selectExpr("seq", "sent_at AS performed_at")
+        return writes | audit_writes(tables, lookup(changes, times, "seq"))
 
 
 def _refusals(pending: DataFrame, outcomes: DataFrame) -> DataFrame:

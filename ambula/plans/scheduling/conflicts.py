@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.functions.text import fold
-from ambula.operators.intervals import count_enclosures, count_overlaps, label_chains, overlapping_pairs, with_bounds
+from ambula.functions.times import time_at
+from ambula.operators.intervals import (
+    count_enclosures,
+    count_overlaps,
+    overlapping_pairs,
+    summarize_chains,
+    with_bounds,
+    with_times,
+)
 from ambula.operators.joins import lookup
+from ambula.operators.skew import measure_keys
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 
-def _ended(tables: Tables) -> DataFrame:
-    appointments = tables["appointment"].select("appt_id", "doctor_id", "starts_at", "ends_at")
-    return with_bounds(appointments.where("ends_at IS NOT NULL"))
-
-
-def _lasting(tables: Tables) -> DataFrame:
-    return _ended(tables).where("starts_at < ends_at")
+def _slots(tables: Tables, condition: str) -> DataFrame:
+    """The appointments that meet ``condition``, as intervals."""
+    return with_bounds(tables["appointment"].where(condition)).select("appt_id", "doctor_id", "lo", "hi")
 
 
 def overlapping_appointments(spark: SparkSession, source: Source) -> DataFrame:
@@ -29,20 +34,12 @@ def overlapping_appointments(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     doctors = tables["doctor"].select("doctor_id", "full_name", fold("full_name").alias("name"))
+    times = {"start1": "one.lo", "end1": "one.hi", "start2": "other.lo", "end2": "other.hi"}
     return (
-        overlapping_pairs(_ended(tables), "doctor_id", "appt_id")
+        overlapping_pairs(_slots(tables, "ends_at IS NOT NULL"), "doctor_id", "appt_id")
         .join(doctors, "doctor_id")
-        .selectExpr(
-            "one.appt_id AS appt1",
-            "other.appt_id AS appt2",
-            "doctor_id",
-            "full_name",
-            "one.starts_at AS start1",
-            "one.ends_at AS end1",
-            "other.starts_at AS start2",
-            "other.ends_at AS end2",
-            "name",
-        )
+        .withColumns({name: time_at(bound) for name, bound in times.items()})
+        .selectExpr("one.appt_id AS appt1", "other.appt_id AS appt2", "doctor_id", "full_name", *times, "name")
         .orderBy("name", "start1", "appt1", "appt2")
         .drop("name")
     )
@@ -51,13 +48,15 @@ def overlapping_appointments(spark: SparkSession, source: Source) -> DataFrame:
 def double_booked_appointments(spark: SparkSession, source: Source) -> DataFrame:
     """Each appointment that is in a pair of :func:`overlapping_appointments`, with the number of its pairs."""
     tables = open_tables(spark, source)
-    counts = count_overlaps(_lasting(tables), "doctor_id").where("overlap_count > 0")
+    slots = _slots(tables, "ends_at IS NOT NULL")
+    counts = count_overlaps(slots.where("lo <= hi"), measure_keys(slots, "doctor_id")).where("overlap_count > 0")
     totals = (
-        counts.unionByName(count_enclosures(_ended(tables), "doctor_id"))
-        .groupBy("doctor_id", "appt_id", "starts_at", "ends_at")
+        counts.unionByName(count_enclosures(slots, "doctor_id"))
+        .groupBy(*slots.columns)
         .agg(F.sum("overlap_count").alias("overlap_count"))
     )
-    return lookup(totals, tables["doctor"], "doctor_id", how="left_semi")
+    of_stored_doctors = lookup(totals, tables["doctor"], "doctor_id", how="left_semi")
+    return with_times(of_stored_doctors).select("doctor_id", "appt_id", "starts_at", "ends_at", "overlap_count")
 
 
 def appointment_conflict_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -65,18 +64,15 @@ def appointment_conflict_groups(spark: SparkSession, source: Source) -> DataFram
 
     A group is named after its lowest appointment id. ``peak_concurrent`` is the most that run at one instant.
     """
-    return (
-        label_chains(_lasting(open_tables(spark, source)), "doctor_id")
-        .groupBy("doctor_id", "chain")
-        .agg(
-            F.min("appt_id").alias("group_id"),
-            F.count("*").alias("appointments_count"),
-            F.min("starts_at").alias("starts_at"),
-            F.max("ends_at").alias("ends_at"),
-            F.max("concurrent").alias("peak_concurrent"),
-        )
-        .where("appointments_count > 1")
-        .select("group_id", "doctor_id", "appointments_count", "starts_at", "ends_at", "peak_concurrent")
+    slots = _slots(open_tables(spark, source), "starts_at < ends_at")
+    chains = summarize_chains(slots, measure_keys(slots, "doctor_id"), "appt_id").where("size > 1")
+    return with_times(chains).selectExpr(
+        "lowest_id AS group_id",
+        "doctor_id",
+        "size AS appointments_count",
+        "starts_at",
+        "ends_at",
+        "peak AS peak_concurrent",
     )
 
 
@@ -87,9 +83,8 @@ def room_double_bookings(spark: SparkSession, source: Source) -> DataFrame:
     thousands of visits at once costs no more than as many quiet rooms. A link that is stored twice counts once.
     """
     tables = open_tables(spark, source)
-    stays = tables["appointment_room"].join(_lasting(tables).select("appt_id", "starts_at", "ends_at"), "appt_id")
-    return (
-        count_overlaps(with_bounds(stays.distinct()), "room_id")
-        .where("overlap_count > 0")
-        .selectExpr("room_id", "appt_id", "starts_at", "ends_at", "overlap_count AS clash_count")
-    )
+    links = tables["appointment_room"]
+    stays = links.join(_slots(tables, "starts_at < ends_at").drop("doctor_id"), "appt_id")
+    counted = measure_keys(links, "room_id").apart(stays, lambda part, rooms: count_overlaps(part.distinct(), rooms))
+    clashing = counted.where("overlap_count > 0")
+    return with_times(clashing).selectExpr("room_id", "appt_id", "starts_at", "ends_at", "overlap_count AS clash_count")

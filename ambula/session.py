@@ -17,11 +17,6 @@ _PREFERRED_SETTINGS = {
     # The walk-in patient, the duty doctor and the triage hall each hold a large share of the facts, so a skewed join
     # is worth splitting even when that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams remember every message number, which belongs on disk and not on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _PARALLEL_ACTIONS = 8

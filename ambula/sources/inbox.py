@@ -1,7 +1,7 @@
 """The message log: requests to decide, row changes committed elsewhere, and the lines of a dump.
 
 Messages take effect in ``seq`` order, whatever the order of delivery, and may be delivered more than once. Rows
-with the same ``seq`` are copies. Everything here works on batches and streams alike.
+with the same ``seq`` are copies. The functions that select a kind of message work on batches and streams alike.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambula.functions.audit import ROW_ACTIONS
+from ambula.operators.joins import lacking
 from ambula.schema import ID, TABLES
 from ambula.sources.snapshot import Tables
 
@@ -34,31 +35,36 @@ REQUEST_FIELDS = {
 
 
 def each_once(messages: DataFrame) -> DataFrame:
-    """Drop repeated deliveries. Select the columns you need first, so that only they are shuffled.
+    """Drop a batch's repeated deliveries. Select the columns you need first, so that only they are shuffled.
 
-    A stream remembers every ``seq`` without a watermark, because a copy may come any time later. A batch compares
-    whole rows, which Spark does by hashing where picking one row for each ``seq`` would sort.
+    Whole rows are compared, which Spark does by hashing where picking one row for each ``seq`` would sort. Copies
+    are merged before the shuffle, so a message that comes a billion times burdens no single task.
     """
-    return messages.dropDuplicates(["seq"]) if messages.isStreaming else messages.distinct()
+    return messages.distinct()
 
 
-def not_yet_in(messages: DataFrame, tables: Tables, log: str) -> DataFrame:
-    """The messages whose ``seq`` is not in the table ``log``, if there is one. Its older row groups are skipped."""
+def new_messages(messages: DataFrame, tables: Tables, log: str) -> DataFrame:
+    """Each message once, unless its ``seq`` is in the table ``log``, which need not exist yet.
+
+    The log's row groups from before the batch's first message are skipped, so the cost follows how late messages
+    come and not how long the log has grown.
+    """
     if log not in tables:
-        return messages
+        return each_once(messages)
     recent = tables[log].select("seq").where(F.col("seq") >= messages.agg(F.min("seq")).scalar())
-    return messages.join(recent, "seq", "left_anti")
+    return lacking(each_once(messages), recent, "seq")
 
 
 def request_columns(*actions: str) -> list[str]:
+    """The columns that requests of these kinds have."""
     fields = dict.fromkeys(field for action in actions for field in REQUEST_FIELDS[action])
     return ["seq", "sent_at", "action", *fields]
 
 
 def requests(inbox: DataFrame, *actions: str) -> DataFrame:
-    """The requests of these kinds, each once, with their values as plain columns."""
+    """The requests of these kinds with their values as plain columns, repeated deliveries included."""
     columns = (name if name in inbox.columns else f"form.{name}" for name in request_columns(*actions))
-    return each_once(inbox.where(F.col("action").isin(*actions)).select(*columns))
+    return inbox.where(F.col("action").isin(*actions)).select(*columns)
 
 
 def row_changes(inbox: DataFrame, *tables: str) -> DataFrame:

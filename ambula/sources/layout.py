@@ -1,31 +1,42 @@
-"""Moving between the fifteen declared tables and the eleven stored ones, which embed the four side tables."""
+"""The two layouts that tables come in.
+
+A dump or a server has fifteen flat tables. The stored layout has eleven, and embeds the four side tables as columns
+of ``doctor``, ``medication_variant`` and ``lab_test``. Jobs read either through the functions here.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ambula.operators.joins import lacking, lookup
 from ambula.operators.ordered import number_rows
 from ambula.schema import TABLES
 
 
-def embed_side_tables(name: str, rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the embedded column to the declared rows of ``doctor``, ``medication_variant`` or ``lab_test``."""
-    if name == "doctor":
-        named = tables["doctor_specialty"].join(tables["specialty"], "specialty_id")
-        side = named.groupBy("doctor_id").agg(F.array_sort(F.collect_list("specialty_name")).alias("specialties"))
-        embedded = rows.join(side, "doctor_id", "left")
-    elif name == "lab_test":
-        results = F.array_sort(F.collect_list(F.struct("result_id", "result_detail"))).alias("results")
-        side = tables["lab_test_result"].groupBy("test_id").agg(results)
-        embedded = rows.join(side, "test_id", "left")
-    else:
-        side = tables["medication_form"]
-        embedded = lookup(rows, side, "form_id")
-    return embedded.select(*rows.columns, side.columns[-1])
+def specialties_per_doctor(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``doctor_id`` with each of its different ``specialty_name`` values, or with null if it has none."""
+    if "doctor_specialty" not in tables:
+        names = "explode_outer(array_distinct(array_compact(specialties))) AS specialty_name"
+        return tables["doctor"].selectExpr("doctor_id", names)
+    held = tables["doctor_specialty"].join(tables["specialty"], "specialty_id").select("doctor_id", "specialty_name")
+    return tables["doctor"].select("doctor_id").join(held.dropna().distinct(), "doctor_id", "left")
+
+
+def awaiting_results(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The lab tests that have no result, whatever their status says."""
+    if "lab_test_result" in tables:
+        return lacking(tables["lab_test"], tables["lab_test_result"], "test_id")
+    return tables["lab_test"].where("results IS NULL OR size(results) = 0")
+
+
+def variants_with_forms(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The medication variants with their ``form_name``."""
+    variants = tables["medication_variant"]
+    if "form_name" in variants.columns:
+        return variants
+    return lookup(variants, tables["medication_form"], "form_id")
 
 
 def forms_of(variants: DataFrame) -> DataFrame:
@@ -42,7 +53,7 @@ def declared_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """
     flat = {name: tables[name] for name in TABLES if name in tables}
     if "specialty" not in flat:
-        held = flat["doctor"].selectExpr("doctor_id", "explode(array_distinct(specialties)) AS specialty_name").dropna()
+        held = specialties_per_doctor(tables).dropna()
         flat["specialty"] = number_rows(held.select("specialty_name").distinct(), ["specialty_name"], "specialty_id")
         flat["doctor_specialty"] = lookup(held, flat["specialty"], "specialty_name")
     if "medication_form" not in flat:

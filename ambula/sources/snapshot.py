@@ -20,7 +20,6 @@ from ambula.functions.times import within_days
 from ambula.schema import INBOX, INBOX_DDL, STORED_TABLES, TABLES
 from ambula.session import apply_preferred_settings
 from ambula.sources.folders import Folder
-from ambula.sources.layout import embed_side_tables
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
@@ -63,11 +62,7 @@ class Snapshot(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            rows = self.files[name].read(self.spark)
-            embedded = TABLES[name].embedded if name in TABLES else None
-            if embedded and embedded.name not in rows.columns:
-                rows = embed_side_tables(name, rows, self)
-            self._opened[name] = rows
+            self._opened[name] = self.files[name].read(self.spark)
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:

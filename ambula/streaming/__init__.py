@@ -2,5 +2,8 @@
 
 Each handles what has arrived and returns its table, or with a :class:`~ambula.streaming.runtime.Pace` that has an
 interval runs until it is stopped. Started again on the same ``output``, it goes on where it left off.
-``sql/`` states the final results for the tests.
+
+A message may come, or come again, any time later, and none may be dropped for that. No watermark could ever clear a
+state store, so what a stream must remember lives in the tables that it commits. ``sql/`` states the final results
+for the tests.
 """

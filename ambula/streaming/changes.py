@@ -1,4 +1,4 @@
-"""Streams of row changes. None has a watermark, because no change may be dropped for being late."""
+"""Streams of row changes: the audit log, a current billing table, and hourly figures for the dashboard."""
 
 from __future__ import annotations
 
@@ -10,36 +10,35 @@ from pyspark.sql import functions as F
 from ambula.functions.measures import money_sum
 from ambula.functions.text import has_status
 from ambula.functions.times import hour_start
-from ambula.plans.changes.audit import audit_entries
+from ambula.plans.changes.audit import AUDIT_COLUMNS, AUDIT_LOG, audit_entries, log_entries
 from ambula.plans.changes.merge import merge_changes
-from ambula.sources.inbox import each_once, row_changes
+from ambula.scratch import materialize, workspace
+from ambula.sources.inbox import new_messages, row_changes
 from ambula.sources.snapshot import open_snapshot
-from ambula.sources.store import Replace, Store
-from ambula.streaming.runtime import Pace, inbox_stream, run, run_batches
+from ambula.sources.store import Edit, Replace, Store
+from ambula.streaming.runtime import Pace, inbox_stream, run_batches
 
-AUDIT_STREAM = "audit_stream"
 HOURLY_ACTIVITY = "hourly_activity"
+HOURLY_ACTIVITY_LOG = "hourly_activity_log"
 
 
 def stream_audit(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Append one audit row for each row change to the folder ``audit_stream``, exactly once however often it comes."""
-    store = Store(spark, output)
-    folder = f"{store.location}/{AUDIT_STREAM}"
+    """Append one row to ``audit_log`` for each row change as it arrives, exactly once however often it comes."""
+    store = Store(spark, output, seed=open_snapshot(spark, source))
     entries = audit_entries(inbox_stream(spark, source, pace))
-    run(entries.writeStream.format("parquet").option("path", folder), store, AUDIT_STREAM, pace)
-    return spark.read.schema(entries.schema).parquet(folder)
+    return run_batches(entries, log_entries, store, AUDIT_LOG, pace).select("seq", *AUDIT_COLUMNS)
 
 
 def stream_bill_upserts(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep a copy of the billing table current from changes that come late, out of order and repeated."""
     store = Store(spark, output, seed=open_snapshot(spark, source))
-    merge = partial(merge_changes, store, "billing")
-    return run_batches(inbox_stream(spark, source, pace), merge, store, "billing", pace)
+    changes = row_changes(inbox_stream(spark, source, pace), "billing").drop("old")
+    return run_batches(changes, partial(merge_changes, table="billing"), store, "billing", pace)
 
 
 def _became(status: str) -> Column:
     is_update = F.expr("target = 'appointment' AND action = 'UPDATE'")
-    return is_update & has_status("new.status", status) & ~has_status("old.status", status)
+    return (is_update & has_status("new.status", status) & ~has_status("old.status", status)).cast("int")
 
 
 def _amount_change(only_paid: bool) -> Column:
@@ -52,31 +51,42 @@ def _amount_change(only_paid: bool) -> Column:
     return amount("new", absent_on="DELETE") - amount("old", absent_on="INSERT")
 
 
-def hourly_activity(inbox: DataFrame) -> DataFrame:
-    """Bookings, completions, cancellations and money billed and collected in each hour, of a batch or a stream."""
-    effects = row_changes(inbox, "appointment", "billing").select(
+def _effects(inbox: DataFrame) -> DataFrame:
+    """What each change of an appointment or bill adds to the figures of its hour."""
+    return row_changes(inbox, "appointment", "billing").select(
         "seq",
         hour_start("sent_at").alias("hour_start"),
-        F.expr("target = 'appointment' AND action = 'INSERT' AS booked"),
+        F.expr("if(target = 'appointment' AND action = 'INSERT', 1, 0) AS booked"),
         _became("completed").alias("completed"),
         _became("cancelled").alias("cancelled"),
         _amount_change(only_paid=False).alias("billed_change"),
         _amount_change(only_paid=True).alias("paid_change"),
     )
-    counts = (F.count_if(name).alias(name) for name in ("booked", "completed", "cancelled"))
-    sums = (money_sum(name).alias(name) for name in ("billed_change", "paid_change"))
-    return each_once(effects).groupBy("hour_start").agg(*counts, *sums)
+
+
+def _add_to_hours(store: Store, effects: DataFrame) -> None:
+    """Commit the new totals together with the ``seq`` of the changes that they count, so that none counts twice."""
+    with workspace(store.spark):
+        uncounted = materialize(new_messages(effects, store.tables, HOURLY_ACTIVITY_LOG))
+        figures = uncounted.drop("seq")
+        if HOURLY_ACTIVITY in store.tables:
+            if uncounted.isEmpty():
+                return
+            figures = figures.unionByName(store.tables[HOURLY_ACTIVITY])
+        hours = figures.groupBy("hour_start").agg(
+            *(F.sum(name).alias(name) for name in ("booked", "completed", "cancelled")),
+            *(money_sum(name).alias(name) for name in ("billed_change", "paid_change")),
+        )
+        store.commit({HOURLY_ACTIVITY: Replace(hours), HOURLY_ACTIVITY_LOG: Edit(uncounted.select("seq"))})
 
 
 def stream_hourly_activity(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the table ``hourly_activity`` current for a live dashboard. A late change corrects its own hour.
+    """Keep ``hourly_activity`` current: each hour's bookings, completions, cancellations and money billed and paid.
 
-    The table gains 8,760 rows a year whatever the traffic, so each batch simply replaces it.
+    A late change corrects its own hour. The table gains 8,760 rows a year whatever the traffic, so each batch simply
+    replaces it.
     """
-    store = Store(spark, output)
-    hours = hourly_activity(inbox_stream(spark, source, pace))
-    return run_batches(
-        hours, lambda batch: store.commit({HOURLY_ACTIVITY: Replace(batch)}), store, HOURLY_ACTIVITY, pace, "complete"
-    )
+    effects = _effects(inbox_stream(spark, source, pace))
+    return run_batches(effects, _add_to_hours, Store(spark, output), HOURLY_ACTIVITY, pace)

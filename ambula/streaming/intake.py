@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from ambula.functions.rules import CHECK, NEGATIVE_AMOUNT
 from ambula.plans.loading.lines import clean_rows, stage_lines
 from ambula.schema import TABLES
 from ambula.scratch import workspace
-from ambula.sources.inbox import dump_lines, each_once, not_yet_in
+from ambula.sources.inbox import dump_lines, new_messages
 from ambula.sources.store import Edit, Replace, Store
 from ambula.streaming.runtime import Pace, inbox_stream, run_batches
 
@@ -23,18 +21,21 @@ INTAKE_COUNTS = "intake_counts"
 def land_lines(store: Store, lines: DataFrame) -> None:
     """Commit the lines that the store has not seen: their typed rows, the quarantine and the new counts."""
     with workspace(store.spark):
-        screened = stage_lines(not_yet_in(each_once(lines), store.tables, INTAKE_LOG))
+        staged = stage_lines(new_messages(lines, store.tables, INTAKE_LOG))
+        if INTAKE_LOG in store.tables and staged.isEmpty():
+            return
         outcome = F.expr(f"if(error = '{NEGATIVE_AMOUNT}', '{CHECK}', coalesce(error, 'landed'))")
-        judged = screened.select("seq", "sent_at", "target", "record", outcome.alias("outcome"))
+        judged = staged.select("seq", "sent_at", "target", "record", outcome.alias("outcome"))
         counts = judged.selectExpr("target", "outcome", "1L AS line_count")
         if INTAKE_COUNTS in store.tables:
             counts = counts.unionByName(store.tables[INTAKE_COUNTS])
+        totals = counts.groupBy("target", "outcome").agg(F.sum("line_count").alias("line_count"))
         store.commit(
-            {f"landed_{name}": Edit(clean_rows(screened, table)) for name, table in TABLES.items()}
-            | {
+            {
                 INTAKE_LOG: Edit(judged.select("seq", "outcome")),
                 INTAKE_QUARANTINE: Edit(judged.where("outcome <> 'landed'")),
-                INTAKE_COUNTS: Replace(counts.groupBy("target", "outcome").agg(F.sum("line_count").alias("line_count"))),
+                INTAKE_COUNTS: Replace(totals),
+                **{f"landed_{name}": Edit(clean_rows(staged, table)) for name, table in TABLES.items()},
             }
         )
 
@@ -47,4 +48,4 @@ def stream_load_intake(spark: SparkSession, source: str, output: str | None = No
     """
     store = Store(spark, output)
     lines = dump_lines(inbox_stream(spark, source, pace))
-    return run_batches(lines, partial(land_lines, store), store, INTAKE_COUNTS, pace)
+    return run_batches(lines, land_lines, store, INTAKE_COUNTS, pace)

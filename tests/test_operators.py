@@ -18,9 +18,11 @@ from ambula.operators.intervals import (
     label_chains,
     overlap_join,
     overlapping_pairs,
+    summarize_chains,
 )
 from ambula.operators.lifetimes import meeting_live_rows
-from ambula.operators.ordered import along_numbers, number_rows, running
+from ambula.operators.ordered import Axis, along_numbers, number_rows, running
+from ambula.operators.skew import CALM_ROWS_SETTING, Keys, measure_keys, with_totals
 from tests.support.tables import bag, frame, tuples
 
 HOUR = 3_600_000_000
@@ -42,25 +44,56 @@ def random_intervals(seed, count=300):
     ]
 
 
-@pytest.mark.parametrize("descending", [False, True])
-def test_running_aggregates_cross_every_kind_of_block_boundary(spark, descending):
+@pytest.fixture(params=[False, True, "key <=> 1"], ids=["calm", "crowded", "mixed"])
+def keys(request):
+    return Keys(("key",), crowded=request.param)
+
+
+def test_only_frequent_keys_are_crowded(spark):
+    rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END AS key")
+
+    labelled = measure_keys(rows, "key").apart(rows, lambda part, keys: part.withColumn("crowded", F.lit(keys.crowded)))
+
+    assert labelled.count() == 90_000
+    crowded = dict(tuples(labelled.where("crowded").groupBy("key").count()))
+    assert (crowded.pop(-7), crowded.pop(None)) == (30_000, 30_000)
+    assert len(crowded) < 10
+    assert measure_keys(rows.where("key > 0"), "key").crowded is False
+
+
+def test_totals_reach_every_row_of_their_group(spark, keys):
+    rows = frame(spark, [(1, "a", 5), (1, "a", 2), (1, "b", 4), (2, "a", 9)], "key int, kind string, value int")
+    result = with_totals(rows, keys, within=["kind"], total=F.sum("value"))
+    assert sorted(tuples(result, "value", "total")) == [(2, 7), (4, 4), (5, 7), (9, 9)]
+
+
+@pytest.mark.parametrize(
+    "axis",
+    [along_numbers("position"), along_numbers("position", descending=True), Axis("position", (18,), has_ties=True)],
+    ids=["ascending", "descending", "ties"],
+)
+def test_running_aggregates_cross_every_kind_of_block_boundary(spark, keys, axis):
     random = Random(1)
-    positions = {-(2**63), 2**63 - 1} | {random.randint(-(2**bits), 2**bits) for bits in (5, 20, 42, 62) for _ in range(60)}
-    rows = [(random.choice([1, 1, 2, None]), position, random.choice([None, 1, 5, -2])) for position in positions]
+    positions = {random.randint(-(2**bits), 2**bits) for bits in (5, 20, 42, 62) for _ in range(60)}
+    positions = [*positions, *positions] if axis.has_ties else [*positions, -(2**63), 2**63 - 1]
+    owners = [1, 1, 2] if axis.has_ties else [1, 1, 2, None]
+    rows = [(random.choice(owners), position, random.choice([None, 1, 5, -2])) for position in positions]
 
     result = running(
         frame(spark, rows, "key int, position bigint, value int"),
-        ["key"],
-        along_numbers("position", descending),
+        keys,
+        axis,
         total=(F.sum, F.col("value")),
         least=(F.min, F.col("position")),
     )
 
     expected = []
+    direction = -1 if axis.descending else 1
     for key, position, value in rows:
-        earlier = [row for row in rows if row[0] == key and (row[1] > position if descending else row[1] < position)]
+        earlier = [row for row in rows if row[0] == key and direction * row[1] < direction * position]
         values = [row[2] for row in earlier if row[2] is not None]
-        expected.append((key, position, value, sum(values) if values else None, min((row[1] for row in earlier), default=None)))
+        least = min((row[1] for row in earlier), default=None)
+        expected.append((key, position, value, sum(values) if values else None, least))
     assert bag(result) == Counter(expected)
 
 
@@ -81,9 +114,12 @@ def test_overlapping_pairs(spark):
     assert bag(pairs, "one.id", "other.id") == Counter((a[0], b[0]) for a, b in combinations(rows, 2) if overlap(a, b))
 
 
-def test_overlap_join_and_flags(spark):
+@pytest.mark.parametrize("calm_rows", [1000, 200])
+def test_overlap_join_and_flags(spark, calm_rows):
+    session = spark.newSession()
+    session.conf.set(CALM_ROWS_SETTING, calm_rows)
     ones, others = random_intervals(4), random_intervals(5, count=100)
-    left, right = frame(spark, ones, INTERVAL), frame(spark, others, INTERVAL)
+    left, right = frame(session, ones, INTERVAL), frame(session, others, INTERVAL)
     expected = [(a[0], b[0]) for a, b in product(ones, others) if overlap(a, b)]
 
     flags = flag_overlaps(left, right, "key", any=F.lit(True), early=F.col("id") < 30)
@@ -94,11 +130,11 @@ def test_overlap_join_and_flags(spark):
     )
 
 
-def test_overlap_counts_add_up_to_the_pairs(spark):
+def test_overlap_counts_add_up_to_the_pairs(spark, keys):
     rows = random_intervals(6)
     intervals = frame(spark, rows, INTERVAL)
 
-    counts = count_overlaps(intervals.where("lo < hi"), "key").unionByName(count_enclosures(intervals, "key"))
+    counts = count_overlaps(intervals.where("lo <= hi"), keys).unionByName(count_enclosures(intervals, "key"))
 
     expected = Counter(row[0] for pair in combinations(rows, 2) if overlap(*pair) for row in pair)
     assert +Counter(dict(tuples(counts.groupBy("id").sum("overlap_count")))) == expected
@@ -112,33 +148,45 @@ def components(edges):
     return lowest
 
 
-def test_chains_are_the_components_of_the_overlaps(spark):
+def test_chains_are_the_components_of_the_overlaps(spark, keys):
+    rows = [row for row in random_intervals(7) if row[2] <= row[3]]
+    component = components([(a[0], b[0]) for a, b in product(rows, rows) if a == b or overlap(a, b)])
+
+    labelled = label_chains(frame(spark, rows, INTERVAL), keys)
+
+    chains = labelled.groupBy("key", "chain").agg(F.min("id").alias("lowest"), F.collect_list("id").alias("ids"))
+    assert bag(chains.select(F.explode("ids"), "lowest")) == Counter(component.items())
+
+
+def test_chains_are_summarized_with_their_peak(spark, keys):
     rows = [row for row in random_intervals(7) if row[2] < row[3]]
     component = components([(a[0], b[0]) for a, b in product(rows, rows) if overlap(a, b)])
 
-    chains = label_chains(frame(spark, rows, INTERVAL), "key")
+    chains = summarize_chains(frame(spark, rows, INTERVAL), keys, "id")
 
-    assert bag(chains, "id", "chain", "concurrent") == Counter(
-        (
-            row[0],
-            min(other[2] for other in rows if component[other[0]] == component[row[0]]),
-            sum(other[1] == row[1] and other[2] <= row[2] < other[3] for other in rows),
-        )
-        for row in rows
-    )
+    expected = []
+    for lowest in set(component.values()):
+        _, _, starts, ends = zip(*(row for row in rows if component[row[0]] == lowest))
+        peak = max(sum(lo <= instant < hi for lo, hi in zip(starts, ends)) for instant in starts)
+        expected.append((lowest, len(starts), peak, min(starts), max(ends)))
+    assert bag(chains, "lowest_id", "size", "peak", "lo", "hi") == Counter(expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, keys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     random = Random(8)
     chain = random.sample(range(1000), 400)
-    edges = [(1, *pair) for pair in zip(chain, chain[1:])]
-    edges += [(2, 2000, spoke) for spoke in range(1900, 2100) if spoke != 2000]
+    edges = [(2, *pair) for pair in zip(chain, chain[1:])]
+    edges += [(1, 2000, spoke) for spoke in range(1900, 2100) if spoke != 2000]
     edges += [(3, *random.sample(range(3000, 3300), 2)) for _ in range(120)]
     ordered = [(block, max(a, b), min(a, b)) for block, a, b in edges]
 
-    result = connected_components(frame(spark, ordered, "block bigint, node bigint, lower bigint"))
+    result = connected_components(frame(session, ordered, "key bigint, node bigint, lower bigint"), keys)
 
-    assert bag(result) == Counter(components([edge[1:] for edge in edges]).items())
+    expected = components([edge[1:] for edge in edges])
+    sizes = Counter(expected.values())
+    assert bag(result, "node", "component", "size") == Counter((*item, sizes[item[1]]) for item in expected.items())
 
 
 @pytest.mark.parametrize("max_queue", [1000, 60])

@@ -26,8 +26,9 @@ _OPTIONS = {
     "day": {"required": True, "help": "a date such as 2025-06-16"},
     "term": {"required": True},
     "terms": {"nargs": "+", "required": True},
-    "query": {"required": True},
-    "model": {"required": True, "help": "where the trained model was saved"},
+    "query": {"help": "a Spark SQL query"},
+    "database": {"help": "the catalog database to create"},
+    "model": {"help": "where the trained model was saved"},
     "names": {"nargs": "+", "metavar": "TABLE"},
     "bill_ids": {"nargs": "+", "type": int, "metavar": "ID"},
     "room_ids": {"nargs": "+", "type": int, "metavar": "ID"},
@@ -46,7 +47,7 @@ def _add_job(commands, name: str) -> None:
     for parameter in parameters.values():
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.name in _OPTIONS:
-            parser.add_argument(flag, **_OPTIONS[parameter.name])
+            parser.add_argument(flag, **{"required": parameter.default is parameter.empty} | _OPTIONS[parameter.name])
         elif isinstance(parameter.default, _PLAIN_TYPES):
             parser.add_argument(flag, type=type(parameter.default), help=f"default: {parameter.default}")
     if "pace" in parameters:
@@ -58,6 +59,7 @@ def _add_job(commands, name: str) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one command for each job."""
     parser = argparse.ArgumentParser(prog="ambula", description="Spark jobs for outpatient care data.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in JOBS:

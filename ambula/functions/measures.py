@@ -9,6 +9,7 @@ TOTAL = "decimal(20,2)"
 
 
 def money_or_zero(amount: Column | str) -> Column:
+    """An amount as a total, with 0 for null."""
     return F.coalesce(amount, F.lit(0)).cast(TOTAL)
 
 

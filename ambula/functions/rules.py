@@ -29,6 +29,7 @@ def column_fault(field: Field) -> Column:
 
 
 def column_error(fields: Iterable[Field]) -> Column:
+    """The ``column`` error if any of these columns has a fault, else null."""
     return F.when(F.coalesce(*map(column_fault, fields)).isNotNull(), COLUMN)
 
 
@@ -39,10 +40,12 @@ def broken_checks(table: Table) -> Column:
 
 
 def breaks_a_check(table: Table) -> Column:
+    """True for a row that breaks a check. Null, like false, means that it passes."""
     return F.expr(" OR ".join(f"NOT ({rule})" for rule in table.checks.values()) or "false")
 
 
 def check_error(table: Table) -> Column:
+    """The ``check`` error if a row breaks a check, else null."""
     return F.when(breaks_a_check(table), CHECK)
 
 
@@ -52,6 +55,7 @@ def new_row_error(table: Table) -> Column:
 
 
 def negative_amount_error() -> Column:
+    """The error of a new bill with a negative amount, which is reported before any other fault."""
     return F.when(F.expr("amount < 0"), NEGATIVE_AMOUNT)
 
 
@@ -67,4 +71,5 @@ def comparable(field: Field, value: Column) -> Column:
 
 
 def key_value(fields: Iterable[Field]) -> Column:
+    """A key as one struct that is equal for two rows exactly when they repeat the key."""
     return F.struct(*(comparable(field, F.col(field.name)).alias(field.name) for field in fields))

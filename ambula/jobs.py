@@ -129,6 +129,8 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         preparation.load_prescription_defaults,
         preparation.load_normalize_bills,
         publishing.publish_tables,
+        publishing.publish_to_catalog,
+        publishing.compact_tables,
         publishing.extract_database,
         csv_exchange.csv_table_exchange,
         csv_exchange.export_tables,

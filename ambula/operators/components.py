@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambula.operators.joins import lookup, union_all
+from ambula.operators.joins import lookup
 from ambula.operators.skew import Keys
 from ambula.scratch import materialize
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, blocks: Keys) -> DataFrame:
     A calm block is solved by union-find inside a task. A crowded one is contracted across the cluster, in a number
     of steps that grows with the logarithm of its longest chain, and no step gathers a node's neighbours.
     """
-    return blocks.apart(edges, lambda part, keys: (_contract if keys.crowded else _union_find)(part, keys.columns))
+    return blocks.apart(edges, lambda part, keys: _contract(part) if keys.crowded else _union_find(part, keys.columns))
 
 
 def _union_find(edges: DataFrame, block: tuple[str, ...]) -> DataFrame:
@@ -59,35 +59,24 @@ def _union_find(edges: DataFrame, block: tuple[str, ...]) -> DataFrame:
     return in_blocks.mapInArrow(solve, "node bigint, component bigint, size bigint")
 
 
-def _contract(edges: DataFrame, block: tuple[str, ...]) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars are left.
-
-    A block leaves the loop as soon as it is solved, so long chains do not hold up the rest.
-    """
-    edges = edges.select(F.xxhash64(*block).alias("block"), "node", "lower")
-    solved = []
-    while True:
-        edges = edges.distinct()
-        edges = materialize(lookup(edges, _unsolved_blocks(edges), "block"))
-        solved.append(edges.where("unsolved IS NULL"))
-        edges = edges.where("unsolved").drop("unsolved")
-        if edges.isEmpty():
-            break
-        edges = _small_star(_large_star(edges))
-    rays = union_all(solved).selectExpr("node", "lower AS component")
+def _contract(edges: DataFrame) -> DataFrame:
+    """Alternate large-star and small-star steps (Kiveris et al., SoCC 2014) until only stars are left."""
+    edges = materialize(edges.select("node", "lower").distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)).distinct())
+    rays = edges.selectExpr("node", "lower AS component")
     stars = rays.groupBy("component").agg(F.expr("count(*) + 1 AS size"))
     return stars.selectExpr("component AS node", "*").unionByName(lookup(rays, stars, "component"))
 
 
-def _unsolved_blocks(edges: DataFrame) -> DataFrame:
-    """A block is solved when it consists of stars: a node that points to a lower one has no other edge."""
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a lower one has no other edge."""
     return (
-        edges.selectExpr("block", "stack(2, node, true, lower, false) AS (node, points_down)")
-        .groupBy("block", "node")
-        .agg(F.expr("bool_or(points_down) AND count(*) > 1 AS unsolved"))
-        .where("unsolved")
-        .select("block", "unsolved")
-        .distinct()
+        edges.selectExpr("stack(2, node, true, lower, false) AS (node, points_down)")
+        .groupBy("node")
+        .agg(F.expr("bool_or(points_down) AND count(*) > 1 AS is_inner"))
+        .where("is_inner")
+        .isEmpty()
     )
 
 
@@ -98,11 +87,11 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's higher neighbours to the lowest node around it."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return lookup(edges, lowest, "lower").selectExpr("block", "node", "coalesce(lowest, lower) AS lower").distinct()
+    return lookup(edges, lowest, "lower").selectExpr("node", "coalesce(lowest, lower) AS lower").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lower neighbours to the lowest of them."""
     return lookup(edges, _lowest_neighbours(edges), "node").selectExpr(
-        "block", "if(lower = lowest, node, lower) AS node", "lowest AS lower"
+        "if(lower = lowest, node, lower) AS node", "lowest AS lower"
     )

@@ -20,7 +20,9 @@ after_changes AS (
     FROM final_bill JOIN final_visit USING (appt_id)
     GROUP BY doctor_id
 ),
-before_changes AS (SELECT doctor_id, sum(amount) AS was_billed FROM billing JOIN appointment USING (appt_id) GROUP BY ALL)
+before_changes AS (
+    SELECT doctor_id, sum(amount) AS was_billed FROM billing JOIN appointment USING (appt_id) GROUP BY ALL
+)
 SELECT doctor_id, coalesce(billed, 0)::DECIMAL(20, 2) AS total_billed, coalesce(bills, 0) AS invoices_count,
        (coalesce(billed, 0) - coalesce(was_billed, 0))::DECIMAL(20, 2) AS billed_change
 FROM doctor LEFT JOIN after_changes USING (doctor_id) LEFT JOIN before_changes USING (doctor_id)

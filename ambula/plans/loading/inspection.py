@@ -47,7 +47,11 @@ def load_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         keys.groupBy("target", "rule", "ids", "texts")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count_distinct("seq").alias("line_count"))
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count_distinct("seq").alias("line_count"),
+        )
         .where("line_count > 1")
         .drop("ids", "texts")
     )

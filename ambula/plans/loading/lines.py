@@ -58,6 +58,7 @@ def read_as(kind: str, text: str) -> str:
 
 
 def is_omitted(field: Field) -> str:
+    """SQL for whether a record lacks the field, which is not the same as giving it as null."""
     return f"NOT map_contains_key(fields, '{field.name}')"
 
 

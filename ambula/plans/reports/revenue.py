@@ -19,6 +19,7 @@ _HIGHEST_TOTAL_FIRST = Axis("cents", block_bits=(18,), has_ties=True, descending
 
 
 def bills_per_appointment(bills: DataFrame) -> DataFrame:
+    """The sum ``billed`` and number of ``invoices`` of each appointment, so that joining them multiplies no row."""
     return bills.groupBy("appt_id").agg(F.sum("amount").alias("billed"), F.count("*").alias("invoices"))
 
 

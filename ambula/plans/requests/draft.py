@@ -48,9 +48,11 @@ class Draft:
         return replace(self, added={**self.added, table: rows})
 
     def removing(self, tables: Iterable[str], column: str, times: DataFrame) -> Draft:
+        """With the rows of ``tables`` that hold a value of ``column`` gone from the ``times`` given for that value."""
         return replace(self, removals={**self.removals, **{(table, column): times for table in tables}})
 
     def updating(self, table: str, updates: DataFrame) -> Draft:
+        """With these applied updates of ``table``."""
         return replace(self, updates={**self.updates, table: updates})
 
     def merged(self, other: Draft) -> Draft:

@@ -78,6 +78,7 @@ class Table:
         return f"{self.ddl}, {self.embedded.name} {self.embedded.type}" if self.embedded else self.ddl
 
     def field(self, name: str) -> Field:
+        """The declared column of this name."""
         return self.fields[self.columns.index(name)]
 
 

@@ -29,9 +29,11 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(path))
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
         return self._files.exists(self._path(name))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small text file."""
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ambula.functions.times import within_days
 from ambula.schema import INBOX, INBOX_DDL, STORED_TABLES, TABLES
 from ambula.session import apply_preferred_settings
+from ambula.sources.catalog import CATALOG_PREFIX, catalog_tables
 from ambula.sources.folders import Folder
 
 Tables = Mapping[str, DataFrame]
@@ -37,6 +38,7 @@ class TableFiles:
     split_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All rows of all paths."""
         if not self.paths:
             return spark.createDataFrame([], self.schema).limit(0)
         return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*self.paths)
@@ -97,6 +99,7 @@ class Manifests:
         return known + bisect_left(unknown, True, key=lambda version: not self._folder.has(self._name(version)))
 
     def read(self, version: int) -> Snapshot:
+        """The tables as they were committed in ``version``."""
         files = {}
         for name, entry in json.loads(self._folder.read_text(self._name(version))).items():
             paths = [self.location + path[1:] if path.startswith("./") else path for path in entry["paths"]]
@@ -127,7 +130,9 @@ def open_snapshot(spark: SparkSession, location: str, version: int | None = None
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables that a report reads: those at a location, or DataFrames that the caller already has."""
+    """The tables that a report reads: those at a location, in ``catalog:<database>``, or given as DataFrames."""
+    if isinstance(source, str) and source.startswith(CATALOG_PREFIX):
+        source = catalog_tables(spark, source.removeprefix(CATALOG_PREFIX))
     if not isinstance(source, Mapping):
         return open_snapshot(spark, source)
     apply_preferred_settings(spark)

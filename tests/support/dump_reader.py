@@ -87,7 +87,8 @@ class Line:
     def keys(self) -> set[tuple]:
         """The table, rule and values of each key that the line holds in full."""
         table = TABLES[self.target]
-        keys = {rule: [self.row[name] for name in names] for rule, names in (("primary", table.key), ("unique", table.unique))}
+        columns = {"primary": table.key, "unique": table.unique}
+        keys = {rule: [self.row[name] for name in names] for rule, names in columns.items()}
         return {
             (self.target, rule, *(plain(value) if isinstance(value, str) else value for value in values))
             for rule, values in keys.items()

@@ -115,7 +115,9 @@ class _Maker(Random):
         text = json.dumps(record, ensure_ascii=self.random() < 0.5)
         if self.random() < 0.03:
             text = self.choice([None, "", text[:-5], f"[{text}]", f"{text} {text}", "null"])
-        return {"action": "load", "target": target if self.random() > 0.01 else self.choice([None, "ward"]), "record": text}
+        if self.random() <= 0.01:
+            target = self.choice([None, "ward"])
+        return {"action": "load", "target": target, "record": text}
 
 
 def random_practice(seed: int, requests: int = 450, changes: int = 200, lines: int = 900) -> dict[str, list[dict]]:

@@ -25,8 +25,8 @@ def test_the_snapshot_report_is_saved_before_it_is_refreshed(spark, cramped, out
     refresh_doctor_billing(spark, cramped, output)
 
     saved = open_snapshot(spark, output, version=1)["doctor_billing"]
-    expected = {(doctor_id, total, count, 0) for doctor_id, _, total, count in stated_result(cramped, "billing_per_doctor")}
-    assert set(tuples(saved)) == expected
+    report = stated_result(cramped, "billing_per_doctor")
+    assert set(tuples(saved)) == {(doctor_id, total, count, 0) for doctor_id, _, total, count in report}
 
 
 def test_the_audit_log_continues_after_its_highest_id(spark, folder, output):

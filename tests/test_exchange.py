@@ -16,8 +16,8 @@ from ambula.sources.snapshot import open_snapshot
 from tests.support.tables import bag, money, stated_result
 
 # Texts made up to trip a CSV reader.
-AWKWARD = [None, "", " ", "NULL", '""', '"', "\\", '\\"', "\\N", " a, b ", "a\nb", "a\rb", "a\r\nb", "\r", "\n", "#", "\0"]
-AWKWARD += ["﻿ミラ 😀", "\t", '","', "x" * 70_000]
+AWKWARD = [None, "", " ", "NULL", '""', '"', "\\", '\\"', "\\N", " a, b ", "a\nb", "a\rb", "a\r\nb"]
+AWKWARD += ["\r", "\n", "#", "\0", "﻿ミラ 😀", "\t", '","', "x" * 70_000]
 BILLING_HEADER = "bill_id,appt_id,amount,payment_status,payment_method,billing_date\n"
 
 
@@ -85,7 +85,8 @@ def database(spark, flat_tables):
     for name, table in TABLES.items():
         types = {TEXT: "clob", TIME: "timestamp"}
         columns = ", ".join(f"{field.name} {types.get(field.type, field.type)}" for field in table.fields)
-        execute(spark, f"{database.url};create=true", f"CREATE TABLE {database.server_names.get(name, name)} ({columns})")
+        server_name = database.server_names.get(name, name)
+        execute(spark, f"{database.url};create=true", f"CREATE TABLE {server_name} ({columns})")
         database.append(flat_tables[name], table)
     return database
 

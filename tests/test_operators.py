@@ -125,9 +125,8 @@ def test_overlap_join_and_flags(spark, calm_rows):
     flags = flag_overlaps(left, right, "key", any=F.lit(True), early=F.col("id") < 30)
 
     assert bag(overlap_join(left, right, "key"), "one.id", "other.id") == Counter(expected)
-    assert bag(flags, "id", "any", "early") == Counter(
-        (row[0], any(a == row[0] for a, _ in expected), any(a == row[0] and b < 30 for a, b in expected)) for row in ones
-    )
+    met, met_early = {a for a, _ in expected}, {a for a, b in expected if b < 30}
+    assert bag(flags, "id", "any", "early") == Counter((row[0], row[0] in met, row[0] in met_early) for row in ones)
 
 
 def test_overlap_counts_add_up_to_the_pairs(spark, keys):

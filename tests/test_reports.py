@@ -42,9 +42,9 @@ def test_search_terms(spark, folder):
     assert search_patients(spark, source, []).isEmpty()
 
 
-@pytest.mark.parametrize(("search", "blank"), [(search_appointments_by_date, " "), (search_appointments_by_doctor, " ")])
-def test_a_blank_search_finds_nothing(spark, cramped, search, blank):
-    assert search(spark, cramped, blank).isEmpty()
+@pytest.mark.parametrize("search", [search_appointments_by_date, search_appointments_by_doctor])
+def test_a_blank_search_finds_nothing(spark, cramped, search):
+    assert search(spark, cramped, " ").isEmpty()
 
 
 def test_the_edges_of_the_coming_week(spark, folder):
@@ -58,7 +58,8 @@ def test_the_edges_of_the_coming_week(spark, folder):
 
 def test_lengths_are_cut_toward_zero_and_means_take_halves_away_from_it(spark, folder):
     over_the_clock_change = visit(1, datetime(2025, 3, 9, 1, 30), datetime(2025, 3, 9, 3, 30, 59), doctor_id=2)
-    backwards = [visit(2, at("10:02:10"), at("10:00:50"))] + [visit(key, at("09:00"), at("09:00")) for key in range(3, 34)]
+    backwards = [visit(2, at("10:02:10"), at("10:00:50"))]
+    backwards += [visit(key, at("09:00"), at("09:00")) for key in range(3, 34)]
     doctors = [{"doctor_id": key, "full_name": "Béla"} for key in (1, 2)]
     source = folder(doctor=doctors, appointment=[over_the_clock_change, *backwards])
 
@@ -91,7 +92,8 @@ def test_reports_can_be_limited_to_given_ids(spark, sample):
     assert set(bag(invoice_run(spark, sample, bill_ids=bill_ids))) == {row for row in invoices if row[0] in bill_ids}
     assert sorted(tuples(bill_records(spark, sample, wanted), "bill_id")) == [(key,) for key in bill_ids]
     assert bill_records(spark, sample, []).isEmpty()
-    assert set(bag(room_schedule(spark, sample, [1]))) == {row for row in stated_result(sample, "room_schedule") if row[0] == 1}
+    schedules = stated_result(sample, "room_schedule")
+    assert set(bag(room_schedule(spark, sample, [1]))) == {row for row in schedules if row[0] == 1}
     assert tuples(resolve_room_names(spark, sample, [-1, -1])) == [(-1, "Unknown")]
 
 
@@ -119,7 +121,8 @@ def test_column_and_key_violations(spark, folder):
         patient=[{"patient_id": 1, "full_name": "😀" * 150}, {"patient_id": 1, "phone": " " * 31}],
         appointment_room=[{"appt_id": 1, "room_id": room_id} for room_id in (1, 2, 2, 2)],
         medication_variant=[
-            variant | {"variant_id": key, "strength": strength} for key, strength in enumerate(["5 mg", "5 MG", "5 mg "])
+            variant | {"variant_id": key, "strength": strength}
+            for key, strength in enumerate(["5 mg", "5 MG", "5 mg "])
         ],
     )
 

@@ -89,7 +89,9 @@ def test_booking_outcomes(comparisons, tables, job):
 def test_bill_request_outcomes(comparisons, tables, job):
     result, desk = comparisons[tables, job].result()
     applied = {"update_bill": "updated", "mark_bill_paid": "updated", "delete_bill": "deleted"}
-    expected = [row | {"outcome": applied[row["action"]]} if row["outcome"] == "applied" else row for row in desk.outcomes]
+    expected = [
+        row | {"outcome": applied[row["action"]]} if row["outcome"] == "applied" else row for row in desk.outcomes
+    ]
     assert bag(result) == bag(expected, "seq", "bill_id", "outcome", "amount_left", "details")
 
 
@@ -130,7 +132,10 @@ def test_a_rerun_after_a_stop_applies_no_request_twice(spark, folder, output, mo
 
 
 def test_jobs_build_on_each_other_and_never_reuse_an_id(spark, folder, output):
-    inbox = [request(1, "delete_bill", bill_id=7), request(2, "add_bill", appt_id=1, amount=money("0.5"), payment_status="Paid")]
+    inbox = [
+        request(1, "delete_bill", bill_id=7),
+        request(2, "add_bill", appt_id=1, amount=money("0.5"), payment_status="Paid"),
+    ]
     source = folder(appointment=[VISIT], billing=[BILL], inbox=inbox)
 
     delete_bills(spark, source, output)

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from ambula.plans.exchange.publishing import publish_tables
+from ambula.plans.exchange.publishing import compact_tables, publish_tables
 from ambula.plans.reports.revenue import monthly_revenue
 from ambula.plans.requests.bill_edits import update_bills
 from ambula.schema import STORED_TABLES
@@ -43,6 +43,17 @@ def test_removing_rows_rewrites_only_their_files_and_keeps_old_versions(spark, t
     assert sorted(tuples(open_snapshot(spark, output, version=2)["ids"])) == [(1,), (2,), (3,), (4,)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, output):
+    store = Store(spark, output)
+    for value in range(3):
+        store.commit({"ids": Edit(numbers(spark, value))})
+
+    assert tuples(compact_tables(spark, output, ["ids"])) == [("ids", 3)]
+
+    compacted = open_snapshot(spark, output)["ids"]
+    assert (sorted(tuples(compacted)), len(compacted.inputFiles())) == ([(0,), (1,), (2,)], 1)
+
+
 def test_the_second_of_two_writers_fails(spark, output):
     first, second = Store(spark, output), Store(spark, output)
     first.commit({"ids": Edit(numbers(spark, 1))})

@@ -54,9 +54,9 @@ def new_row_error(table: Table) -> Column:
     return F.coalesce(column_error(table.fields[1:]), check_error(table))
 
 
-def negative_amount_error() -> Column:
+def negative_amount_error(amount: str = "amount") -> Column:
     """The error of a new bill with a negative amount, which is reported before any other fault."""
-    return F.when(F.expr("amount < 0"), NEGATIVE_AMOUNT)
+    return F.when(F.expr(f"{amount} < 0"), NEGATIVE_AMOUNT)
 
 
 def table_keys(table: Table) -> dict[str, list[Field]]:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambula.operators.intervals import overlap_join
-from ambula.operators.joins import lookup
+from ambula.operators.intervals import flag_overlaps, overlap_join
+from ambula.operators.joins import flagged, having, lookup
+from ambula.scratch import materialize
 
 LIFETIME = ("added_at", "removed_at")
 
@@ -29,7 +30,8 @@ def meeting_live_rows(requests: DataFrame, rows: DataFrame, *keys: str) -> DataF
     """
     kind = F.expr("struct(added_at IS NULL, removed_at IS NULL, if(removed_at IS NULL, NULL, added_at))")
     spans = rows.groupBy(*keys, kind).agg(F.min("added_at").alias("added_at"), F.max("removed_at").alias("removed_at"))
-    met = lookup(requests.select("seq", *keys), spans.select(*keys, *LIFETIME), *keys, how="inner")
+    asked_for = having(spans.select(*keys, *LIFETIME), requests, *keys)
+    met = lookup(requests.select("seq", *keys), asked_for, *keys, how="inner")
     return met.where(is_alive()).select("seq").distinct()
 
 
@@ -42,3 +44,16 @@ def overlapping_live_rows(requests: DataFrame, rows: DataFrame, key: str) -> Dat
     pairs = overlap_join(slots, rows.select(key, "lo", "hi", *LIFETIME), key)
     blockers = pairs.select(key, "one.lo", "one.hi", "other.added_at", "other.removed_at")
     return meeting_live_rows(requests, blockers, key, "lo", "hi")
+
+
+def flag_taken_slots(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add ``slot_taken``: whether a request overlaps one of ``rows``, all added before it, that is still there.
+
+    Rows that stay are swept. Only those that the batch removes have to be paired with requests.
+    """
+    swept = flag_overlaps(requests, rows.where("removed_at IS NULL"), key, slot_taken=F.lit(True))
+    leaving = rows.where("removed_at IS NOT NULL").select(key, "lo", "hi", *LIFETIME)
+    if leaving.isEmpty():
+        return swept
+    too_early = flagged(swept, "not_yet_freed", overlapping_live_rows(requests, materialize(leaving), key))
+    return too_early.selectExpr(*requests.columns, "slot_taken OR not_yet_freed AS slot_taken")

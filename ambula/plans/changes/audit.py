@@ -14,7 +14,7 @@ from ambula.operators.skew import measure_keys
 from ambula.schema import INBOX, TABLES
 from ambula.scratch import workspace
 from ambula.sources.inbox import each_once, new_messages, row_changes
-from ambula.sources.snapshot import Source, Tables, open_snapshot, open_tables
+from ambula.sources.snapshot import Snapshot, Source, Tables, open_snapshot, open_tables
 from ambula.sources.store import Edit, Store, Writes
 
 AUDIT_LOG = "audit_log"

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambula.functions.audit import AUDITED_TABLES, INSERT, audit_details
-from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, comparable, table_keys
+from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, comparable, negative_amount_error, table_keys
 from ambula.operators.claims import winning_claims
 from ambula.operators.joins import having, lookup, union_all
 from ambula.plans.changes.audit import audit_writes
-from ambula.plans.loading.lines import clean_rows, stage_lines
-from ambula.schema import INBOX, TABLES, Field, Table
+from ambula.plans.loading.lines import clean_rows, read_as, stage_lines
+from ambula.schema import INBOX, MONEY, TABLES, Field, Table
 from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import dump_lines, new_messages
 from ambula.sources.snapshot import Source, Tables, open_tables
@@ -41,7 +41,12 @@ def bulk_load(spark: SparkSession, source: Source, output: str | None = None) ->
     store = Store(spark, output)
     lines = new_messages(dump_lines(open_tables(spark, source)[INBOX]), store.tables, LOAD_OUTCOMES)
     with workspace(spark):
-        staged = stage_lines(lines, own_keys=_per_table(_own_keys), parent_keys=_per_table(_parent_keys))
+        staged = stage_lines(
+            lines,
+            amount_error=negative_amount_error(read_as(MONEY, "if(target = 'billing', fields['amount'], NULL)")),
+            own_keys=_per_table(_own_keys),
+            parent_keys=_per_table(_parent_keys),
+        )
         if LOAD_OUTCOMES not in store.tables or not staged.isEmpty():
             store.commit(_writes(store.tables, staged))
     return store.tables[LOAD_OUTCOMES]
@@ -51,7 +56,7 @@ def _writes(tables: Tables, staged: DataFrame) -> Writes:
     refusals = _key_errors(staged, _key_holders(staged, tables))
     loaded = {name: clean_rows(staged, table).join(refusals, "seq", "left_anti") for name, table in TABLES.items()}
     outcomes = staged.join(refusals, "seq", "left").selectExpr(
-        "seq", "target", "record", "coalesce(error, key_error) AS error"
+        "seq", "target", "record", "coalesce(amount_error, error, key_error) AS error"
     )
     return {
         LOAD_OUTCOMES: Edit(outcomes.drop("record")),

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambula.functions.rules import CHECK, COLUMN, MALFORMED, negative_amount_error
+from ambula.functions.rules import CHECK, COLUMN, MALFORMED
 from ambula.schema import DATE, ID, INT, MONEY, TABLES, TEXT, TIME, Field, Table
 from ambula.scratch import materialize
 
@@ -119,7 +119,6 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     breaks_a_check = " OR ".join(f"(target = '{table.name}' AND NOT ({rule}))" for table, rule in checks)
     error = F.coalesce(
         F.when(F.expr("fields IS NULL"), MALFORMED),
-        F.when(F.expr("target = 'billing'"), negative_amount_error()),
         F.when(F.size(column_faults()) > 0, COLUMN),
         F.when(F.expr(breaks_a_check), CHECK),
     )

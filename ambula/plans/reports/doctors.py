@@ -14,8 +14,8 @@ from ambula.sources.layout import specialties_per_doctor
 from ambula.sources.snapshot import Source, open_tables
 
 
-def avg_duration_per_doctor(spark: SparkSession, source: Source) -> DataFrame:
-    """Each doctor's mean appointment length in minutes, longest first. Doctors with no ended one are absent."""
+def mean_visit_lengths(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`avg_duration_per_doctor`, in no order."""
     tables = open_tables(spark, source)
     return (
         tables["appointment"]
@@ -24,10 +24,14 @@ def avg_duration_per_doctor(spark: SparkSession, source: Source) -> DataFrame:
         .agg(mean_minutes(visit_minutes()).alias("avg_duration_min"))
         .join(tables["doctor"], "doctor_id")
         .select("doctor_id", "full_name", "avg_duration_min")
-        .orderBy(F.desc("avg_duration_min"), "doctor_id")
     )
 
 
+def avg_duration_per_doctor(spark: SparkSession, source: Source) -> DataFrame:
+    """Each doctor's mean appointment length in minutes, longest first. Doctors with no ended one are absent."""
+    return mean_visit_lengths(spark, source).orderBy(F.desc("avg_duration_min"), "doctor_id")
+
+
 def idle_doctors(spark: SparkSession, source: Source) -> DataFrame:
     """The doctors who have no appointment of any status or date."""
     tables = open_tables(spark, source)

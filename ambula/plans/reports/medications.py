@@ -51,17 +51,21 @@ def _prescription_counts(tables: Tables) -> DataFrame:
     )
 
 
-def prescriptions_per_medication(spark: SparkSession, source: Source) -> DataFrame:
-    """The number of prescriptions of every medication across its variants, highest first, zeros included."""
+def medication_use(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`prescriptions_per_medication`, in no order."""
     tables = open_tables(spark, source)
     return (
         tables["medication"]
         .join(_prescription_counts(tables), "med_id", "left")
         .selectExpr("med_id", "med_name", "coalesce(prescriptions, 0) AS prescriptions_count")
-        .orderBy(F.desc("prescriptions_count"), "med_id")
     )
 
 
+def prescriptions_per_medication(spark: SparkSession, source: Source) -> DataFrame:
+    """The number of prescriptions of every medication across its variants, highest first, zeros included."""
+    return medication_use(spark, source).orderBy(F.desc("prescriptions_count"), "med_id")
+
+
 def top_medications(spark: SparkSession, source: Source, limit: int = 10) -> DataFrame:
     """The most prescribed medication names. Namesakes are merged and shown in their lowest spelling."""
     tables = open_tables(spark, source)

@@ -54,11 +54,8 @@ def appointments_with_rooms(spark: SparkSession, source: Source, limit: int = 20
     )
 
 
-def room_utilization(spark: SparkSession, source: Source) -> DataFrame:
-    """Every room's number of appointments and their mean length, busiest first.
-
-    Open-ended appointments are counted but not averaged.
-    """
+def room_use(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of :func:`room_utilization`, in no order."""
     tables = open_tables(spark, source)
     lengths = tables["appointment"].where("ends_at IS NOT NULL").select("appt_id", visit_minutes().alias("minutes"))
     usage = (
@@ -71,10 +68,17 @@ def room_utilization(spark: SparkSession, source: Source) -> DataFrame:
         tables["care_room"]
         .join(usage, "room_id", "left")
         .selectExpr("room_id", "room_name", "coalesce(links, 0) AS appointments_count", "avg_duration_min")
-        .orderBy(F.desc("appointments_count"), "room_id")
     )
 
 
+def room_utilization(spark: SparkSession, source: Source) -> DataFrame:
+    """Every room's number of appointments and their mean length, busiest first.
+
+    Open-ended appointments are counted but not averaged.
+    """
+    return room_use(spark, source).orderBy(F.desc("appointments_count"), "room_id")
+
+
 def room_occupancy(spark: SparkSession, source: Source) -> DataFrame:
     """Every room with its number of assignments over all time. It is ``Free`` with none, else ``In Use``."""
     tables = open_tables(spark, source)

@@ -8,23 +8,23 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ambula.operators.joins import union_all
-from ambula.plans.reports.doctors import avg_duration_per_doctor
+from ambula.plans.reports.doctors import mean_visit_lengths
 from ambula.plans.reports.lab_tests import lab_tests_by_status
-from ambula.plans.reports.medications import prescriptions_per_medication
+from ambula.plans.reports.medications import medication_use
 from ambula.plans.reports.people import patients_per_plan
 from ambula.plans.reports.revenue import billing_per_doctor, billing_per_patient
-from ambula.plans.reports.rooms import room_utilization
+from ambula.plans.reports.rooms import room_use
 from ambula.schema import INBOX
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 VIEWS = {
     "vw_billing_per_patient": billing_per_patient,
     "vw_billing_per_doctor": billing_per_doctor,
-    "vw_avg_appt_duration_per_doctor": avg_duration_per_doctor,
-    "vw_prescriptions_per_medication": prescriptions_per_medication,
+    "vw_avg_appt_duration_per_doctor": mean_visit_lengths,
+    "vw_prescriptions_per_medication": medication_use,
     "vw_patients_per_plan": patients_per_plan,
     "vw_lab_tests_by_status": lab_tests_by_status,
-    "vw_room_utilization": room_utilization,
+    "vw_room_utilization": room_use,
 }
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambula.functions.rules import CHECK, NEGATIVE_AMOUNT
 from ambula.plans.loading.lines import clean_rows, stage_lines
 from ambula.schema import TABLES
 from ambula.scratch import workspace
@@ -24,8 +23,7 @@ def land_lines(store: Store, lines: DataFrame) -> None:
         staged = stage_lines(new_messages(lines, store.tables, INTAKE_LOG))
         if INTAKE_LOG in store.tables and staged.isEmpty():
             return
-        outcome = F.expr(f"if(error = '{NEGATIVE_AMOUNT}', '{CHECK}', coalesce(error, 'landed'))")
-        judged = staged.select("seq", "sent_at", "target", "record", outcome.alias("outcome"))
+        judged = staged.selectExpr("seq", "sent_at", "target", "record", "coalesce(error, 'landed') AS outcome")
         counts = judged.selectExpr("target", "outcome", "1L AS line_count")
         if INTAKE_COUNTS in store.tables:
             counts = counts.unionByName(store.tables[INTAKE_COUNTS])

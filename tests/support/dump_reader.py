@@ -83,6 +83,13 @@ class Line:
             return "column"
         return "check" if self.target in _BREAKS_A_CHECK and _BREAKS_A_CHECK[self.target](self.row) else None
 
+    @property
+    def intake_outcome(self) -> str:
+        """At intake a negative amount is a broken check like any other, and so comes after a faulty column."""
+        if self.own_error == "Billing amount cannot be negative":
+            return "column" if self.faults else "check"
+        return self.own_error or "landed"
+
     @property
     def keys(self) -> set[tuple]:
         """The table, rule and values of each key that the line holds in full."""

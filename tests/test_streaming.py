@@ -15,7 +15,7 @@ from ambula.streaming.requests import stream_bookings, stream_requests
 from ambula.streaming.runtime import Pace
 from tests.support.dump_reader import read_lines
 from tests.support.front_desk import FrontDesk, in_order
-from tests.support.tables import add_file, bag, read_folder, stated_result
+from tests.support.tables import add_file, bag, line, read_folder, stated_result
 
 ONE_FILE_AT_A_TIME = Pace(max_bytes=1)
 
@@ -75,8 +75,7 @@ def test_load_intake(spark, interrupted, practice, output):
     counts = interrupted(stream_load_intake, practice["inbox"])
 
     lines = read_lines(practice["inbox"])
-    names = {None: "landed", "Billing amount cannot be negative": "check"}
-    expected = Counter((one.target, names.get(one.own_error, one.own_error)) for one in lines)
+    expected = Counter((one.target, one.intake_outcome) for one in lines)
     assert bag(counts) == Counter((*key, count) for key, count in expected.items())
     tables = open_snapshot(spark, output)
     assert bag(tables["intake_quarantine"], "seq") == Counter((one.seq,) for one in lines if one.own_error)
@@ -85,6 +84,15 @@ def test_load_intake(spark, interrupted, practice, output):
         assert bag(tables[f"landed_{name}"], *table.columns) == bag(rows), name
 
 
+def test_a_faulty_column_outranks_a_negative_amount_at_intake(spark, folder):
+    bill = {"bill_id": 1, "appt_id": 1, "amount": "-5.00"}
+    inbox = [line(1, "billing", bill), line(2, "billing", bill | {"appt_id": None})]
+
+    counts = stream_load_intake(spark, folder(inbox=inbox))
+
+    assert sorted(bag(counts)) == [("billing", "check", 1), ("billing", "column", 1)]
+
+
 def test_a_stream_with_no_file_yet_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "inbox.parquet").mkdir()
     assert stream_hourly_activity(spark, str(tmp_path)).isEmpty()

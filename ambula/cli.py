@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
@@ -84,6 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         properties = options.pop("properties").read_text().splitlines() if "properties" in options else ()
         source = Database(source, _pairs(properties), _pairs(options.pop("server_names", ())))
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ambula").setLevel(logging.INFO)
     spark = build_session()
     if "output" in parameters:
         JOBS[name](spark, source, **options)

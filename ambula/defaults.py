@@ -10,5 +10,6 @@ AS_OF = datetime(2025, 6, 16, 12, 0)
 REPORT_YEAR = AS_OF.year - 1
 TRAINING_CUTOFF = datetime(AS_OF.year, 1, 1)
 
+# Example searches: with outer spaces and an accent, with both wildcards, with an apostrophe, and blank.
 PATIENT_SEARCH_TERMS = (" RÉN ", "m_l%th", "o'b", " ")
 DOCTOR_SEARCH_TERM = " VÉ "

@@ -24,8 +24,8 @@ from ambula.plans.reports import (
     search,
     views,
 )
-from ambula.plans.requests import additions, bill_edits, bookings, deletions, replay
-from ambula.plans.scheduling import conflicts, policies
+from ambula.plans.requests import additions, bill_edits, bookings, deletions, replay, resubmissions
+from ambula.plans.scheduling import availability, conflicts, policies
 from ambula.streaming import changes, intake, requests
 
 JOBS: Mapping[str, Callable[..., DataFrame]] = {
@@ -90,6 +90,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         conflicts.appointment_conflict_groups,
         conflicts.room_double_bookings,
         policies.screen_bookings,
+        availability.free_slots,
         scorecard.integrity_check_run,
         constraints.foreign_key_violations,
         constraints.orphan_appointments,
@@ -116,9 +117,11 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         deletions.delete_medications,
         deletions.delete_rooms,
         replay.replay_all_requests,
+        resubmissions.double_submissions,
         audit.audit_trail,
         audit.change_feed_gaps,
         history.bill_history,
+        history.receivables_trend,
         merge.merge_appointment_changes,
         merge.merge_prescription_changes,
         merge.refresh_doctor_billing,

@@ -45,6 +45,10 @@ class Keys:
         )
 
 
+# A whole table as a single key.
+ALL_ROWS = Keys(columns=(), crowded=True)
+
+
 def measure_keys(rows: DataFrame, *columns: str) -> Keys:
     """Find the crowded keys with one scan of the key columns.
 

@@ -107,10 +107,11 @@ def refresh_doctor_billing(spark: SparkSession, source: str, output: str | None
 
     The first run saves the report of the snapshot. Every run then corrects it by the difference that the new
     changes make, and commits it together with the merged tables. ``billed_change`` is the sum of those corrections.
+    If another job has committed to ``output`` in between, the report starts afresh from the tables as they are.
     """
     origin = open_snapshot(spark, source)
     store = Store(spark, output, seed=origin)
-    if DOCTOR_BILLING not in store.tables:
+    if not store.last_commit_wrote(DOCTOR_BILLING):
         report = billing_per_doctor(spark, store.tables).drop("full_name")
         store.commit({DOCTOR_BILLING: Replace(report.withColumn("billed_change", money_or_zero(F.lit(0))))})
     with workspace(spark):

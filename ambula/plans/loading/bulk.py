@@ -39,6 +39,8 @@ def bulk_load(spark: SparkSession, source: Source, output: str | None = None) ->
     history. Everything is one commit, and a later run loads only new lines, on top of the rows already there.
     """
     store = Store(spark, output)
+    if 0 < len(TABLES.keys() & store.tables.keys()) < len(TABLES):
+        raise ValueError(f"{store.location} must hold either all fifteen declared tables or none of them.")
     lines = new_messages(dump_lines(open_tables(spark, source)[INBOX]), store.tables, LOAD_OUTCOMES)
     with workspace(spark):
         staged = stage_lines(
@@ -132,13 +134,12 @@ def _key_holders(staged: DataFrame, tables: Tables) -> DataFrame:
 
 def _stored_holders(staged: DataFrame, tables: Tables) -> DataFrame | None:
     """The keys of rows that earlier runs have loaded, as far as the lines name them. None on the first run."""
-    keys = [
+    if not TABLES.keys() <= tables.keys():
+        return None
+    keys = (
         tables[name].select(F.explode(F.array(*_own_keys(table, lambda field: F.col(field.name)))).alias("key"))
         for name, table in TABLES.items()
-        if name in tables
-    ]
-    if not keys:
-        return None
+    )
     named = _each_key(staged, "own_keys").unionByName(_each_key(staged, "parent_keys"))
     return materialize(having(union_all(keys), named, "key").distinct().withColumn("seq", F.lit(_BEFORE_THE_DUMP)))
 

@@ -11,7 +11,7 @@ from ambula.defaults import REPORT_YEAR
 from ambula.functions.measures import money_or_zero, money_sum
 from ambula.functions.times import month_label, month_start
 from ambula.operators.ordered import Axis, running
-from ambula.operators.skew import Keys
+from ambula.operators.skew import ALL_ROWS
 from ambula.sources.snapshot import Source, Tables, dated_rows, open_tables
 
 # Totals are ranked in bands of 2**18 cents. Even a hundred trillion in revenue cannot fill 300,000 such bands.
@@ -72,8 +72,7 @@ def doctor_revenue_rank(spark: SparkSession, source: Source) -> DataFrame:
     The rank is a running count of doctors over the distinct totals; ``rank()`` would sort all doctors in one task.
     """
     doctors = billing_per_doctor(spark, source).withColumn("cents", F.expr("CAST(total_billed * 100 AS bigint)"))
-    everyone = Keys(columns=(), crowded=True)
-    return running(doctors, everyone, _HIGHEST_TOTAL_FIRST, ahead=(F.sum, F.lit(1))).selectExpr(
+    return running(doctors, ALL_ROWS, _HIGHEST_TOTAL_FIRST, ahead=(F.sum, F.lit(1))).selectExpr(
         "doctor_id", "full_name", "total_billed", "CAST(coalesce(ahead, 0) + 1 AS int) AS billing_rank"
     )
 

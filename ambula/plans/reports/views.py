@@ -14,7 +14,7 @@ from ambula.plans.reports.medications import medication_use
 from ambula.plans.reports.people import patients_per_plan
 from ambula.plans.reports.revenue import billing_per_doctor, billing_per_patient
 from ambula.plans.reports.rooms import room_use
-from ambula.schema import INBOX
+from ambula.sources.layout import side_tables
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 VIEWS = {
@@ -34,10 +34,10 @@ def _define(spark: SparkSession, tables: Tables, views: Iterable[str]) -> None:
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Make every table and the seven reporting views available to ``spark.sql`` by name, for this session."""
+    """Make every table, embedded ones included, and the seven reporting views known to ``spark.sql`` by name."""
     tables = open_tables(spark, source)
-    for name in tables.keys() - {INBOX}:
-        tables[name].createOrReplaceTempView(name)
+    for name, rows in {**tables, **side_tables(tables)}.items():
+        rows.createOrReplaceTempView(name)
     _define(spark, tables, VIEWS)
 
 

@@ -6,22 +6,19 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup
 from ambula.plans.changes.audit import audit_writes
 from ambula.plans.requests.draft import Decision, Draft
 from ambula.schema import INBOX
 from ambula.scratch import materialize, workspace
-from ambula.sources.inbox import new_messages, requests
+from ambula.sources.inbox import REQUEST_HEADER, new_messages, request_values, requests
 from ambula.sources.snapshot import Snapshot, open_snapshot
 from ambula.sources.store import Edit, Store, Writes
 
 REQUEST_LOG = "request_log"
 REFUSED_REQUESTS = "refused_requests"
 
-_HEADER = ("seq", "sent_at", "action")
-
 Decide = Callable[[Draft, DataFrame], Decision]
 
 
@@ -58,7 +55,7 @@ class RequestJob:
         draft, outcomes = self.decide(Draft(tables), pending)
         writes = draft.writes() | {
             self.outcomes_table: Edit(outcomes),
-            REQUEST_LOG: Edit(outcomes.select(*_HEADER, "error")),
+            REQUEST_LOG: Edit(outcomes.select(*REQUEST_HEADER, "error")),
             REFUSED_REQUESTS: Edit(_refusals(pending, outcomes)),
         }
         changes = draft.audited_changes()
@@ -70,6 +67,5 @@ class RequestJob:
 
 def _refusals(pending: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The refused requests, each with its error and, as JSON, the values it was sent with."""
-    values = F.to_json(F.struct(*pending.columns[len(_HEADER) :]))
     errors = outcomes.where("error IS NOT NULL").select("seq", "error")
-    return pending.join(errors, "seq").select(*_HEADER, "error", values.alias("request"))
+    return pending.join(errors, "seq").select(*REQUEST_HEADER, "error", request_values(pending).alias("request"))

@@ -14,6 +14,8 @@ from ambula.operators.joins import lacking
 from ambula.schema import ID, TABLES
 from ambula.sources.snapshot import Tables
 
+REQUEST_HEADER = ("seq", "sent_at", "action")
+
 # What each kind of request carries. Ids are columns of the message; the other values are fields of its form.
 REQUEST_FIELDS = {
     "add_patient": ("full_name", "email", "phone"),
@@ -58,7 +60,7 @@ def new_messages(messages: DataFrame, tables: Tables, log: str) -> DataFrame:
 def request_columns(*actions: str) -> list[str]:
     """The columns that requests of these kinds have."""
     fields = dict.fromkeys(field for action in actions for field in REQUEST_FIELDS[action])
-    return ["seq", "sent_at", "action", *fields]
+    return [*REQUEST_HEADER, *fields]
 
 
 def requests(inbox: DataFrame, *actions: str) -> DataFrame:
@@ -67,6 +69,11 @@ def requests(inbox: DataFrame, *actions: str) -> DataFrame:
     return inbox.where(F.col("action").isin(*actions)).select(*columns)
 
 
+def request_values(rows: DataFrame) -> Column:
+    """The values that a request was sent with, as a JSON object without the null ones."""
+    return F.to_json(F.struct(*(name for name in rows.columns if name not in REQUEST_HEADER)))
+
+
 def row_changes(inbox: DataFrame, *tables: str) -> DataFrame:
     """The inserts, updates and deletes of these tables, repeated deliveries included.
 

@@ -6,12 +6,13 @@ of ``doctor``, ``medication_variant`` and ``lab_test``. Jobs read either through
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ambula.operators.joins import lacking, lookup
-from ambula.operators.ordered import number_rows
 from ambula.schema import TABLES
 
 
@@ -46,18 +47,25 @@ def forms_of(variants: DataFrame) -> DataFrame:
     return named.unionByName(lacking(forms, named, "form_id"))
 
 
-def declared_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The fifteen flat tables, parents first. Side tables that only exist embedded are taken back out.
+def side_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The side tables that ``tables`` only has embedded, taken back out.
 
-    Embedded specialties have no ids, so they are numbered by name.
+    An embedded specialty has no id, so it gets a hash of its name, which stays the same from one run to the next.
     """
-    flat = {name: tables[name] for name in TABLES if name in tables}
-    if "specialty" not in flat:
-        held = specialties_per_doctor(tables).dropna()
-        flat["specialty"] = number_rows(held.select("specialty_name").distinct(), ["specialty_name"], "specialty_id")
-        flat["doctor_specialty"] = lookup(held, flat["specialty"], "specialty_name")
-    if "medication_form" not in flat:
-        flat["medication_form"] = forms_of(flat["medication_variant"])
-    if "lab_test_result" not in flat:
-        flat["lab_test_result"] = flat["lab_test"].selectExpr("test_id", "inline(array_compact(results))")
+    taken_out = {}
+    if "doctor" in tables and "specialty" not in tables:
+        specialty_id = F.shiftrightunsigned(F.xxhash64("specialty_name"), 1)
+        held = specialties_per_doctor(tables).dropna().withColumn("specialty_id", specialty_id)
+        taken_out["specialty"] = held.select("specialty_id", "specialty_name").distinct()
+        taken_out["doctor_specialty"] = held
+    if "medication_variant" in tables and "medication_form" not in tables:
+        taken_out["medication_form"] = forms_of(tables["medication_variant"])
+    if "lab_test" in tables and "lab_test_result" not in tables:
+        taken_out["lab_test_result"] = tables["lab_test"].selectExpr("test_id", "inline(array_compact(results))")
+    return {name: rows.select(*TABLES[name].columns) for name, rows in taken_out.items()}
+
+
+def declared_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The fifteen flat tables, parents first."""
+    flat = ChainMap(side_tables(tables), tables)
     return {name: flat[name].select(*table.columns) for name, table in TABLES.items()}

@@ -25,6 +25,8 @@ from ambula.sources.folders import Folder
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
+_PLAIN_SCHEMAS = {name: table.stored_ddl for name, table in STORED_TABLES.items()} | {INBOX: INBOX_DDL}
+
 MONTH_COLUMN = "month"
 _MONTH_FOLDER = re.compile(rf"/{MONTH_COLUMN}=(\d{{4}})-(\d\d)(?:/[^/]+)?$")
 
@@ -63,6 +65,8 @@ class Snapshot(Tables):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.files:
+            raise KeyError(f"There is no table {name!r} at this location. It has {sorted(self.files) or 'no tables'}.")
         if name not in self._opened:
             self._opened[name] = self.files[name].read(self.spark)
         return self._opened[name]
@@ -99,7 +103,12 @@ class Manifests:
         return known + bisect_left(unknown, True, key=lambda version: not self._folder.has(self._name(version)))
 
     def read(self, version: int) -> Snapshot:
-        """The tables as they were committed in ``version``."""
+        """The tables as they were committed in ``version``. Version 0 has the ``<table>.parquet`` that lie there."""
+        if not version:
+            names = self._folder.names()
+            present = (name for name in _PLAIN_SCHEMAS if f"{name}.parquet" in names)
+            files = {name: TableFiles(_PLAIN_SCHEMAS[name], [f"{self.location}/{name}.parquet"]) for name in present}
+            return Snapshot(self._spark, files)
         files = {}
         for name, entry in json.loads(self._folder.read_text(self._name(version))).items():
             paths = [self.location + path[1:] if path.startswith("./") else path for path in entry["paths"]]
@@ -121,12 +130,7 @@ def open_snapshot(spark: SparkSession, location: str, version: int | None = None
     """The tables at ``location``: the given or else the latest version of a store, or a plain folder."""
     apply_preferred_settings(spark)
     manifests = Manifests(spark, location)
-    version = manifests.latest_version() if version is None else version
-    if version:
-        return manifests.read(version)
-    schemas = {name: table.stored_ddl for name, table in STORED_TABLES.items()} | {INBOX: INBOX_DDL}
-    files = {name: TableFiles(schema, [f"{manifests.location}/{name}.parquet"]) for name, schema in schemas.items()}
-    return Snapshot(spark, files)
+    return manifests.read(manifests.latest_version() if version is None else version)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

@@ -8,6 +8,7 @@ A store takes one writer at a time; a second writer fails when it finds its vers
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -23,6 +24,8 @@ from ambula.session import in_parallel
 from ambula.sources.folders import Folder
 from ambula.sources.snapshot import MONTH_COLUMN, Manifests, Snapshot, TableFiles
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -59,8 +62,13 @@ class Store:
         self._manifests = Manifests(spark, location or new_location(spark))
         self.location = self._manifests.location
         version = self._manifests.latest_version()
-        committed = self._manifests.read(version).files if version else {}
-        self.tables = Snapshot(spark, (seed.files if seed else {}) | committed, version)
+        self.tables = Snapshot(spark, (seed.files if seed else {}) | self._manifests.read(version).files, version)
+
+    def last_commit_wrote(self, name: str) -> bool:
+        """Whether the table exists and nothing has been committed since it was written."""
+        if not self.tables.version or name not in self.tables:
+            return False
+        return self.tables.files[name] != self._manifests.read(self.tables.version - 1).files.get(name)
 
     def commit(self, writes: Mapping[str, Replace | Edit]) -> Snapshot:
         """Apply all ``writes`` as the next version, and return it."""
@@ -71,6 +79,7 @@ class Store:
         )
         snapshot = Snapshot(self.spark, self.tables.files | written, version)
         self._manifests.write(snapshot)
+        _log.info("Committed version %d at %s: %s", version, self.location, ", ".join(writes))
         self.tables = snapshot
         return snapshot
 

@@ -29,6 +29,18 @@ def test_the_snapshot_report_is_saved_before_it_is_refreshed(spark, cramped, out
     assert set(tuples(saved)) == {(doctor_id, total, count, 0) for doctor_id, _, total, count in report}
 
 
+def test_the_saved_report_catches_up_with_another_job(spark, cramped, folder, output):
+    tables = read_folder(cramped)
+    source = folder(**tables | {"inbox": []})
+    refresh_doctor_billing(spark, source, output)
+    add_file(source, "inbox", tables["inbox"])
+    merge_appointment_changes(spark, source, output)
+
+    report = refresh_doctor_billing(spark, source, output)
+
+    assert {row[:3] for row in bag(report)} == {row[:3] for row in stated_result(cramped, "refresh_doctor_billing")}
+
+
 def test_the_audit_log_continues_after_its_highest_id(spark, folder, output):
     unchanged = change(20, "UPDATE", "prescription", {"quantity": 2}, {"quantity": 2}, rx_id=5)
     source = folder(inbox=[unchanged])

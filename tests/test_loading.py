@@ -9,6 +9,7 @@ from ambula.plans.loading.inspection import load_column_violations, load_key_vio
 from ambula.plans.loading.preparation import load_normalize_bills, load_prescription_defaults
 from ambula.plans.quality.constraints import check_violations, column_violations, foreign_key_violations, key_violations
 from ambula.plans.reports.lab_tests import lab_tests_without_results
+from ambula.plans.reports.medications import medication_catalog
 from ambula.schema import TABLES
 from ambula.sources.snapshot import open_snapshot
 from tests.support.dump_reader import load, read_lines
@@ -64,6 +65,14 @@ def test_loaded_tables_break_no_rule_and_serve_the_reports(spark, loaded):
     assert set(tuples(lab_tests_without_results(spark, tables), "test_id")) == waiting
 
 
+def test_reports_read_the_side_tables_of_a_load(spark, loaded):
+    tables = loaded[1]
+    forms = dict(tuples(tables["medication_form"]))
+    expected = {variant: forms[form] for variant, form in tuples(tables["medication_variant"], "variant_id", "form_id")}
+    catalog = medication_catalog(spark, tables).where("variant_id IS NOT NULL")
+    assert dict(tuples(catalog, "variant_id", "form_name")) == expected
+
+
 def test_a_later_run_loads_only_new_lines_on_top(spark, cramped, folder, output):
     inbox = read_folder(cramped)["inbox"]
     lines = read_lines(inbox)
@@ -82,6 +91,11 @@ def test_an_empty_dump_makes_empty_tables(spark, empty, output):
     assert TABLES.keys() <= open_snapshot(spark, output).keys()
 
 
+def test_a_dump_is_not_mixed_into_tables_of_the_stored_layout(spark, empty, folder):
+    with pytest.raises(ValueError, match="all fifteen declared tables or none"):
+        bulk_load(spark, empty, output=folder())
+
+
 def test_column_violations(spark, source, lines):
     expected = [(one.seq, one.target, None, "malformed") for one in lines if one.row is None]
     expected += [(one.seq, one.target, *fault) for one in lines for fault in one.faults.items()]

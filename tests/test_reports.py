@@ -109,8 +109,12 @@ def test_sql_users_see_the_tables_and_views(spark, cramped):
     sql = "SELECT count(*), max(quantity) FROM prescription JOIN appointment USING (appt_id)"
 
     assert tuples(run_sql(session, cramped, sql)) == query(cramped, sql)[1]
-    for view, report in VIEWS.items():
-        assert bag(session.table(view)) == stated_result(cramped, report.__name__), view
+    for view in VIEWS:
+        report = view.removeprefix("vw_").replace("avg_appt", "avg")
+        assert bag(session.table(view)) == stated_result(cramped, report), view
+    held = session.sql("SELECT doctor_id, specialty_name FROM doctor_specialty JOIN specialty USING (specialty_id)")
+    embedded = query(cramped, "SELECT doctor_id, unnest(list_distinct(specialties)) FROM doctor")[1]
+    assert sorted(tuples(held)) == sorted(embedded)
     expected = {row for row in stated_result(cramped, "billing_per_patient") if row[2] > 0}
     assert set(bag(patients_billed_over(session, cramped, Decimal(0)))) == expected
 

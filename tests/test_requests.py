@@ -1,6 +1,7 @@
 """A batch of requests leaves the same tables, refusals and audit log as the same requests one at a time."""
 
 import json
+from collections import defaultdict
 from itertools import product
 
 import pytest
@@ -10,6 +11,7 @@ from ambula.plans.requests.additions import add_bills, add_medications, add_pati
 from ambula.plans.requests.bill_edits import mark_bills_paid, replay_bill_requests
 from ambula.plans.requests.deletions import delete_appointments, delete_bills, delete_medications
 from ambula.plans.requests.replay import replay_all_requests
+from ambula.plans.requests.resubmissions import double_submissions
 from ambula.schema import STORED_TABLES
 from ambula.sources.inbox import REQUEST_FIELDS
 from ambula.sources.snapshot import Manifests, open_snapshot
@@ -154,6 +156,20 @@ def test_a_refusal_keeps_the_values_that_were_sent(spark, folder, output):
     assert (refusal["error"], json.loads(refusal["request"])) == ("check", {"full_name": "Ana", "email": ""})
 
 
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_double_submissions(spark, request, tables):
+    source = request.getfixturevalue(tables)
+    sent = defaultdict(list)
+    for message in in_order(read_folder(source)["inbox"], *REQUEST_FIELDS):
+        values = message | (message["form"] or {})
+        sent[(message["action"], *map(values.get, REQUEST_FIELDS[message["action"]]))].append(message["seq"])
+
+    found = tuples(double_submissions(spark, source), "action", "first_seq", "last_seq", "submissions")
+
+    expected = [(key[0], seqs[0], seqs[-1], len(seqs)) for key, seqs in sent.items() if len(seqs) > 1]
+    assert found and sorted(found) == sorted(expected)
+
+
 def test_a_lab_test_blocks_the_whole_deletion(spark, folder, output):
     lab_test = {"test_id": 1, "appt_id": 1, "test_name": "Swab"}
     inbox = [request(1, "delete_appointment", appt_id=1)]

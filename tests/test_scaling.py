@@ -60,6 +60,7 @@ def test_requests_with_crowded_keys(crowded_results, cramped, job, calm_rows):
         ("double_booked_appointments", 4),
         ("room_double_bookings", 4),
         ("screen_bookings", 15),
+        ("free_slots", 3),
         ("change_feed_gaps", 1),
         ("bill_history", 1),
         ("patient_identity_groups", 4),

@@ -63,6 +63,20 @@ def test_the_second_of_two_writers_fails(spark, output):
     assert tuples(open_snapshot(spark, output)["ids"]) == [(1,)]
 
 
+def test_a_commit_to_a_plain_folder_keeps_its_tables_in_view(spark, folder):
+    source = folder(doctor=[{"doctor_id": 1, "full_name": "Béla"}])
+
+    Store(spark, source).commit({"ids": Edit(numbers(spark, 1))})
+
+    tables = open_snapshot(spark, source)
+    assert (tuples(tables["doctor"], "full_name"), tuples(tables["ids"])) == ([("Béla",)], [(1,)])
+
+
+def test_a_missing_table_is_named(spark, output):
+    with pytest.raises(KeyError, match="no table 'billing'"):
+        monthly_revenue(spark, output)
+
+
 def test_the_latest_version_is_found(spark, output):
     manifests = Manifests(spark, output)
     for version in range(20):

@@ -16,14 +16,23 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
+def unpartitioned(rows: DataFrame, *keys: str) -> DataFrame:
+    """The same rows, except that the next step on ``keys`` gets a shuffle of its own even if they are so partitioned.
+
+    Spark would rather reuse a partitioning, and with it the one task that holds all rows of a frequent key. Passing
+    the keys through ``greatest(key, key)`` changes no value, and hides that they are the same columns.
+    """
+    return rows.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a ``table`` that has few rows for each key.
 
     Adaptive execution splits a frequent key over many tasks, but only if both sides of the join come straight from
     a shuffle. A table that was just grouped by its keys needs none, which would silently turn the splitting off.
-    Passing the keys through ``greatest(key, key)`` changes no value and makes Spark shuffle that side again.
+    So does grouping the result by the same keys; pass it through :func:`unpartitioned` first.
     """
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+    return rows.join(unpartitioned(table, *keys), list(keys), how)
 
 
 def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambula.operators.joins import lookup, union_all
+from ambula.operators.joins import lookup, unpartitioned
 
 # The session setting for how many rows a key may always hold. It shapes the work and never the result.
 CALM_ROWS_SETTING = "spark.ambula.calmKeyRows"
@@ -35,14 +35,13 @@ class Keys:
         ``work`` gets keys whose ``crowded`` is a plain boolean. Calm rows come partitioned by key, so all its windows
         and groupings on that key share a single shuffle.
         """
-        if isinstance(self.crowded, bool):
-            parts = {self.crowded: rows}
-        else:
-            parts = {False: rows.where(f"NOT ({self.crowded})"), True: rows.where(self.crowded)}
-        return union_all(
-            work(part if crowded else part.repartition(*self.columns), Keys(self.columns, crowded))
-            for crowded, part in parts.items()
-        )
+        if self.crowded is False:
+            return work(rows.repartition(*self.columns), self)
+        if self.crowded is True:
+            return work(unpartitioned(rows, *self.columns), self)
+        calm = Keys(self.columns, crowded=False).apart(rows.where(f"NOT ({self.crowded})"), work)
+        crowded = Keys(self.columns, crowded=True).apart(rows.where(self.crowded), work)
+        return calm.unionByName(crowded)
 
 
 # A whole table as a single key.

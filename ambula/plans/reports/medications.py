@@ -27,11 +27,11 @@ def medication_catalog(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     variants = variants_with_forms(tables)
     defaults = variants.groupBy("med_id").agg(F.min("variant_id").alias("default_id"))
+    medications = tables["medication"].join(defaults, "med_id", "left")
     is_default = "coalesce(variant_id = default_id, false) AS is_default"
     return (
-        lookup(variants, defaults, "med_id")
-        .join(tables["medication"], "med_id")
-        .unionByName(tables["medication"].join(defaults, "med_id", "left_anti"), allowMissingColumns=True)
+        lookup(variants, medications, "med_id", how="inner")
+        .unionByName(medications.where("default_id IS NULL"), allowMissingColumns=True)
         .selectExpr("med_id", "variant_id", "med_name", "form_name", "strength", "notes", is_default)
         .withColumn("name", fold("med_name"))
         .orderBy("name", "med_id", "variant_id")

@@ -1,4 +1,4 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""Starting a session, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -13,28 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_PREFERRED_SETTINGS = {
-    # The walk-in patient, the duty doctor and the triage hall each hold a large share of the facts, so a skewed join
-    # is worth splitting even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
-
 _PARALLEL_ACTIONS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("ambula").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_preferred_settings(spark)
-    return spark
-
-
-def apply_preferred_settings(spark: SparkSession) -> None:
-    """Set what the jobs count on, leaving alone whatever the session's owner has set."""
-    for name, value in _PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:

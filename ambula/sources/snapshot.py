@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambula.functions.times import within_days
 from ambula.schema import INBOX, INBOX_DDL, STORED_TABLES, TABLES
-from ambula.session import apply_preferred_settings
 from ambula.sources.catalog import CATALOG_PREFIX, catalog_tables
 from ambula.sources.folders import Folder
 
@@ -128,19 +127,17 @@ class Manifests:
 
 def open_snapshot(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
     """The tables at ``location``: the given or else the latest version of a store, or a plain folder."""
-    apply_preferred_settings(spark)
     manifests = Manifests(spark, location)
     return manifests.read(manifests.latest_version() if version is None else version)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables that a report reads: those at a location, in ``catalog:<database>``, or given as DataFrames."""
-    if isinstance(source, str) and source.startswith(CATALOG_PREFIX):
-        source = catalog_tables(spark, source.removeprefix(CATALOG_PREFIX))
-    if not isinstance(source, Mapping):
-        return open_snapshot(spark, source)
-    apply_preferred_settings(spark)
-    return source
+    if isinstance(source, Mapping):
+        return source
+    if str(source).startswith(CATALOG_PREFIX):
+        return catalog_tables(spark, source.removeprefix(CATALOG_PREFIX))
+    return open_snapshot(spark, source)
 
 
 def dated_rows(tables: Tables, name: str, first: date, last: date) -> DataFrame:

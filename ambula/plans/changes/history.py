@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ambula.functions.measures import money_or_zero
 from ambula.functions.text import has_status
 from ambula.functions.times import day_of
-from ambula.operators.joins import flagged, having, lookup
-from ambula.operators.ordered import Axis, along_numbers, running
-from ambula.operators.skew import ALL_ROWS, Keys, measure_keys
+from ambula.operators.joins import flagged, having, lookup, union_all
+from ambula.operators.ordered import along_numbers, running
+from ambula.operators.skew import measure_keys
 from ambula.schema import INBOX
 from ambula.scratch import materialize, workspace
 from ambula.sources.inbox import each_once, row_changes
@@ -18,7 +18,6 @@ from ambula.sources.snapshot import Source, Tables, open_tables
 from ambula.sources.store import save
 
 _VALUES = ("amount", "payment_status", "payment_method")
-_DAYS = Axis("day", block_bits=(12,))
 
 
 def bill_versions(tables: Tables) -> DataFrame:
@@ -77,19 +76,24 @@ def _debt(exists: Column) -> Column:
     return F.struct(is_unpaid.cast("int").alias("bills"), due.alias("due"))
 
 
-def _daily_movements(tables: Tables) -> DataFrame:
-    """How the number and the sum of unpaid bills moved on each day on which a bill changed.
+def _movements(tables: Tables) -> DataFrame:
+    """By how many ``bills`` and how much ``due`` each bill moved the debt on each ``day`` on which it changed.
 
     A bill is reduced to its last change of each day first, so even the most edited one has few rows to put in order.
+    That change moves nothing if a newer one, sent by a lagging clock, is dated on an earlier day.
     """
     changes = row_changes(tables[INBOX], "billing").where("entity_id IS NOT NULL").select("*", "new.*")
     state = F.struct("seq", _debt(F.expr("action <> 'DELETE'")).alias("debt"))
-    closing = changes.groupBy("bill_id", F.unix_date(day_of("sent_at")).alias("day")).agg(F.max(state).alias("state"))
-    chained = running(closing, Keys(("bill_id",), crowded=False), _DAYS, earlier=(F.max, F.col("state")))
     stored = having(tables["billing"], changes, "bill_id").select("bill_id", _debt(F.lit(True)).alias("stored"))
-    movement = "sum(if(earlier.seq > state.seq, 0, state.debt.{0} - coalesce(earlier.debt.{0}, stored.{0}, 0))) AS {0}"
-    movements = (F.expr(movement.format(name)) for name in ("bills", "due"))
-    return chained.join(stored, "bill_id", "left").groupBy("day").agg(*movements)
+    by_day = Window.partitionBy("bill_id").orderBy("day")
+    return (
+        changes.groupBy("bill_id", day_of("sent_at").alias("day"))
+        .agg(F.max(state).alias("state"))
+        .join(stored, "bill_id", "left")
+        .withColumn("after", F.max("state").over(by_day)["debt"])
+        .withColumn("before", F.coalesce(F.lag("after").over(by_day), "stored"))
+        .selectExpr("day", *(f"after.{name} - coalesce(before.{name}, 0) AS {name}" for name in ("bills", "due")))
+    )
 
 
 def receivables_trend(spark: SparkSession, source: Source) -> DataFrame:
@@ -98,17 +102,18 @@ def receivables_trend(spark: SparkSession, source: Source) -> DataFrame:
     At the end of a day, a bill is as the change with the highest ``seq`` sent by then left it, or else as stored.
     """
     tables = open_tables(spark, source)
-    debts = tables["billing"].select(_debt(F.lit(True)).alias("debt"))
-    opening = debts.selectExpr("struct(sum(debt.bills) AS bills, sum(debt.due) AS due)").scalar()
-    earlier = {"earlier_bills": (F.sum, F.col("bills")), "earlier_due": (F.sum, F.col("due"))}
-    balance = "coalesce(opening.{0}, 0) + coalesce(earlier_{0}, 0) + {0}"
+    opening = tables["billing"].select(_debt(F.lit(True)).alias("debt")).select("debt.*")
+    # This window sees one row for each day, and before them one without a day for the stored bills.
+    so_far = Window.orderBy(F.asc_nulls_first("day"))
     return (
-        running(_daily_movements(tables), ALL_ROWS, _DAYS, **earlier)
-        .withColumn("opening", opening)
+        union_all([_movements(tables), opening])
+        .groupBy("day")
+        .agg(F.sum("bills").alias("bills"), F.sum("due").alias("due"))
         .select(
-            F.date_from_unix_date("day").alias("day"),
-            F.expr(balance.format("bills")).alias("unpaid_count"),
-            money_or_zero(F.expr(balance.format("due"))).alias("total_due"),
+            "day",
+            F.sum("bills").over(so_far).alias("unpaid_count"),
+            money_or_zero(F.sum("due").over(so_far)).alias("total_due"),
         )
+        .where("day IS NOT NULL")
         .orderBy("day")
     )

@@ -11,18 +11,17 @@ from ambula.plans.reports.lab_tests import result_worklist
 from ambula.plans.reports.people import uninsured_patients
 from ambula.plans.scheduling.conflicts import double_booked_appointments
 from ambula.schema import TABLES
-from ambula.sources.snapshot import Source, open_tables
+from ambula.scratch import workspace
+from ambula.sources.snapshot import Source, Tables, open_tables
 from ambula.sources.store import save
 
 # A check's findings are its rows, except that an overlap is a pair and is counted on both of its appointments.
 _FINDINGS = {"overlapping_appointments": "coalesce(sum(overlap_count), 0) DIV 2"}
 
 
-def integrity_check_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Run all sanity checks over one snapshot, save each one's offending rows as a table, and return the counts."""
-    tables = open_tables(spark, source)
+def _offending_rows(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
     appointment = TABLES["appointment"]
-    checks = {
+    return {
         "missing_patient": orphans(tables, "appointment", appointment.field("patient_id")),
         "missing_doctor": orphans(tables, "appointment", appointment.field("doctor_id")),
         "duplicate_patients": tables["patient"].groupBy("patient_id", "full_name").count().where("count > 1"),
@@ -31,7 +30,13 @@ def integrity_check_run(spark: SparkSession, source: Source, output: str | None
         "lab_tests_without_results": result_worklist(tables),
         "overlapping_appointments": double_booked_appointments(spark, tables),
     }
-    saved = save(spark, output, **checks)
+
+
+def integrity_check_run(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Run all sanity checks over one snapshot, save each one's offending rows as a table, and return the counts."""
+    with workspace(spark):
+        checks = _offending_rows(spark, open_tables(spark, source))
+        saved = save(spark, output, **checks)
     return union_all(
         saved[name].selectExpr(f"'{name}' AS check_name", f"{_FINDINGS.get(name, 'count(*)')} AS findings")
         for name in checks

@@ -35,14 +35,15 @@ def _arrow_schema(name: str) -> pa.Schema:
 
 
 def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
-    """Add one file to a table, later than its others."""
+    """Add one file to a table, later than its others. It appears whole, because a stream may be watching."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     earlier = list(table.iterdir())
-    file = table / f"part-{len(earlier)}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(name)), file)
-    modified = max(path.stat().st_mtime for path in (*earlier, file)) + 0.01
-    os.utime(file, (modified, modified))
+    draft = table / ".draft"
+    pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(name)), draft)
+    modified = max(path.stat().st_mtime for path in (*earlier, draft)) + 0.01
+    os.utime(draft, (modified, modified))
+    draft.rename(table / f"part-{len(earlier)}.parquet")
 
 
 def write_folder(folder: Path, **tables: Iterable[dict]) -> str:

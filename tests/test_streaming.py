@@ -1,6 +1,8 @@
 """Streams equal their batch results across micro-batches, restarts and repeated batches."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from ambula.streaming.requests import stream_bookings, stream_requests
 from ambula.streaming.runtime import Pace
 from tests.support.dump_reader import read_lines
 from tests.support.front_desk import FrontDesk, in_order
-from tests.support.tables import add_file, bag, line, read_folder, stated_result
+from tests.support.tables import add_file, bag, change, line, read_folder, stated_result
 
 ONE_FILE_AT_A_TIME = Pace(max_bytes=1)
 
@@ -84,6 +86,30 @@ def test_load_intake(spark, interrupted, practice, output):
         assert bag(tables[f"landed_{name}"], *table.columns) == bag(rows), name
 
 
+def test_a_running_stream_picks_up_new_files(spark, folder, output):
+    session = spark.newSession()
+    source = folder(inbox=[change(2, "DELETE", "billing", bill_id=1, appt_id=5)])
+
+    def wait_for(version):
+        deadline = time.monotonic() + 120
+        while open_snapshot(spark, output).version < version:
+            assert not stream.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(stream_audit, session, source, output, Pace(interval="200 milliseconds"))
+        try:
+            wait_for(1)
+            add_file(source, "inbox", [change(1, "DELETE", "billing", bill_id=2, appt_id=6)])
+            wait_for(2)
+        finally:
+            for query in session.streams.active:
+                query.processAllAvailable()
+                query.stop()
+
+    assert sorted(bag(stream.result(), "seq", "entity_id")) == [(1, 2), (2, 1)]
+
+
 def test_a_faulty_column_outranks_a_negative_amount_at_intake(spark, folder):
     bill = {"bill_id": 1, "appt_id": 1, "amount": "-5.00"}
     inbox = [line(1, "billing", bill), line(2, "billing", bill | {"appt_id": None})]

@@ -45,8 +45,8 @@ def having(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
 
 
 def lacking(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key does not occur in ``others``. Either side may repeat a key any number of times."""
-    return lookup(rows, others.select(*keys).distinct(), *keys, how="left_anti")
+    """The rows, few for each key, whose key does not occur in ``others``, which may repeat it any number of times."""
+    return rows.join(others.select(*keys).distinct(), list(keys), "left_anti")
 
 
 def flagged(rows: DataFrame, flag: str, members: DataFrame) -> DataFrame:

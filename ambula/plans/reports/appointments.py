@@ -14,7 +14,10 @@ from ambula.sources.snapshot import Source, Tables, dated_rows, open_tables
 
 
 def with_names(appointments: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``patient_name`` and ``doctor_name``, dropping appointments whose patient or doctor is not stored."""
+    """Add ``patient_name`` and ``doctor_name``, dropping appointments whose patient or doctor is not stored.
+
+    Both joins are in the shape in which adaptive execution splits the walk-in patient and the duty doctor.
+    """
     patients = tables["patient"].selectExpr("patient_id", "full_name AS patient_name")
     doctors = tables["doctor"].selectExpr("doctor_id", "full_name AS doctor_name")
     return appointments.join(doctors, "doctor_id").join(patients, "patient_id")

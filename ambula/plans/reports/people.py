@@ -91,9 +91,9 @@ def patient_summary(spark: SparkSession, source: Source, as_of: datetime = AS_OF
     )
     return (
         tables["patient"]
-        .join(tables["insurance_plan"], "plan_id", "left")
-        .select("patient_id", "provider_name")
         .join(per_patient, "patient_id", "left")
+        .join(tables["insurance_plan"], "plan_id", "left")
+        .select("patient_id", "provider_name", *per_patient.columns[1:])
         .fillna(0, ["appointments_count", "prescriptions_count", "open_lab_tests"])
         .withColumns({name: money_or_zero(name) for name in ("total_billed", "total_due")})
     )

@@ -27,6 +27,8 @@ def search_patients(spark: SparkSession, source: Source, terms: Sequence[str] =
         .withColumn("name", fold("full_name"))
         .select(F.explode(hits).alias("term"), "*")
         .where("term IS NOT NULL")
+        # A sort reads its input twice. With the few matches shuffled first, the patients are searched only once.
+        .hint("rebalance")
         .orderBy("term", "name", "patient_id")
         .drop("name")
     )

@@ -16,6 +16,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ambula.functions.times import month_label
 from ambula.operators.joins import lookup, union_all
@@ -86,17 +87,19 @@ class Store:
     def _apply(self, name: str, write: Replace | Edit, folder: str) -> TableFiles:
         if isinstance(write, Replace):
             return _extended(TableFiles(_ddl(write.rows), split_by=write.split_by), write.rows, folder)
-        files = self.tables.files[name] if name in self.tables else TableFiles(_ddl(write.add))
-        stored = files.read(self.spark) if write.remove else replace(files, paths=()).read(self.spark)
-        parts = [] if write.add is None else [write.add.select(*stored.columns)]
+        if name not in self.tables:
+            return self._apply(name, Replace(write.add), folder)
+        files = self.tables.files[name]
+        parts = [] if write.add is None else [write.add]
         if write.remove:
-            kept, touched = _split_files(stored, write.remove)
+            kept, touched = _split_files(self.tables[name], write.remove)
             remaining = replace(files, paths=touched).read(self.spark)
             for keys in write.remove:
                 remaining = lookup(remaining, keys, *keys.columns, how="left_anti")
-            parts.append(remaining.select(*stored.columns))
+            parts.append(remaining)
             files = replace(files, paths=kept) if touched else files
-        return _extended(files, union_all(parts), folder)
+        schema = StructType.fromDDL(files.schema)
+        return _extended(files, union_all(part.select(*schema.names).to(schema) for part in parts), folder)
 
 
 def save(spark: SparkSession, output: str | None, **tables: DataFrame) -> Snapshot:

@@ -7,6 +7,13 @@ from ambula.session import build_session
 from tests.support.random_practice import random_practice
 from tests.support.tables import write_folder
 
+# The tests run thousands of tiny Spark jobs, so they save on what each one costs before it has read a row.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,15 +22,11 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # On tables this small, optimizing compilation costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from ambula.jobs import JOBS
-from ambula.operators.joins import lookup
+from ambula.operators.joins import having, lookup
 from ambula.operators.skew import CALM_ROWS_SETTING
 from ambula.plans.exchange.publishing import publish_to_catalog
 from ambula.scratch import materialize, shared_folder, workspace
-from ambula.sources.inbox import REQUEST_FIELDS
+from ambula.sources.inbox import REQUEST_FIELDS, new_messages
+from ambula.sources.snapshot import open_snapshot
 from tests.support.background import started
 from tests.support.front_desk import FrontDesk
 from tests.support.tables import bag, read_folder, stated_result
@@ -110,6 +111,23 @@ def test_only_the_needed_fields_of_a_message_are_read(spark, sample, plan):
     assert not re.search("record|new_row|reason", scans)
 
 
+def test_a_batch_reads_the_log_only_from_its_first_message_on(spark, plan):
+    log = materialize(spark.range(100).toDF("seq"))
+    fresh = new_messages(spark.range(98, 102).toDF("seq"), {"log": log}, "log")
+
+    assert "GreaterThanOrEqual(seq,ScalarSubquery" in plan(fresh, "formatted")
+    assert sorted(bag(fresh)) == [(100,), (101,)]
+
+
+def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, sample, plan):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    batch = materialize(session.range(101, 104, 1, 1).toDF("appt_id"))
+
+    named = having(open_snapshot(session, sample)["prescription"], batch, "appt_id")
+
+    assert "BroadcastHashJoin" in plan(named)
+
+
 def test_bucketed_tables_meet_without_a_shuffle(spark, cramped, output, plan):
     session = session_with(spark, NO_BROADCAST)
 

@@ -94,8 +94,10 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, first
     count for each partition is collected.
     """
     placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = f"CAST(shiftright(_place, {_ROW_BITS}) AS int)"
-    sizes = dict(placed.groupBy(F.expr(partition)).count().collect()) if len(placed.inputFiles()) > 1 else {}
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
-    number = f"array({', '.join(f'{start}L' for start in starts)})[{partition}] + _place % {1 << _ROW_BITS}"
-    return placed.withColumn(name, F.expr(number)).drop("_place")
+    start = f"{first}L"
+    if len(placed.inputFiles()) > 1:
+        partition = f"CAST(shiftright(_place, {_ROW_BITS}) AS int)"
+        sizes = dict(placed.groupBy(F.expr(partition)).count().collect())
+        starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
+        start = f"array({', '.join(f'{number}L' for number in starts)})[{partition}]"
+    return placed.withColumn(name, F.expr(f"{start} + _place % {1 << _ROW_BITS}")).drop("_place")

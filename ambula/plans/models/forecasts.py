@@ -57,7 +57,7 @@ def score_cancellations(
     """The probability that each appointment from ``cutoff`` on is cancelled, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), CANCELLATION_MODEL)
     later = _with_cover(open_tables(spark, source)).where(~_is_before(cutoff))
-    return saved.predict(later).selectExpr("appt_id", "least(prediction, 1) AS risk")
+    return saved.predict(later).selectExpr("appt_id", "round(least(prediction, 1), 6) AS risk")
 
 
 def cancellation_risk(
@@ -82,7 +82,7 @@ def score_durations(
     """The expected minutes of each appointment from ``cutoff`` on, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), DURATION_MODEL)
     later = _with_booking_facts(open_tables(spark, source)["appointment"]).where(~_is_before(cutoff))
-    minutes = f"greatest({SHORTEST_VISIT}, least(prediction, {LONGEST_VISIT})) AS predicted_minutes"
+    minutes = f"greatest({SHORTEST_VISIT}, least(round(prediction, 3), {LONGEST_VISIT})) AS predicted_minutes"
     return saved.predict(later).selectExpr("appt_id", minutes)
 
 
@@ -99,6 +99,7 @@ def visit_duration_estimate(
     with workspace(spark):
         model = FactorModel.fit(examples, _DURATION_FACTORS, fallback=_USUAL_VISIT)
         # A few long visits pull the mean up, so the median is the estimate with the smallest typical error.
-        typical = model.predict(examples).selectExpr("percentile_approx(label / prediction, 0.5)").first()[0]
+        # With three decimals there are few distinct ratios, and those are all that the exact median has to count.
+        typical = model.predict(examples).selectExpr("median(round(label / prediction, 3))").first()[0]
         saved = replace(model, base=model.base * (typical or 1)).save(spark, output, DURATION_MODEL)
     return score_durations(spark, tables, saved, cutoff)

@@ -34,7 +34,7 @@ def _arrow_schema(name: str) -> pa.Schema:
         return pa.table(database.table("shape")).schema
 
 
-def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
+def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> Path:
     """Add one file to a table, later than its others. It appears whole, because a stream may be watching."""
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
@@ -43,7 +43,7 @@ def add_file(folder: str | Path, name: str, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(name)), draft)
     modified = max(path.stat().st_mtime for path in (*earlier, draft)) + 0.01
     os.utime(draft, (modified, modified))
-    draft.rename(table / f"part-{len(earlier)}.parquet")
+    return draft.rename(table / f"part-{len(earlier)}.parquet")
 
 
 def write_folder(folder: Path, **tables: Iterable[dict]) -> str:

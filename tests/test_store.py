@@ -7,11 +7,12 @@ import pytest
 
 from ambula.plans.exchange.publishing import compact_tables, publish_tables
 from ambula.plans.reports.revenue import monthly_revenue
+from ambula.plans.requests.additions import add_rooms
 from ambula.plans.requests.bill_edits import update_bills
 from ambula.schema import STORED_TABLES
 from ambula.sources.snapshot import Manifests, Snapshot, dated_rows, open_snapshot
 from ambula.sources.store import Edit, Replace, Store
-from tests.support.tables import bag, frame, records, stated_result, tuples
+from tests.support.tables import bag, frame, records, request, stated_result, tuples
 
 
 def numbers(spark, *values):
@@ -100,6 +101,16 @@ def test_published_tables_are_complete_and_self_contained(spark, cramped, publis
         assert all(published in file for file in copy[name].inputFiles())
 
 
+def test_work_goes_on_from_a_published_copy(spark, folder, tmp_path, output):
+    source, copy = folder(inbox=[request(1, "add_room", room_name="Annex")]), str(tmp_path / "copy")
+    add_rooms(spark, source, output)
+    publish_tables(spark, output, copy)
+
+    add_rooms(spark, source, copy)
+
+    assert tuples(open_snapshot(spark, copy)["care_room"], "room_id") == [(1,)]
+
+
 def test_a_date_range_opens_only_its_monthly_folders(spark, cramped, published):
     bills = dated_rows(open_snapshot(spark, published), "billing", date(2025, 4, 30), date(2025, 5, 1))
 

@@ -1,5 +1,6 @@
 """Streams equal their batch results across micro-batches, restarts and repeated batches."""
 
+import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -110,6 +111,14 @@ def test_a_running_stream_picks_up_new_files(spark, folder, output):
     assert sorted(bag(stream.result(), "seq", "entity_id")) == [(1, 2), (2, 1)]
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, folder, output):
+    source = folder(inbox=[change(2, "DELETE", "billing", bill_id=1)])
+    stream_audit(spark, source, output)
+    os.utime(add_file(source, "inbox", [change(1, "DELETE", "billing", bill_id=2)]), (10**9, 10**9))
+
+    assert sorted(bag(stream_audit(spark, source, output), "seq")) == [(1,), (2,)]
+
+
 def test_a_faulty_column_outranks_a_negative_amount_at_intake(spark, folder):
     bill = {"bill_id": 1, "appt_id": 1, "amount": "-5.00"}
     inbox = [line(1, "billing", bill), line(2, "billing", bill | {"appt_id": None})]

@@ -12,14 +12,22 @@ from ambula.sources.snapshot import Source, Tables, open_tables
 
 
 def default_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Every medication with the variant that an order for it uses: the one with the lowest id, or null."""
+    """Every medication with the variant that an order for it uses, and how often that variant has been prescribed.
+
+    The default is the variant with the lowest id, or null for a medication that has none.
+    """
     tables = open_tables(spark, source)
     lowest = (
         tables["medication_variant"]
         .groupBy("med_id")
         .agg(F.min("variant_id").alias("variant_id"), F.min_by("strength", "variant_id").alias("strength"))
+        .join(tables["prescription"].groupBy("variant_id").count(), "variant_id", "left")
+    )
+    return (
+        tables["medication"]
+        .join(lowest, "med_id", "left")
+        .selectExpr("med_id", "med_name", "variant_id", "strength", "coalesce(count, 0) AS prescriptions_count")
     )
-    return tables["medication"].select("med_id", "med_name").join(lowest, "med_id", "left")
 
 
 def medication_catalog(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,13 @@
+"""The session and the tables that the tests share.
+
+A Spark job on small tables mostly waits for its own planning, so tests marked ``background`` run side by side in
+threads. They may use their parameters and the fixtures of this file, and must not patch anything global.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,7 +30,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -45,15 +54,52 @@ def cramped(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
     return write_folder(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def folders(sample, cramped, empty) -> dict[str, str]:
+    """The three folders by name, for tests that take the name as a parameter."""
+    return {"sample": sample, "cramped": cramped, "empty": empty}
+
+
+def own_paths(tmp_path: Path) -> dict:
+    """The fixtures that no two tests share."""
+    write = partial(write_folder, tmp_path / "source")
+    return {"tmp_path": tmp_path, "folder": write, "output": str(tmp_path / "output")}
+
+
 @pytest.fixture
 def folder(tmp_path):
     """Writes the given rows as a new folder of tables; tables that are not given are empty."""
-    return lambda **tables: write_folder(tmp_path / "source", **tables)
+    return own_paths(tmp_path)["folder"]
 
 
 @pytest.fixture
 def output(tmp_path) -> str:
-    return str(tmp_path / "output")
+    """A location that nothing has been written to."""
+    return own_paths(tmp_path)["output"]
+
+
+def is_background(item: pytest.Item) -> bool:
+    return item.get_closest_marker("background") is not None
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    items.sort(key=is_background)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, tmp_path_factory):
+    """Starts the selected background tests. When pytest comes to one, it only waits for its result."""
+    pool = ThreadPoolExecutor(6)
+    for item in filter(is_background, request.session.items):
+        given = own_paths(tmp_path_factory.mktemp("background"))
+        given |= item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.function).parameters
+        arguments = [given[name] if name in given else request.getfixturevalue(name) for name in names]
+        item.runtest = pool.submit(item.function, *arguments).result
+    yield
+    pool.shutdown(cancel_futures=True)

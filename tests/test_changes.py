@@ -7,6 +7,8 @@ from ambula.plans.changes.merge import merge_appointment_changes, refresh_doctor
 from ambula.sources.snapshot import open_snapshot
 from tests.support.tables import add_file, bag, change, read_folder, stated_result, tuples
 
+pytestmark = pytest.mark.background
+
 
 @pytest.mark.parametrize("job", [merge_appointment_changes, refresh_doctor_billing])
 def test_runs_over_a_shuffled_and_repeated_feed_equal_one_run(spark, cramped, folder, output, job):

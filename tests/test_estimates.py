@@ -13,15 +13,14 @@ from ambula.plans.reports.revenue import approx_bill_percentiles
 from ambula.sources.snapshot import open_snapshot
 from tests.support.tables import NOW, at, query, tuples
 
-CUTOFF = datetime(2025, 1, 1)
-
+pytestmark = pytest.mark.background
 
-@pytest.fixture(params=["sample", "cramped"])
-def source(request):
-    return request.getfixturevalue(request.param)
+CUTOFF = datetime(2025, 1, 1)
 
 
-def test_distinct_patients_are_close(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_distinct_patients_are_close(spark, folders, tables):
+    source = folders[tables]
     _, exact = query(
         source,
         """SELECT med_id, period, count(*), count(DISTINCT patient_id)
@@ -36,7 +35,9 @@ def test_distinct_patients_are_close(spark, source):
     assert all(abs(got[3] - true[3]) <= max(1, 0.05 * true[3]) for got, true in zip(estimates, exact))
 
 
-def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, folders, tables):
+    source = folders[tables]
     sql = "SELECT strftime(billing_date, '%Y-%m'), lower(payment_method), list(amount ORDER BY amount) FROM billing"
     groups = {(month, method): amounts for month, method, amounts in query(source, f"{sql} GROUP BY ALL")[1]}
 
@@ -51,9 +52,8 @@ def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, source):
             assert bisect_left(amounts, value) + 1 - slack <= share * count <= bisect_right(amounts, value) + slack
 
 
-@pytest.fixture(scope="module")
-def appointments(sample):
-    return pd.read_parquet(f"{sample}/appointment.parquet").set_index("appt_id")
+def read_appointments(folder):
+    return pd.read_parquet(f"{folder}/appointment.parquet").set_index("appt_id")
 
 
 def baseline(training, held_out, feature):
@@ -65,7 +65,9 @@ def area_under_roc(scores, labels):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * (~labels).sum())
 
 
-def test_cancellation_risk_beats_the_rate_by_reason(spark, sample, appointments, output):
+def test_cancellation_risk_beats_the_rate_by_reason(spark, sample, output):
+    appointments = read_appointments(sample)
+
     risk = pd.Series(dict(tuples(cancellation_risk(spark, sample, output))))
 
     status = appointments.status.str.lower()
@@ -80,7 +82,9 @@ def test_cancellation_risk_beats_the_rate_by_reason(spark, sample, appointments,
     assert dict(tuples(score_cancellations(spark, sample, model=output))) == risk.to_dict()
 
 
-def test_duration_estimates_beat_the_means_by_doctor_and_by_reason(spark, sample, appointments):
+def test_duration_estimates_beat_the_means_by_doctor_and_by_reason(spark, sample):
+    appointments = read_appointments(sample)
+
     minutes = pd.Series(dict(tuples(visit_duration_estimate(spark, sample))))
 
     timed = appointments.assign(label=(appointments.ends_at - appointments.starts_at).dt.total_seconds() // 60)

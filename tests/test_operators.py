@@ -25,9 +25,15 @@ from ambula.operators.ordered import Axis, along_numbers, number_rows, running
 from ambula.operators.skew import CALM_ROWS_SETTING, Keys, measure_keys, with_totals
 from tests.support.tables import bag, frame, tuples
 
+pytestmark = pytest.mark.background
+
 HOUR = 3_600_000_000
 INTERVAL = "id bigint, key int, lo bigint, hi bigint"
 
+for_all_kinds_of_keys = pytest.mark.parametrize(
+    "keys", [Keys(("key",), crowded) for crowded in (False, True, "key <=> 1")], ids=["calm", "crowded", "mixed"]
+)
+
 
 def overlap(one, other):
     return one[1] == other[1] and one[2] < other[3] and other[2] < one[3]
@@ -44,11 +50,6 @@ def random_intervals(seed, count=300):
     ]
 
 
-@pytest.fixture(params=[False, True, "key <=> 1"], ids=["calm", "crowded", "mixed"])
-def keys(request):
-    return Keys(("key",), crowded=request.param)
-
-
 def test_only_frequent_keys_are_crowded(spark):
     rows = spark.range(90_000).selectExpr("CASE id % 3 WHEN 0 THEN -7 WHEN 1 THEN id END AS key")
 
@@ -61,6 +62,7 @@ def test_only_frequent_keys_are_crowded(spark):
     assert measure_keys(rows.where("key > 0"), "key").crowded is False
 
 
+@for_all_kinds_of_keys
 def test_totals_reach_every_row_of_their_group(spark, keys):
     rows = frame(spark, [(1, "a", 5), (1, "a", 2), (1, "b", 4), (2, "a", 9)], "key int, kind string, value int")
     result = with_totals(rows, keys, within=["kind"], total=F.sum("value"))
@@ -72,6 +74,7 @@ def test_totals_reach_every_row_of_their_group(spark, keys):
     [along_numbers("position"), along_numbers("position", descending=True), Axis("position", (18,), has_ties=True)],
     ids=["ascending", "descending", "ties"],
 )
+@for_all_kinds_of_keys
 def test_running_aggregates_cross_every_kind_of_block_boundary(spark, keys, axis):
     random = Random(1)
     positions = {random.randint(-(2**bits), 2**bits) for bits in (5, 20, 42, 62) for _ in range(60)}
@@ -129,6 +132,7 @@ def test_overlap_join_and_flags(spark, calm_rows):
     assert bag(flags, "id", "any", "early") == Counter((row[0], row[0] in met, row[0] in met_early) for row in ones)
 
 
+@for_all_kinds_of_keys
 def test_overlap_counts_add_up_to_the_pairs(spark, keys):
     rows = random_intervals(6)
     intervals = frame(spark, rows, INTERVAL)
@@ -147,6 +151,7 @@ def components(edges):
     return lowest
 
 
+@for_all_kinds_of_keys
 def test_chains_are_the_components_of_the_overlaps(spark, keys):
     rows = [row for row in random_intervals(7) if row[2] <= row[3]]
     component = components([(a[0], b[0]) for a, b in product(rows, rows) if a == b or overlap(a, b)])
@@ -157,6 +162,7 @@ def test_chains_are_the_components_of_the_overlaps(spark, keys):
     assert bag(chains.select(F.explode("ids"), "lowest")) == Counter(component.items())
 
 
+@for_all_kinds_of_keys
 def test_chains_are_summarized_with_their_peak(spark, keys):
     rows = [row for row in random_intervals(7) if row[2] < row[3]]
     component = components([(a[0], b[0]) for a, b in product(rows, rows) if overlap(a, b)])
@@ -171,6 +177,7 @@ def test_chains_are_summarized_with_their_peak(spark, keys):
     assert bag(chains, "lowest_id", "size", "peak", "lo", "hi") == Counter(expected)
 
 
+@for_all_kinds_of_keys
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, keys):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)

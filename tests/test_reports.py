@@ -18,6 +18,8 @@ from ambula.plans.reports.views import VIEWS, patients_billed_over, run_sql
 from tests.support.front_desk import plain
 from tests.support.tables import at, bag, frame, money, query, stated_result, tuples
 
+pytestmark = pytest.mark.background
+
 PEOPLE = {"patient": [{"patient_id": 1, "full_name": "Ana"}], "doctor": [{"doctor_id": 1, "full_name": "Béla"}]}
 
 

@@ -2,9 +2,10 @@
 
 import json
 from collections import defaultdict
-from itertools import product
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from ambula.jobs import JOBS
 from ambula.plans.requests.additions import add_bills, add_medications, add_patients
@@ -14,12 +15,13 @@ from ambula.plans.requests.replay import replay_all_requests
 from ambula.plans.requests.resubmissions import double_submissions
 from ambula.schema import STORED_TABLES
 from ambula.sources.inbox import REQUEST_FIELDS
-from ambula.sources.snapshot import Manifests, open_snapshot
-from tests.support.background import started
+from ambula.sources.snapshot import open_snapshot
 from tests.support.front_desk import FrontDesk, in_order
 from tests.support.random_practice import random_practice
 from tests.support.tables import NOW, add_file, at, bag, money, read_folder, records, request, tuples, write_folder
 
+pytestmark = pytest.mark.background
+
 # The kinds of request that each job takes, and the booking policy that it applies.
 REQUEST_JOBS = {
     "add_patients": (["add_patient"], None),
@@ -57,39 +59,31 @@ def assert_same_state(tables, desk):
     assert (sorted(tuples(tables["audit_log"])) if "audit_log" in tables else []) == desk.audit
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample, cramped, tmp_path_factory):
-    outputs = tmp_path_factory.mktemp("requests")
-
-    def compare(tables, job):
-        source, output = {"sample": sample, "cramped": cramped}[tables], str(outputs / tables / job)
-        actions, policy = REQUEST_JOBS[job]
-        result = JOBS[job](spark, source, output)
-        desk = FrontDesk(read_folder(source), policy).take(*actions)
-        assert_same_state(open_snapshot(spark, output), desk)
-        return result, desk
-
-    with started(request, compare) as futures:
-        yield futures
+def run_and_compare(spark, job, source, output):
+    """Run a job, check everything that it committed, and return its result and the same requests taken singly."""
+    actions, policy = REQUEST_JOBS[job]
+    result = JOBS[job](spark, source, output)
+    desk = FrontDesk(read_folder(source), policy).take(*actions)
+    assert any(outcome["outcome"] == "applied" for outcome in desk.outcomes)
+    assert_same_state(open_snapshot(spark, output), desk)
+    return result, desk
 
 
-@pytest.mark.parametrize(("tables", "job"), list(product(["cramped"], REQUEST_JOBS)))
-def test_job_leaves_what_single_requests_would(comparisons, tables, job):
-    _, desk = comparisons[tables, job].result()
-    assert any(outcome["outcome"] == "applied" for outcome in desk.outcomes)
+@pytest.mark.parametrize("job", [job for job in REQUEST_JOBS if not job.startswith(("schedule", "replay"))])
+def test_job_leaves_what_single_requests_would(spark, cramped, output, job):
+    run_and_compare(spark, job, cramped, output)
 
 
-@pytest.mark.parametrize(
-    ("tables", "job"), list(product(["sample", "cramped"], [job for job in REQUEST_JOBS if job.startswith("schedule")]))
-)
-def test_booking_outcomes(comparisons, tables, job):
-    result, desk = comparisons[tables, job].result()
+@pytest.mark.parametrize("job", [job for job in REQUEST_JOBS if job.startswith("schedule")])
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_bookings(spark, folders, output, tables, job):
+    result, desk = run_and_compare(spark, job, folders[tables], output)
     assert bag(result) == bag(desk.outcomes, "seq", "new_id", "doctor_id", "starts_at", "ends_at", "error")
 
 
-@pytest.mark.parametrize(("tables", "job"), list(product(["sample", "cramped"], ["replay_bill_requests"])))
-def test_bill_request_outcomes(comparisons, tables, job):
-    result, desk = comparisons[tables, job].result()
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_mixed_bill_requests(spark, folders, output, tables):
+    result, desk = run_and_compare(spark, "replay_bill_requests", folders[tables], output)
     applied = {"update_bill": "updated", "mark_bill_paid": "updated", "delete_bill": "deleted"}
     expected = [
         row | {"outcome": applied[row["action"]]} if row["outcome"] == "applied" else row for row in desk.outcomes
@@ -97,9 +91,9 @@ def test_bill_request_outcomes(comparisons, tables, job):
     assert bag(result) == bag(expected, "seq", "bill_id", "outcome", "amount_left", "details")
 
 
-@pytest.mark.parametrize(("tables", "job"), list(product(["sample", "cramped"], ["replay_all_requests"])))
-def test_outcomes_of_all_kinds(comparisons, tables, job):
-    result, desk = comparisons[tables, job].result()
+@pytest.mark.parametrize("tables", ["sample", "cramped"])
+def test_requests_of_all_kinds(spark, folders, output, tables):
+    result, desk = run_and_compare(spark, "replay_all_requests", folders[tables], output)
     assert bag(result) == bag(desk.outcomes, *OUTCOME)
 
 
@@ -117,15 +111,17 @@ def test_cutting_the_inbox_into_batches_changes_nothing(spark, tmp_path, output)
     assert_same_state(open_snapshot(spark, output), desk)
 
 
-def test_a_rerun_after_a_stop_applies_no_request_twice(spark, folder, output, monkeypatch):
+def test_a_rerun_after_a_stop_applies_no_request_twice(spark, folder, output):
     source = folder(appointment=[VISIT], inbox=[request(1, "add_bill", appt_id=1, amount=money(5))])
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Manifests, "write", stop)
+    # A file where the manifests belong stops the run at its last step, when all its rows have been written.
+    obstacle = Path(output) / "_versions"
+    obstacle.parent.mkdir()
+    obstacle.touch()
+    with pytest.raises(Py4JJavaError, match="_versions"):
         add_bills(spark, source, output)
+    assert list(Path(output).glob("billing/*/*.parquet"))
+    obstacle.unlink()
+
     first, second = (tuples(add_bills(spark, source, output), "seq", "bill_id") for _ in range(2))
 
     tables = open_snapshot(spark, output)
@@ -157,8 +153,8 @@ def test_a_refusal_keeps_the_values_that_were_sent(spark, folder, output):
 
 
 @pytest.mark.parametrize("tables", ["sample", "cramped"])
-def test_double_submissions(spark, request, tables):
-    source = request.getfixturevalue(tables)
+def test_double_submissions(spark, folders, tables):
+    source = folders[tables]
     sent = defaultdict(list)
     for message in in_order(read_folder(source)["inbox"], *REQUEST_FIELDS):
         values = message | (message["form"] or {})

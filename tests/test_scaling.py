@@ -13,7 +13,6 @@ from ambula.plans.exchange.publishing import publish_to_catalog
 from ambula.scratch import materialize, shared_folder, workspace
 from ambula.sources.inbox import REQUEST_FIELDS, new_messages
 from ambula.sources.snapshot import open_snapshot
-from tests.support.background import started
 from tests.support.front_desk import FrontDesk
 from tests.support.tables import bag, read_folder, stated_result
 
@@ -36,24 +35,15 @@ def plan(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def crowded_results(request, spark, cramped):
-    """Results from sessions in which a handful of rows already makes a key crowded."""
+@pytest.mark.background
+def test_requests_with_crowded_keys(spark, cramped):
+    result = JOBS["replay_all_requests"](session_with(spark, {CALM_ROWS_SETTING: 1}), cramped)
 
-    def run(job, calm_rows):
-        return bag(JOBS[job](session_with(spark, {CALM_ROWS_SETTING: calm_rows}), cramped))
-
-    with started(request, run) as futures:
-        yield futures
-
-
-@pytest.mark.parametrize(("job", "calm_rows"), [("replay_all_requests", 1)])
-def test_requests_with_crowded_keys(crowded_results, cramped, job, calm_rows):
     outcomes = FrontDesk(read_folder(cramped)).take(*REQUEST_FIELDS).outcomes
-    expected = bag(outcomes, "seq", "action", "outcome", "error", "new_id", "rows_removed")
-    assert crowded_results[job, calm_rows].result() == expected
+    assert bag(result) == bag(outcomes, "seq", "action", "outcome", "error", "new_id", "rows_removed")
 
 
+@pytest.mark.background
 @pytest.mark.parametrize(
     ("job", "calm_rows"),
     [
@@ -67,8 +57,9 @@ def test_requests_with_crowded_keys(crowded_results, cramped, job, calm_rows):
         ("patient_identity_groups", 4),
     ],
 )
-def test_reports_with_crowded_keys(crowded_results, cramped, job, calm_rows):
-    assert crowded_results[job, calm_rows].result() == stated_result(cramped, job)
+def test_reports_with_crowded_keys(spark, cramped, job, calm_rows):
+    result = JOBS[job](session_with(spark, {CALM_ROWS_SETTING: calm_rows}), cramped)
+    assert bag(result) == stated_result(cramped, job)
 
 
 @pytest.mark.parametrize("job", ["appointment_conflict_groups", "room_double_bookings", "patient_identity_groups"])

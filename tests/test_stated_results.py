@@ -2,36 +2,22 @@
 
 import re
 from collections import Counter
-from itertools import product
 
 import pytest
 
 from ambula.jobs import JOBS
-from tests.support.background import started
 from tests.support.tables import STATEMENTS, query, tuples
 
 
-@pytest.fixture(scope="module")
-def folders(sample, cramped, empty):
-    return {"sample": sample, "cramped": cramped, "empty": empty}
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    def run(tables, job):
-        result = JOBS[job](spark.newSession(), folders[tables])
-        return result.columns, tuples(result)
-
-    with started(request, run) as futures:
-        yield futures
-
-
-@pytest.mark.parametrize(("tables", "job"), list(product(("sample", "cramped", "empty"), STATEMENTS)))
-def test_job_gives_its_stated_result(results, folders, tables, job):
+@pytest.mark.background
+@pytest.mark.parametrize("job", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample", "cramped", "empty"])
+def test_job_gives_its_stated_result(spark, folders, tables, job):
     sql = STATEMENTS[job].read_text(encoding="utf-8")
     expected_columns, expected_rows = query(folders[tables], sql)
 
-    columns, rows = results[tables, job].result()
+    result = JOBS[job](spark.newSession(), folders[tables])
+    columns, rows = result.columns, tuples(result)
 
     assert columns == expected_columns
     assert Counter(rows) == Counter(expected_rows)

@@ -4,14 +4,13 @@ import os
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from ambula.schema import TABLES
 from ambula.sources.inbox import REQUEST_FIELDS
 from ambula.sources.snapshot import open_snapshot
-from ambula.sources.store import Store
 from ambula.streaming.changes import stream_audit, stream_bill_upserts, stream_hourly_activity
 from ambula.streaming.intake import stream_load_intake
 from ambula.streaming.requests import stream_bookings, stream_requests
@@ -20,44 +19,36 @@ from tests.support.dump_reader import read_lines
 from tests.support.front_desk import FrontDesk, in_order
 from tests.support.tables import add_file, bag, change, line, read_folder, stated_result
 
-ONE_FILE_AT_A_TIME = Pace(max_bytes=1)
-
-
-@pytest.fixture(scope="module")
-def practice(cramped):
-    return read_folder(cramped)
-
-
-@pytest.fixture
-def interrupted(spark, practice, folder, output, monkeypatch):
-    """Runs a stream on a first file, stops it after its commit but before Spark notes that, and runs it on two more."""
+pytestmark = pytest.mark.background
 
-    def run(stream, messages):
-        third = len(messages) // 3
-        source = folder(**practice | {"inbox": messages[:third]})
-        commit = Store.commit
-
-        def commit_and_stop(store, writes):
-            commit(store, writes)
-            raise OSError("stopped")
+ONE_FILE_AT_A_TIME = Pace(max_bytes=1)
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Store, "commit", commit_and_stop)
-            stream(spark, source, output)
-        add_file(source, "inbox", messages[third // 2 : 2 * third])
-        add_file(source, "inbox", messages[2 * third :] + messages[:20])
-        return stream(spark, source, output, pace=ONE_FILE_AT_A_TIME)
 
-    return run
+def interrupted(spark, stream, practice, folder, output):
+    """Run a stream on a first file, as if it stopped after its commit but before Spark noted that, then on two more."""
+    messages = practice["inbox"]
+    third = len(messages) // 3
+    source = folder(**practice | {"inbox": messages[:third]})
+    stream(spark, source, output)
+    (noted,) = Path(output).glob("_streams/*/commits")
+    for note in noted.iterdir():
+        note.unlink()
+    add_file(source, "inbox", messages[third // 2 : 2 * third])
+    add_file(source, "inbox", messages[2 * third :] + messages[:20])
+    return stream(spark, source, output, pace=ONE_FILE_AT_A_TIME)
 
 
 @pytest.mark.parametrize("stream", [stream_audit, stream_bill_upserts, stream_hourly_activity])
-def test_change_streams(interrupted, practice, cramped, stream):
-    assert bag(interrupted(stream, practice["inbox"])) == stated_result(cramped, stream.__name__)
+def test_change_streams(spark, cramped, folder, output, stream):
+    result = interrupted(spark, stream, read_folder(cramped), folder, output)
+    assert bag(result) == stated_result(cramped, stream.__name__)
 
 
-def test_bookings(spark, interrupted, practice, output):
-    outcomes = interrupted(stream_bookings, in_order(practice["inbox"], "schedule_appointment"))
+def test_bookings(spark, cramped, folder, output):
+    practice = read_folder(cramped)
+    practice["inbox"] = in_order(practice["inbox"], "schedule_appointment")
+
+    outcomes = interrupted(spark, stream_bookings, practice, folder, output)
 
     desk = FrontDesk(practice).take("schedule_appointment")
     assert bag(outcomes) == bag(desk.outcomes, "seq", "new_id", "doctor_id", "error")
@@ -66,16 +57,19 @@ def test_bookings(spark, interrupted, practice, output):
     assert bag(tables["appointment"]) == bag(desk.tables["appointment"], *TABLES["appointment"].columns)
 
 
-def test_requests_of_all_kinds(spark, practice, folder):
-    practice = practice | {"inbox": in_order(practice["inbox"], *REQUEST_FIELDS)[:60]}
+def test_requests_of_all_kinds(spark, cramped, folder):
+    practice = read_folder(cramped)
+    practice["inbox"] = in_order(practice["inbox"], *REQUEST_FIELDS)[:60]
 
     outcomes = stream_requests(spark, folder(**practice))
 
     assert bag(outcomes) == bag(FrontDesk(practice).take(*REQUEST_FIELDS).outcomes, *outcomes.columns)
 
 
-def test_load_intake(spark, interrupted, practice, output):
-    counts = interrupted(stream_load_intake, practice["inbox"])
+def test_load_intake(spark, cramped, folder, output):
+    practice = read_folder(cramped)
+
+    counts = interrupted(spark, stream_load_intake, practice, folder, output)
 
     lines = read_lines(practice["inbox"])
     expected = Counter((one.target, one.intake_outcome) for one in lines)

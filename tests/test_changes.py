@@ -1,11 +1,12 @@
-"""The change-feed jobs give the same result however the feed is cut into runs."""
+"""The change-feed jobs give the same result however the feed is cut into runs, and however clocks lag."""
 
 import pytest
 
 from ambula.plans.changes.audit import audit_trail
+from ambula.plans.changes.history import bill_history, receivables_trend
 from ambula.plans.changes.merge import merge_appointment_changes, refresh_doctor_billing
 from ambula.sources.snapshot import open_snapshot
-from tests.support.tables import add_file, bag, change, read_folder, stated_result, tuples
+from tests.support.tables import add_file, at, bag, change, money, read_folder, stated_result, tuples
 
 pytestmark = pytest.mark.background
 
@@ -52,3 +53,20 @@ def test_the_audit_log_continues_after_its_highest_id(spark, folder, output):
     log = audit_trail(spark, source, output)
 
     assert sorted(tuples(log, "log_id", "entity_id", "details")) == [(1, 5, "quantity:2->2"), (2, 3, None)]
+
+
+def test_a_payment_from_a_lagging_clock_is_not_undone_by_the_edit_before_it(spark, folder):
+    unpaid = {"amount": money(10), "payment_status": "unpaid"}
+    bills = [unpaid | {"bill_id": key, "appt_id": 1, "billing_date": at("00:00", 1).date()} for key in (1, 2)]
+    inbox = [
+        change(1, "UPDATE", "billing", new=unpaid | {"amount": money(99)}, bill_id=1, sent_at=at("09:00", 20)),
+        change(2, "UPDATE", "billing", new=unpaid | {"payment_status": "paid"}, bill_id=1, sent_at=at("09:00", 18)),
+    ]
+    source = folder(billing=bills, inbox=inbox)
+
+    assert tuples(receivables_trend(spark, source), "unpaid_count", "total_due") == [(1, 10), (1, 10)]
+    assert sorted(tuples(bill_history(spark, source).where("bill_id = 1"), "version", "valid_from", "valid_to")) == [
+        (1, None, at("09:00", 20)),
+        (2, at("09:00", 20), at("09:00", 18)),
+        (3, at("09:00", 18), None),
+    ]

@@ -158,3 +158,15 @@ def test_unquoted_numbers_are_read_as_they_are_written(spark, folder):
         (3, None, "cash", NOW.date()),
         (4, money(7), "cash", NOW.date()),
     ]
+
+
+@pytest.mark.background
+def test_only_real_dates_fit(spark, folder):
+    real = ["0001-01-01", "2024-02-29", "9999-12-31"]
+    unreal = ["0000-01-01", "0000-00-00", "2023-02-29", "2024-13-01", "2024-01-01\n", "12024-01-01", ""]
+    patient = {"patient_id": 1, "full_name": "Ana"}
+    source = folder(inbox=[line(seq, "patient", patient | {"dob": dob}) for seq, dob in enumerate(unreal + real)])
+
+    faults = tuples(load_column_violations(spark, source), "seq", "column_name", "rule")
+
+    assert sorted(faults) == [(seq, "dob", "type") for seq in range(len(unreal))]

@@ -7,6 +7,7 @@ import pytest
 
 from ambula.functions.text import fold
 from ambula.plans.quality.constraints import column_violations, key_violations
+from ambula.plans.quality.scorecard import integrity_check_run
 from ambula.plans.reports.appointments import upcoming_appointments, upcoming_calendar
 from ambula.plans.reports.billing import bill_records, invoice_run
 from ambula.plans.reports.doctors import avg_duration_per_doctor
@@ -15,6 +16,7 @@ from ambula.plans.reports.revenue import doctor_revenue_rank, monthly_revenue, t
 from ambula.plans.reports.rooms import resolve_room_names, room_schedule
 from ambula.plans.reports.search import search_appointments_by_date, search_appointments_by_doctor, search_patients
 from ambula.plans.reports.views import VIEWS, patients_billed_over, run_sql
+from ambula.plans.scheduling.conflicts import room_double_bookings
 from tests.support.front_desk import plain
 from tests.support.tables import at, bag, frame, money, query, stated_result, tuples
 
@@ -121,6 +123,17 @@ def test_sql_users_see_the_tables_and_views(spark, cramped):
     assert set(bag(patients_billed_over(session, cramped, Decimal(0)))) == expected
 
 
+def test_rows_that_are_stored_twice(spark, folder):
+    source = folder(
+        patient=PEOPLE["patient"] * 2,
+        appointment=[visit(key, at("09:00"), at("09:30")) for key in (1, 2)],
+        appointment_room=[{"appt_id": key, "room_id": 1} for key in (1, 1, 2)],
+    )
+
+    assert dict(tuples(room_double_bookings(spark, source), "appt_id", "clash_count")) == {1: 1, 2: 1}
+    assert dict(tuples(integrity_check_run(spark, source)))["duplicate_patients"] == 1
+
+
 def test_column_and_key_violations(spark, folder):
     variant = {"med_id": 1, "form_id": 1}
     source = folder(

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ambula.jobs import JOBS
-from ambula.plans.requests.additions import add_bills, add_medications, add_patients
+from ambula.plans.requests.additions import add_bills, add_medications, add_patients, assign_rooms
 from ambula.plans.requests.bill_edits import mark_bills_paid, replay_bill_requests
 from ambula.plans.requests.deletions import delete_appointments, delete_bills, delete_medications
 from ambula.plans.requests.replay import replay_all_requests
@@ -166,6 +166,12 @@ def test_double_submissions(spark, folders, tables):
     assert found and sorted(found) == sorted(expected)
 
 
+def test_a_link_that_is_stored_twice_refuses_a_request_once(spark, folder):
+    link = {"appt_id": 1, "room_id": 1}
+    source = folder(appointment_room=[link, link], inbox=[request(1, "assign_room", **link)])
+    assert tuples(assign_rooms(spark, source)) == [(1, 1, 1, "duplicate")]
+
+
 def test_a_lab_test_blocks_the_whole_deletion(spark, folder, output):
     lab_test = {"test_id": 1, "appt_id": 1, "test_name": "Swab"}
     inbox = [request(1, "delete_appointment", appt_id=1)]
@@ -204,6 +210,41 @@ def test_a_negative_bill_can_be_paid_once_it_is_corrected(spark, folder):
     ]
 
 
+def test_a_refused_payment_leaves_no_trace_in_the_next_audit_text(spark, folder):
+    inbox = [
+        request(1, "mark_bill_paid", bill_id=7),
+        request(2, "update_bill", bill_id=7, amount=money(8), payment_status="Paid"),
+    ]
+    result = replay_bill_requests(spark, folder(billing=[BILL | {"amount": money(-1)}], inbox=inbox))
+
+    assert sorted(tuples(result, "seq", "details")) == [(1, None), (2, "status:unpaid->Paid")]
+
+
+def test_requests_see_what_earlier_ones_of_their_batch_added_and_removed(spark, folder, output):
+    booking = {name: value for name, value in VISIT.items() if name != "appt_id"}
+    story = [
+        (request(1, "schedule_appointment", **booking), "foreign_key"),
+        (request(2, "add_patient", full_name="Ana"), 1),
+        (request(3, "delete_appointment", appt_id=101), "no_op"),
+        (request(4, "schedule_appointment", **booking), 101),
+        (request(5, "update_bill", bill_id=2001, amount=money(9), payment_status="paid"), "no_op"),
+        (request(6, "bill_appointment", appt_id=101, amount=money(5)), 2001),
+        (request(7, "mark_bill_paid", bill_id=2001), "applied"),
+        (request(8, "schedule_appointment", **booking), "Overlapping appointment for this doctor"),
+        (request(9, "delete_patient", patient_id=1), "foreign_key"),
+        (request(10, "delete_appointment", appt_id=101), "applied"),
+        (request(11, "mark_bill_paid", bill_id=2001), "no_op"),
+        (request(12, "schedule_appointment", **booking), 102),
+    ]
+    source = folder(doctor=[{"doctor_id": 1, "full_name": "Béla"}], inbox=[message for message, _ in story])
+
+    outcomes = sorted(tuples(replay_all_requests(spark, source, output), "seq", "new_id", "error", "outcome"))
+
+    assert [new_id or error or outcome for _, new_id, error, outcome in outcomes] == [result for _, result in story]
+    log = open_snapshot(spark, output)["audit_log"]
+    assert tuples(log.where("action = 'UPDATE'"), "details") == [("status:unpaid->paid",)]
+
+
 def test_a_form_is_created_once_and_outlives_its_variants(spark, folder, output):
     variant = {"variant_id": 5, "med_id": 3, "form_id": 9, "strength": "1 mg", "form_name": "Gelée"}
     inbox = [request(1, "delete_medication", med_id=3)] + [

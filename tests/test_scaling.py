@@ -142,3 +142,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.background
+def test_a_pile_of_simultaneous_appointments_is_counted_without_being_paired(spark, folder):
+    count = 200_000
+    pile = spark.range(count).selectExpr(
+        "id AS appt_id",
+        "1L AS patient_id",
+        "1L AS doctor_id",
+        "TIMESTAMP_NTZ '2025-06-20 09:00' AS starts_at",
+        "TIMESTAMP_NTZ '2025-06-20 09:30' AS ends_at",
+    )
+    tables = {
+        **open_snapshot(spark, folder(doctor=[{"doctor_id": 1, "full_name": "Béla"}])),
+        "appointment": pile,
+        "appointment_room": pile.selectExpr("appt_id", "1L AS room_id"),
+    }
+
+    assert ("overlapping_appointments", count * (count - 1) // 2) in bag(JOBS["integrity_check_run"](spark, tables))
+    assert list(bag(JOBS["room_double_bookings"](spark, tables).groupBy("clash_count").count())) == [(count - 1, count)]
+    assert list(bag(JOBS["appointment_conflict_groups"](spark, tables), "group_id", "peak_concurrent")) == [(0, count)]

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup, unpartitioned
+from ambula.scratch import materialize
 
 # The session setting for how many rows a key may always hold. It shapes the work and never the result.
 CALM_ROWS_SETTING = "spark.ambula.calmKeyRows"
@@ -74,3 +75,21 @@ def with_totals(rows: DataFrame, keys: Keys, within: Sequence[str] = (), **total
         return part.withColumns({name: total.over(Window.partitionBy(*group)) for name, total in totals.items()})
 
     return keys.apart(rows, add)
+
+
+def salted_join(rows: DataFrame, others: DataFrame, *keys: str, share_size: int = 250) -> DataFrame:
+    """An inner join for keys that both sides may repeat many times.
+
+    Such a key yields far more rows than it reads, which adaptive execution cannot see. So its ``others`` are dealt
+    into shares of about ``share_size``, and its ``rows`` are copied to every share. Every pair is kept.
+    """
+    crowded = others.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {share_size}) AS shares")).where("shares > 1")
+    if crowded.isEmpty():
+        return rows.join(others, list(keys))
+    crowded = materialize(crowded)
+    shares = "coalesce(shares, 1)"
+    dealt = lookup(others, crowded, *keys).selectExpr(*others.columns, f"pmod(xxhash64(*), {shares}) AS share")
+    copies = lookup(rows, crowded, *keys).selectExpr(*rows.columns, f"explode(sequence(0, {shares} - 1)) AS share")
+    # Should Spark broadcast the shares, the pairs are made wherever the copies lie, so these are scattered first.
+    scattered = copies.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *copies.columns)
+    return scattered.join(dealt, [*keys, "share"]).drop("share")

@@ -29,6 +29,11 @@ def test_a_job_commits_all_its_tables(spark, cramped, output):
         assert bag(rows) == stated_result(cramped, name)
 
 
+def test_a_stream_without_an_interval_takes_what_is_there_and_stops(spark, cramped, output):
+    main(["stream_hourly_activity", "--input", cramped, "--output", output, "--max-bytes", "1000"])
+    assert bag(open_snapshot(spark, output)["hourly_activity"]) == stated_result(cramped, "stream_hourly_activity")
+
+
 def test_a_job_that_writes_needs_an_output(capsys):
     with pytest.raises(SystemExit):
         main(["schedule_appointments", "--input", "anywhere", "--policy", "strict"])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from ambula.cli import main
 from ambula.plans.exchange.csv_exchange import export_tables, import_tables
 from ambula.plans.exchange.publishing import extract_database
 from ambula.plans.reports.doctors import specialty_monthly_report
@@ -100,6 +101,16 @@ def test_an_extract_in_many_parts_copies_every_row(spark, cramped, flat_tables,
     assert bag(specialty_monthly_report(spark, extracted)) == stated_result(cramped, "specialty_monthly_report")
 
 
+def test_the_command_line_takes_connection_options_from_a_file(spark, flat_tables, database, tmp_path, output):
+    properties = tmp_path / "server.properties"
+    properties.write_text("# rows for each trip to the server\nfetchsize=5\n\n")
+    connection = ["--input", database.url, "--properties", str(properties), "--server-names", "care_room=rooms"]
+
+    main(["extract_database", *connection, "--output", output])
+
+    assert bag(open_snapshot(spark, output)["care_room"]) == bag(flat_tables["care_room"])
+
+
 def test_nobody_can_write_while_tables_are_frozen(spark, database):
     write = "UPDATE billing SET amount = amount"
     with database.frozen(spark, ["billing"], rows_per_task=10) as tables:

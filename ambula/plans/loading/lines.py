@@ -6,6 +6,7 @@ and a value that does not fit its type apart from both.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ _FORMATS = {
 _FILLED_DATE = "billing_date"
 IS_UNDATED = f"nullif(fields['{_FILLED_DATE}'], '0000-00-00') IS NULL"
 
+_END_MARKER = uuid.uuid4().hex
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _NEXT_BARE_FRACTION = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
@@ -38,15 +40,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``. It is null for a malformed line: one whose target is unknown or whose record is no JSON object.
 
     Spark would pass an unquoted ``12345678.50`` through a double, so such numbers are quoted first. It would also
-    ignore whatever follows the object, which parsing the record as the one element of an array prevents.
+    ignore whatever follows the object. So the record is parsed as the first element of an array, and counts only if
+    the second and last is a marker that no record can know.
     """
     record = F.col("record")
     quoted = F.when(record.rlike(r":\s*-?\d+[.eE]"), F.regexp_replace(record, _NEXT_BARE_FRACTION, '$1"$2"'))
     is_plausible = F.expr(rf"target IN {tuple(TABLES)!r} AND endswith(btrim(record, ' \t\r\n'), '}}')")
-    wrapped = F.when(is_plausible, F.concat(F.lit("["), quoted.otherwise(record), F.lit("]")))
+    wrapped = F.when(is_plausible, F.concat(F.lit("["), quoted.otherwise(record), F.lit(f',{{"{_END_MARKER}":""}}]')))
+    is_whole = f"size(objects) = 2 AND map_contains_key(get(objects, 1), '{_END_MARKER}')"
     # Unlike an index, the generator keeps later filters from being pushed down and parsing the record again.
     return lines.withColumn("objects", F.from_json(wrapped, "array<map<string, string>>", _STRICT_JSON)).selectExpr(
-        *lines.columns, "explode_outer(if(size(objects) = 1, objects, NULL)) AS fields"
+        *lines.columns, f"explode_outer(if({is_whole}, slice(objects, 1, 1), NULL)) AS fields"
     )
 
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambula.operators.intervals import flag_overlaps, overlap_join
-from ambula.operators.joins import flagged, having, lookup
+from ambula.operators.intervals import flag_overlaps, over_overlaps, overlap_join
+from ambula.operators.joins import having, lookup
 from ambula.scratch import materialize
 
 LIFETIME = ("added_at", "removed_at")
@@ -49,11 +49,13 @@ def overlapping_live_rows(requests: DataFrame, rows: DataFrame, key: str) -> Dat
 def flag_taken_slots(requests: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Add ``slot_taken``: whether a request overlaps one of ``rows``, all added before it, that is still there.
 
-    Rows that stay are swept. Only those that the batch removes have to be paired with requests.
+    Rows that stay are swept. Of those that the batch removes, only the last to go from each slot matters.
     """
     swept = flag_overlaps(requests, rows.where("removed_at IS NULL"), key, slot_taken=F.lit(True))
-    leaving = rows.where("removed_at IS NOT NULL").select(key, "lo", "hi", *LIFETIME)
+    leaving = rows.where("removed_at IS NOT NULL").selectExpr(key, "lo", "hi", "removed_at AS value")
     if leaving.isEmpty():
         return swept
-    too_early = flagged(swept, "not_yet_freed", overlapping_live_rows(requests, materialize(leaving), key))
-    return too_early.selectExpr(*requests.columns, "slot_taken OR not_yet_freed AS slot_taken")
+    leaving = materialize(leaving)
+    freed = over_overlaps(having(requests, leaving, key), leaving, [key], F.max).withColumnRenamed("total", "freed_at")
+    is_taken = "slot_taken OR coalesce(seq < freed_at, false) AS slot_taken"
+    return lookup(swept, freed, key, "lo", "hi").selectExpr(*requests.columns, is_taken)

@@ -58,9 +58,9 @@ def measure_keys(rows: DataFrame, *columns: str) -> Keys:
     """
     always_calm = int(rows.sparkSession.conf.get(CALM_ROWS_SETTING, str(_ALWAYS_CALM)))
     bucket = f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {always_calm}").collect())
-    limit = min(4 * sum(sizes.values()) / _BUCKETS, _NEVER_CALM)
-    crowded = ", ".join(str(number) for number, size in sorted(sizes.items()) if size > limit)
+    numbers, sizes = (column.to_numpy() for column in rows.groupBy(F.expr(bucket)).count().toArrow().columns)
+    limit = max(min(4 * sizes.sum() / _BUCKETS, _NEVER_CALM), always_calm)
+    crowded = ", ".join(map(str, sorted(numbers[sizes > limit])))
     return Keys(columns, f"{bucket} IN ({crowded})" if crowded else False)
 
 

@@ -92,16 +92,19 @@ def approx_distinct_patients(spark: SparkSession, source: Source, precision: int
     """About how many different patients received each medication, by year and under the period ``all``.
 
     Patients are counted in HyperLogLog sketches of ``2**precision`` registers; the default errs by about 1%. The
-    overall figure merges the yearly sketches, so the prescriptions are read once.
+    overall figure merges the yearly sketches, so the prescriptions are read once. They are counted by appointment and
+    medication before they meet the appointments, so no appointment brings more rows than there are medications.
     """
     tables = open_tables(spark, source)
     visits = tables["appointment"].selectExpr("appt_id", "patient_id", "year(starts_at) AS year")
     return (
         tables["prescription"]
         .join(tables["medication_variant"], "variant_id")
+        .groupBy("appt_id", "med_id")
+        .count()
         .join(visits, "appt_id")
         .groupBy("med_id", "year")
-        .agg(F.count("*").alias("prescriptions"), F.hll_sketch_agg("patient_id", precision).alias("patients"))
+        .agg(F.sum("count").alias("prescriptions"), F.hll_sketch_agg("patient_id", precision).alias("patients"))
         .withColumn("period", F.expr("explode(array(format_string('%04d', year), 'all'))"))
         .groupBy("med_id", "period")
         .agg(

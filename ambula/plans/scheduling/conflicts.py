@@ -40,6 +40,8 @@ def overlapping_appointments(spark: SparkSession, source: Source) -> DataFrame:
         .join(doctors, "doctor_id")
         .withColumns({name: time_at(bound) for name, bound in times.items()})
         .selectExpr("one.appt_id AS appt1", "other.appt_id AS appt2", "doctor_id", "full_name", *times, "name")
+        # A sort reads its input twice. With the pairs shuffled first, they are formed only once.
+        .hint("rebalance", "appt1", "appt2")
         .orderBy("name", "start1", "appt1", "appt2")
         .drop("name")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambula.functions.audit import ROW_ACTIONS
-from ambula.operators.joins import lacking
+from ambula.operators.joins import having, lacking
 from ambula.schema import ID, TABLES
 from ambula.sources.snapshot import Tables
 
@@ -48,13 +48,13 @@ def each_once(messages: DataFrame) -> DataFrame:
 def new_messages(messages: DataFrame, tables: Tables, log: str) -> DataFrame:
     """Each message once, unless its ``seq`` is in the table ``log``, which need not exist yet.
 
-    The log's row groups from before the batch's first message are skipped, so the cost follows how late messages
-    come and not how long the log has grown.
+    The log's row groups from before the batch's first message are skipped, and the rest is cut down to the batch's
+    own numbers as it is read. So one old message in a small batch costs a scan of that column, not a shuffle.
     """
     if log not in tables:
         return each_once(messages)
     recent = tables[log].select("seq").where(F.col("seq") >= messages.agg(F.min("seq")).scalar())
-    return lacking(each_once(messages), recent, "seq")
+    return lacking(each_once(messages), having(recent, messages, "seq"), "seq")
 
 
 def request_columns(*actions: str) -> list[str]:
@@ -69,6 +69,11 @@ def requests(inbox: DataFrame, *actions: str) -> DataFrame:
     return inbox.where(F.col("action").isin(*actions)).select(*columns)
 
 
+def of_kind(mixed: DataFrame, *actions: str) -> DataFrame:
+    """Those of :func:`requests` of several kinds that are of these, with only their own columns."""
+    return mixed.where(F.col("action").isin(*actions)).select(*request_columns(*actions))
+
+
 def request_values(rows: DataFrame) -> Column:
     """The values that a request was sent with, as a JSON object without the null ones."""
     return F.to_json(F.struct(*(name for name in rows.columns if name not in REQUEST_HEADER)))

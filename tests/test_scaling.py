@@ -7,7 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from ambula.jobs import JOBS
+from ambula.operators.intervals import FOREVER, count_enclosures
 from ambula.operators.joins import having, lookup
+from ambula.operators.lifetimes import flag_taken_slots
 from ambula.operators.skew import CALM_ROWS_SETTING
 from ambula.plans.exchange.publishing import publish_to_catalog
 from ambula.scratch import materialize, shared_folder, workspace
@@ -110,6 +112,21 @@ def test_a_batch_reads_the_log_only_from_its_first_message_on(spark, plan):
     assert sorted(bag(fresh)) == [(100,), (101,)]
 
 
+def test_an_old_message_does_not_shuffle_the_log(spark, plan):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"})
+    log, batch = (materialize(session.range(0, 200_000, step, 1).toDF("seq")) for step in (2, 99_999))
+
+    fresh = new_messages(batch, {"log": log}, "log")
+
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan(fresh))
+    assert list(bag(fresh)) == [(99_999,)]
+
+
+def test_prescriptions_are_counted_before_they_meet_their_appointments(spark, sample, plan):
+    steps = plan(JOBS["approx_distinct_patients"](session_with(spark, NO_BROADCAST), sample))
+    assert re.search(r"Join \[appt_id.*HashAggregate\(keys=\[appt_id#\w+, med_id#\w+\], functions=\[partial", steps, re.S)
+
+
 def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, sample, plan):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"})
     batch = materialize(session.range(101, 104, 1, 1).toDF("appt_id"))
@@ -163,3 +180,27 @@ def test_a_pile_of_simultaneous_appointments_is_counted_without_being_paired(spa
     assert ("overlapping_appointments", count * (count - 1) // 2) in bag(JOBS["integrity_check_run"](spark, tables))
     assert list(bag(JOBS["room_double_bookings"](spark, tables).groupBy("clash_count").count())) == [(count - 1, count)]
     assert list(bag(JOBS["appointment_conflict_groups"](spark, tables), "group_id", "peak_concurrent")) == [(0, count)]
+
+
+@pytest.mark.background
+def test_reversed_appointments_are_counted_without_meeting_all_that_enclose_them(spark):
+    half = 100_000
+    # Around one instant, the interval of radius r encloses the reversed ones of any smaller radius.
+    nested = spark.range(1, half + 1).selectExpr("1 AS key", "stack(2, -id, id, id, -id) AS (lo, hi)")
+
+    counted = count_enclosures(nested, "key")
+
+    is_right = f"overlap_count = if(lo < hi, hi - 1, {half} - lo)"
+    assert list(bag(counted.selectExpr("count(*)", f"bool_and({is_right})"))) == [(2 * half - 2, True)]
+
+
+@pytest.mark.background
+def test_deleted_appointments_are_not_paired_with_the_slots_that_they_held(spark):
+    count = 20_000
+    slots = spark.range(count).selectExpr("1 AS key", "id AS lo", "id + 1 AS hi", "4 * id + 1 AS seq")
+    widths = f"stack(2, {-FOREVER}, {FOREVER}, -id, {count} + id) AS (lo, hi)"
+    deleted = spark.range(count).selectExpr("1 AS key", widths, "2 * id AS removed_at")
+
+    taken = flag_taken_slots(slots, deleted, "key").where("slot_taken")
+
+    assert list(bag(taken.selectExpr("count(*)", "max(seq)"))) == [(count // 2, 2 * count - 3)]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Unicode has no canonical decomposition beyond its third plane.
 _DECOMPOSABLE = range(0x80, 0x30000)
+_SYLLABLE = r"[\uAC00-\uD7A3]"
 
 
 @cache
@@ -24,10 +25,22 @@ def _base_letters() -> tuple[str, str]:
     return "".join(bases), "".join(bases.values())
 
 
+def _spelt_out(text: Column) -> Column:
+    """Hangul syllables as their two or three letters, by the arithmetic of the Unicode standard."""
+
+    def letters(character: Column) -> Column:
+        number = F.ascii(character) - 0xAC00
+        codes = 0x1100 + F.floor(number / 588), 0x1161 + F.floor(number % 588 / 28), 0x11A7 + F.nullifzero(number % 28)
+        spelt = F.decode(F.unhex(F.concat_ws("", *map(F.hex, codes))), "UTF-16BE")
+        return F.when(character.rlike(_SYLLABLE), spelt).otherwise(character)
+
+    return F.when(text.rlike(_SYLLABLE), F.array_join(F.transform(F.split(text, ""), letters), "")).otherwise(text)
+
+
 def fold(text: Column | str) -> Column:
     """The form in which names compare: lower case and without accents. White space is kept."""
     lowered = F.lower(text)
-    unaccented = F.translate(F.regexp_replace(lowered, r"\p{M}", ""), *_base_letters())
+    unaccented = F.translate(F.regexp_replace(_spelt_out(lowered), r"\p{M}", ""), *_base_letters())
     is_ascii = F.octet_length(text) == F.char_length(text)
     return F.when(is_ascii, lowered).otherwise(unaccented)
 

@@ -16,7 +16,8 @@ def _present(tables: Tables) -> list[Table]:
     return [table for name, table in TABLES.items() if name in tables]
 
 
-def _identified(table: Table) -> tuple[Column, Column]:
+def row_identity(table: Table) -> tuple[Column, Column]:
+    """The ``table_name`` and ``row_key`` by which a finding names its row."""
     return F.lit(table.name).alias("table_name"), F.concat_ws(",", *table.key).alias("row_key")
 
 
@@ -31,7 +32,7 @@ def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     return union_all(
         orphans(tables, table.name, key).select(
-            *_identified(table), F.lit(key.name).alias("column_name"), F.col(key.name).alias("missing_id")
+            *row_identity(table), F.lit(key.name).alias("column_name"), F.col(key.name).alias("missing_id")
         )
         for table in _present(tables)
         for key in table.foreign_keys
@@ -72,28 +73,26 @@ def column_violations(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(
         tables[table.name]
         .where(column_error(table.fields).isNotNull())
-        .select(*_identified(table), *(column_fault(field).alias(field.name) for field in table.fields))
+        .select(*row_identity(table), *(column_fault(field).alias(field.name) for field in table.fields))
         .unpivot(["table_name", "row_key"], table.columns, "column_name", "rule")
         for table in _present(tables)
     ).where("rule IS NOT NULL")
 
 
 def key_violations(spark: SparkSession, source: Source) -> DataFrame:
-    """For every primary and unique key, how many of its values are repeated, and how many rows too many hold them."""
+    """Every value of a ``primary`` or ``unique`` key that several rows hold.
+
+    ``key_value`` is in the form in which keys compare, ``row_key`` is the lowest primary key among the rows, and
+    ``rows_count`` their number.
+    """
     tables = open_tables(spark, source)
     return union_all(
         tables[table.name]
         .dropna(subset=[field.name for field in fields])
-        .select(key_value(fields).alias("key"))
-        .groupBy("key")
-        .count()
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{rule}' AS rule",
-            "count(*) AS distinct_keys",
-            "count_if(count > 1) AS repeated_keys",
-            "coalesce(sum(count - 1), 0) AS surplus_rows",
-        )
+        .groupBy(key_value(fields).alias("key"))
+        .agg(*(F.min(name).alias(name) for name in table.key), F.count("*").alias("rows_count"))
+        .where("rows_count > 1")
+        .select(*row_identity(table), F.lit(rule).alias("rule"), F.concat_ws(",", "key.*").alias("key_value"), "rows_count")
         for table in _present(tables)
         for rule, fields in table_keys(table).items()
     )

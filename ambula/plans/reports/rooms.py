@@ -31,9 +31,13 @@ def resolve_room_names(spark: SparkSession, source: Source, room_ids: Ids | None
 
 
 def room_schedule(spark: SparkSession, source: Source, room_ids: Ids | None = None) -> DataFrame:
-    """The appointments of the given rooms, or of all, with patient and doctor: by room, then newest first."""
+    """The appointments of the given rooms, or of all, with patient and doctor: by room, then newest first.
+
+    A link that is stored twice appears once.
+    """
     tables = open_tables(spark, source)
-    visits = only_ids(tables["appointment_room"], "room_id", room_ids).join(tables["appointment"], "appt_id")
+    links = only_ids(tables["appointment_room"], "room_id", room_ids).select("appt_id", "room_id").distinct()
+    visits = links.join(tables["appointment"], "appt_id")
     return (
         _with_room_name(with_names(visits, tables), tables)
         .select("room_id", "room_name", "appt_id", "patient_name", "doctor_name", "starts_at", "ends_at", "status")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ambula.defaults import AS_OF
 from ambula.functions.times import visit_minutes, wall_clock
 from ambula.operators.intervals import gaps, with_bounds, with_times
-from ambula.operators.joins import lookup
+from ambula.operators.joins import lacking, lookup
 from ambula.operators.skew import measure_keys
+from ambula.plans.scheduling.policies import DEFAULT_POLICY, policy_named
 from ambula.sources.snapshot import Source, open_tables
 
 
@@ -31,21 +32,29 @@ def free_slots(
     opens: int = 8,
     closes: int = 18,
     minutes: int = 15,
+    policy: str = DEFAULT_POLICY,
 ) -> DataFrame:
     """Each doctor's free stretches of at least ``minutes``, to offer when a booking is refused.
 
-    They lie between the hours ``opens`` and ``closes``, from ``as_of`` on, on ``days`` dates. As under the ``strict``
-    policy, a cancelled appointment still holds its slot and one without an end holds none.
+    They lie between the hours ``opens`` and ``closes``, from ``as_of`` on, on ``days`` dates, and ``policy``
+    accepts a booking of each. So a cancelled appointment still holds its slot, one that ends before it starts splits a
+    stretch at its end, and under all policies but ``strict`` one without an end leaves its doctor nothing.
     """
     if not 0 <= opens < closes <= 24:
         raise ValueError(f"opening hours must lie within one day, not from {opens} to {closes}")
     tables = open_tables(spark, source)
     closed_hours = _closed_hours(as_of, days, opens, closes)
     periods = (F.struct(wall_clock(lo).alias("starts_at"), wall_clock(hi).alias("ends_at")) for lo, hi in closed_hours)
-    closed = tables["doctor"].select("doctor_id", F.inline(F.array(*periods)))
-    is_in_reach = (F.col("starts_at") < wall_clock(closed_hours[-1][0])) & (F.col("ends_at") > wall_clock(as_of))
-    booked = tables["appointment"].where("starts_at <= ends_at").where(is_in_reach).select(*closed.columns)
-    taken = lookup(booked, tables["doctor"], "doctor_id", how="left_semi").unionByName(closed)
+    doctors = tables["doctor"].select("doctor_id")
+    if policy_named(policy).open_ends_block:
+        doctors = lacking(doctors, tables["appointment"].where("ends_at IS NULL"), "doctor_id")
+    closed = doctors.select("doctor_id", F.inline(F.array(*periods)))
+    booked = (
+        tables["appointment"]
+        .selectExpr("doctor_id", "least(starts_at, ends_at) AS starts_at", "ends_at")
+        .where((F.col("starts_at") < wall_clock(closed_hours[-1][0])) & (F.col("ends_at") > wall_clock(as_of)))
+    )
+    taken = lookup(booked, doctors, "doctor_id", how="left_semi").unionByName(closed)
     return (
         with_times(gaps(with_bounds(taken), measure_keys(booked, "doctor_id")))
         .select("doctor_id", "starts_at", "ends_at", visit_minutes().alias("free_minutes"))

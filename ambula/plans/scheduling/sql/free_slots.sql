@@ -2,9 +2,9 @@ WITH hours AS (
     SELECT doctor_id, greatest(day + INTERVAL 8 HOUR, TIMESTAMP '2025-06-16 12:00') AS opens,
            day + INTERVAL 18 HOUR AS closes
     FROM (SELECT doctor_id, unnest(range(TIMESTAMP '2025-06-16', TIMESTAMP '2025-06-23', INTERVAL 1 DAY)) AS day
-          FROM doctor)
+          FROM doctor WHERE doctor_id NOT IN (SELECT doctor_id FROM appointment WHERE ends_at IS NULL))
 ),
-booked AS (FROM appointment WHERE starts_at <= ends_at),
+booked AS (SELECT doctor_id, least(starts_at, ends_at) AS starts_at, ends_at FROM appointment),
 beginning AS (
     SELECT doctor_id, opens AS since, closes FROM hours
     UNION

@@ -12,6 +12,7 @@ from ambula.plans.reports.lab_tests import lab_tests_without_results
 from ambula.plans.reports.medications import medication_catalog
 from ambula.schema import TABLES
 from ambula.sources.snapshot import open_snapshot
+from ambula.streaming.intake import stream_load_intake
 from tests.support.dump_reader import load, read_lines
 from tests.support.tables import NOW, add_file, bag, line, money, read_folder, tuples
 
@@ -58,9 +59,8 @@ def test_loaded_rows_are_audited_parents_first(loaded, lines):
 
 def test_loaded_tables_break_no_rule_and_serve_the_reports(spark, loaded):
     tables = loaded[1]
-    for violations in (foreign_key_violations, check_violations, column_violations):
+    for violations in (foreign_key_violations, check_violations, column_violations, key_violations):
         assert violations(spark, tables).isEmpty()
-    assert bag(key_violations(spark, tables), "surplus_rows") == {(0,): 18}
     waiting = set(tuples(tables["lab_test"], "test_id")) - set(tuples(tables["lab_test_result"], "test_id"))
     assert set(tuples(lab_tests_without_results(spark, tables), "test_id")) == waiting
 
@@ -170,3 +170,17 @@ def test_only_real_dates_fit(spark, folder):
     faults = tuples(load_column_violations(spark, source), "seq", "column_name", "rule")
 
     assert sorted(faults) == [(seq, "dob", "type") for seq in range(len(unreal))]
+
+
+@pytest.mark.background
+def test_text_after_the_object_makes_a_line_malformed(spark, folder, output):
+    # Lines broken on purpose for the test, and a whole one.
+    endings = ["]}", "]{}", "] x }", ",{}", ",{}]}", " {}", " \n"]
+    records = [f'{{"med_id":{seq},"med_name":"a"}}{ending}' for seq, ending in enumerate(endings)]
+    source = folder(inbox=[line(seq, "medication", record) for seq, record in enumerate(records)])
+
+    bulk_load(spark, source, output)
+
+    assert tuples(open_snapshot(spark, output)["medication"], "med_id") == [(6,)]
+    assert sorted(tuples(load_column_violations(spark, source), "seq", "rule")) == [(seq, "malformed") for seq in range(6)]
+    assert ("medication", "malformed", 6) in bag(stream_load_intake(spark, source))

@@ -1,5 +1,7 @@
 """Parameters and corner cases of the reports and quality checks."""
 
+import unicodedata
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -16,9 +18,11 @@ from ambula.plans.reports.revenue import doctor_revenue_rank, monthly_revenue, t
 from ambula.plans.reports.rooms import resolve_room_names, room_schedule
 from ambula.plans.reports.search import search_appointments_by_date, search_appointments_by_doctor, search_patients
 from ambula.plans.reports.views import VIEWS, patients_billed_over, run_sql
+from ambula.plans.requests.bookings import schedule_appointments
+from ambula.plans.scheduling.availability import free_slots
 from ambula.plans.scheduling.conflicts import room_double_bookings
 from tests.support.front_desk import plain
-from tests.support.tables import at, bag, frame, money, query, stated_result, tuples
+from tests.support.tables import at, bag, frame, money, query, read_folder, records, request, stated_result, tuples
 
 pytestmark = pytest.mark.background
 
@@ -149,9 +153,24 @@ def test_column_and_key_violations(spark, folder):
         ("patient", "1", "full_name", "required"),
         ("patient", "1", "phone", "too_long"),
     ]
-    assert sorted(tuples(key_violations(spark, source).where("distinct_keys > 0"))) == [
-        ("appointment_room", "primary", 2, 1, 2),
-        ("medication_variant", "primary", 3, 0, 0),
-        ("medication_variant", "unique", 2, 1, 1),
-        ("patient", "primary", 1, 1, 1),
+    assert sorted(tuples(key_violations(spark, source))) == [
+        ("appointment_room", "1,2", "primary", "1,2", 3),
+        ("medication_variant", "0", "unique", "1,1,5 mg", 2),
+        ("patient", "1", "primary", "1", 2),
     ]
+
+
+def test_composed_and_decomposed_hangul_names_compare_equal(spark):
+    names = ["김하나 É😀", unicodedata.normalize("NFD", "김하나 É😀"), "가힣"]
+    folded = frame(spark, [(name,) for name in names], "name string").select(fold("name"))
+    assert bag(folded) == Counter((plain(name),) for name in names)
+
+
+@pytest.mark.parametrize("policy", ["no_past", "strict"])
+def test_every_free_slot_can_be_booked_under_its_policy(spark, cramped, folder, policy):
+    slots = records(free_slots(spark, cramped, policy=policy).drop("free_minutes"))
+    inbox = [request(seq, "schedule_appointment", patient_id=1, **slot) for seq, slot in enumerate(slots)]
+
+    outcomes = schedule_appointments(spark, folder(**read_folder(cramped) | {"inbox": inbox}), policy=policy)
+
+    assert slots and bag(outcomes, "error") == {(None,): len(slots)}

@@ -97,7 +97,7 @@ def _movements(tables: Tables) -> DataFrame:
 
 
 def receivables_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """The number and the sum of unpaid bills at the end of each day on which a bill changed, earliest day first.
+    """The number and the sum of unpaid bills at the end of each day from the first change of a bill to the last.
 
     At the end of a day, a bill is as the change with the highest ``seq`` sent by then left it, or else as stored.
     """
@@ -110,10 +110,10 @@ def receivables_trend(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("day")
         .agg(F.sum("bills").alias("bills"), F.sum("due").alias("due"))
         .select(
-            "day",
+            F.sequence("day", F.coalesce(F.lead("day").over(so_far) - 1, "day")).alias("days"),
             F.sum("bills").over(so_far).alias("unpaid_count"),
             money_or_zero(F.sum("due").over(so_far)).alias("total_due"),
         )
-        .where("day IS NOT NULL")
+        .selectExpr("explode(days) AS day", "unpaid_count", "total_due")
         .orderBy("day")
     )

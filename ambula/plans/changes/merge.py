@@ -18,9 +18,10 @@ from ambula.scratch import materialize, workspace
 from ambula.session import in_parallel
 from ambula.sources.inbox import row_changes
 from ambula.sources.snapshot import Snapshot, Tables, open_snapshot
-from ambula.sources.store import Edit, Replace, Store, Writes
+from ambula.sources.store import Edit, Replace, Store, Upsert, Writes
 
 DOCTOR_BILLING = "doctor_billing"
+OPENING_TOTALS = "doctor_billing_opening"
 
 
 class Merge:
@@ -35,7 +36,9 @@ class Merge:
             F.max("seq").alias("seq"), F.expr("max_by(if(action = 'DELETE', NULL, new), seq) AS new")
         )
         if self._positions in tables:
-            merged = having(tables[self._positions], changes, key).groupBy(key).agg(F.max("seq").alias("merged_seq"))
+            # Only what was merged from the batch's first change on can outrank it, so older row groups are skipped.
+            recent = tables[self._positions].where(F.col("seq") >= changes.agg(F.min("seq")).scalar())
+            merged = having(recent, changes, key).groupBy(key).agg(F.max("seq").alias("merged_seq"))
             latest = latest.join(merged, key, "left").where("coalesce(merged_seq < seq, true)").drop("merged_seq")
         self._latest = materialize(latest)
         self.keys = self._latest.select(key)
@@ -45,16 +48,20 @@ class Merge:
         """Those of ``rows`` that do not change, and all new rows."""
         return lacking(rows, self.keys, *self.keys.columns).unionByName(self.new_rows.select(*rows.columns))
 
-    def writes(self) -> Writes:
+    def writes(self, rewrite: bool = True) -> Writes:
         """What a store must do to hold the merged table and remember how far each row has been merged."""
-        return {self._table: Edit(self.new_rows, [self.keys]), self._positions: Edit(self._latest.drop("new"))}
+        merged = Edit(self.new_rows, [self.keys]) if rewrite else Upsert(self._latest)
+        return {self._table: merged, self._positions: Edit(self._latest.drop("new"))}
 
 
-def merge_changes(store: Store, changes: DataFrame, table: str) -> Snapshot:
-    """Merge the changes of ``appointment``, ``billing`` or ``prescription``, as a new version if any is news."""
+def merge_changes(store: Store, changes: DataFrame, table: str, rewrite: bool = True) -> Snapshot:
+    """Merge the changes of ``appointment``, ``billing`` or ``prescription``, as a new version if any is news.
+
+    Without ``rewrite`` the table is neither read nor rewritten: the changes are appended, and applied on reading.
+    """
     with workspace(store.spark):
         merge = Merge(store.tables, table, changes)
-        return store.tables if store.tables.version and merge.keys.isEmpty() else store.commit(merge.writes())
+        return store.tables if store.tables.version and merge.keys.isEmpty() else store.commit(merge.writes(rewrite))
 
 
 def _merged_table(spark: SparkSession, source: str, output: str | None, table: str) -> DataFrame:
@@ -102,17 +109,30 @@ def _refresh(tables: Tables, inbox: DataFrame) -> Writes:
     return appointments.writes() | bills.writes() | {DOCTOR_BILLING: Replace(report)}
 
 
+def _recomputed(tables: Tables, origin: Snapshot) -> Writes:
+    """The report of the tables as they are, set against the source's totals, which are saved the first time."""
+    writes = {}
+    if OPENING_TOTALS in tables:
+        opening = tables[OPENING_TOTALS]
+    else:
+        opening = billing_per_doctor(origin.spark, origin).selectExpr("doctor_id", "total_billed AS opening_total")
+        writes[OPENING_TOTALS] = Replace(opening)
+    change = money_or_zero(F.col("total_billed") - money_or_zero("opening_total")).alias("billed_change")
+    report = billing_per_doctor(origin.spark, tables).join(opening, "doctor_id", "left")
+    return writes | {DOCTOR_BILLING: Replace(report.select("doctor_id", "total_billed", "invoices_count", change))}
+
+
 def refresh_doctor_billing(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Keep the saved report ``doctor_billing`` current as bills and appointments change, and return it.
 
     The first run saves the report of the snapshot. Every run then corrects it by the difference that the new
-    changes make, and commits it together with the merged tables. ``billed_change`` is the sum of those corrections.
-    If another job has committed to ``output`` in between, the report starts afresh from the tables as they are.
+    changes make, and commits it together with the merged tables. If another job has committed to ``output`` in
+    between, the totals are first worked out anew. ``billed_change`` is always measured from the source's totals at
+    the first run.
     """
     origin = open_snapshot(spark, source)
     store = Store(spark, output, seed=origin)
     if not store.last_commit_wrote(DOCTOR_BILLING):
-        report = billing_per_doctor(spark, store.tables).drop("full_name")
-        store.commit({DOCTOR_BILLING: Replace(report.withColumn("billed_change", money_or_zero(F.lit(0))))})
+        store.commit(_recomputed(store.tables, origin))
     with workspace(spark):
         return store.commit(_refresh(store.tables, origin[INBOX]))[DOCTOR_BILLING]

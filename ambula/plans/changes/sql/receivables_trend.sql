@@ -7,7 +7,7 @@ WITH state AS (
 ),
 at_close AS (
     SELECT closing.day, amount, is_unpaid
-    FROM (SELECT DISTINCT day FROM state WHERE day IS NOT NULL) AS closing
+    FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM state) AS closing
     JOIN state ON coalesce(state.day <= closing.day, true)
     QUALIFY row_number() OVER (PARTITION BY closing.day, bill_id ORDER BY seq DESC NULLS LAST) = 1
 )

@@ -15,7 +15,7 @@ from ambula.plans.reports.people import patients_per_plan
 from ambula.plans.reports.revenue import billing_per_doctor, billing_per_patient
 from ambula.plans.reports.rooms import room_use
 from ambula.sources.layout import side_tables
-from ambula.sources.snapshot import Source, Tables, open_tables
+from ambula.sources.snapshot import Source, Tables, open_tables, with_month
 
 VIEWS = {
     "vw_billing_per_patient": billing_per_patient,
@@ -34,9 +34,12 @@ def _define(spark: SparkSession, tables: Tables, views: Iterable[str]) -> None:
 
 
 def register_views(spark: SparkSession, source: Source) -> None:
-    """Make every table, embedded ones included, and the seven reporting views known to ``spark.sql`` by name."""
+    """Make every table, embedded ones included, and the seven reporting views known to ``spark.sql`` by name.
+
+    A table that was published in monthly folders has the further column ``month``, as ``yyyy-MM``, to filter on.
+    """
     tables = open_tables(spark, source)
-    for name, rows in {**tables, **side_tables(tables)}.items():
+    for name, rows in ({name: with_month(tables, name) for name in tables} | side_tables(tables)).items():
         rows.createOrReplaceTempView(name)
     _define(spark, tables, VIEWS)
 

@@ -234,6 +234,21 @@ TABLES: Mapping[str, Table] = {table.name: table for table in _DECLARED}
 SIDE_TABLES = ("specialty", "doctor_specialty", "medication_form", "lab_test_result")
 STORED_TABLES: Mapping[str, Table] = {name: table for name, table in TABLES.items() if name not in SIDE_TABLES}
 
+# The log of all changes to appointments, bills and prescriptions. No dump or request writes to it directly. Beside a
+# server's columns, the stored layout has the ``seq`` of the inbox message that caused an entry, if there was one.
+AUDIT_TABLE = Table(
+    "audit_log",
+    (
+        _id("log_id"),
+        _text("entity_name", 64, required=True),
+        Field("entity_id", ID),
+        _text("action", 16, required=True),
+        Field("performed_at", TIME, required=True),
+        _text("details", 1024),
+    ),
+    embedded=Field("seq", ID),
+)
+
 _FORM = (
     f"struct<starts_at: {TIME}, ends_at: {TIME}, reason: string, amount: {MONEY}, payment_status: string,"
     " payment_method: string, dosage: string, route: string, frequency: string, instructions: string, quantity: int,"
@@ -253,3 +268,13 @@ INBOX_DDL = (
     " bill_id bigint, rx_id bigint, med_id bigint, variant_id bigint, room_id bigint,"
     f" form {_FORM}, old_row {_ROW_IMAGE}, new_row {_ROW_IMAGE}, record string"
 )
+
+# A second log with requests only. They take effect after all those of the inbox, and are numbered by themselves.
+FOLLOWUP = "followup"
+FOLLOWUP_DDL = (
+    f"seq bigint, sent_at {TIME}, action string, patient_id bigint, doctor_id bigint, appt_id bigint, bill_id bigint,"
+    f" med_id bigint, room_id bigint, form {_FORM}"
+)
+
+# The schemas of the message logs, in the order in which their requests take effect.
+MESSAGE_LOGS: Mapping[str, str] = {INBOX: INBOX_DDL, FOLLOWUP: FOLLOWUP_DDL}

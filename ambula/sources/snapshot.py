@@ -8,50 +8,70 @@ inferred.
 from __future__ import annotations
 
 import json
-import re
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ambula.functions.times import within_days
-from ambula.schema import INBOX, INBOX_DDL, STORED_TABLES, TABLES
+from ambula.functions.times import month_label, within_days
+from ambula.operators.joins import lacking, union_all
+from ambula.schema import AUDIT_TABLE, MESSAGE_LOGS, STORED_TABLES, TABLES
 from ambula.sources.catalog import CATALOG_PREFIX, catalog_tables
 from ambula.sources.folders import Folder
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
-_PLAIN_SCHEMAS = {name: table.stored_ddl for name, table in STORED_TABLES.items()} | {INBOX: INBOX_DDL}
+_PLAIN_SCHEMAS = {table.name: table.stored_ddl for table in (*STORED_TABLES.values(), AUDIT_TABLE)} | MESSAGE_LOGS
 
-MONTH_COLUMN = "month"
-_MONTH_FOLDER = re.compile(rf"/{MONTH_COLUMN}=(\d{{4}})-(\d\d)(?:/[^/]+)?$")
+# The partition columns of a table in monthly folders: ``<table>/commit=<name>/month=<yyyy-MM>``.
+COMMIT_COLUMN, MONTH_COLUMN = "commit", "month"
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """The Parquet files and folders that make up a table. ``split_by`` names the column of its monthly folders."""
+    """The Parquet files and folders that make up a table.
+
+    Attributes:
+        split_by: the column by whose month the table is partitioned, if it is.
+        upserts: folders of changes that are not in ``paths`` yet: the id, ``seq``, and the ``new`` row or null.
+    """
 
     schema: str
     paths: Sequence[str] = ()
     split_by: str | None = None
+    upserts: Sequence[str] = ()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows of all paths."""
+    def scans(self, spark: SparkSession) -> list[DataFrame]:
+        """The rows in ``paths``. Spark discovers the partitions below each folder that commits were written to."""
+        partitions = f", `{COMMIT_COLUMN}` string, {MONTH_COLUMN} string" if self.split_by else ""
         if not self.paths:
-            return spark.createDataFrame([], self.schema).limit(0)
-        return spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*self.paths)
-
-    def for_days(self, first: date, last: date) -> TableFiles:
-        """Without the monthly folders that cannot hold a day from ``first`` to ``last``."""
+            return [spark.createDataFrame([], self.schema + partitions).limit(0)]
+        if not self.split_by:
+            return [spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*self.paths)]
+        roots = groupby(self.paths, lambda path: path.rpartition(f"/{COMMIT_COLUMN}=")[0])
+        return [spark.read.schema(self.schema + partitions).option("basePath", root).parquet(*own) for root, own in roots]
+
+    def latest_upserts(self, spark: SparkSession) -> DataFrame:
+        """Each id that has upserts, with the ``new`` row of the highest ``seq``."""
+        key = StructType.fromDDL(self.schema).names[0]
+        changes = spark.read.schema(f"{key} bigint, seq bigint, new struct<{self.schema}>").parquet(*self.upserts)
+        return changes.groupBy(key).agg(F.max_by("new", "seq").alias("new"))
 
-        def is_needed(path: str) -> bool:
-            month = _MONTH_FOLDER.search(path)
-            return not month or (first.year, first.month) <= (int(month[1]), int(month[2])) <= (last.year, last.month)
-
-        return replace(self, paths=list(filter(is_needed, self.paths))) if self.split_by else self
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's current rows, with their ``month`` if it is partitioned."""
+        rows = union_all(scan.drop(COMMIT_COLUMN) if self.split_by else scan for scan in self.scans(spark))
+        if not self.upserts:
+            return rows
+        latest = self.latest_upserts(spark)
+        new_rows = latest.where("new IS NOT NULL").select("new.*")
+        months = {MONTH_COLUMN: month_label(self.split_by)} if self.split_by else {}
+        return lacking(rows, latest, rows.columns[0]).unionByName(new_rows.withColumns(months))
 
 
 class Snapshot(Tables):
@@ -64,6 +84,11 @@ class Snapshot(Tables):
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        rows = self.with_month(name)
+        return rows.drop(MONTH_COLUMN) if self.files[name].split_by else rows
+
+    def with_month(self, name: str) -> DataFrame:
+        """The table and, if it has one, its partition column ``month``. A filter on that skips whole folders."""
         if name not in self.files:
             raise KeyError(f"There is no table {name!r} at this location. It has {sorted(self.files) or 'no tables'}.")
         if name not in self._opened:
@@ -108,23 +133,24 @@ class Manifests:
             present = (name for name in _PLAIN_SCHEMAS if f"{name}.parquet" in names)
             files = {name: TableFiles(_PLAIN_SCHEMAS[name], [f"{self.location}/{name}.parquet"]) for name in present}
             return Snapshot(self._spark, files)
-        files = {}
-        for name, entry in json.loads(self._folder.read_text(self._name(version))).items():
-            paths = [self.location + path[1:] if path.startswith("./") else path for path in entry["paths"]]
-            files[name] = TableFiles(entry["schema"], paths, entry["split_by"])
+        entries = json.loads(self._folder.read_text(self._name(version)))
+        files = {name: TableFiles(**_moved(entry, "./", f"{self.location}/")) for name, entry in entries.items()}
         return Snapshot(self._spark, files, version)
 
     def write(self, snapshot: Snapshot) -> None:
         """Make ``snapshot`` visible. The store's own paths are kept relative, so that its folder can be moved."""
-        inside = f"{self.location}/"
-        entries = {
-            name: asdict(files)
-            | {"paths": [f"./{path[len(inside):]}" if path.startswith(inside) else path for path in files.paths]}
-            for name, files in snapshot.files.items()
-        }
+        entries = {name: _moved(asdict(files), f"{self.location}/", "./") for name, files in snapshot.files.items()}
         self._folder.create_text(self._name(snapshot.version), json.dumps(entries, indent=1))
 
 
+def _moved(entry: dict, old: str, new: str) -> dict:
+    """A table's entry in a manifest, with the paths that begin with ``old`` beginning with ``new``."""
+    return entry | {
+        field: [new + path.removeprefix(old) if path.startswith(old) else path for path in entry.get(field, ())]
+        for field in ("paths", "upserts")
+    }
+
+
 def open_snapshot(spark: SparkSession, location: str, version: int | None = None) -> Snapshot:
     """The tables at ``location``: the given or else the latest version of a store, or a plain folder."""
     manifests = Manifests(spark, location)
@@ -140,9 +166,14 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return open_snapshot(spark, source)
 
 
-def dated_rows(tables: Tables, name: str, first: date, last: date) -> DataFrame:
-    """The rows of a dated table from day ``first`` to day ``last``. Other months' folders are not opened."""
-    rows = tables[name]
-    if isinstance(tables, Snapshot) and tables.files[name].split_by:
-        rows = tables.files[name].for_days(first, last).read(tables.spark)
+def with_month(tables: Tables, name: str) -> DataFrame:
+    """A table of any source, with its partition column ``month`` if it lies in monthly folders."""
+    return tables.with_month(name) if isinstance(tables, Snapshot) else tables[name]
+
+
+def dated_rows(tables: Tables, name: str, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The rows of a dated table from day ``first`` to day ``last``. Spark reads no other month's files."""
+    rows = with_month(tables, name)
+    if MONTH_COLUMN in rows.columns:
+        rows = rows.where(F.col(MONTH_COLUMN).between(first.isoformat()[:7], last.isoformat()[:7])).drop(MONTH_COLUMN)
     return rows.where(within_days(TABLES[name].dated_by, first, last))

@@ -3,15 +3,17 @@
 A commit writes its rows to new folders and then makes one manifest appear that lists every table's files. Readers
 go through the manifest, so they see a whole version or none of it, and whatever a stopped run left behind is never
 read. No file is overwritten or removed, and files that a commit does not touch are listed again rather than copied.
-A store takes one writer at a time; a second writer fails when it finds its version number taken.
+A store takes one writer at a time. A second writer fails when it finds its version number taken, but only a file system
+whose rename refuses to overwrite, such as HDFS, also stops two that finish at the same instant.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +24,7 @@ from ambula.functions.times import month_label
 from ambula.operators.joins import lookup, union_all
 from ambula.scratch import new_location
 from ambula.session import in_parallel
-from ambula.sources.folders import Folder
-from ambula.sources.snapshot import MONTH_COLUMN, Manifests, Snapshot, TableFiles
+from ambula.sources.snapshot import COMMIT_COLUMN, MONTH_COLUMN, Manifests, Snapshot, TableFiles
 
 _log = logging.getLogger(__name__)
 
@@ -47,7 +48,17 @@ class Edit:
     remove: Sequence[DataFrame] = ()
 
 
-Writes = dict[str, Replace | Edit]
+@dataclass(frozen=True)
+class Upsert:
+    """Change rows without rewriting their files: readers apply ``changes`` until the table is next edited or replaced.
+
+    A change is the row's id, a ``seq`` of which the highest counts, and the ``new`` row as a struct, null to delete it.
+    """
+
+    changes: DataFrame
+
+
+Writes = dict[str, Replace | Edit | Upsert]
 
 
 class Store:
@@ -62,8 +73,13 @@ class Store:
         self.spark = spark
         self._manifests = Manifests(spark, location or new_location(spark))
         self.location = self._manifests.location
+        self._seed = seed.files if seed else {}
         version = self._manifests.latest_version()
-        self.tables = Snapshot(spark, (seed.files if seed else {}) | self._manifests.read(version).files, version)
+        self.tables = Snapshot(spark, self._seed | self._manifests.read(version).files, version)
+
+    def build_on(self, version: int) -> None:
+        """Let the next commit start from the tables of an earlier version. Until then, readers see no change."""
+        self.tables = Snapshot(self.spark, self._seed | self._manifests.read(version).files, self.tables.version)
 
     def last_commit_wrote(self, name: str) -> bool:
         """Whether the table exists and nothing has been committed since it was written."""
@@ -71,10 +87,10 @@ class Store:
             return False
         return self.tables.files[name] != self._manifests.read(self.tables.version - 1).files.get(name)
 
-    def commit(self, writes: Mapping[str, Replace | Edit]) -> Snapshot:
+    def commit(self, writes: Writes) -> Snapshot:
         """Apply all ``writes`` as the next version, and return it."""
         version = self.tables.version + 1
-        attempt = f"v{version}-{uuid.uuid4().hex[:12]}"
+        attempt = f"{COMMIT_COLUMN}=v{version}-{uuid.uuid4().hex[:12]}"
         written = in_parallel(
             self.spark, lambda name: self._apply(name, writes[name], f"{self.location}/{name}/{attempt}"), writes
         )
@@ -84,20 +100,24 @@ class Store:
         self.tables = snapshot
         return snapshot
 
-    def _apply(self, name: str, write: Replace | Edit, folder: str) -> TableFiles:
+    def _apply(self, name: str, write: Replace | Edit | Upsert, folder: str) -> TableFiles:
         if isinstance(write, Replace):
             return _extended(TableFiles(_ddl(write.rows), split_by=write.split_by), write.rows, folder)
         if name not in self.tables:
             return self._apply(name, Replace(write.add), folder)
         files = self.tables.files[name]
+        if isinstance(write, Upsert):
+            write.changes.write.parquet(folder)
+            return replace(files, upserts=[*files.upserts, folder])
         parts = [] if write.add is None else [write.add]
-        if write.remove:
-            kept, touched = _split_files(self.tables[name], write.remove)
+        if write.remove or files.upserts:
+            superseded = [files.latest_upserts(self.spark).drop("new")] if files.upserts else []
+            kept, touched = _split_paths(self.spark, files, [*write.remove, *superseded])
             remaining = replace(files, paths=touched).read(self.spark)
             for keys in write.remove:
                 remaining = lookup(remaining, keys, *keys.columns, how="left_anti")
             parts.append(remaining)
-            files = replace(files, paths=kept) if touched else files
+            files = replace(files, paths=kept, upserts=())
         schema = StructType.fromDDL(files.schema)
         return _extended(files, union_all(part.select(*schema.names).to(schema) for part in parts), folder)
 
@@ -113,22 +133,27 @@ def _ddl(rows: DataFrame) -> str:
 
 def _extended(files: TableFiles, rows: DataFrame, folder: str) -> TableFiles:
     """Write ``rows`` to the new ``folder``, and list it after the table's other files."""
-    if not files.split_by:
-        rows.write.parquet(folder)
-        return replace(files, paths=[*files.paths, folder])
-    # Rebalancing gathers each month into few files, yet spreads a month that is too large for one task.
-    monthly = rows.withColumn(MONTH_COLUMN, month_label(files.split_by)).hint("rebalance", MONTH_COLUMN)
-    monthly.write.partitionBy(MONTH_COLUMN).parquet(folder)
-    months = (name for name in Folder(rows.sparkSession, folder).names() if name.startswith(f"{MONTH_COLUMN}="))
-    return replace(files, paths=[*files.paths, *(f"{folder}/{month}" for month in months)])
-
-
-def _split_files(stored: DataFrame, removals: Sequence[DataFrame]) -> tuple[list[str], list[str]]:
-    """A table's files without and with a row to remove. Only key columns are read, and only file names collected."""
-    kept = {urlsplit(uri): unquote(uri) for uri in stored.inputFiles()}
-    if len(kept) <= 1:
-        return [], list(kept.values())
-    located = stored.withColumn("_file", F.col("_metadata.file_path"))
+    if files.split_by:
+        # Rebalancing gathers each month into few files, yet spreads a month that is too large for one task.
+        rows = rows.withColumn(MONTH_COLUMN, month_label(files.split_by)).hint("rebalance", MONTH_COLUMN)
+    rows.write.parquet(folder, partitionBy=MONTH_COLUMN if files.split_by else None)
+    return replace(files, paths=[*files.paths, folder])
+
+
+def _split_paths(spark: SparkSession, files: TableFiles, removals: Sequence[DataFrame]) -> tuple[list[str], list[str]]:
+    """A table's paths without a row to remove, and its files with one. Only key columns are read.
+
+    A folder is listed file by file only if some of its files are touched and others are not.
+    """
+    scans = files.scans(spark)
+    others = {urlsplit(uri): unquote(uri) for scan in scans for uri in scan.inputFiles()}
+    if len(others) <= 1:
+        return [], list(others.values())
+    located = union_all(scan.withColumn("_file", F.col("_metadata.file_path")) for scan in scans)
     hits = union_all(lookup(located, keys, *keys.columns, how="left_semi").select("_file") for keys in removals)
-    touched = [kept.pop(urlsplit(uri)) for (uri,) in hits.distinct().collect()]
-    return list(kept.values()), touched
+    touched = [others.pop(urlsplit(uri)) for (uri,) in hits.distinct().collect()]
+
+    listed = set(map(PurePosixPath, files.paths))
+    opened = {path for file in map(PurePosixPath, touched) for path in (file, *file.parents)} & listed
+    whole = [path for path in files.paths if PurePosixPath(path) not in opened]
+    return [*whole, *(file for file in others.values() if not opened.isdisjoint(PurePosixPath(file).parents))], touched

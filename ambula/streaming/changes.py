@@ -30,10 +30,14 @@ def stream_audit(spark: SparkSession, source: str, output: str | None = None, pa
 
 
 def stream_bill_upserts(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep a copy of the billing table current from changes that come late, out of order and repeated."""
+    """Keep a copy of the billing table current from changes that come late, out of order and repeated.
+
+    A micro-batch only appends its changes, so its cost does not depend on the size of the table. Readers apply them,
+    until ``compact_tables`` or the next batch job on the table folds them in.
+    """
     store = Store(spark, output, seed=open_snapshot(spark, source))
     changes = row_changes(inbox_stream(spark, source, pace), "billing").drop("old")
-    return run_batches(changes, partial(merge_changes, table="billing"), store, "billing", pace)
+    return run_batches(changes, partial(merge_changes, table="billing", rewrite=False), store, "billing", pace)
 
 
 def _became(status: str) -> Column:

@@ -5,6 +5,7 @@ import pytest
 from ambula.plans.changes.audit import audit_trail
 from ambula.plans.changes.history import bill_history, receivables_trend
 from ambula.plans.changes.merge import merge_appointment_changes, refresh_doctor_billing
+from ambula.plans.exchange.publishing import compact_tables
 from ambula.sources.snapshot import open_snapshot
 from tests.support.tables import add_file, at, bag, change, money, read_folder, stated_result, tuples
 
@@ -41,7 +42,15 @@ def test_the_saved_report_catches_up_with_another_job(spark, cramped, folder, ou
 
     report = refresh_doctor_billing(spark, source, output)
 
-    assert {row[:3] for row in bag(report)} == {row[:3] for row in stated_result(cramped, "refresh_doctor_billing")}
+    assert bag(report) == stated_result(cramped, "refresh_doctor_billing")
+
+
+def test_the_change_is_measured_from_the_source_whatever_came_before_or_between(spark, cramped, output):
+    merge_appointment_changes(spark, cramped, output)
+    first = bag(refresh_doctor_billing(spark, cramped, output))
+    compact_tables(spark, output, ["billing"])
+
+    assert first == bag(refresh_doctor_billing(spark, cramped, output)) == stated_result(cramped, "refresh_doctor_billing")
 
 
 def test_the_audit_log_continues_after_its_highest_id(spark, folder, output):
@@ -64,7 +73,7 @@ def test_a_payment_from_a_lagging_clock_is_not_undone_by_the_edit_before_it(spar
     ]
     source = folder(billing=bills, inbox=inbox)
 
-    assert tuples(receivables_trend(spark, source), "unpaid_count", "total_due") == [(1, 10), (1, 10)]
+    assert tuples(receivables_trend(spark, source)) == [(at("00:00", day).date(), 1, 10) for day in (18, 19, 20)]
     assert sorted(tuples(bill_history(spark, source).where("bill_id = 1"), "version", "valid_from", "valid_to")) == [
         (1, None, at("09:00", 20)),
         (2, at("09:00", 20), at("09:00", 18)),

@@ -1,5 +1,6 @@
 """Commits are whole, cheap and never destructive."""
 
+import re
 import shutil
 from datetime import date
 
@@ -7,11 +8,13 @@ import pytest
 
 from ambula.plans.exchange.publishing import compact_tables, publish_tables
 from ambula.plans.reports.revenue import monthly_revenue
+from ambula.plans.reports.views import run_sql
 from ambula.plans.requests.additions import add_rooms
 from ambula.plans.requests.bill_edits import update_bills
 from ambula.schema import STORED_TABLES
 from ambula.sources.snapshot import Manifests, Snapshot, dated_rows, open_snapshot
 from ambula.sources.store import Edit, Replace, Store
+from ambula.streaming.changes import stream_bill_upserts
 from tests.support.tables import bag, frame, records, request, stated_result, tuples
 
 
@@ -41,6 +44,7 @@ def test_removing_rows_rewrites_only_their_files_and_keeps_old_versions(spark, t
 
     assert sorted(tuples(latest)) == [(1,), (2,), (4,), (5,)]
     assert untouched in latest.inputFiles()
+    assert not any(path.endswith(".parquet") for path in store.tables.files["ids"].paths)
     assert sorted(tuples(open_snapshot(spark, output, version=2)["ids"])) == [(1,), (2,), (3,), (4,)]
 
 
@@ -111,13 +115,34 @@ def test_work_goes_on_from_a_published_copy(spark, folder, tmp_path, output):
     assert tuples(open_snapshot(spark, copy)["care_room"], "room_id") == [(1,)]
 
 
-def test_a_date_range_opens_only_its_monthly_folders(spark, cramped, published):
-    bills = dated_rows(open_snapshot(spark, published), "billing", date(2025, 4, 30), date(2025, 5, 1))
+def test_spark_prunes_the_months_of_a_published_table(spark, cramped, published, capsys):
+    by_day = dated_rows(open_snapshot(spark, published), "billing", date(2025, 4, 1), date(2025, 5, 31))
+    by_sql = run_sql(spark.newSession(), published, "SELECT * FROM billing WHERE month BETWEEN '2025-04' AND '2025-05'")
 
-    assert {file.split("/")[-2] for file in bills.inputFiles()} == {"month=2025-04", "month=2025-05"}
+    for bills in (by_day, by_sql):
+        bills.explain("formatted")
+        assert re.search(r"PartitionFilters: .*month#\d+ >= 2025-04.*month#\d+ <= 2025-05", capsys.readouterr().out)
+    expected = bag(open_snapshot(spark, cramped)["billing"].where("billing_date BETWEEN '2025-04-01' AND '2025-05-31'"))
+    assert expected and bag(by_day) == bag(by_sql.drop("month")) == expected
     assert bag(monthly_revenue(spark, published)) == stated_result(cramped, "monthly_revenue")
 
 
+def test_streamed_changes_rewrite_no_file_until_they_are_folded_in(spark, cramped, published, tmp_path, output):
+    shutil.copytree(published, output)
+    stored, expected = open_snapshot(spark, output).files["billing"], stated_result(cramped, "stream_bill_upserts")
+
+    assert bag(stream_bill_upserts(spark, cramped, output)) == expected
+
+    assert open_snapshot(spark, output).files["billing"].paths == stored.paths
+    gone = spark.range(0, 100, 2).toDF("bill_id")
+    edited = Store(spark, str(tmp_path / "edited"), open_snapshot(spark, output)).commit({"billing": Edit(remove=[gone])})
+    assert set(bag(edited["billing"])) == {bill for bill in expected if bill[0] % 2}
+    compact_tables(spark, output, ["billing"])
+    compacted = open_snapshot(spark, output)
+    assert bag(compacted["billing"]) == expected
+    assert not edited.files["billing"].upserts and not compacted.files["billing"].upserts
+
+
 def test_edits_keep_a_table_in_monthly_folders(spark, cramped, published, output):
     shutil.copytree(published, output)
 

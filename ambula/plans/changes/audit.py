@@ -11,14 +11,20 @@ from ambula.functions.audit import AUDITED_COLUMN, AUDITED_TABLES, any_audit_det
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.ordered import along_numbers, number_rows, running
 from ambula.operators.skew import measure_keys
-from ambula.schema import INBOX, TABLES
+from ambula.schema import AUDIT_TABLE, INBOX, TABLES
 from ambula.scratch import workspace
 from ambula.sources.inbox import each_once, new_messages, row_changes
 from ambula.sources.snapshot import Snapshot, Source, Tables, open_snapshot, open_tables
-from ambula.sources.store import Edit, Store, Writes
+from ambula.sources.store import Edit, Store
 
-AUDIT_LOG = "audit_log"
-AUDIT_COLUMNS = ("entity_name", "entity_id", "action", "performed_at", "details")
+AUDIT_LOG = AUDIT_TABLE.name
+AUDIT_COLUMNS = tuple(AUDIT_TABLE.columns[1:])
+
+
+def as_stored_log(entries: DataFrame) -> DataFrame:
+    """A log that was kept elsewhere, in the stored layout. No message of the inbox caused its entries."""
+    declared = (F.col(field.name).cast(field.type) for field in AUDIT_TABLE.fields)
+    return entries.select(*declared, F.lit(None).cast("bigint").alias("seq"))
 
 
 def audit_entries(inbox: DataFrame) -> DataFrame:
@@ -31,16 +37,15 @@ def audit_entries(inbox: DataFrame) -> DataFrame:
     )
 
 
-def audit_writes(tables: Tables, entries: DataFrame, order: Sequence[Column | str] | None = None) -> Writes:
-    """Append ``entries`` to the audit log, numbered on from its highest ``log_id``.
+def continued_log(tables: Tables, entries: DataFrame, order: Sequence[Column | str] | None = None) -> DataFrame:
+    """``entries`` as rows to append to the audit log, numbered on from its highest ``log_id``.
 
     They are logged by ``seq``, and children first within one request, unless ``order`` says otherwise. The log keeps
     ``seq``, which leads from each of its rows to the message that caused it.
     """
     last_id = tables[AUDIT_LOG].agg(F.max("log_id")).first()[0] if AUDIT_LOG in tables else None
     order = order or ["seq", F.expr(f"array_position(array{AUDITED_TABLES!r}, entity_name)"), "entity_id"]
-    numbered = number_rows(entries, order, "log_id", (last_id or 0) + 1)
-    return {AUDIT_LOG: Edit(numbered.select("log_id", *AUDIT_COLUMNS, "seq"))}
+    return number_rows(entries, order, "log_id", (last_id or 0) + 1).select("log_id", *AUDIT_COLUMNS, "seq")
 
 
 def log_entries(store: Store, entries: DataFrame) -> Snapshot:
@@ -49,7 +54,7 @@ def log_entries(store: Store, entries: DataFrame) -> Snapshot:
     if AUDIT_LOG in store.tables and unlogged.isEmpty():
         return store.tables
     with workspace(store.spark):
-        return store.commit(audit_writes(store.tables, unlogged, order=["seq"]))
+        return store.commit({AUDIT_LOG: Edit(continued_log(store.tables, unlogged, order=["seq"]))})
 
 
 def audit_trail(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

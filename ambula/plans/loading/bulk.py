@@ -16,7 +16,7 @@ from ambula.functions.audit import AUDITED_TABLES, INSERT, audit_details
 from ambula.functions.rules import DUPLICATE, FOREIGN_KEY, comparable, negative_amount_error, table_keys
 from ambula.operators.claims import winning_claims
 from ambula.operators.joins import having, lookup, union_all
-from ambula.plans.changes.audit import audit_writes
+from ambula.plans.changes.audit import AUDIT_LOG, continued_log
 from ambula.plans.loading.lines import clean_rows, read_as, stage_lines
 from ambula.schema import INBOX, MONEY, TABLES, Field, Table
 from ambula.scratch import materialize, workspace
@@ -64,7 +64,7 @@ def _writes(tables: Tables, staged: DataFrame) -> Writes:
         LOAD_OUTCOMES: Edit(outcomes.drop("record")),
         LOAD_QUARANTINE: Edit(outcomes.where("error IS NOT NULL")),
         **{name: Edit(rows.select(*TABLES[name].columns)) for name, rows in loaded.items()},
-        **audit_writes(tables, _audit_entries(loaded), order=["load_order", "seq"]),
+        AUDIT_LOG: Edit(continued_log(tables, _audit_entries(loaded), order=["load_order", "seq"])),
     }
 
 

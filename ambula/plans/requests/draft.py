@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from ambula.functions.audit import AUDITED_TABLES, DELETE, INSERT, UPDATE, audit_details
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.lifetimes import LIFETIME, is_alive
+from ambula.operators.ordered import along_numbers, number_rows, running
+from ambula.operators.skew import measure_keys
 from ambula.schema import TABLES
 from ambula.scratch import materialize
 from ambula.sources.layout import forms_of
 from ambula.sources.snapshot import Tables
 from ambula.sources.store import Edit, Replace, Writes
 
-# The highest id that has been removed from each table. An id is never given out twice, so that the audit log is
-# unambiguous and ids do not depend on where one batch ends and the next begins.
-RETIRED_IDS = "retired_ids"
+# A row whose id another row had earlier in the batch goes by an alias until it is written, so that within a draft an id
+# names one row. Aliases lie above all real ids.
+_FIRST_ALIAS = (1 << 63) - (1 << 40)
 
 _FORMS = "medication_form"
 
@@ -35,12 +37,14 @@ class Draft:
         removals: by table and column, that column's values with ``stored_removed_at`` and ``new_removed_at``, the
             requests at which stored rows, and rows added in this batch, that hold the value go.
         updates: by table, one row for each applied update: ``seq``, ``removed_at`` and the structs ``old`` and ``new``.
+        aliases: by id column, each ``alias`` with the ``id`` that it stands for from the request ``added_at`` on.
     """
 
     tables: Tables
     added: Mapping[str, DataFrame] = field(default_factory=dict)
     removals: Mapping[tuple[str, str], DataFrame] = field(default_factory=dict)
     updates: Mapping[str, DataFrame] = field(default_factory=dict)
+    aliases: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def adding(self, table: str, outcomes: DataFrame) -> Draft:
         """With a new row for each of ``outcomes`` that has no ``error``."""
@@ -62,8 +66,37 @@ class Draft:
             {**self.added, **other.added},
             {**self.removals, **other.removals},
             {**self.updates, **other.updates},
+            {**self.aliases, **other.aliases},
         )
 
+    def renumbered(self, tables: Iterable[str], column: str, ids: DataFrame) -> Draft:
+        """With ``column`` of the new rows of ``tables`` set as :func:`~ambula.operators.reissue.reissue` says."""
+        numbered = number_rows(ids, ["added_at"], "alias", _FIRST_ALIAS)
+        names = numbered.selectExpr("added_at", f"if(before, alias, id) AS {column}")
+        added = {
+            table: self.added[table].drop(column).join(names, "added_at").select(*self.added[table].columns)
+            for table in tables
+        }
+        aliases = {column: numbered.where("before").drop("before")}
+        return replace(self, added={**self.added, **added}, aliases={**self.aliases, **aliases})
+
+    def with_aliases(self, requests: DataFrame) -> DataFrame:
+        """The requests, with an alias for each id that has been given out again by the time they come."""
+        for column in self.aliases.keys() & requests.columns:
+            givings = self.aliases[column].selectExpr(f"id AS {column}", "added_at AS seq", "alias")
+            events = union_all([having(requests, givings, column).select(column, "seq"), givings])
+            latest = running(events, measure_keys(events, column), along_numbers("seq"), alias=(F.max, F.col("alias")))
+            named = requests.join(latest.drop(column), "seq", "left").withColumn(column, F.coalesce("alias", column))
+            requests = materialize(named.select(*requests.columns))
+        return requests
+
+    def with_true_ids(self, rows: DataFrame) -> DataFrame:
+        """The rows, with the id that it stands for in place of each alias."""
+        for column in self.aliases.keys() & rows.columns:
+            named = lookup(rows, self.aliases[column].selectExpr(f"alias AS {column}", "id"), column)
+            rows = named.withColumn(column, F.coalesce("id", column)).select(*rows.columns)
+        return rows
+
     @property
     def shrinking_tables(self) -> list[str]:
         return list(dict.fromkeys(table for table, _ in self.removals))
@@ -101,11 +134,8 @@ class Draft:
         return found.select(*requests.columns, exists.alias(f"{table}_exists"))
 
     def next_id(self, table: str) -> int:
-        """The id after the highest that the table has ever held."""
-        ids = self._stored(table).selectExpr(f"{TABLES[table].id_column} AS last_id")
-        if RETIRED_IDS in self.tables:
-            ids = ids.union(self.tables[RETIRED_IDS].where(F.col("table_name") == table).select("last_id"))
-        highest = ids.agg(F.max("last_id")).first()[0]
+        """The id after the highest that is stored."""
+        highest = self._stored(table).agg(F.max(TABLES[table].id_column)).first()[0]
         return TABLES[table].first_id if highest is None else highest + 1
 
     @cached_property
@@ -114,17 +144,24 @@ class Draft:
         gone = {table: self.rows(table).where("removed_at IS NOT NULL") for table in self.shrinking_tables}
         return materialize(
             union_all(
-                _changes(table, DELETE, rows.selectExpr("removed_at AS seq", "struct(*) AS old"))
+                _changes(table, DELETE, self.with_true_ids(rows).selectExpr("removed_at AS seq", "struct(*) AS old"))
                 for table, rows in gone.items()
             )
         )
 
     def audited_changes(self) -> DataFrame | None:
         """The changes to audited tables, or None if the draft touches none of them."""
-        inserts = {table: rows.selectExpr("added_at AS seq", "struct(*) AS new") for table, rows in self.added.items()}
+        inserts = {
+            table: self.with_true_ids(rows).selectExpr("added_at AS seq", "struct(*) AS new")
+            for table, rows in self.added.items()
+        }
+        updates = {
+            table: self.with_true_ids(rows.select("seq", "old", "new.*")).selectExpr("seq", "old", "struct(*) AS new")
+            for table, rows in self.updates.items()
+        }
         parts = [
             _changes(table, action, rows)
-            for action, changed in ((INSERT, inserts), (UPDATE, self.updates))
+            for action, changed in ((INSERT, inserts), (UPDATE, updates))
             for table, rows in changed.items()
             if table in AUDITED_TABLES
         ]
@@ -138,9 +175,6 @@ class Draft:
         if "medication_variant" in writes and _FORMS not in self.tables:
             # A form outlives the variants that embed it, so from now on forms get a table of their own.
             writes[_FORMS] = Replace(forms_of(self.rows(_FORMS)))
-        if self.removals:
-            retired = self.removed.where("entity_name <> 'appointment_room'").groupBy("entity_name").max("entity_id")
-            writes[RETIRED_IDS] = Edit(retired.toDF("table_name", "last_id"))
         return writes
 
     def _edit(self, table: str) -> Edit:
@@ -155,7 +189,7 @@ class Draft:
             latest = lasting.groupBy(f"new.{id_column}").agg(F.max_by("new", "seq").alias("new")).select("new.*")
             remove.append(latest.select(id_column))
             add = [latest, *(rows.join(latest, id_column, "left_anti") for rows in add)]
-        return Edit(union_all(add) if add else None, remove)
+        return Edit(self.with_true_ids(union_all(add)) if add else None, remove)
 
 
 class Decision(NamedTuple):

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambula.plans.requests.draft import Draft
+from ambula.plans.requests.replay import decide_all
+from ambula.plans.scheduling.policies import DEFAULT_POLICY, policy_named
 from ambula.schema import INBOX
+from ambula.scratch import materialize
 from ambula.sources.inbox import REQUEST_FIELDS, each_once, request_values, requests
 from ambula.sources.snapshot import Source, open_tables
 
 
-def double_submissions(spark: SparkSession, source: Source) -> DataFrame:
-    """Each request that was sent with the same values under more than one ``seq``, as a form submitted twice is.
+def double_submissions(spark: SparkSession, source: Source, policy: str = DEFAULT_POLICY) -> DataFrame:
+    """Each request that would take effect more than once, because it was sent with the same values under several ``seq``.
 
-    Unlike repeated deliveries, all of them take effect, so this finds the second bill or registration before it is
-    made. ``request`` holds the values as JSON.
+    The inbox is decided without committing anything, so this finds the second bill or registration before it is made.
+    Submissions that would be refused or change nothing are not counted. ``request`` holds the values as JSON.
     """
-    delivered = requests(open_tables(spark, source)[INBOX], *REQUEST_FIELDS)
+    tables = open_tables(spark, source)
+    sent = materialize(each_once(requests(tables[INBOX], *REQUEST_FIELDS)))
+    applied = decide_all(Draft(tables), sent, policy_named(policy)).outcomes.where("outcome = 'applied'")
     return (
-        each_once(delivered.select("seq", "action", request_values(delivered).alias("request")))
-        .groupBy("action", "request")
+        sent.join(applied, "seq", "left_semi")
+        .groupBy("action", request_values(sent).alias("request"))
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("submissions"))
         .where("submissions > 1")
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ambula.operators.joins import lookup
-from ambula.plans.changes.audit import audit_writes
+from ambula.operators.ordered import number_rows
+from ambula.operators.reissue import BatchTooLong
+from ambula.plans.changes.audit import AUDIT_LOG, as_stored_log, continued_log
 from ambula.plans.requests.draft import Decision, Draft
 from ambula.schema import INBOX
 from ambula.scratch import materialize, workspace
@@ -16,7 +19,6 @@ from ambula.sources.inbox import REQUEST_HEADER, new_messages, request_values, r
 from ambula.sources.snapshot import Snapshot, open_snapshot
 from ambula.sources.store import Edit, Store, Writes
 
-REQUEST_LOG = "request_log"
 REFUSED_REQUESTS = "refused_requests"
 
 Decide = Callable[[Draft, DataFrame], Decision]
@@ -24,16 +26,32 @@ Decide = Callable[[Draft, DataFrame], Decision]
 
 @dataclass(frozen=True)
 class RequestJob:
-    """Which kinds of request a job takes, how it decides them, and the table that keeps its outcomes."""
+    """Which kinds of request a job takes, how it decides them, and the table that keeps its outcomes.
+
+    Attributes:
+        source: the message log that the requests come from.
+        request_log: the table of those requests of that log which any job has decided.
+        commits_table: if given, gets a row for each commit with its ``version``, ``source`` and highest ``seq``.
+    """
 
     outcomes_table: str
     actions: tuple[str, ...]
     decide: Decide
+    source: str = INBOX
+    request_log: str = "request_log"
+    commits_table: str | None = None
+
+    def reading(self, source: str) -> RequestJob:
+        """The inbox's job for any message log. Each log has numbers of its own, and so gets tables of its own."""
+        if source == INBOX:
+            return self
+        outcomes_table, request_log = (f"{source}_{name}" for name in (self.outcomes_table, self.request_log))
+        return replace(self, source=source, outcomes_table=outcomes_table, request_log=request_log)
 
     def run(self, spark: SparkSession, source: str, output: str | None) -> Snapshot:
         """Apply the source's inbox to the tables at ``output``, which start as those of the source."""
         origin = open_snapshot(spark, source)
-        return self.apply(Store(spark, output, seed=origin), requests(origin[INBOX], *self.actions))
+        return self.apply(Store(spark, output, seed=origin), requests(origin[self.source], *self.actions))
 
     def outcomes(self, spark: SparkSession, source: str, output: str | None) -> DataFrame:
         """Run the job, and return the outcomes of all requests that it has decided at ``output``."""
@@ -46,23 +64,44 @@ class RequestJob:
         run that is repeated, by this job or another, finds nothing left to apply.
         """
         with workspace(store.spark):
-            pending = materialize(new_messages(delivered, store.tables, REQUEST_LOG))
-            if self.outcomes_table in store.tables and pending.isEmpty():
-                return store.tables
-            return store.commit(self._writes(store.tables, pending))
+            pending = materialize(new_messages(delivered, store.tables, self.request_log))
+            if self.outcomes_table not in store.tables or not pending.isEmpty():
+                self._commit(store, pending)
+        return store.tables
+
+    def _commit(self, store: Store, pending: DataFrame) -> None:
+        """Commit the requests at once or, if they are too many for the ids they give out again, half by half."""
+        try:
+            store.commit(self._writes(store.tables, pending))
+        except BatchTooLong:
+            for half in in_batches(pending, (pending.count() + 1) // 2):
+                self._commit(store, half)
 
     def _writes(self, tables: Snapshot, pending: DataFrame) -> Writes:
         draft, outcomes = self.decide(Draft(tables), pending)
+        source = F.lit(self.source).alias("source")
         writes = draft.writes() | {
             self.outcomes_table: Edit(outcomes),
-            REQUEST_LOG: Edit(outcomes.select(*REQUEST_HEADER, "error")),
-            REFUSED_REQUESTS: Edit(_refusals(pending, outcomes)),
+            self.request_log: Edit(outcomes.select(*REQUEST_HEADER, "error")),
+            REFUSED_REQUESTS: Edit(_refusals(pending, outcomes).select("*", source)),
         }
+        if self.commits_table:
+            version = F.lit(tables.version + 1).alias("version")
+            writes[self.commits_table] = Edit(pending.agg(F.max("seq").alias("seq")).select(version, source, "seq"))
         changes = draft.audited_changes()
         if changes is None:
             return writes
-        times = pending.selectExpr("seq", "sent_at AS performed_at")
-        return writes | audit_writes(tables, lookup(changes, times, "seq"))
+        entries = continued_log(tables, lookup(changes, pending.selectExpr("seq", "sent_at AS performed_at"), "seq"))
+        return writes | {AUDIT_LOG: Edit(entries if self.source == INBOX else as_stored_log(entries))}
+
+
+def in_batches(messages: DataFrame, size: int) -> list[DataFrame]:
+    """Distinct messages, cut by ascending ``seq`` into batches of at most ``size``. There is at least one."""
+    count = messages.count()
+    if count <= size:
+        return [messages]
+    numbered = number_rows(messages, ["seq"], "turn", first=0)
+    return [numbered.where(F.col("turn").between(first, first + size - 1)).drop("turn") for first in range(0, count, size)]
 
 
 def _refusals(pending: DataFrame, outcomes: DataFrame) -> DataFrame:

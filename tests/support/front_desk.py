@@ -73,21 +73,16 @@ class FrontDesk:
     """After :meth:`take`, ``tables``, ``outcomes`` and ``audit`` are what the jobs must produce."""
 
     def __init__(self, tables: dict[str, list[dict]], policy: str = "no_past") -> None:
-        self.inbox = tables["inbox"]
-        self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items() if name != "inbox"}
+        self.tables = {name: [dict(row) for row in rows] for name, rows in tables.items()}
         variants = tables["medication_variant"]
         self.tables["medication_form"] = [Form(row).pick("form_id", "form_name") for row in variants]
-        self.last_ids = {
-            name: max((row[key] for row in self.tables[name]), default=FIRST_IDS.get(name, 1) - 1)
-            for name, key in ID_COLUMNS.items()
-        }
         self.policy = policy
         self.outcomes: list[dict] = []
         self.audit: list[tuple] = []
 
-    def take(self, *actions: str) -> FrontDesk:
-        for message in in_order(self.inbox, *actions):
-            form = Form(message | (message.get("form") or {}))
+    def take(self, *actions: str, source: str = "inbox") -> FrontDesk:
+        for message in in_order(self.tables[source], *actions):
+            form = Form(message | (message.get("form") or {}), source=source)
             self.outcome = form | {"outcome": "no_op", "error": None, "new_id": None, "rows_removed": 0}
             self.outcomes.append(self.outcome)
             try:
@@ -101,14 +96,16 @@ class FrontDesk:
 
     def log(self, table: str, row: dict, action: str, *parts) -> None:
         self.outcome["details"] = joined(*parts)
-        entry = (table, row[ID_COLUMNS[table]], action, self.outcome["sent_at"], joined(*parts), self.outcome["seq"])
+        seq = self.outcome["seq"] if self.outcome["source"] == "inbox" else None
+        entry = (table, row[ID_COLUMNS[table]], action, self.outcome["sent_at"], joined(*parts), seq)
         self.audit.append((len(self.audit) + 1, *entry))
 
     def insert(self, table: str, row: dict) -> int:
-        self.last_ids[table] = row[ID_COLUMNS[table]] = self.last_ids[table] + 1
+        key = ID_COLUMNS[table]
+        row[key] = max((stored[key] + 1 for stored in self.tables[table]), default=FIRST_IDS.get(table, 1))
         self.tables[table].append(row)
         self.outcome["outcome"] = "applied"
-        return self.last_ids[table]
+        return row[key]
 
     def remove(self, table: str, column: str, value) -> None:
         for row in sorted(self.find(table, column, value), key=lambda row: row.get(ID_COLUMNS.get(table), 0)):

@@ -17,11 +17,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 import ambula
-from ambula.schema import INBOX, INBOX_DDL, STORED_TABLES
+from ambula.schema import MESSAGE_LOGS, STORED_TABLES
 
 NOW = datetime(2025, 6, 16, 12, 0)
 
-SCHEMAS = {name: table.stored_ddl for name, table in STORED_TABLES.items()} | {INBOX: INBOX_DDL}
+SCHEMAS = {name: table.stored_ddl for name, table in STORED_TABLES.items()} | MESSAGE_LOGS
 STATEMENTS = {path.stem: path for path in sorted(Path(ambula.__file__).parent.rglob("*.sql"))}
 
 

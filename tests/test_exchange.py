@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 
 from ambula.cli import main
+from ambula.plans.changes.audit import audit_trail
 from ambula.plans.exchange.csv_exchange import export_tables, import_tables
 from ambula.plans.exchange.publishing import extract_database
 from ambula.plans.reports.doctors import specialty_monthly_report
-from ambula.schema import TABLES, TEXT, TIME
+from ambula.schema import AUDIT_TABLE, TABLES, TEXT, TIME
 from ambula.sources.jdbc import Database
 from ambula.sources.layout import declared_tables
 from ambula.sources.snapshot import open_snapshot
-from tests.support.tables import bag, money, stated_result
+from tests.support.tables import NOW, bag, change, frame, money, stated_result
 
 # Texts made up to trip a CSV reader.
 AWKWARD = [None, "", " ", "NULL", '""', '"', "\\", '\\"', "\\N", " a, b ", "a\nb", "a\rb", "a\r\nb"]
@@ -83,12 +84,13 @@ def database(spark, flat_tables):
     system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     system.setProperty("derby.locks.waitTimeout", "1")
     database = Database("jdbc:derby:memory:practice", server_names={"care_room": "rooms"})
-    for name, table in TABLES.items():
+    history = frame(spark, [(70, "billing", 1, "INSERT", NOW, "amount=5.00,status=paid")], AUDIT_TABLE.ddl)
+    for name, table in {**TABLES, AUDIT_TABLE.name: AUDIT_TABLE}.items():
         types = {TEXT: "clob", TIME: "timestamp"}
         columns = ", ".join(f"{field.name} {types.get(field.type, field.type)}" for field in table.fields)
         server_name = database.server_names.get(name, name)
         execute(spark, f"{database.url};create=true", f"CREATE TABLE {server_name} ({columns})")
-        database.append(flat_tables[name], table)
+        database.append(flat_tables.get(name, history), table)
     return database
 
 
@@ -101,6 +103,15 @@ def test_an_extract_in_many_parts_copies_every_row(spark, cramped, flat_tables,
     assert bag(specialty_monthly_report(spark, extracted)) == stated_result(cramped, "specialty_monthly_report")
 
 
+def test_an_extracted_audit_log_is_numbered_on(spark, folder, database, output):
+    extract_database(spark, database, output)
+
+    log = audit_trail(spark, folder(inbox=[change(3, "DELETE", "billing", bill_id=1)]), output)
+
+    assert sorted(bag(log, "log_id", "action")) == [(70, "INSERT"), (71, "DELETE")]
+    assert not Database(database.url, server_names={"audit_log": "absent"}).has(spark, "audit_log")
+
+
 def test_the_command_line_takes_connection_options_from_a_file(spark, flat_tables, database, tmp_path, output):
     properties = tmp_path / "server.properties"
     properties.write_text("# rows for each trip to the server\nfetchsize=5\n\n")

@@ -8,17 +8,30 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from ambula.jobs import JOBS
+from ambula.operators.reissue import WALK_ROWS_SETTING
 from ambula.plans.requests.additions import add_bills, add_medications, add_patients, assign_rooms
 from ambula.plans.requests.bill_edits import mark_bills_paid, replay_bill_requests
 from ambula.plans.requests.deletions import delete_appointments, delete_bills, delete_medications
-from ambula.plans.requests.replay import replay_all_requests
+from ambula.plans.requests.replay import continue_audit_log, replay_all_requests
 from ambula.plans.requests.resubmissions import double_submissions
-from ambula.schema import STORED_TABLES
+from ambula.schema import AUDIT_TABLE, STORED_TABLES
 from ambula.sources.inbox import REQUEST_FIELDS
 from ambula.sources.snapshot import open_snapshot
 from tests.support.front_desk import FrontDesk, in_order
 from tests.support.random_practice import random_practice
-from tests.support.tables import NOW, add_file, at, bag, money, read_folder, records, request, tuples, write_folder
+from tests.support.tables import (
+    NOW,
+    add_file,
+    at,
+    bag,
+    frame,
+    money,
+    read_folder,
+    records,
+    request,
+    tuples,
+    write_folder,
+)
 
 pytestmark = pytest.mark.background
 
@@ -111,6 +124,52 @@ def test_cutting_the_inbox_into_batches_changes_nothing(spark, tmp_path, output)
     assert_same_state(open_snapshot(spark, output), desk)
 
 
+def undone_and_redone(rounds: int) -> list[dict]:
+    """Requests that fill an empty practice and take it all back, again and again, so that every id is given out anew."""
+    booking = {name: value for name, value in VISIT.items() if name != "appt_id"}
+    steps = [
+        ("add_patient", {"full_name": "Ana"}),
+        ("add_room", {"room_name": "Annex"}),
+        ("add_medication", {"med_name": "Calmol", "form_type": "pill", "strength": "1 mg"}),
+        ("schedule_appointment", booking),
+        ("assign_room", {"appt_id": 101, "room_id": 1}),
+        ("prescribe", {"appt_id": 101, "med_id": 1, "quantity": 2}),
+        ("bill_appointment", {"appt_id": 101, "amount": money(5)}),
+        ("mark_bill_paid", {"bill_id": 2001}),
+        ("delete_patient", {"patient_id": 1}),
+        ("delete_medication", {"med_id": 1}),
+        ("delete_appointment", {"appt_id": 101}),
+        ("delete_room", {"room_id": 1}),
+        ("delete_patient", {"patient_id": 1}),
+    ]
+    return [request(seq, action, **values) for seq, (action, values) in enumerate((steps * rounds)[:-4])]
+
+
+@pytest.mark.parametrize("walk_rows", [1000, 6])
+def test_the_id_of_a_deleted_row_is_given_out_again(spark, folder, output, walk_rows):
+    session = spark.newSession()
+    session.conf.set(WALK_ROWS_SETTING, walk_rows)
+    source = folder(doctor=[{"doctor_id": 1, "full_name": "Béla"}], inbox=undone_and_redone(3))
+
+    result, desk = run_and_compare(session, "replay_all_requests", source, output)
+
+    assert bag(result) == bag(desk.outcomes, *OUTCOME)
+    assert {outcome["new_id"] for outcome in desk.outcomes} == {None, 1, 101, 1001, 2001}
+    assert open_snapshot(spark, output).version == (1 if walk_rows == 1000 else 2)
+
+
+def test_an_existing_audit_log_is_continued_once(spark, folder, output):
+    payment = request(5, "mark_bill_paid", bill_id=7)
+    source = folder(billing=[BILL], inbox=[payment], followup=[payment, request(2, "delete_bill", bill_id=8)])
+    history = (40, "billing", 7, "INSERT", at("08:00", 1), None)
+    frame(spark, [history], AUDIT_TABLE.ddl).write.parquet(f"{source}/audit_log.parquet")
+
+    first, second = (sorted(tuples(continue_audit_log(spark, source, output))) for _ in range(2))
+
+    payments = [(key, "billing", 7, "UPDATE", NOW, f"status:{old}->paid") for key, old in ((41, "unpaid"), (42, "paid"))]
+    assert first == second == [history, *payments]
+
+
 def test_a_rerun_after_a_stop_applies_no_request_twice(spark, folder, output):
     source = folder(appointment=[VISIT], inbox=[request(1, "add_bill", appt_id=1, amount=money(5))])
     # A file where the manifests belong stops the run at its last step, when all its rows have been written.
@@ -129,7 +188,7 @@ def test_a_rerun_after_a_stop_applies_no_request_twice(spark, folder, output):
     assert (tables.version, tables["billing"].count(), tables["audit_log"].count()) == (1, 1, 1)
 
 
-def test_jobs_build_on_each_other_and_never_reuse_an_id(spark, folder, output):
+def test_jobs_build_on_each_other_and_an_emptied_table_starts_anew(spark, folder, output):
     inbox = [
         request(1, "delete_bill", bill_id=7),
         request(2, "add_bill", appt_id=1, amount=money("0.5"), payment_status="Paid"),
@@ -141,7 +200,7 @@ def test_jobs_build_on_each_other_and_never_reuse_an_id(spark, folder, output):
 
     assert sorted(tuples(open_snapshot(spark, output)["audit_log"], "log_id", "entity_id", "details")) == [
         (1, 7, "deleted billing for appt=1"),
-        (2, 8, "amount=0.50,status=Paid"),
+        (2, 2001, "amount=0.50,status=Paid"),
     ]
 
 
@@ -153,12 +212,12 @@ def test_a_refusal_keeps_the_values_that_were_sent(spark, folder, output):
 
 
 @pytest.mark.parametrize("tables", ["sample", "cramped"])
-def test_double_submissions(spark, folders, tables):
+def test_double_submissions_are_only_those_that_take_effect_twice(spark, folders, tables):
     source = folders[tables]
     sent = defaultdict(list)
-    for message in in_order(read_folder(source)["inbox"], *REQUEST_FIELDS):
-        values = message | (message["form"] or {})
-        sent[(message["action"], *map(values.get, REQUEST_FIELDS[message["action"]]))].append(message["seq"])
+    for taken in FrontDesk(read_folder(source)).take(*REQUEST_FIELDS).outcomes:
+        if taken["outcome"] == "applied":
+            sent[(taken["action"], *map(taken.get, REQUEST_FIELDS[taken["action"]]))].append(taken["seq"])
 
     found = tuples(double_submissions(spark, source), "action", "first_seq", "last_seq", "submissions")
 
@@ -256,5 +315,5 @@ def test_a_form_is_created_once_and_outlives_its_variants(spark, folder, output)
     delete_medications(spark, source, output)
     added = add_medications(spark, source, output)
 
-    assert sorted(tuples(added, "variant_id", "form_id", "new_form")) == [(6, 9, False), (7, 10, True), (8, 10, False)]
+    assert sorted(tuples(added, "variant_id", "form_id", "new_form")) == [(1, 9, False), (2, 10, True), (3, 10, False)]
     assert sorted(tuples(open_snapshot(spark, output)["medication_form"])) == [(9, "Gelée"), (10, "Syrup")]

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from ambula.plans.requests.additions import add_rooms
 from ambula.schema import TABLES
 from ambula.sources.inbox import REQUEST_FIELDS
 from ambula.sources.snapshot import open_snapshot
@@ -16,8 +17,9 @@ from ambula.streaming.intake import stream_load_intake
 from ambula.streaming.requests import stream_bookings, stream_requests
 from ambula.streaming.runtime import Pace
 from tests.support.dump_reader import read_lines
-from tests.support.front_desk import FrontDesk, in_order
-from tests.support.tables import add_file, bag, change, line, read_folder, stated_result
+from tests.support.front_desk import FrontDesk
+from tests.support.random_practice import random_practice
+from tests.support.tables import add_file, at, bag, change, line, read_folder, request, stated_result, tuples
 
 pytestmark = pytest.mark.background
 
@@ -44,26 +46,70 @@ def test_change_streams(spark, cramped, folder, output, stream):
     assert bag(result) == stated_result(cramped, stream.__name__)
 
 
-def test_bookings(spark, cramped, folder, output):
+def test_bookings_in_any_order_of_delivery(spark, cramped, folder, output):
     practice = read_folder(cramped)
-    practice["inbox"] = in_order(practice["inbox"], "schedule_appointment")
 
     outcomes = interrupted(spark, stream_bookings, practice, folder, output)
 
     desk = FrontDesk(practice).take("schedule_appointment")
     assert bag(outcomes) == bag(desk.outcomes, "seq", "new_id", "doctor_id", "error")
     tables = open_snapshot(spark, output)
-    assert tables.version == 3
     assert bag(tables["appointment"]) == bag(desk.tables["appointment"], *TABLES["appointment"].columns)
+    assert sorted(tuples(tables["audit_log"])) == desk.audit
 
 
-def test_requests_of_all_kinds(spark, cramped, folder):
-    practice = read_folder(cramped)
-    practice["inbox"] = in_order(practice["inbox"], *REQUEST_FIELDS)[:60]
+def test_files_that_end_just_before_late_bookings_change_no_id(spark, sample, folder, output):
+    practice = read_folder(sample)
+    messages = [message for message in practice["inbox"] if message["action"] == "schedule_appointment"]
+    numbers = [message["seq"] for message in messages]
+    late = [row for row, seq in enumerate(numbers) if seq < max(numbers[: row + 1]) and seq not in numbers[:row]]
+    first, second, third = late[len(late) // 4], late[len(late) // 2], late[-1]
+    source, pace = folder(**practice | {"inbox": messages[:first]}), Pace(max_bytes=1, max_requests=len(messages) // 3)
+    add_file(source, "inbox", messages[first:second])
+    stream_bookings(spark, source, output, pace=pace)
+    add_file(source, "inbox", messages[second:third])
+    add_file(source, "inbox", messages[third:])
+
+    outcomes = stream_bookings(spark, source, output, pace=pace)
+
+    desk = FrontDesk(practice).take("schedule_appointment")
+    assert bag(outcomes) == bag(desk.outcomes, "seq", "new_id", "doctor_id", "error")
+    overtaken = {seq for seq in numbers[second:] if seq < max(numbers[:second])} - set(numbers[:second])
+    recorded = tuples(open_snapshot(spark, output)["late_requests"], "seq", "in_order")
+    assert overtaken and sorted(recorded) == [(seq, True) for seq in sorted(overtaken)]
+
+
+def test_a_late_booking_never_undoes_the_work_of_another_job(spark, folder, output):
+    slot = {"patient_id": 1, "doctor_id": 1, "starts_at": at("09:00"), "ends_at": at("09:30")}
+    people = {name: [{f"{name}_id": 1, "full_name": "Béla"}] for name in ("patient", "doctor")}
+    source = folder(**people, inbox=[request(5, "schedule_appointment", **slot), request(6, "add_room", room_name="A")])
+    stream_bookings(spark, source, output)
+    add_rooms(spark, source, output)
+    add_file(source, "inbox", [request(4, "schedule_appointment", **slot)])
 
-    outcomes = stream_requests(spark, folder(**practice))
+    outcomes = stream_bookings(spark, source, output)
 
-    assert bag(outcomes) == bag(FrontDesk(practice).take(*REQUEST_FIELDS).outcomes, *outcomes.columns)
+    tables = open_snapshot(spark, output)
+    assert sorted(tuples(outcomes, "seq", "appt_id")) == [(4, None), (5, 101)]
+    assert (tuples(tables["late_requests"], "seq", "in_order"), tables["care_room"].count()) == ([(4, False)], 1)
+
+
+def test_requests_of_all_kinds_from_both_logs_with_a_restart(spark, folder, output):
+    practice = random_practice(seed=3, requests=120, changes=0, lines=0)
+    practice["followup"] = random_practice(seed=4, requests=120, changes=0, lines=0)["inbox"]
+    source = folder(**practice | {"followup": practice["followup"][:30]})
+    stream_requests(spark, source, output)
+    add_file(source, "followup", practice["followup"][20:70])
+    add_file(source, "followup", practice["followup"][70:])
+
+    outcomes = stream_requests(spark, source, output, pace=ONE_FILE_AT_A_TIME)
+
+    desk = FrontDesk(practice).take(*REQUEST_FIELDS).take(*REQUEST_FIELDS, source="followup")
+    assert bag(outcomes) == bag(desk.outcomes, *outcomes.columns)
+    tables = open_snapshot(spark, output)
+    assert sorted(tuples(tables["audit_log"])) == desk.audit
+    for name in ("patient", "appointment", "billing", "prescription", "appointment_room"):
+        assert bag(tables[name]) == bag(desk.tables[name], *TABLES[name].columns), name
 
 
 def test_load_intake(spark, cramped, folder, output):

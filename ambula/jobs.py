@@ -10,7 +10,7 @@ from ambula.plans.changes import audit, history, merge
 from ambula.plans.exchange import csv_exchange, publishing
 from ambula.plans.loading import bulk, inspection, preparation
 from ambula.plans.models import forecasts
-from ambula.plans.quality import constraints, identity, scorecard
+from ambula.plans.quality import constraints, identity, repair, scorecard
 from ambula.plans.reports import (
     appointments,
     billing,
@@ -98,6 +98,8 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         constraints.column_violations,
         constraints.key_violations,
         identity.patient_identity_groups,
+        identity.merge_duplicate_patients,
+        repair.repair_snapshot,
         additions.add_patients,
         additions.add_rooms,
         additions.assign_rooms,
@@ -117,6 +119,7 @@ JOBS: Mapping[str, Callable[..., DataFrame]] = {
         deletions.delete_medications,
         deletions.delete_rooms,
         replay.replay_all_requests,
+        replay.continue_audit_log,
         resubmissions.double_submissions,
         audit.audit_trail,
         audit.change_feed_gaps,

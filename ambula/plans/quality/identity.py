@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambula.defaults import AS_OF
+from ambula.functions.audit import UPDATE, audit_details
 from ambula.functions.text import fold
+from ambula.functions.times import wall_clock
 from ambula.operators.components import connected_components
+from ambula.operators.joins import lookup
 from ambula.operators.skew import Keys, measure_keys, with_totals
-from ambula.sources.snapshot import Source, open_tables
+from ambula.plans.changes.audit import AUDIT_LOG, continued_log
+from ambula.schema import TABLES
+from ambula.scratch import materialize, workspace
+from ambula.sources.snapshot import Snapshot, Source, open_snapshot, open_tables
+from ambula.sources.store import Edit, Store, Writes
+
+MERGED_PATIENTS = "merged_patients"
 
 
 def _same_people(records: DataFrame, names: Keys) -> DataFrame:
@@ -33,3 +45,58 @@ def patient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     records = patients.select("patient_id", F.trim(fold("full_name")).alias("name"), "email", "phone")
     people = measure_keys(records, "name").apart(records, _same_people)
     return people.selectExpr("node AS patient_id", "component AS group_id", "size AS group_size")
+
+
+def _merged_value(name: str) -> Column:
+    """The value of the first member that has one which is not empty, or else the survivor's own."""
+    if name == "full_name":
+        return F.min_by(name, "patient_id").alias(name)
+    filled = F.when(F.col(name).cast("string") != "", F.col("patient_id"))
+    return F.coalesce(F.min_by(name, filled), F.min_by(name, "patient_id")).alias(name)
+
+
+def _merge_writes(tables: Snapshot, as_of: datetime) -> Writes:
+    groups = materialize(patient_identity_groups(tables.spark, tables).drop("group_size"))
+    members = tables["patient"].join(groups, "patient_id")
+    survivors = members.groupBy("group_id").agg(*map(_merged_value, TABLES["patient"].columns[1:]))
+    removed = groups.where("patient_id != group_id").withColumnRenamed("group_id", "survivor_id")
+    moving = materialize(lookup(tables["appointment"], removed, "patient_id", how="inner"))
+    counts = moving.groupBy("patient_id").agg(F.count("*").alias("appointments_moved"))
+    entries = moving.selectExpr("appt_id", "struct(status) AS old", "struct(status) AS new").select(
+        F.lit("appointment").alias("entity_name"),
+        F.col("appt_id").alias("entity_id"),
+        F.lit(UPDATE).alias("action"),
+        wall_clock(as_of).alias("performed_at"),
+        audit_details("appointment", UPDATE).alias("details"),
+        F.lit(None).cast("bigint").alias("seq"),
+    )
+    return {
+        "patient": Edit(survivors.withColumnRenamed("group_id", "patient_id"), [groups.select("patient_id")]),
+        "appointment": Edit(moving.withColumn("patient_id", F.col("survivor_id")), [removed.select("patient_id")]),
+        MERGED_PATIENTS: Edit(removed.join(counts, "patient_id", "left").fillna(0, ["appointments_moved"])),
+        AUDIT_LOG: Edit(continued_log(tables, entries, order=["entity_id"])),
+    }
+
+
+def merge_duplicate_patients(
+    spark: SparkSession, source: str, output: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Fold each of the :func:`patient_identity_groups` into its lowest id, and move the others' appointments there.
+
+    The survivor keeps its name, and takes each other value from the first member that has one. The same commit lists
+    each removed id with its survivor in ``merged_patients``, and logs every moved appointment at ``as_of``. A run right
+    after another does nothing. Returns all patients, with how many records and appointments each has taken over.
+    """
+    store = Store(spark, output, seed=open_snapshot(spark, source))
+    if not store.last_commit_wrote(MERGED_PATIENTS):
+        with workspace(spark):
+            store.commit(_merge_writes(store.tables, as_of))
+    tables = store.tables
+    taken_over = (
+        tables[MERGED_PATIENTS]
+        .groupBy(F.col("survivor_id").alias("patient_id"))
+        .agg(F.count("*").alias("patients_removed"), F.sum("appointments_moved").alias("appointments_moved"))
+    )
+    visits = tables["appointment"].groupBy("patient_id").agg(F.count("*").alias("appointments_count"))
+    counted = tables["patient"].join(taken_over, "patient_id", "left").join(visits, "patient_id", "left")
+    return counted.fillna(0, ["patients_removed", "appointments_moved", "appointments_count"])

@@ -1,112 +1,227 @@
-"""A practice of ten appointments, small enough to work every answer out by hand. All names are made up for the test."""
+"""A practice of nine appointments, small enough to work every answer out by hand. It is made up for the test.
 
-from datetime import date, datetime, timedelta
+It has orphans, nulls, namesakes, ties at the limits, and totals that lie exactly on the reports' thresholds.
+"""
+
+from collections import Counter
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
 
 from ambula.jobs import JOBS
+from ambula.schema import TABLES
 from ambula.sources.snapshot import open_snapshot
-from tests.support.tables import money, request, tuples, write_folder
-
-NOON = datetime(2025, 11, 5, 12, 0)
+from tests.support.tables import NOW, at, bag, change, money, request, tuples, write_folder
+
+TODAY = NOW.date()
+
+PLANS = [(7, "Heron Mutual"), (8, "Plover Care")]
+ROOMS = [(31, "Birch", "Surgery", None), (32, "Larch", None, "Cold"), (33, "Rowan", None, None)]
+DOCTORS = [(21, "Dr Ash", "ash@clinic.example"), (22, "Dr Elm"), (23, "Dr Elm"), (24, "Dr Yew", None, "9")]
+PATIENTS = [
+    (11, "Ida", date(1990, 2, 3), "ida@home.example", "1", 'Dock 4, "B"', 7),
+    (12, "Omar", None, None, "", None, 7),
+    (13, "Pia", None, "none", None, "NULL", None),
+    (14, "Ida", None, None, None, "", 99),
+]
+MEDICATIONS = [(41, "Sorbex"), (42, "SORBEX"), (43, "Tarnil")]
+VARIANTS = [(52, 41, 1, "20 mg"), (51, 41, 1, "10 mg"), (53, 42, 1, "5 ml")]
 
-# One a day from 5 November, with ids from 101: patient, doctor, start, minutes, status, room, prescribed variants.
+# Id, patient, doctor, start, minutes, status. Patient 19 and doctor 29 are not stored.
 VISITS = [
-    (1, 1, "09:00", 20, "scheduled", 1, [1, 2]),
-    (2, 2, "10:00", 15, "scheduled", 2, []),
-    (3, 3, "11:30", 20, "scheduled", 3, [3]),
-    (1, 2, "14:00", 30, "scheduled", 2, [5]),
-    (4, 1, "08:30", 15, "completed", 1, [1]),
-    (5, 3, "16:00", 20, "scheduled", 3, [4]),
-    (2, 4, "10:30", 15, "completed", 1, [6]),
-    (6, 5, "13:00", 15, "cancelled", 1, []),
-    (3, 1, "09:30", 20, "scheduled", 3, [2, 3]),
-    (4, 2, "11:00", 25, "completed", 2, [5]),
+    (1, 11, 21, at("08:00", 2), 10, "completed"),
+    (2, 11, 21, at("08:00", 9), 30, "Completed"),
+    (3, 12, 22, at("10:00", 9), 21, "completed"),
+    (4, 13, 22, at("11:00", 16), 20, "cancelled"),
+    (5, 12, 22, at("12:00", 16), 20, "scheduled"),
+    (6, 11, 21, at("15:00", 18), None, "scheduled"),
+    (7, 19, 24, at("09:00", 20), None, "cancelled"),
+    (8, 13, 29, at("09:00", 21), 45, None),
+    (9, 13, 21, at("12:00", 23), 20, "scheduled"),
 ]
-BILLS = {101: (350, "paid"), 102: (150, "unpaid"), 103: (600, "paid")}
-TESTED = (103, 106)
+LINKS = [(1, 32), (2, 32), (2, 31), (4, 31), (5, 39), (70, 31)]
+PRESCRIPTIONS = [(61, 1, 51), (62, 1, 52), (63, 70, 52), (64, 3, 53), (65, 8, 53), (66, 3, 59)]
+
+# Id, appointment, amount, status, age in days.
+BILLS = [
+    (81, 1, "100", "paid", 14),
+    (82, 1, "150", "unpaid", 30),
+    (83, 2, "50", "Unpaid", 31),
+    (84, 3, "300.01", "unpaid", 0),
+    (85, 9, "200.01", "unpaid", 91),
+    (86, 4, "199.99", None, 90),
+    (87, 4, "0", "unpaid", 90),
+    (88, 5, "0", "paid", -1),
+    (89, 8, "-100", "paid", 5),
+    (90, 70, "40", "unpaid", 5),
+]
+LAB_TESTS = [(95, 3, "Swab", "completed", date(2025, 6, 9)), (96, 3, "Panel", "pending", None)]
 
 
-def numbered(count, id_column, name_column):
-    return [{id_column: key, name_column: f"Number {key}"} for key in range(1, count + 1)]
+def rows_of(table, rows):
+    return [dict(zip(TABLES[table].columns, row)) for row in rows]
 
 
 @pytest.fixture(scope="module")
 def practice(tmp_path_factory):
-    tables = {name: [] for name in ("appointment", "appointment_room", "prescription", "billing", "lab_test")}
-    for appt_id, (patient_id, doctor_id, clock, minutes, status, room_id, variants) in enumerate(VISITS, start=101):
-        day = NOON.date() + timedelta(appt_id - 101)
-        start = datetime.fromisoformat(f"{day} {clock}")
-        visit = {"appt_id": appt_id}
-        times = {"starts_at": start, "ends_at": start + timedelta(minutes=minutes)}
-        tables["appointment"] += [visit | times | {"patient_id": patient_id, "doctor_id": doctor_id, "status": status}]
-        tables["appointment_room"] += [visit | {"room_id": room_id}]
-        tables["prescription"] += [visit | {"rx_id": 10 * appt_id + key, "variant_id": key} for key in variants]
-        if appt_id in BILLS:
-            amount, payment_status = BILLS[appt_id]
-            bill = {"bill_id": appt_id + 1900, "amount": money(amount), "payment_status": payment_status}
-            tables["billing"] += [visit | bill | {"billing_date": day}]
-        if appt_id in TESTED:
-            test = {"test_id": appt_id, "test_name": "Swab", "status": "completed", "test_date": day}
-            tables["lab_test"] += [visit | test | {"results": [{"result_id": appt_id}]}]
-    return write_folder(
-        tmp_path_factory.mktemp("small"),
-        **tables,
-        insurance_plan=numbered(3, "plan_id", "provider_name"),
-        care_room=numbered(3, "room_id", "room_name"),
-        doctor=numbered(5, "doctor_id", "full_name"),
-        patient=[row | {"plan_id": place % 3 + 1} for place, row in enumerate(numbered(6, "patient_id", "full_name"))],
-        medication=numbered(6, "med_id", "med_name"),
-        medication_variant=[{"variant_id": key, "med_id": key, "form_id": 1, "strength": "1 g"} for key in range(1, 7)],
-        inbox=[request(1, "delete_appointment", appt_id=101), request(2, "delete_appointment", appt_id=103)],
-    )
-
-
-# By job: the columns to look at, and their rows in sorted order.
-ANSWERS = {
-    "billing_summary": ((), [(1100, 950, 150)]),
-    "accounts_receivable": (("patient_id", "unpaid_count", "total_due"), [(2, 1, 150)]),
-    "patients_billed_over": (("patient_id", "total_billed"), [(1, 350), (3, 600)]),
-    "doctor_revenue_rank": (("doctor_id", "billing_rank"), [(1, 2), (2, 3), (3, 1), (4, 4), (5, 4)]),
-    "recent_monthly_revenue": ((), [("2025-11", 3, 1100)]),
-    "doctors_with_long_visits": (("doctor_id", "avg_duration_min"), [(2, Decimal("23.3333"))]),
-    "room_utilization": (("appointments_count", "avg_duration_min"), [(3, 20), (3, Decimal("23.3333")), (4, 16.25)]),
-    "top_medications": (("times_prescribed",), [(1,), (1,), (2,), (2,), (2,), (2,)]),
-    "patients_per_plan": (("plan_id", "patients_count"), [(1, 2), (2, 2), (3, 2)]),
-    "lab_tests_by_status": ((), [("completed", 2, date(2025, 11, 7), date(2025, 11, 10))]),
-    "appointments_without_prescription": (("appt_id",), [(102,), (108,)]),
-    "unbilled_appointments": (("appt_id",), [(key,) for key in range(104, 111)]),
-    "integrity_check_run": (("findings",), [(0,)] * 7),
-    "foreign_key_violations": ((), []),
-    "check_violations": ((), []),
+    visits = [(*ids, start, minutes and start + timedelta(minutes=minutes), end) for *ids, start, minutes, end in VISITS]
+    bills = [(*ids, money(amount), status, None, TODAY - timedelta(age)) for *ids, amount, status, age in BILLS]
+    tables = {
+        "insurance_plan": PLANS,
+        "care_room": ROOMS,
+        "doctor": DOCTORS,
+        "patient": PATIENTS,
+        "medication": MEDICATIONS,
+        "medication_variant": VARIANTS,
+        "appointment": visits,
+        "appointment_room": LINKS,
+        "prescription": PRESCRIPTIONS,
+        "billing": bills,
+        "lab_test": LAB_TESTS,
+    }
+    tables = {name: rows_of(name, rows) for name, rows in tables.items()}
+    tables["lab_test"][0]["results"] = [{"result_id": 1}]
+    inbox = [
+        request(1, "delete_appointment", appt_id=1),
+        request(2, "delete_appointment", appt_id=3),
+        change(6, "DELETE", "prescription", rx_id=61),
+        change(5, "UPDATE", "prescription", new={"quantity": 9}, rx_id=61, appt_id=1, variant_id=51),
+        change(7, "UPDATE", "prescription", new={"quantity": 3}, rx_id=62, appt_id=2, variant_id=52),
+        change(8, "INSERT", "prescription", new={"quantity": 1}, rx_id=67, appt_id=9, variant_id=53),
+    ]
+    return write_folder(tmp_path_factory.mktemp("small"), **tables, inbox=inbox)
+
+
+# Patients 11 and 13 are billed exactly 300, and 12 a cent more. Doctors 21 and 22 have four bills each, of 500.01 and
+# of exactly 500, and visits of exactly 20 minutes and of 20.3333. Medication 42 is prescribed exactly twice.
+# By job: the columns to look at, and their rows.
+ORDERED_ANSWERS = {
+    "top_patients": (
+        ("patient_id", "total_billed", "invoices_count"),
+        [(12, money("300.01"), 2), (11, 300, 3), (13, 300, 4), (14, 0, 0)],
+    ),
+    "appointment_list": (
+        ("appt_id", "patient_name"),
+        [(9, "Pia"), (6, "Ida"), (5, "Omar"), (4, "Pia"), (3, "Omar"), (2, "Ida"), (1, "Ida")],
+    ),
+    "appointments_without_room": (("appt_id", "doctor_name"), [(9, "Dr Ash"), (6, "Dr Ash"), (3, "Dr Elm")]),
+    "appointments_without_prescription": (("appt_id",), [(9,), (6,), (5,), (4,), (2,)]),
+    "unbilled_appointments": (("appt_id",), [(6,)]),
+    "appointments_with_rooms": (("appt_id", "room_name"), [(1, "Larch"), (2, "Birch"), (2, "Larch"), (4, "Birch")]),
+    "upcoming_appointments": (("appt_id",), [(5,), (6,)]),
+    "upcoming_calendar": (("appt_id",), [(4,), (5,), (6,), (9,)]),
+    "room_occupancy": ((), [(*ROOMS[0], 3, "In Use"), (*ROOMS[1], 2, "In Use"), (*ROOMS[2], 0, "Free")]),
+    "prescriptions_per_medication": ((), [(41, "Sorbex", 3), (42, "SORBEX", 2), (43, "Tarnil", 0)]),
+    "accounts_receivable": (
+        ("patient_id", "unpaid_count", "total_due"),
+        [(12, 1, money("300.01")), (13, 2, money("200.01")), (11, 2, 200)],
+    ),
+    "recent_monthly_revenue": ((), [("2025-06", 5, money("340.01")), ("2025-05", 2, 200), ("2025-03", 3, 400)]),
+}
+UNORDERED_ANSWERS = {
+    "billing_summary": ((), [(money("940.01"), 0, money("740.02"))]),
+    "receivables_aging": (
+        (),
+        [
+            (7, "0-30", "Heron Mutual", 2, 2, money("450.01")),
+            (7, "31-60", "Heron Mutual", 1, 1, 50),
+            (None, "61-90", None, 1, 1, 0),
+            (None, "over 90", None, 1, 1, money("200.01")),
+        ],
+    ),
+    "doctor_revenue_rank": (("doctor_id", "billing_rank"), [(21, 1), (22, 2), (23, 3), (24, 3)]),
+    "patients_billed_over": (("patient_id",), [(12,)]),
+    "doctors_with_long_visits": (("doctor_id", "avg_duration_min"), [(22, Decimal("20.3333"))]),
+    "medications_prescribed_over": ((), [(41, "Sorbex", 3)]),
+    "high_volume_doctors": ((), [(21, "Dr Ash", 4, money("500.01"))]),
+    "sql_view_reports": (
+        (),
+        [
+            ("patients_billed_over", 12, "Omar", money("300.01")),
+            ("doctors_with_long_visits", 22, "Dr Elm", Decimal("20.3333")),
+            ("medications_prescribed_over", 41, "Sorbex", 3),
+            ("high_volume_doctors", 21, "Dr Ash", money("500.01")),
+        ],
+    ),
+    "idle_doctors": ((), [(23, "Dr Elm")]),
+    "completion_rate": ((), [(Decimal("33.3"),)]),
+    "dashboard_kpis": ((), [(4, 9, 2, 3, 3, 2, 3, 4, 3, 6, Decimal("33.3"))]),
+    "table_row_counts": ((), [("insurance_plan", 2), ("patient", 4), ("doctor", 4), ("appointment", 9), ("billing", 10)]),
+    "patient_directory": (
+        (),
+        [(11, "Ida", "ida@home.example", "1"), (12, "Omar", None, ""), (13, "Pia", "none", None), (14, "Ida", None, None)],
+    ),
+    "people_directory": (
+        ("entity", "person_id", "phone"),
+        [
+            *(("patient", *own) for own in [(11, "1"), (12, ""), (13, None), (14, None)]),
+            *(("doctor", *own) for own in [(21, None), (22, None), (23, None), (24, "9")]),
+        ],
+    ),
+    "patients_per_plan": (("plan_id", "patients_count"), [(7, 2), (8, 0)]),
+    "patient_summary": (
+        (),
+        [
+            (11, "Heron Mutual", 3, at("08:00", 9), at("15:00", 18), 2, 0, 300, 200),
+            (12, "Heron Mutual", 2, at("10:00", 9), NOW, 2, 1, money("300.01"), money("300.01")),
+            (13, None, 3, None, at("12:00", 23), 1, 0, 300, money("200.01")),
+            (14, None, 0, None, None, 0, 0, 0, 0),
+        ],
+    ),
+    "room_utilization": (("room_id", "avg_duration_min"), [(31, 25), (32, 20), (33, None)]),
+    "available_rooms": (("room_id",), [(32,), (33,)]),
+    "default_variants": ((), [(41, "Sorbex", 51, "10 mg", 1), (42, "SORBEX", 53, "5 ml", 2), (43, "Tarnil", None, None, 0)]),
+    "top_medications": (("times_prescribed",), [(5,)]),
+    "lab_tests_by_status": ((), [("completed", 1, date(2025, 6, 9), date(2025, 6, 9)), ("pending", 1, None, None)]),
+    "orphan_appointments": ((), [(7, "patient", 19, at("09:00", 20)), (8, "doctor", 29, at("09:00", 21))]),
+    "foreign_key_violations": (
+        ("row_key", "missing_id"),
+        [("14", 99), ("7", 19), ("8", 29), ("5,39", 39), ("70,31", 70), ("63", 70), ("66", 59), ("90", 70)],
+    ),
+    "check_violations": ((), [("patient", 13, "chk_patient_email"), ("billing", 89, "chk_billing_amount")]),
+    "merge_prescription_changes": (
+        ("rx_id", "appt_id", "quantity"),
+        [(62, 2, 3), (63, 70, None), (64, 3, None), (65, 8, None), (66, 3, None), (67, 9, 1)],
+    ),
+    "csv_table_exchange": (
+        (),
+        [
+            (*PATIENTS[0], at("15:00", 18), 300),
+            (*PATIENTS[1], NOW, money("300.01")),
+            (*PATIENTS[2], at("12:00", 23), 300),
+            (*PATIENTS[3], None, 0),
+        ],
+    ),
 }
 
 
-@pytest.mark.parametrize("job", ANSWERS)
-def test_report(spark, practice, job):
-    columns, expected = ANSWERS[job]
-    assert sorted(tuples(JOBS[job](spark, practice), *columns)) == expected
+@pytest.mark.parametrize("job", ORDERED_ANSWERS)
+def test_ordered_report(spark, practice, job):
+    columns, expected = ORDERED_ANSWERS[job]
+    assert tuples(JOBS[job](spark, practice), *columns) == expected
 
 
-def test_the_dashboard_at_noon_on_the_first_day(spark, practice):
-    def first_column(job):
-        return [row[0] for row in tuples(JOBS[job](spark, practice, NOON))]
+@pytest.mark.parametrize("job", UNORDERED_ANSWERS)
+def test_report(spark, practice, job):
+    columns, expected = UNORDERED_ANSWERS[job]
+    assert bag(JOBS[job](spark, practice), *columns) == Counter(expected)
+
 
-    assert tuples(JOBS["dashboard_kpis"](spark, practice, NOON)) == [(6, 10, 1, 6, 3, 2, 6, 5, 3, 1, 30)]
-    assert first_column("upcoming_appointments") == list(range(102, 108))
-    assert first_column("upcoming_calendar") == list(range(101, 109))
-    assert sorted(first_column("available_rooms")) == [2, 3]
+def test_a_tie_at_the_limit_goes_to_the_lower_id(spark, practice):
+    assert tuples(JOBS["top_patients"](spark, practice, limit=2), "patient_id") == [(12,), (11,)]
+    assert tuples(JOBS["appointments_with_rooms"](spark, practice, limit=2), "appt_id", "room_id") == [(1, 32), (2, 31)]
 
 
 def test_reports_see_a_deletion_and_the_audit_log_lists_it_children_first(spark, practice, output):
     outcomes = JOBS["delete_appointments"](spark, practice, output)
 
-    assert sorted(tuples(outcomes)) == [(1, 101, False, 1, 2, 1, 1), (2, 103, True, 0, 0, 0, 0)]
-    assert tuples(JOBS["billing_summary"](spark, output)) == [(750, 600, 150)]
+    assert sorted(tuples(outcomes)) == [(1, 1, False, 2, 2, 1, 1), (2, 3, True, 0, 0, 0, 0)]
+    assert tuples(JOBS["billing_summary"](spark, output)) == [(money("690.01"), -100, money("590.02"))]
     assert sorted(tuples(open_snapshot(spark, output)["audit_log"], "log_id", "entity_id", "details")) == [
-        (1, 2001, "deleted billing for appt=101"),
-        (2, 1011, "deleted prescription for appt=101"),
-        (3, 1012, "deleted prescription for appt=101"),
-        (4, 101, "deleted appointment for patient=1"),
+        (1, 81, "deleted billing for appt=1"),
+        (2, 82, "deleted billing for appt=1"),
+        (3, 61, "deleted prescription for appt=1"),
+        (4, 62, "deleted prescription for appt=1"),
+        (5, 1, "deleted appointment for patient=11"),
     ]

@@ -9,6 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -55,6 +56,7 @@ def _add_job(commands, name: str) -> None:
     if "pace" in parameters:
         parser.add_argument("--interval", help='keep running and look for new files this often, such as "1 minute"')
         parser.add_argument("--max-bytes", type=int, help="about how much input one micro-batch may take")
+        parser.add_argument("--max-requests", type=int, help="how many requests one commit may decide")
     if name == "extract_database":
         parser.add_argument("--properties", type=Path, help="a file of name=value JDBC options, such as the login")
         parser.add_argument("--server-names", nargs="+", metavar="TABLE=NAME", help="tables named otherwise there")
@@ -81,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "as_of" in parameters:
         options.setdefault("as_of", datetime.now())
     if "pace" in parameters:
-        options["pace"] = Pace(options.pop("interval", None), options.pop("max_bytes", None))
+        options["pace"] = Pace(**{limit.name: options.pop(limit.name) for limit in fields(Pace) if limit.name in options})
     if name == "extract_database":
         properties = options.pop("properties").read_text().splitlines() if "properties" in options else ()
         source = Database(source, _pairs(properties), _pairs(options.pop("server_names", ())))

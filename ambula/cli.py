@@ -32,6 +32,7 @@ _OPTIONS = {
     "query": {"help": "a Spark SQL query"},
     "database": {"help": "the catalog database to create"},
     "model": {"help": "where the trained model was saved"},
+    "history": {"help": "Parquet files of an existing audit log"},
     "names": {"nargs": "+", "metavar": "TABLE"},
     "bill_ids": {"nargs": "+", "type": int, "metavar": "ID"},
     "room_ids": {"nargs": "+", "type": int, "metavar": "ID"},
@@ -83,7 +84,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "as_of" in parameters:
         options.setdefault("as_of", datetime.now())
     if "pace" in parameters:
-        options["pace"] = Pace(**{limit.name: options.pop(limit.name) for limit in fields(Pace) if limit.name in options})
+        limits = [limit.name for limit in fields(Pace) if limit.name in options]
+        options["pace"] = Pace(**{limit: options.pop(limit) for limit in limits})
     if name == "extract_database":
         properties = options.pop("properties").read_text().splitlines() if "properties" in options else ()
         source = Database(source, _pairs(properties), _pairs(options.pop("server_names", ())))

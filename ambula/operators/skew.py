@@ -49,17 +49,17 @@ class Keys:
 ALL_ROWS = Keys(columns=(), crowded=True)
 
 
-def measure_keys(rows: DataFrame, *columns: str) -> Keys:
+def measure_keys(rows: DataFrame, *columns: str, never_calm: int = _NEVER_CALM) -> Keys:
     """Find the crowded keys with one scan of the key columns.
 
     Rows are counted by a hash of their key in a fixed number of buckets, so neither the shuffle nor the counts that
-    are collected grow with the data. A bucket is crowded when it holds over four times its fair share, or over five
-    million rows. No crowded key escapes that; a calm one that shares its bucket merely takes the longer way.
+    are collected grow with the data. A bucket is crowded when it holds over four times its fair share, or over
+    ``never_calm`` rows. No crowded key escapes that; a calm one that shares its bucket merely takes the longer way.
     """
     always_calm = int(rows.sparkSession.conf.get(CALM_ROWS_SETTING, str(_ALWAYS_CALM)))
     bucket = f"pmod(xxhash64({', '.join(columns)}), {_BUCKETS})"
     numbers, sizes = (column.to_numpy() for column in rows.groupBy(F.expr(bucket)).count().toArrow().columns)
-    limit = max(min(4 * sizes.sum() / _BUCKETS, _NEVER_CALM), always_calm)
+    limit = max(min(4 * sizes.sum() / _BUCKETS, never_calm), always_calm)
     crowded = ", ".join(map(str, sorted(numbers[sizes > limit])))
     return Keys(columns, f"{bucket} IN ({crowded})" if crowded else False)
 

@@ -17,7 +17,7 @@ from ambula.functions.text import has_status
 from ambula.functions.times import visit_minutes, wall_clock
 from ambula.plans.models.factors import FactorModel
 from ambula.scratch import workspace
-from ambula.sources.snapshot import Source, Tables, open_tables
+from ambula.sources.snapshot import Source, Tables, dated_rows, open_tables
 
 CANCELLATION_MODEL = "cancellation_model"
 DURATION_MODEL = "duration_model"
@@ -42,13 +42,19 @@ def _with_booking_facts(appointments: DataFrame) -> DataFrame:
     )
 
 
-def _with_cover(tables: Tables) -> DataFrame:
+def _with_cover(appointments: DataFrame, tables: Tables) -> DataFrame:
     cover = tables["patient"].selectExpr("patient_id", "plan_id IS NOT NULL AS insured")
-    return _with_booking_facts(tables["appointment"]).join(cover, "patient_id", "left")
+    return appointments.join(cover, "patient_id", "left")
 
 
-def _is_before(cutoff: datetime) -> Column:
-    return F.col("starts_at") < wall_clock(cutoff)
+def _earlier(tables: Tables, cutoff: datetime) -> DataFrame:
+    appointments = dated_rows(tables, "appointment", last=cutoff.date())
+    return _with_booking_facts(appointments).where(F.col("starts_at") < wall_clock(cutoff))
+
+
+def _later(tables: Tables, cutoff: datetime) -> DataFrame:
+    appointments = dated_rows(tables, "appointment", first=cutoff.date())
+    return _with_booking_facts(appointments).where(F.col("starts_at") >= wall_clock(cutoff))
 
 
 def score_cancellations(
@@ -56,7 +62,8 @@ def score_cancellations(
 ) -> DataFrame:
     """The probability that each appointment from ``cutoff`` on is cancelled, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), CANCELLATION_MODEL)
-    later = _with_cover(open_tables(spark, source)).where(~_is_before(cutoff))
+    tables = open_tables(spark, source)
+    later = _with_cover(_later(tables, cutoff), tables)
     return saved.predict(later).selectExpr("appt_id", "round(least(prediction, 1), 6) AS risk")
 
 
@@ -67,8 +74,8 @@ def cancellation_risk(
     tables = open_tables(spark, source)
     is_cancelled = has_status("status", "cancelled")
     examples = (
-        _with_cover(tables)
-        .where(_is_before(cutoff) & (is_cancelled | has_status("status", "completed")))
+        _with_cover(_earlier(tables, cutoff), tables)
+        .where(is_cancelled | has_status("status", "completed"))
         .withColumn("label", is_cancelled.cast("double"))
     )
     with workspace(spark):
@@ -81,7 +88,7 @@ def score_durations(
 ) -> DataFrame:
     """The expected minutes of each appointment from ``cutoff`` on, by the model saved at ``model``."""
     saved = FactorModel.load(open_tables(spark, model), DURATION_MODEL)
-    later = _with_booking_facts(open_tables(spark, source)["appointment"]).where(~_is_before(cutoff))
+    later = _later(open_tables(spark, source), cutoff)
     minutes = f"greatest({SHORTEST_VISIT}, least(round(prediction, 3), {LONGEST_VISIT})) AS predicted_minutes"
     return saved.predict(later).selectExpr("appt_id", minutes)
 
@@ -92,9 +99,9 @@ def visit_duration_estimate(
     """Learn how long appointments take by reason and doctor, and estimate the length of all later ones."""
     tables = open_tables(spark, source)
     examples = (
-        _with_booking_facts(tables["appointment"])
+        _earlier(tables, cutoff)
         .withColumn("label", visit_minutes().cast("double"))
-        .where(_is_before(cutoff) & F.col("label").between(SHORTEST_VISIT, LONGEST_VISIT))
+        .where(F.col("label").between(SHORTEST_VISIT, LONGEST_VISIT))
     )
     with workspace(spark):
         model = FactorModel.fit(examples, _DURATION_FACTORS, fallback=_USUAL_VISIT)

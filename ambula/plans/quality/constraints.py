@@ -92,7 +92,8 @@ def key_violations(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(key_value(fields).alias("key"))
         .agg(*(F.min(name).alias(name) for name in table.key), F.count("*").alias("rows_count"))
         .where("rows_count > 1")
-        .select(*row_identity(table), F.lit(rule).alias("rule"), F.concat_ws(",", "key.*").alias("key_value"), "rows_count")
+        .withColumns({"rule": F.lit(rule), "key_value": F.concat_ws(",", "key.*")})
+        .select(*row_identity(table), "rule", "key_value", "rows_count")
         for table in _present(tables)
         for rule, fields in table_keys(table).items()
     )

@@ -22,6 +22,9 @@ from ambula.sources.store import Edit, Store, Writes
 
 MERGED_PATIENTS = "merged_patients"
 
+# The most records of one name that a task links in memory, which takes about 100 MB.
+_RECORDS_IN_MEMORY = 500_000
+
 
 def _same_people(records: DataFrame, names: Keys) -> DataFrame:
     """Each record is tied only to the first one with its name and contact.
@@ -43,7 +46,7 @@ def patient_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     patients = open_tables(spark, source)["patient"]
     records = patients.select("patient_id", F.trim(fold("full_name")).alias("name"), "email", "phone")
-    people = measure_keys(records, "name").apart(records, _same_people)
+    people = measure_keys(records, "name", never_calm=_RECORDS_IN_MEMORY).apart(records, _same_people)
     return people.selectExpr("node AS patient_id", "component AS group_id", "size AS group_size")
 
 

@@ -29,7 +29,8 @@ def _judged(table: Table, rows: DataFrame, kept: Tables) -> DataFrame:
         if key.parent in kept:
             rows = flagged(rows, f"has_{key.parent}", kept[key.parent].select(key.name))
             is_orphan |= F.col(key.name).isNotNull() & ~F.col(f"has_{key.parent}")
-    rows = rows.withColumns({"fault": F.coalesce(column_error(table.fields), check_error(table)), "is_orphan": is_orphan})
+    fault = F.coalesce(column_error(table.fields), check_error(table))
+    rows = rows.withColumns({"fault": fault, "is_orphan": is_orphan})
 
     is_duplicate = F.lit(False)
     if table.key_width > 1:
@@ -37,7 +38,8 @@ def _judged(table: Table, rows: DataFrame, kept: Tables) -> DataFrame:
         is_duplicate = F.expr("copy > 1 AND NOT is_orphan")
     elif table.unique:
         rows = rows.withColumn("key", key_value(table_keys(table)["unique"]))
-        holders = rows.where("fault IS NULL AND NOT is_orphan").groupBy("key").agg(F.min(table.id_column).alias("holder"))
+        sound = rows.where("fault IS NULL AND NOT is_orphan")
+        holders = sound.groupBy("key").agg(F.min(table.id_column).alias("holder"))
         rows, is_duplicate = lookup(rows, holders, "key"), F.col("holder") < F.col(table.id_column)
     error = F.coalesce("fault", F.when(is_duplicate, DUPLICATE), F.when(F.col("is_orphan"), FOREIGN_KEY))
     return rows.select(*columns, error.alias("error"))
@@ -62,7 +64,8 @@ def repair_snapshot(spark: SparkSession, source: Source, output: str | None = No
         return materialize(_judged(STORED_TABLES[name], tables[name], kept))
 
     with workspace(spark):
-        while ready := [name for name, table in STORED_TABLES.items() if name not in kept and _parents(table) <= {*kept}]:
+        while waiting := [table for name, table in STORED_TABLES.items() if name not in kept]:
+            ready = [table.name for table in waiting if _parents(table) <= kept.keys()]
             judged |= in_parallel(spark, judge, ready)
             kept |= {name: judged[name].where("error IS NULL").drop("error") for name in ready}
         _check_complete(spark, tables, judged)

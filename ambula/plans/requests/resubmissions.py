@@ -15,7 +15,7 @@ from ambula.sources.snapshot import Source, open_tables
 
 
 def double_submissions(spark: SparkSession, source: Source, policy: str = DEFAULT_POLICY) -> DataFrame:
-    """Each request that would take effect more than once, because it was sent with the same values under several ``seq``.
+    """Each request that would take effect more than once, having been sent with the same values under several ``seq``.
 
     The inbox is decided without committing anything, so this finds the second bill or registration before it is made.
     Submissions that would be refused or change nothing are not counted. ``request`` holds the values as JSON.

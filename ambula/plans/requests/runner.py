@@ -101,7 +101,8 @@ def in_batches(messages: DataFrame, size: int) -> list[DataFrame]:
     if count <= size:
         return [messages]
     numbered = number_rows(messages, ["seq"], "turn", first=0)
-    return [numbered.where(F.col("turn").between(first, first + size - 1)).drop("turn") for first in range(0, count, size)]
+    turns = (F.col("turn").between(first, first + size - 1) for first in range(0, count, size))
+    return [numbered.where(own).drop("turn") for own in turns]
 
 
 def _refusals(pending: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -17,13 +18,18 @@ _workspace: ContextVar[Folder | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
+    """The folder that every executor can reach: ``spark.checkpoint.dir``.
+
+    In local mode without that setting, it is a temporary folder that goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ambula-"))
+        own = tempfile.TemporaryDirectory(prefix="ambula-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -55,7 +55,8 @@ class TableFiles:
         if not self.split_by:
             return [spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*self.paths)]
         roots = groupby(self.paths, lambda path: path.rpartition(f"/{COMMIT_COLUMN}=")[0])
-        return [spark.read.schema(self.schema + partitions).option("basePath", root).parquet(*own) for root, own in roots]
+        reader = spark.read.schema(self.schema + partitions)
+        return [reader.option("basePath", root).parquet(*own) for root, own in roots]
 
     def latest_upserts(self, spark: SparkSession) -> DataFrame:
         """Each id that has upserts, with the ``new`` row of the highest ``seq``."""

@@ -50,7 +50,8 @@ def test_the_change_is_measured_from_the_source_whatever_came_before_or_between(
     first = bag(refresh_doctor_billing(spark, cramped, output))
     compact_tables(spark, output, ["billing"])
 
-    assert first == bag(refresh_doctor_billing(spark, cramped, output)) == stated_result(cramped, "refresh_doctor_billing")
+    second = bag(refresh_doctor_billing(spark, cramped, output))
+    assert first == second == stated_result(cramped, "refresh_doctor_billing")
 
 
 def test_the_audit_log_continues_after_its_highest_id(spark, folder, output):

@@ -125,7 +125,7 @@ def test_cutting_the_inbox_into_batches_changes_nothing(spark, tmp_path, output)
 
 
 def undone_and_redone(rounds: int) -> list[dict]:
-    """Requests that fill an empty practice and take it all back, again and again, so that every id is given out anew."""
+    """Requests that fill an empty practice and empty it again, over and over, so that every id is given out anew."""
     booking = {name: value for name, value in VISIT.items() if name != "appt_id"}
     steps = [
         ("add_patient", {"full_name": "Ana"}),
@@ -166,7 +166,8 @@ def test_an_existing_audit_log_is_continued_once(spark, folder, output):
 
     first, second = (sorted(tuples(continue_audit_log(spark, source, output))) for _ in range(2))
 
-    payments = [(key, "billing", 7, "UPDATE", NOW, f"status:{old}->paid") for key, old in ((41, "unpaid"), (42, "paid"))]
+    statuses = enumerate(["unpaid", "paid"], start=41)
+    payments = [(log_id, "billing", 7, "UPDATE", NOW, f"status:{old}->paid") for log_id, old in statuses]
     assert first == second == [history, *payments]
 
 

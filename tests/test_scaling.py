@@ -124,7 +124,8 @@ def test_an_old_message_does_not_shuffle_the_log(spark, plan):
 
 def test_prescriptions_are_counted_before_they_meet_their_appointments(spark, sample, plan):
     steps = plan(JOBS["approx_distinct_patients"](session_with(spark, NO_BROADCAST), sample))
-    assert re.search(r"Join \[appt_id.*HashAggregate\(keys=\[appt_id#\w+, med_id#\w+\], functions=\[partial", steps, re.S)
+    counting = r"HashAggregate\(keys=\[appt_id#\w+, med_id#\w+\], functions=\[partial"
+    assert re.search(rf"Join \[appt_id.*{counting}", steps, re.DOTALL)
 
 
 def test_a_small_batch_meets_a_large_table_without_shuffling_it(spark, sample, plan):

@@ -65,7 +65,7 @@ def rows_of(table, rows):
 
 @pytest.fixture(scope="module")
 def practice(tmp_path_factory):
-    visits = [(*ids, start, minutes and start + timedelta(minutes=minutes), end) for *ids, start, minutes, end in VISITS]
+    visits = [(*ids, start, span and start + timedelta(minutes=span), status) for *ids, start, span, status in VISITS]
     bills = [(*ids, money(amount), status, None, TODAY - timedelta(age)) for *ids, amount, status, age in BILLS]
     tables = {
         "insurance_plan": PLANS,
@@ -147,10 +147,18 @@ UNORDERED_ANSWERS = {
     "idle_doctors": ((), [(23, "Dr Elm")]),
     "completion_rate": ((), [(Decimal("33.3"),)]),
     "dashboard_kpis": ((), [(4, 9, 2, 3, 3, 2, 3, 4, 3, 6, Decimal("33.3"))]),
-    "table_row_counts": ((), [("insurance_plan", 2), ("patient", 4), ("doctor", 4), ("appointment", 9), ("billing", 10)]),
+    "table_row_counts": (
+        (),
+        [("insurance_plan", 2), ("patient", 4), ("doctor", 4), ("appointment", 9), ("billing", 10)],
+    ),
     "patient_directory": (
         (),
-        [(11, "Ida", "ida@home.example", "1"), (12, "Omar", None, ""), (13, "Pia", "none", None), (14, "Ida", None, None)],
+        [
+            (11, "Ida", "ida@home.example", "1"),
+            (12, "Omar", None, ""),
+            (13, "Pia", "none", None),
+            (14, "Ida", None, None),
+        ],
     ),
     "people_directory": (
         ("entity", "person_id", "phone"),
@@ -171,7 +179,10 @@ UNORDERED_ANSWERS = {
     ),
     "room_utilization": (("room_id", "avg_duration_min"), [(31, 25), (32, 20), (33, None)]),
     "available_rooms": (("room_id",), [(32,), (33,)]),
-    "default_variants": ((), [(41, "Sorbex", 51, "10 mg", 1), (42, "SORBEX", 53, "5 ml", 2), (43, "Tarnil", None, None, 0)]),
+    "default_variants": (
+        (),
+        [(41, "Sorbex", 51, "10 mg", 1), (42, "SORBEX", 53, "5 ml", 2), (43, "Tarnil", None, None, 0)],
+    ),
     "top_medications": (("times_prescribed",), [(5,)]),
     "lab_tests_by_status": ((), [("completed", 1, date(2025, 6, 9), date(2025, 6, 9)), ("pending", 1, None, None)]),
     "orphan_appointments": ((), [(7, "patient", 19, at("09:00", 20)), (8, "doctor", 29, at("09:00", 21))]),

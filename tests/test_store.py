@@ -135,7 +135,8 @@ def test_streamed_changes_rewrite_no_file_until_they_are_folded_in(spark, crampe
 
     assert open_snapshot(spark, output).files["billing"].paths == stored.paths
     gone = spark.range(0, 100, 2).toDF("bill_id")
-    edited = Store(spark, str(tmp_path / "edited"), open_snapshot(spark, output)).commit({"billing": Edit(remove=[gone])})
+    store = Store(spark, str(tmp_path / "edited"), seed=open_snapshot(spark, output))
+    edited = store.commit({"billing": Edit(remove=[gone])})
     assert set(bag(edited["billing"])) == {bill for bill in expected if bill[0] % 2}
     compact_tables(spark, output, ["billing"])
     compacted = open_snapshot(spark, output)

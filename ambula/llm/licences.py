@@ -121,7 +121,8 @@ class _Index:
                 templates, files, starts = own[part].T
                 places = starts[:, None] + steps
                 in_file = (places >= bounds[files, None]) & (places < bounds[files + 1, None])
-                good, coverage, key = pattern.verify(np.where(in_file, numbers.take(places, mode="clip"), -1), self.drift)
+                nearby = np.where(in_file, numbers.take(places, mode="clip"), -1)
+                good, coverage, key = pattern.verify(nearby, self.drift)
                 found.append((files[good], (starts + key - bounds[files])[good], templates[good], coverage[good]))
         files, words, templates, coverage = map(np.concatenate, zip(*found))
         order = np.lexsort((-coverage, templates, words, files))

@@ -109,7 +109,8 @@ def encode(
         texts = Texts.of(chunk["text"])
         if model.adds_space:
             filled = texts.lengths > 0
-            texts = Texts(np.insert(texts.data, texts.offsets[:-1][filled], ord(" ")), texts.offsets + offsets_of(filled))
+            spaced = np.insert(texts.data, texts.offsets[:-1][filled], ord(" "))
+            texts = Texts(spaced, texts.offsets + offsets_of(filled))
         ids, bounds = _sample(texts, mix(chunk["_seed"].to_numpy().view(np.uint64)), model, alpha)
         sampled = pa.ListArray.from_arrays(bounds.astype(np.int32), ids, mask=chunk["text"].is_null())
         return [sampled, pc.equal(_decoded(sampled, model), chunk["text"]).fill_null(True)]

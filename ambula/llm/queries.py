@@ -41,6 +41,24 @@ URL_LIST = """
 """
 
 
+# What :func:`nearest_vectors` returns by default, for DuckDB, which multiplies every query with every vector.
+NEAREST_VECTORS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+        FROM embeddings
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ),
+    products AS (
+        SELECT query.vec_id AS query_id, item.vec_id, list_inner_product(query.vector, item.vector)::BIGINT AS score
+        FROM vectors AS query JOIN vectors AS item ON query.vec_id <> item.vec_id
+        WHERE query.vec_id % 50 = 0
+    )
+    SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+    FROM products
+    QUALIFY rank <= 5
+"""
+
+
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{source}/{name}.parquet")
@@ -57,7 +75,7 @@ def held_out(folds: int) -> Column:
 
 
 def document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataFrame:
-    """Every document's shard and slot. Shards differ by at most one document, and equal texts stay together if they fit.
+    """Every document's shard and slot. Shards differ by one document at most, and keep equal texts together.
 
     ``law`` says that it is the rows that are even. ``grown_shard`` is null: another number of shards needs a new run.
     """

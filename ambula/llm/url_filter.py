@@ -59,7 +59,8 @@ def apply_list(pages: DataFrame, entries: DataFrame) -> DataFrame:
     domains = f"transform(sequence(1, least(size(labels), {depth})), n -> array_join(slice(labels, -n, n), '.'))"
     met = lookup(labelled.selectExpr("url", "own_path", f"explode({domains}) AS host"), entries, "host", how="inner")
     best = F.expr("max(struct(length(host || path), length(host), verdict, host || path AS rule)) AS best")
-    decided = met.where("startswith(own_path, path)").groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
+    fitting = met.where("startswith(own_path, path)")
+    decided = fitting.groupBy("url").agg(best).select("url", "best.rule", "best.verdict")
     return _attach(pages, decided)
 
 

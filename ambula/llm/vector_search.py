@@ -34,7 +34,8 @@ def quantize(embeddings: DataFrame, column: str = "embedding", scale: int = 256)
     """``vec_id`` and the ``vector`` of ``floor(scale * x)``. It is null if a component is null or not finite."""
     values = F.col(column).cast("array<double>")
     finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
-    return embeddings.select("vec_id", F.when(finite, F.transform(values, lambda x: F.floor(x * scale))).alias("vector"))
+    vector = F.when(finite, F.transform(values, lambda x: F.floor(x * scale)))
+    return embeddings.select("vec_id", vector.alias("vector"))
 
 
 def top_inner_products(

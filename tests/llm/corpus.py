@@ -37,7 +37,7 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 
 def odd_rows(chance: random.Random, first_id: int = 9_000) -> list[tuple]:
-    """Null, empty, blank, unusual and very long texts, a repeated row, an id with two texts, and a row without an id."""
+    """Null, empty, blank, unusual and very long texts, a repeated row, an id with two texts, and a row without id."""
     texts = [None, "", " \t\n ", "x", "\x00  İß \U0001f642", "y" * 30_000, prose(chance, 25_000)]
     repeated, shared_id = (first_id + 50, prose(chance, 40)), first_id + 51
     others = [(shared_id, prose(chance, 40)), (shared_id, prose(chance, 40)), (None, prose(chance, 40))]

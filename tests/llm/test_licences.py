@@ -36,9 +36,10 @@ def test_phrases_are_found_wherever_a_plain_search_finds_them(spark):
 
     def places(words):
         starts = range(len(words))
-        return tuple((at, own) for at in starts for own in phrases if words[at : at + len(own.split())] == words_of(own))
+        sought = [(phrase, words_of(phrase)) for phrase in phrases]
+        return tuple((at, phrase) for at in starts for phrase, own in sought if words[at : at + len(own)] == own)
 
-    found = Counter((row.doc_id, row.n_words, tuple((each.word, each.label) for each in row.notices)) for row in scanned)
+    found = Counter((*row[:2], tuple((each.word, each.label) for each in row.notices)) for row in scanned)
     assert found == Counter((number, len(words_of(text)), places(words_of(text))) for number, text in rows)
 
 

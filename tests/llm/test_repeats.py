@@ -44,7 +44,9 @@ def test_longest_previous_factors_equal_comparing_all_suffixes(letters, size):
 
 
 @pytest.mark.background
-@pytest.mark.parametrize("width, bucket_bytes, crowded_runs", [(100, 4 << 20, 50_000), (100, 9_000, 5), (31, 20_000, 40)])
+@pytest.mark.parametrize(
+    "width, bucket_bytes, crowded_runs", [(100, 4 << 20, 50_000), (100, 9_000, 5), (31, 20_000, 40)]
+)
 def test_removed_bytes_equal_brute_force(spark, width, bucket_bytes, crowded_runs):
     chance = random.Random(bucket_bytes)
     passages = [prose(chance, n_words) for n_words in (4, 8, 13, 14, 15, 40, 90)]

@@ -50,11 +50,13 @@ def test_rules_and_verdicts_equal_counting_every_combination(spark):
     chance = random.Random(1)
 
     def address():
-        name, topic, zone = map(chance.choice, (["free", "daily", "best"], ["bets", "news", "maps"], ["test", "invalid"]))
+        name, topic = chance.choice(["free", "daily", "best"]), chance.choice(["bets", "news", "maps"])
+        zone = chance.choice(["test", "invalid"])
         return f"https://{name}.{zone}/{topic}", tuple(sorted([f"host:{name}", f"host:{zone}", f"path:{topic}"]))
 
     seen = [address() for _ in range(600)]
-    verdicts = ["block" if ("free" in url and "bets" in url) != (chance.random() < 0.03) else "allow" for url, _ in seen]
+    is_bad = [("free" in url and "bets" in url) != (chance.random() < 0.03) for url, _ in seen]
+    verdicts = ["block" if bad else "allow" for bad in is_bad]
     counts = Counter(
         (subset, label)
         for (_, tokens), verdict in zip(seen, verdicts)
@@ -77,7 +79,8 @@ def test_rules_and_verdicts_equal_counting_every_combination(spark):
     assert {(row.confidence, row.support, row.verdict, tuple(row.tokens)) for row in rules.collect()} == expected
     by_url = {row.url: (row.mined_verdict, tuple(row.mined_tokens or ())) for row in judged}
     for url, tokens in seen:
-        assert by_url[url] == max((rule for rule in expected if set(rule[3]) <= set(tokens)), default=(0, 0, None, ()))[2:]
+        satisfied = [rule for rule in expected if set(rule[3]) <= set(tokens)]
+        assert by_url[url] == (max(satisfied)[2:] if satisfied else (None, ()))
     assert by_url["http://www.free.example/7/bets.html"] == ("block", ("host:free", "path:bets"))
     assert by_url[None] == (None, ())
 

@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of fingerprints, over three-word shingles and within three bits."""
+    """The first document of each group of fingerprints, taken over three-word shingles and linked within three bits."""
     return first_of_each_group(docs, group_near_duplicates(docs, shingle_words=3, max_distance=3))
 
 

@@ -15,7 +15,7 @@ Hashes only route the work; bytes decide. The runs of a very frequent anchor are
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,9 +35,8 @@ _POOL_BYTES = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 15
 _MOST_CROWDED_ANCHORS = 1 << 22
 
-# The columns of a run: its text, the byte at which its first window starts, and how many windows it has.
+# Where a run lies: its text, and the byte at which its first window starts.
 _PLACE = "_doc bigint, _variant int, start int"
-_RUN_LISTS = "_doc bigint, _variant int, runs array<bigint>"
 
 
 def remove_repeats(
@@ -65,28 +64,39 @@ def remove_repeats(
     docs = identified(docs, keep)
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = n_bytes // bucket_bytes + 1
+    n_text_buckets = n_buckets // 4 + 1
     # No corpus has more runs than bytes, which bounds the number of crowded anchors.
-    census = _Census(min_bytes, n_buckets // 4 + 1, max(crowded_runs, n_bytes // _MOST_CROWDED_ANCHORS))
+    census = _Census(min_bytes, n_text_buckets, max(crowded_runs, n_bytes // _MOST_CROWDED_ANCHORS))
 
     runs = docs.select(*IDENTITY, "text").mapInArrow(census.deal, _dealt("windows smallint, anchor bigint, uses int"))
-    counted = runs.groupBy("bucket").applyInArrow(lambda bucket: census.judge(bucket), f"{_RUN_LISTS}, crowded bigint")
-    counted = materialize(counted)
+    counted = materialize(_in_buckets(runs, census.judge, f"{_dealt('windows smallint')}, crowded bigint"))
     crowded = counted.select("crowded").dropna().toArrow()["crowded"].to_numpy()
 
     # Both uses of this join read the same columns, so they share one shuffle of the texts.
-    marked = docs.join(_by_text(counted.where("crowded IS NULL"), "_suspects"), list(IDENTITY), "left")
-    search = _Search(min_bytes, n_buckets, np.sort(crowded))
+    marked = docs.join(_by_text(counted.where("crowded IS NULL").drop("crowded"), "_suspects"), list(IDENTITY), "left")
+    search = _Search(min_bytes, n_buckets, n_text_buckets, np.sort(crowded))
     suspects = marked.mapInArrow(search.deal, _dealt("bytes binary, anchor bigint"))
-    firsts = suspects.groupBy("bucket").applyInArrow(lambda bucket: search.first_copies(bucket), _RUN_LISTS)
+    firsts = _in_buckets(suspects, search.first_copies, _dealt("windows smallint"))
 
     judged = marked.join(_by_text(firsts, "_firsts"), list(IDENTITY), "left")
     schema = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, text string"
     return annotate(judged, lambda chunk: _cut(chunk, min_bytes), schema, keep, ("text", "_suspects", "_firsts"))
 
 
-def _by_text(runs: DataFrame, name: str) -> DataFrame:
-    """One list of runs for each text, which is never longer than the text."""
-    return runs.repartition(*IDENTITY).groupBy(*IDENTITY).agg(F.flatten(F.collect_list("runs")).alias(name))
+def _in_buckets(dealt: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
+    """Do ``work`` on all the runs that :func:`_deal` sent to each bucket."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        names = [name for name in bucket.schema.names if name != "bucket"]
+        return work(pa.record_batch({name: pc.list_flatten(bucket[name]).combine_chunks() for name in names}))
+
+    return dealt.groupBy("bucket").applyInArrow(run, schema)
+
+
+def _by_text(dealt: DataFrame, name: str) -> DataFrame:
+    """One list for each text, from runs that were dealt by text. It is never longer than the text."""
+    listed = _in_buckets(dealt, _run_lists, "_doc bigint, _variant int, runs array<bigint>")
+    return listed.withColumnRenamed("runs", name)
 
 
 def _dealt(columns: str) -> str:
@@ -105,12 +115,6 @@ def _deal(runs: pa.RecordBatch, keys: np.ndarray, n_buckets: int) -> pa.RecordBa
     return pa.record_batch([buckets[order[firsts]].astype(np.int64), *columns], ["bucket", *runs.schema.names])
 
 
-def _gather(bucket: pa.Table) -> pa.RecordBatch:
-    """The runs that :func:`_deal` sent to one bucket."""
-    names = [name for name in bucket.schema.names if name != "bucket"]
-    return pa.record_batch({name: pc.list_flatten(bucket[name]).combine_chunks() for name in names})
-
-
 def _located(source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, **more) -> pa.RecordBatch:
     """Runs in the texts of these rows of ``source``."""
     return pa.record_batch({name: source[name].take(rows) for name in IDENTITY} | {"start": starts.astype("i4")} | more)
@@ -120,14 +124,27 @@ def _in_corpus_order(runs: pa.RecordBatch) -> np.ndarray:
     return np.lexsort([runs[name].to_numpy() for name in ("start", *reversed(IDENTITY))])
 
 
-def _run_lists(runs: pa.RecordBatch) -> pa.Table:
-    """A row for each text that lists its distinct runs, each as one number made of its start and its windows."""
+def _packed(runs: pa.RecordBatch) -> np.ndarray:
+    """Each run's start and its number of windows as one number."""
+    return runs["start"].to_numpy().astype(np.int64) << 16 | runs["windows"].to_numpy()
+
+
+def _distinct(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs in corpus order, without the copies that repeated rows make."""
     runs = runs.take(_in_corpus_order(runs))
-    identity = [runs[name].to_numpy() for name in IDENTITY]
-    packed = runs["start"].to_numpy().astype(np.int64) << 16 | runs["windows"].to_numpy()
-    opens, distinct = changes(*identity), changes(*identity, packed)
-    listed = lists(np.cumsum(opens)[distinct] - 1, packed[distinct], opens.sum())
-    return pa.table([*(column[opens] for column in identity), listed], [*IDENTITY, "runs"])
+    return runs.filter(changes(*(runs[name].to_numpy() for name in IDENTITY), _packed(runs)))
+
+
+def _deal_by_text(runs: pa.RecordBatch, n_buckets: int) -> pa.Table:
+    runs = _distinct(runs)
+    return pa.table(_deal(runs, runs["_doc"].to_numpy() + runs["_variant"].to_numpy(), n_buckets))
+
+
+def _run_lists(runs: pa.RecordBatch) -> pa.Table:
+    runs = _distinct(runs)
+    opens = changes(*(runs[name].to_numpy() for name in IDENTITY))
+    listed = lists(np.cumsum(opens) - 1, _packed(runs), opens.sum())
+    return pa.table(runs.select(IDENTITY).filter(opens).append_column("runs", listed))
 
 
 def _listed_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,7 +170,8 @@ class _Anchors:
         for first in range(0, n_windows, _SEGMENT_BYTES):
             data = texts.data[first : first + _SEGMENT_BYTES + self.width - 1]
             hashes = self.hash.of(data, slice(-self.anchor_width), slice(self.anchor_width, None))
-            lowest = _sliding_minimum(hashes >> 20 << 20 | self.places[: len(hashes)], self.width - self.anchor_width + 1)
+            with_places = hashes >> 20 << 20 | self.places[: len(hashes)]
+            lowest = _sliding_minimum(with_places, self.width - self.anchor_width + 1)
             own = opens[first : first + len(lowest)]
             own |= changes(lowest)
             starts = np.flatnonzero(own)
@@ -196,14 +214,13 @@ class _Census:
             keys = np.where(uses > 0, anchors, runs["_doc"].to_numpy() ^ np.arange(len(runs)) >> 10)
             yield _deal(runs.append_column("uses", pa.array(uses)), keys, self.n_buckets)
 
-    def judge(self, bucket: pa.Table) -> pa.Table:
-        runs = _gather(bucket)
+    def judge(self, runs: pa.RecordBatch) -> pa.Table:
         anchors, numbers = np.unique(runs["anchor"].to_numpy(), return_inverse=True)
         uses = runs["uses"].to_numpy()
         totals = np.bincount(numbers, uses)
-        suspects = _run_lists(runs.filter((uses == 0) | (totals[numbers] > 1)))
+        suspects = _deal_by_text(runs.filter((uses == 0) | (totals[numbers] > 1)), self.n_buckets)
         crowded = pa.table({"crowded": anchors[totals > self.crowded_runs]})
-        return pa.concat_tables([suspects, crowded], promote_options="default")
+        return pa.concat_tables([suspects.drop_columns(["anchor", "uses"]), crowded], promote_options="default")
 
 
 def _folded(runs: pa.RecordBatch) -> pa.RecordBatch:
@@ -224,6 +241,7 @@ class _Search:
 
     width: int
     n_buckets: int
+    n_text_buckets: int
     crowded: np.ndarray
 
     def _suspects(self, batches: Batches) -> Batches:
@@ -274,12 +292,12 @@ class _Search:
         order = np.argsort(parts, kind="stable")
         return filter(len, np.split(order, np.flatnonzero(changes(parts[order]))))
 
-    def first_copies(self, bucket: pa.Table) -> pa.Table:
-        runs = _folded(_gather(bucket))
+    def first_copies(self, runs: pa.RecordBatch) -> pa.Table:
+        runs = _folded(runs)
         _, numbers, sizes = np.unique(runs["anchor"].to_numpy(), return_inverse=True, return_counts=True)
         # A run that has its anchor to itself by now has no suffix in common with another.
         alone, runs = runs.filter(sizes[numbers] == 1), runs.filter(sizes[numbers] > 1)
-        windows = pc.binary_length(alone["bytes"]).to_numpy().astype(np.int64) - self.width + 1
+        windows = (pc.binary_length(alone["bytes"]).to_numpy() - self.width + 1).astype(np.int16)
         whole = _located(alone, np.arange(len(alone)), alone["start"].to_numpy(), windows=windows)
 
         texts, starts = self._windows(runs)
@@ -288,8 +306,8 @@ class _Search:
             is_first[part] = longest_previous_factors(texts.data, starts[part], self.width) < self.width
         starts = starts[is_first]
         opens = np.flatnonzero(changes(starts - np.arange(len(starts)), texts.row_at(starts)))
-        partial = self._within(runs, texts, starts[opens], windows=np.diff(opens, append=len(starts)))
-        return _run_lists(pa.concat_batches([whole, partial]))
+        partial = self._within(runs, texts, starts[opens], windows=np.diff(opens, append=len(starts)).astype(np.int16))
+        return _deal_by_text(pa.concat_batches([whole, partial]), self.n_text_buckets)
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -302,7 +320,8 @@ def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _without(texts: Texts, removed: np.ndarray) -> Texts:
     starts, ends = texts.stretches(removed)
-    return Texts(texts.data[~removed], texts.offsets - offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)])
+    lost = offsets_of(ends - starts)[np.searchsorted(starts, texts.offsets)]
+    return Texts(texts.data[~removed], texts.offsets - lost)
 
 
 def _cut(chunk: pa.RecordBatch, width: int) -> list:

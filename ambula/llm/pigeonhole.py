@@ -52,7 +52,9 @@ def spanning_links(prints: DataFrame, distance: int, partitions: int = 3, share_
     own_share, every_share = f"int(pmod(xxhash64(node), {shares}))", f"explode(sequence(0, {shares} - 1))"
     dealt = lookup(entries, crowded, "key").selectExpr(*entries.columns, f"{own_share} AS share", "false AS is_probe")
     sent = lookup(probes, crowded, "key").selectExpr(*probes.columns, f"{every_share} AS share", "true AS is_probe")
-    met = dealt.unionByName(sent).repartition("key", "share").sortWithinPartitions("key", "share", "is_probe")
+    # The order is total, so a retried task grows the same forests as the attempt whose output was lost.
+    met = dealt.unionByName(sent).repartition("key", "share")
+    met = met.sortWithinPartitions("key", "share", "is_probe", "fingerprint")
 
     def link(batches: Batches) -> Batches:
         return map(_forest, pooled(_verified(batches, distance), 16 * _ROWS_AT_ONCE))

@@ -42,7 +42,7 @@ class Network:
     @classmethod
     def untrained(cls, n_inputs: int, prior: np.ndarray, context: int, dimensions: int, seed: int) -> Network:
         """A network that predicts the prior: its input vectors and biases are zero."""
-        outputs = np.random.default_rng(seed).normal(0, 0.1, (len(prior), dimensions))
+        outputs = np.random.default_rng(seed).normal(0, 0.3, (len(prior), dimensions))
         outputs[:, -1] = 0
         positions = np.tile(np.eye(dimensions), (context, 1)) / context**0.5
         table = np.vstack([np.zeros((n_inputs, dimensions)), outputs, positions]).astype(np.float32)

@@ -32,7 +32,7 @@ def in_order(rows):
 def test_the_network_gives_a_distribution_after_any_context():
     chance = np.random.default_rng(1)
     network = Network.untrained(7, np.arange(1, 8) / 28, context=2, dimensions=6, seed=0)
-    cycle = np.tile(np.arange(7), 5_000)
+    cycle = np.tile(np.arange(7), 30_000)
     network.train(cycle, cycle, chance)
 
     for context in ([0, 1], [4, 5], [6, 6]):
@@ -42,6 +42,30 @@ def test_the_network_gives_a_distribution_after_any_context():
         assert context[0] == context[1] or chances[context[1] + 1] > 0.8
 
 
+def test_a_training_step_follows_the_gradient_of_the_contrastive_objective():
+    chance = np.random.default_rng(4)
+    table, direction = chance.normal(0, 0.5, (2, 7 + 7 + 2 * 6, 6))
+    inputs, noise = chance.integers(0, 7, (3, 65)), chance.integers(0, 7, (3, 16))
+    targets, gradient = chance.integers(NO_TARGET, 7, (3, 64)), np.zeros(table.shape)
+
+    class Watched(Network):
+        def _ascend(self, rows, gradients):
+            np.add.at(gradient, rows, gradients.reshape(len(rows), -1))
+
+    def objective(values):
+        total = 0
+        for run, place in zip(*np.nonzero(targets != NO_TARGET)):
+            predicted = values[inputs[run, place : place + 2]].ravel() @ values[14:]
+            odds = values[7:14] @ np.append(predicted[:-1], 1) - np.log(16)
+            total -= np.logaddexp(0, -odds[targets[run, place]]) + np.logaddexp(0, odds[noise[run]]).sum()
+        return total
+
+    Watched(table, np.ones(len(table)), np.full(7, 1 / 7), n_inputs=7, context=2)._step(inputs, targets, noise)
+
+    slope = (objective(table + 1e-5 * direction) - objective(table - 1e-5 * direction)) / 2e-5
+    assert (gradient * direction).sum() == pytest.approx(slope, rel=1e-4)
+
+
 @pytest.mark.background
 def test_counts_match_plain_python_whichever_words_are_joined(spark):
     chance = random.Random(2)

@@ -9,6 +9,7 @@ and a batch that needs a longer one is to be cut in two.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,6 +22,9 @@ from ambula.scratch import materialize
 WALK_ROWS_SETTING = "spark.ambula.idWalkRows"
 _WALK_ROWS = 1_000_000
 
+# Aliases lie above all real ids.
+_FIRST_ALIAS = (1 << 63) - (1 << 40)
+
 
 class BatchTooLong(Exception):
     """The batch gives ids out again, and is too long to follow that in one walk."""
@@ -34,7 +38,7 @@ def frees_an_id(rows: DataFrame, next_id: int) -> bool:
 
 
 def reissue(stored: DataFrame, added: DataFrame, deletions: DataFrame, first_id: int) -> DataFrame:
-    """Each new row's ``added_at``, its true ``id``, and whether another row has had that id ``before``.
+    """Each new row's ``added_at``, its true ``id``, and a new ``alias`` if another row has had that id before.
 
     Args:
         stored: ``id`` and ``removed_at``, which is null for a row that stays.
@@ -42,16 +46,16 @@ def reissue(stored: DataFrame, added: DataFrame, deletions: DataFrame, first_id:
         deletions: ``seq`` and ``id`` of the requests that delete the row with that id, if there is one.
         first_id: the id of a row that is added to the empty table.
     """
-    floor = stored.where("removed_at IS NULL").agg(F.max("id")).first()[0]
-    is_above = F.lit(True) if floor is None else F.col("id") > floor
-    events = union_all([deletions.where(is_above), stored.where(is_above), added.withColumnRenamed("added_at", "seq")])
-    events = materialize(events.select("seq", "id", "removed_at"))
+    # Nothing below the highest row that stays can come to the top.
+    floor = stored.where("removed_at IS NULL").agg(F.max("id")).scalar()
+    events = union_all([deletions.dropna(), stored, added.withColumnRenamed("added_at", "seq")])
+    events = materialize(events.where(F.coalesce(F.col("id") >= floor, F.lit(True))).select("seq", "id", "removed_at"))
     if events.count() > int(events.sparkSession.conf.get(WALK_ROWS_SETTING, str(_WALK_ROWS))):
         raise BatchTooLong
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The ids in ascending order, of which removed ones are dropped only when they come to the top.
-        stack, removals = [] if floor is None else [floor], {floor: None}
+        stack, removals, aliases = [], {}, count(_FIRST_ALIAS)
         for batch in batches:
             issued = []
             for seq, named, removed_at in zip(*batch.to_pydict().values()):
@@ -62,12 +66,13 @@ def reissue(stored: DataFrame, added: DataFrame, deletions: DataFrame, first_id:
                     while stack and removals[stack[-1]] is not None and removals[stack[-1]] < seq:
                         stack.pop()
                     stack.append(stack[-1] + 1 if stack else first_id)
-                    issued.append({"added_at": seq, "id": stack[-1], "before": stack[-1] in removals})
+                    issued.append((seq, stack[-1], next(aliases) if stack[-1] in removals else None))
                     removals[stack[-1]] = removed_at
                 elif named in removals:
                     removals[named] = seq
             if issued:
-                yield pa.RecordBatch.from_pylist(issued)
+                columns = [pa.array(values, pa.int64()) for values in zip(*issued)]
+                yield pa.record_batch(columns, ["added_at", "id", "alias"])
 
     in_order = events.coalesce(1).sortWithinPartitions(F.asc_nulls_first("seq"), "id")
-    return materialize(in_order.mapInArrow(walk, "added_at bigint, id bigint, before boolean"))
+    return materialize(in_order.mapInArrow(walk, "added_at bigint, id bigint, alias bigint"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ambula.functions.audit import AUDITED_TABLES, DELETE, INSERT, UPDATE, audit_details
 from ambula.operators.joins import having, lookup, union_all
 from ambula.operators.lifetimes import LIFETIME, is_alive
-from ambula.operators.ordered import along_numbers, number_rows, running
+from ambula.operators.ordered import along_numbers, running
 from ambula.operators.skew import measure_keys
 from ambula.schema import TABLES
 from ambula.scratch import materialize
@@ -21,10 +21,6 @@ from ambula.sources.layout import forms_of
 from ambula.sources.snapshot import Tables
 from ambula.sources.store import Edit, Replace, Writes
 
-# A row whose id another row had earlier in the batch goes by an alias until it is written, so that within a draft an id
-# names one row. Aliases lie above all real ids.
-_FIRST_ALIAS = (1 << 63) - (1 << 40)
-
 _FORMS = "medication_form"
 
 
@@ -38,6 +34,8 @@ class Draft:
             requests at which stored rows, and rows added in this batch, that hold the value go.
         updates: by table, one row for each applied update: ``seq``, ``removed_at`` and the structs ``old`` and ``new``.
         aliases: by id column, each ``alias`` with the ``id`` that it stands for from the request ``added_at`` on.
+            A row whose id another had earlier goes by an alias until it is written, so that here an id names one row.
+        next_ids: what :meth:`next_id` has found out, shared by all drafts of a batch.
     """
 
     tables: Tables
@@ -45,6 +43,7 @@ class Draft:
     removals: Mapping[tuple[str, str], DataFrame] = field(default_factory=dict)
     updates: Mapping[str, DataFrame] = field(default_factory=dict)
     aliases: Mapping[str, DataFrame] = field(default_factory=dict)
+    next_ids: dict[str, int] = field(default_factory=dict)
 
     def adding(self, table: str, outcomes: DataFrame) -> Draft:
         """With a new row for each of ``outcomes`` that has no ``error``."""
@@ -67,18 +66,17 @@ class Draft:
             {**self.removals, **other.removals},
             {**self.updates, **other.updates},
             {**self.aliases, **other.aliases},
+            self.next_ids,
         )
 
     def renumbered(self, tables: Iterable[str], column: str, ids: DataFrame) -> Draft:
         """With ``column`` of the new rows of ``tables`` set as :func:`~ambula.operators.reissue.reissue` says."""
-        numbered = number_rows(ids, ["added_at"], "alias", _FIRST_ALIAS)
-        names = numbered.selectExpr("added_at", f"if(before, alias, id) AS {column}")
+        names = ids.selectExpr("added_at", f"coalesce(alias, id) AS {column}")
         added = {
             table: self.added[table].drop(column).join(names, "added_at").select(*self.added[table].columns)
             for table in tables
         }
-        aliases = {column: numbered.where("before").drop("before")}
-        return replace(self, added={**self.added, **added}, aliases={**self.aliases, **aliases})
+        return replace(self, added={**self.added, **added}, aliases={**self.aliases, column: ids.dropna()})
 
     def with_aliases(self, requests: DataFrame) -> DataFrame:
         """The requests, with an alias for each id that has been given out again by the time they come."""
@@ -135,8 +133,10 @@ class Draft:
 
     def next_id(self, table: str) -> int:
         """The id after the highest that is stored."""
-        highest = self._stored(table).agg(F.max(TABLES[table].id_column)).first()[0]
-        return TABLES[table].first_id if highest is None else highest + 1
+        if table not in self.next_ids:
+            highest = self._stored(table).agg(F.max(TABLES[table].id_column)).first()[0]
+            self.next_ids[table] = TABLES[table].first_id if highest is None else highest + 1
+        return self.next_ids[table]
 
     @cached_property
     def removed(self) -> DataFrame:

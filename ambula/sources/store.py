@@ -77,9 +77,10 @@ class Store:
         version = self._manifests.latest_version()
         self.tables = Snapshot(spark, self._seed | self._manifests.read(version).files, version)
 
-    def build_on(self, version: int) -> None:
-        """Let the next commit start from the tables of an earlier version. Until then, readers see no change."""
-        self.tables = Snapshot(self.spark, self._seed | self._manifests.read(version).files, self.tables.version)
+    def build_on(self, version: int, keep: Sequence[str] = ()) -> None:
+        """Let the next commit start from an earlier version of all tables but the kept ones."""
+        kept = {name: files for name, files in self.tables.files.items() if name in keep}
+        self.tables = Snapshot(self.spark, self._seed | self._manifests.read(version).files | kept, self.tables.version)
 
     def last_commit_wrote(self, name: str) -> bool:
         """Whether the table exists and nothing has been committed since it was written."""

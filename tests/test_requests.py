@@ -294,7 +294,7 @@ def test_requests_see_what_earlier_ones_of_their_batch_added_and_removed(spark,
         (request(9, "delete_patient", patient_id=1), "foreign_key"),
         (request(10, "delete_appointment", appt_id=101), "applied"),
         (request(11, "mark_bill_paid", bill_id=2001), "no_op"),
-        (request(12, "schedule_appointment", **booking), 102),
+        (request(12, "schedule_appointment", **booking), 101),
     ]
     source = folder(doctor=[{"doctor_id": 1, "full_name": "Béla"}], inbox=[message for message, _ in story])
 

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ambula.operators.joins import lookup, union_all
 from ambula.scratch import materialize
 
-_BLOCKS, _BLOCK_BITS = 4, 16
+# The last block is one bit short.
+_BLOCKS, _BLOCK_BITS = 5, 13
 
 # Each column of votes counts two bits of a fingerprint, 32 places apart, in the two halves of one number.
 _VOTES = [f"votes_{bit}" for bit in range(32)]
@@ -37,7 +38,7 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    radius: int = 15,
+    radius: int = 19,
     broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """The best matching window for each document and item that have one.
@@ -48,7 +49,7 @@ def find_leaks(
 
     Args:
         benchmark: ``item_id`` and ``text``.
-        radius: a window of similarity 0.9 is about 9 bits away, and one of 0.8 about 13.
+        radius: a window of similarity 0.8 is about 13 bits away, and within 19 in 97 of 100 cases.
         broadcast_rows: the most rows of any broadcast. A larger benchmark takes more scans and shuffles instead.
     """
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words)

@@ -56,7 +56,7 @@ def brute_force(docs, items, radius):
     return {(*pair, *found[1:], -found[0]) for pair, found in best.items()}
 
 
-@pytest.mark.parametrize("radius, broadcast_rows", [(15, 1_000_000), (7, 100)])
+@pytest.mark.parametrize("radius, broadcast_rows", [(19, 1_000_000), (7, 100)])
 def test_matches_equal_brute_force(spark, radius, broadcast_rows):
     chance = random.Random(radius)
     preamble = "answer the following question with care"

@@ -10,7 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ambula.llm.arrays import slices
+
 _BLOCK = 64
+_TOKENS_AT_ONCE = 1 << 17
 _SCORE_LIMIT = 30.0
 
 
@@ -39,14 +42,20 @@ class Tagger:
 
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
         """For each token the probability that it is inside, and that both it and the token before it are."""
-        scores = self.weights[chains.features].sum(axis=1, dtype=np.float64) + self.bias
-        odds = np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT))[chains.kinds]
-        links = np.where(chains.continues, np.exp(self.coupling), 1.0)
-        forward = odds * _messages(odds, links)
-        both_ways = forward * _messages(odds[::-1], np.roll(links, -1)[::-1])[::-1]
-        inside = both_ways / (1 + both_ways)
-        before = np.roll(forward, 1) * links * chains.continues
-        return inside, inside * before / (1 + before)
+        scores = sum(self.weights[column] for column in chains.features.T).astype(np.float64) + self.bias
+        odds_by_kind = np.exp(np.clip(scores, -_SCORE_LIMIT, _SCORE_LIMIT))
+        inside, pairs = np.empty((2, len(chains.kinds)))
+        bounds = np.append(np.flatnonzero(~chains.continues), len(chains.kinds))
+        for sequences in slices(np.diff(bounds), _TOKENS_AT_ONCE):
+            own = slice(bounds[sequences.start], bounds[sequences.stop])
+            odds, continues = odds_by_kind[chains.kinds[own]], chains.continues[own]
+            links = np.where(continues, np.exp(self.coupling), 1.0)
+            forward = odds * _messages(odds, links)
+            both_ways = forward * _messages(odds[::-1], np.roll(links, -1)[::-1])[::-1]
+            before = np.roll(forward, 1) * links * continues
+            inside[own] = both_ways / (1 + both_ways)
+            pairs[own] = inside[own] * before / (1 + before)
+        return inside, pairs
 
 
 def _messages(odds: np.ndarray, links: np.ndarray) -> np.ndarray:

@@ -67,9 +67,7 @@ def find_leaks(
     nearby = lookup(nearby, small(terms.select("shingle", "weight").distinct(), n_terms), "shingle")
     nearby = materialize(nearby.withColumn("weight", F.coalesce("weight", _weight(F.lit(1), n_items))))
 
-    flips = _flips(radius // _BLOCKS)
-    index = small(_block_index(terms, flips), n_items * _BLOCKS * len(flips))
-    candidates = _within_radius(_window_fingerprints(nearby), index, radius)
+    candidates = _within_radius(_window_fingerprints(nearby), _block_index(terms, _flips(radius // _BLOCKS)), radius)
     verified = _with_similarity(candidates, nearby, small(terms.select("item", "shingle", "uses"), n_terms))
 
     n_words = F.col("n_shingles") + shingle_words - 1
@@ -182,7 +180,8 @@ def _block_index(terms: DataFrame, flips: list[int]) -> DataFrame:
     prints = tallied.select("item", "size", F.col("mass").alias("item_mass"), _fingerprint().alias("item_print"))
     blocks = materialize(prints).select("*", F.posexplode(F.array(_blocks(F.col("item_print")))).alias("block", "bits"))
     near = blocks.withColumn("flip", F.explode(F.expr(f"array({', '.join(map(str, flips))})")))
-    return near.select(_index_key(F.expr("bits ^ flip")), "item", "item_mass", "item_print")
+    # Spark takes the index to be as small as the items, and would broadcast it.
+    return near.select(_index_key(F.expr("bits ^ flip")), "item", "item_mass", "item_print").hint("merge")
 
 
 def _within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFrame:

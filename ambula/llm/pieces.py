@@ -11,6 +11,7 @@ task filters each distinct segment of a chunk once, and samples each of its occu
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -57,7 +58,7 @@ def load_piece_model(path: str) -> PieceModel:
     pieces, so its pieces get probabilities by Zipf's law.
     """
     source = sentencepiece.SentencePieceProcessor(model_file=str(path))
-    spellings, byte_ids, trie, trie_ids = [], np.full(256, -1), [[_DEAD_END] * 16 for _ in range(2)], {}
+    spellings, byte_ids, trie, trie_ids = [], np.full(256, -1), array("i", [_DEAD_END] * 32), {}
     joined = np.zeros((256, 256), bool)
     joined[:, 0x80:0xC0] = True
     for number in range(source.get_piece_size()):
@@ -68,10 +69,10 @@ def load_piece_model(path: str) -> PieceModel:
         elif not (source.is_control(number) or source.is_unknown(number) or source.is_unused(number)):
             spelling, node = piece.replace(_SPACE_MARK, " ").encode(), _ROOT
             for half in (half for byte in spelling for half in divmod(byte, 16)):
-                if trie[node][half] == _DEAD_END:
-                    trie[node][half] = len(trie)
-                    trie.append([_DEAD_END] * 16)
-                node = trie[node][half]
+                if trie[node << 4 | half] == _DEAD_END:
+                    trie[node << 4 | half] = len(trie) >> 4
+                    trie.extend([_DEAD_END] * 16)
+                node = trie[node << 4 | half]
             trie_ids[node] = number
             joined[list(spelling[:-1]), list(spelling[1:])] = True
         spellings.append(spelling)
@@ -84,10 +85,10 @@ def load_piece_model(path: str) -> PieceModel:
         shares = 1 / np.arange(1, len(ordinary) + 1)
         scores[ordinary[np.argsort(-scores[ordinary], kind="stable")]] = np.log(shares / shares.sum())
     scores[byte_ids] = scores.min()
-    ends = np.array([trie_ids.get(node, -1) for node in range(len(trie))], np.int32)
+    ends = np.array([trie_ids.get(node, -1) for node in range(len(trie) >> 4)], np.int32)
     adds_space = source.encode("a", out_type=str)[0].startswith(_SPACE_MARK)
     spelt = pa.array(spellings, pa.large_binary())
-    return PieceModel(spelt, scores, byte_ids, np.array(trie, np.int32).ravel(), ends, joined.ravel(), adds_space)
+    return PieceModel(spelt, scores, byte_ids, np.array(trie, np.int32), ends, joined.ravel(), adds_space)
 
 
 def encode(

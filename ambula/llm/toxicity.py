@@ -20,12 +20,16 @@ from ambula.llm.arrays import RollingHash, changes, lists, mix, offsets_of, owne
 from ambula.llm.crf import Chains, Tagger, fit_tagger
 from ambula.llm.tasks import annotate
 from ambula.llm.texts import ALPHANUMERIC, Texts
+from ambula.scratch import materialize
 
 _N_FEATURES = 1 << 20
 _PREFIXES = (3, 4, 5, 6, 7)
 _SUFFIXES = (4, 5)
 _FOLDS = 3
 
+# The log odds of what does not happen.
+_NEVER = -30.0
+
 # A word or prefix marks tokens as toxic if it is in so many toxic documents, so many times likelier in them than in
 # clean ones, and if its log-likelihood ratio against chance is so high.
 _CUE_DOCUMENTS, _CUE_ODDS, _CUE_EVIDENCE = 3, 8.0, 9.0
@@ -43,9 +47,9 @@ class _Tokens:
         starts, ends = distinct.offsets[:-1], distinct.offsets[1:]
         parts = [(starts, ends), *((starts, np.minimum(starts + size, ends)) for size in _PREFIXES)]
         parts += [(np.maximum(ends - size, starts), ends) for size in _SUFFIXES]
-        hashes = RollingHash(len(distinct.data)).of(distinct.data, *np.stack(parts, axis=2))
-        self.hashes = mix(hashes + np.arange(len(parts), dtype=np.uint64))
-        features = (self.hashes % _N_FEATURES).astype(np.intp)
+        rolling = RollingHash(len(distinct.data))
+        self.hashes = np.array([mix(rolling.of(distinct.data, *part) + salt) for salt, part in enumerate(parts)]).T
+        features = (self.hashes % _N_FEATURES).astype(np.int32)
         self.chains = Chains(features, coded.indices.to_numpy().astype(np.intp), ~changes(self.rows))
 
     def characters(self, tokens: np.ndarray | slice, positions: np.ndarray) -> np.ndarray:
@@ -99,23 +103,48 @@ def fit_toxicity(
         max_documents, max_bytes: the most that the sample takes of each class. Texts are taken whole.
     """
     sample, class_sizes = _sample(docs, labels, spans, max_documents, max_bytes)
-    tokens, toxic = _Tokens(sample["text"].combine_chunks()), sample["toxic"].to_numpy().astype(bool)
-    weights = _originality(tokens)
-    given = _tags_of_spans(tokens, sample["spans"].to_pylist()) if spans else None
-
-    def fit(chosen: np.ndarray) -> Tagger:
-        tags = _tags_of_cues(tokens, toxic, weights * chosen) if given is None else given
-        part, whole = chosen[tokens.rows], tokens.chains
-        return fit_tagger(Chains(whole.features, whole.kinds[part], whole.continues[part]), tags[part], _N_FEATURES)
-
     # The curve is fitted to what taggers say of documents that they have not seen.
-    folds, unseen = np.arange(len(toxic)) % _FOLDS, np.zeros(len(tokens.rows))
-    for fold in range(_FOLDS):
-        unseen += fit(folds != fold).marginals(tokens.chains)[0] * (folds == fold)[tokens.rows]
-    calibration = _fit_curve(tokens.summary(unseen), toxic, weights)
+    folds = sample.withColumn("fold", F.explode(F.lit(list(range(_FOLDS))))).groupBy("fold")
+    tested = sorted(folds.applyInArrow(_test_fold, "toxic boolean, weight double, summary array<double>").collect())
+    if not any(row.toxic for row in tested):
+        return ToxicityModel(Tagger(np.zeros(_N_FEATURES, np.float32), _NEVER, 0), np.array([_NEVER, 0, 0, 0]))
+    toxic, weights, summaries = map(np.array, zip(*tested))
+    calibration = _fit_curve(summaries, toxic, weights)
     thinning = (class_sizes + 1) / (np.bincount(toxic, minlength=2) + 1)
     calibration[0] += np.log(thinning[1] / thinning[0])
-    return ToxicityModel(fit(folds >= 0), calibration)
+
+    (fitted,) = sample.groupBy().applyInArrow(_fit_whole, "weights binary, bias double, coupling double").collect()
+    return ToxicityModel(Tagger(np.frombuffer(fitted.weights, np.float32), fitted.bias, fitted.coupling), calibration)
+
+
+class _Examples:
+    """The sample in a task, in an order that does not depend on the shuffle."""
+
+    def __init__(self, sample: pa.Table) -> None:
+        self.rows = sample.sort_by([(name, "ascending") for name in ("toxic", "doc_id", "text")])
+        self.tokens, self.toxic = _Tokens(self.rows["text"].combine_chunks()), self.rows["toxic"].to_numpy()
+        self.weights = _originality(self.tokens)
+
+    def fit(self, chosen: np.ndarray) -> Tagger:
+        """A tagger that has seen only the chosen documents."""
+        if "spans" in self.rows.column_names:
+            tags = _tags_of_spans(self.tokens, self.rows["spans"].to_pylist())
+        else:
+            tags = _tags_of_cues(self.tokens, self.toxic, self.weights * chosen)
+        part, whole = chosen[self.tokens.rows], self.tokens.chains
+        return fit_tagger(Chains(whole.features, whole.kinds[part], whole.continues[part]), tags[part], _N_FEATURES)
+
+
+def _test_fold(sample: pa.Table) -> pa.Table:
+    examples = _Examples(sample)
+    unseen = np.arange(len(sample)) % _FOLDS == sample["fold"][0].as_py()
+    summaries = examples.tokens.summary(examples.fit(~unseen).marginals(examples.tokens.chains)[0])
+    return pa.table({"toxic": examples.toxic, "weight": examples.weights, "summary": list(summaries)}).filter(unseen)
+
+
+def _fit_whole(sample: pa.Table) -> pa.Table:
+    tagger = _Examples(sample).fit(np.ones(len(sample), bool))
+    return pa.table({"weights": [tagger.weights.tobytes()], "bias": [tagger.bias], "coupling": [tagger.coupling]})
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ()) -> DataFrame:
@@ -147,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
 def _sample(
     docs: DataFrame, labels: DataFrame, spans: str | None, max_documents: int, max_bytes: int
-) -> tuple[pa.Table, np.ndarray]:
+) -> tuple[DataFrame, np.ndarray]:
     """The sample, and how many clean and toxic documents are labelled in all. Only the sample's texts are shuffled."""
     verdicts = (
         labels.where("toxic IS NOT NULL")
@@ -157,12 +186,17 @@ def _sample(
     )
     class_sizes = np.array(verdicts.selectExpr("count_if(NOT toxic)", "count_if(toxic)").first())
     order = F.xxhash64("doc_id"), F.col("doc_id")
-    clean, toxic = (verdicts.where(side).orderBy(*order).limit(max_documents) for side in ("NOT toxic", "toxic"))
-    texts = docs.select("doc_id", "text").join(F.broadcast(clean.unionByName(toxic)), "doc_id")
+
+    def first_of(toxic: bool) -> DataFrame:
+        # Twice the expected range of hashes holds the first ones, and spares the limit's one task all other rows.
+        in_range = order[0] / 2.0**64 + 0.5 <= (2 * max_documents + 100) / max(int(class_sizes[int(toxic)]), 1)
+        return verdicts.where(in_range & (F.col("toxic") == toxic)).orderBy(*order).limit(max_documents)
+
+    texts = docs.select("doc_id", "text").join(F.broadcast(first_of(False).unionByName(first_of(True))), "doc_id")
     texts = texts.where(F.octet_length("text") <= max_bytes).distinct()
     taken = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order, "text"))
-    sample = texts.withColumn("taken", taken).where(F.col("taken") <= max_bytes).toArrow()
-    return sample.sort_by([(name, "ascending") for name in ("toxic", "doc_id", "text")]), class_sizes
+    sample = texts.withColumn("taken", taken).where(F.col("taken") <= max_bytes)
+    return materialize(sample.select("doc_id", "text", "toxic", *(["spans"] if spans else []))), class_sizes
 
 
 def _originality(tokens: _Tokens) -> np.ndarray:
@@ -218,9 +252,6 @@ def _tags_of_spans(tokens: _Tokens, spans: list[list[dict] | None]) -> np.ndarra
 def _fit_curve(summary: np.ndarray, toxic: np.ndarray, weights: np.ndarray, penalty: float = 0.1) -> np.ndarray:
     """Ridge logistic regression by damped Newton steps."""
     coefficients = np.zeros(summary.shape[1])
-    if not toxic.any():
-        coefficients[0] = -30
-        return coefficients
     for _ in range(60):
         fitted = _logistic(summary @ coefficients)
         gradient = summary.T @ (weights * (toxic - fitted)) - penalty * coefficients

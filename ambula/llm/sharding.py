@@ -8,6 +8,7 @@ count for each pair of shards is collected.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    nodes = materialize(docs.select("doc_id").dropna().distinct())
+    nodes = docs.select("doc_id").dropna().distinct()
     edges = materialize(_both_ways(links, nodes))
 
     # Linked documents start out beside their lowest neighbour. The others come last, and fill whatever room is left.
@@ -50,17 +51,19 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int
     placed = lined_up.where("seed IS NOT NULL").select("doc_id", _shard_at(F.col("place"), loads))
 
     for _ in range(rounds):
-        wishes = materialize(_wishes(edges, placed))
+        standing = materialize(_best_moves(edges, placed))
+        placed, wishes = standing.selectExpr("doc_id", "source AS shard"), standing.where("gain > 0")
         quotas = grant_moves(_count_moves(wishes, shards), capacities - loads)
         if not quotas.any():
             break
-        movers = materialize(_without_rivals(_with_limits(wishes, quotas).drop("limit"), edges))
-        wanted = _count_moves(movers, shards)
+        # A wish that has no chance must not hold back a neighbour, so the quotas are worked out before and after.
+        movers = _without_rivals(_with_limits(wishes, quotas).drop("limit"), edges)
+        queued = number_rows(movers, ["source", "target", F.desc("gain"), "doc_id"], "turn", first=0)
+        wanted = _count_moves(queued, shards)
         quotas = grant_moves(wanted, capacities - loads)
         if not quotas.any():
             break
-        placed = materialize(_moved(placed, movers, wanted, quotas))
-        loads = loads + quotas.sum(axis=0) - quotas.sum(axis=1)
+        placed, loads = _moved(placed, queued, wanted, quotas), loads + quotas.sum(axis=0) - quotas.sum(axis=1)
 
     fillers = lined_up.where("seed IS NULL").select("doc_id", _shard_at(F.col("place") - n_linked, capacities - loads))
     numbered = number_rows(placed.unionByName(fillers), ["shard", "doc_id"], "place", first=0)
@@ -104,18 +107,17 @@ def _both_ways(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return known.selectExpr("stack(2, doc_id, linked_id, linked_id, doc_id) AS (doc_id, linked_id)").distinct()
 
 
-def _wishes(edges: DataFrame, placed: DataFrame) -> DataFrame:
-    """The documents that would cut ``gain`` fewer links in shard ``target`` than in their shard ``source``."""
+def _best_moves(edges: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each placed document's shard ``source``, and the shard ``target`` in which it would cut ``gain`` fewer links."""
     neighbours = lookup(edges, placed.withColumnRenamed("doc_id", "linked_id"), "linked_id", how="inner")
     own = placed.selectExpr("doc_id", "shard", "0 AS votes", "true AS is_own")
     votes = neighbours.selectExpr("doc_id", "shard", "1 AS votes", "false AS is_own").unionByName(own)
     tallies = votes.groupBy("doc_id", "shard").agg(F.sum("votes").alias("votes"), F.max("is_own").alias("is_own"))
-    wishes = tallies.groupBy("doc_id").agg(
+    return tallies.groupBy("doc_id").agg(
         F.expr("max(shard) FILTER (WHERE is_own) AS source"),
         F.expr("max_by(shard, struct(votes, -shard)) AS target"),
         F.expr("max(votes) - max(votes) FILTER (WHERE is_own) AS gain"),
     )
-    return wishes.where("gain > 0")
 
 
 def _without_rivals(wishes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -135,16 +137,14 @@ def _count_moves(moves: DataFrame, shards: int) -> np.ndarray:
 
 def _with_limits(moves: DataFrame, limits: np.ndarray) -> DataFrame:
     """The moves whose entry in a matrix by source and target is not zero, with that entry as ``limit``."""
-    entries = ",".join(f"{route}:{limits.flat[route]}" for route in np.flatnonzero(limits))
-    table = moves.sparkSession.range(1, numPartitions=1).select(F.explode(F.str_to_map(F.lit(entries))))
-    table = table.selectExpr("bigint(key) AS route", "bigint(value) AS limit")
-    routed = moves.withColumn("route", F.col("source").cast("bigint") * len(limits) + F.col("target"))
-    return routed.join(F.broadcast(table), "route").drop("route")
+    source, target = np.nonzero(limits)
+    routes = pa.table({"source": source, "target": target, "limit": limits[source, target]})
+    routes = moves.sparkSession.createDataFrame(routes, "source int, target int, limit bigint")
+    return moves.join(F.broadcast(routes), ["source", "target"])
 
 
-def _moved(placed: DataFrame, movers: DataFrame, wanted: np.ndarray, quotas: np.ndarray) -> DataFrame:
+def _moved(placed: DataFrame, queued: DataFrame, wanted: np.ndarray, quotas: np.ndarray) -> DataFrame:
     """The placement after those who gain most have used up each quota."""
-    queued = number_rows(movers, ["source", "target", F.desc("gain"), "doc_id"], "turn", first=0)
     last_turns = np.where(quotas > 0, offsets_of(wanted.ravel())[:-1].reshape(wanted.shape) + quotas, 0)
     admitted = _with_limits(queued, last_turns).where("turn < limit").select("doc_id", "target")
     return placed.join(admitted, "doc_id", "left").selectExpr("doc_id", "coalesce(target, shard) AS shard")

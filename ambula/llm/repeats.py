@@ -15,7 +15,7 @@ Hashes only route the work; bytes decide. The runs of a very frequent anchor are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambula.llm.arrays import RollingHash, changes, lists, mix, offsets_of, ranges, slices, structs
+from ambula.llm.buckets import deal, dealt_schema, in_buckets
 from ambula.llm.suffix_array import longest_previous_factors
 from ambula.llm.tasks import IDENTITY, Batches, annotate, chunks, identified, pooled
 from ambula.llm.texts import Texts
@@ -35,8 +36,11 @@ _POOL_BYTES = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 15
 _MOST_CROWDED_ANCHORS = 1 << 22
 
-# Where a run lies: its text, and the byte at which its first window starts.
+# A run's text, the byte at which its first window starts, and what each shuffle adds to that.
 _PLACE = "_doc bigint, _variant int, start int"
+_RUNS = dealt_schema(f"{_PLACE}, windows smallint")
+_ANCHORED_RUNS = dealt_schema(f"{_PLACE}, windows smallint, anchor bigint, uses int")
+_RUNS_WITH_BYTES = dealt_schema(f"{_PLACE}, bytes binary, anchor bigint")
 
 
 def remove_repeats(
@@ -68,53 +72,28 @@ def remove_repeats(
     # No corpus has more runs than bytes, which bounds the number of crowded anchors.
     census = _Census(min_bytes, n_text_buckets, max(crowded_runs, n_bytes // _MOST_CROWDED_ANCHORS))
 
-    runs = docs.select(*IDENTITY, "text").mapInArrow(census.deal, _dealt("windows smallint, anchor bigint, uses int"))
-    counted = materialize(_in_buckets(runs, census.judge, f"{_dealt('windows smallint')}, crowded bigint"))
+    # Where a run is sent depends on its pool. Sorting gives a retried task the same pools as its first attempt.
+    runs = docs.select(*IDENTITY, "text").sortWithinPartitions(*IDENTITY).mapInArrow(census.deal, _ANCHORED_RUNS)
+    counted = materialize(in_buckets(runs, census.judge, f"{_RUNS}, crowded bigint"))
     crowded = counted.select("crowded").dropna().toArrow()["crowded"].to_numpy()
 
     # Both uses of this join read the same columns, so they share one shuffle of the texts.
     marked = docs.join(_by_text(counted.where("crowded IS NULL").drop("crowded"), "_suspects"), list(IDENTITY), "left")
     search = _Search(min_bytes, n_buckets, n_text_buckets, np.sort(crowded))
-    suspects = marked.mapInArrow(search.deal, _dealt("bytes binary, anchor bigint"))
-    firsts = _in_buckets(suspects, search.first_copies, _dealt("windows smallint"))
+    suspects = marked.mapInArrow(search.deal, _RUNS_WITH_BYTES)
+    firsts = in_buckets(suspects, search.first_copies, _RUNS)
 
     judged = marked.join(_by_text(firsts, "_firsts"), list(IDENTITY), "left")
     schema = "n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary, text string"
     return annotate(judged, lambda chunk: _cut(chunk, min_bytes), schema, keep, ("text", "_suspects", "_firsts"))
 
 
-def _in_buckets(dealt: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
-    """Do ``work`` on all the runs that :func:`_deal` sent to each bucket."""
-
-    def run(bucket: pa.Table) -> pa.Table:
-        names = [name for name in bucket.schema.names if name != "bucket"]
-        return work(pa.record_batch({name: pc.list_flatten(bucket[name]).combine_chunks() for name in names}))
-
-    return dealt.groupBy("bucket").applyInArrow(run, schema)
-
-
 def _by_text(dealt: DataFrame, name: str) -> DataFrame:
     """One list for each text, from runs that were dealt by text. It is never longer than the text."""
-    listed = _in_buckets(dealt, _run_lists, "_doc bigint, _variant int, runs array<bigint>")
+    listed = in_buckets(dealt, _run_lists, "_doc bigint, _variant int, runs array<bigint>")
     return listed.withColumnRenamed("runs", name)
 
 
-def _dealt(columns: str) -> str:
-    """The schema that :func:`_deal` gives to runs with these further columns."""
-    fields = (field.split() for field in f"{_PLACE}, {columns}".split(","))
-    return ", ".join(["bucket bigint", *(f"{name} array<{kind}>" for name, kind in fields)])
-
-
-def _deal(runs: pa.RecordBatch, keys: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row of lists for each bucket, which Spark shuffles far more cheaply than a row for each run."""
-    buckets = (mix(keys.view(np.uint64)) % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    firsts = np.flatnonzero(changes(buckets[order]))
-    bounds = np.append(firsts, len(order)).astype(np.int32)
-    columns = [pa.ListArray.from_arrays(bounds, column) for column in runs.take(order).columns]
-    return pa.record_batch([buckets[order[firsts]].astype(np.int64), *columns], ["bucket", *runs.schema.names])
-
-
 def _located(source: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, **more) -> pa.RecordBatch:
     """Runs in the texts of these rows of ``source``."""
     return pa.record_batch({name: source[name].take(rows) for name in IDENTITY} | {"start": starts.astype("i4")} | more)
@@ -137,7 +116,7 @@ def _distinct(runs: pa.RecordBatch) -> pa.RecordBatch:
 
 def _deal_by_text(runs: pa.RecordBatch, n_buckets: int) -> pa.Table:
     runs = _distinct(runs)
-    return pa.table(_deal(runs, runs["_doc"].to_numpy() + runs["_variant"].to_numpy(), n_buckets))
+    return pa.table(deal(runs, runs["_doc"].to_numpy() + runs["_variant"].to_numpy(), n_buckets))
 
 
 def _run_lists(runs: pa.RecordBatch) -> pa.Table:
@@ -212,7 +191,7 @@ class _Census:
             _, firsts, counts = np.unique(anchors, return_index=True, return_counts=True)
             uses[firsts] = counts
             keys = np.where(uses > 0, anchors, runs["_doc"].to_numpy() ^ np.arange(len(runs)) >> 10)
-            yield _deal(runs.append_column("uses", pa.array(uses)), keys, self.n_buckets)
+            yield deal(runs.append_column("uses", pa.array(uses)), keys, self.n_buckets)
 
     def judge(self, runs: pa.RecordBatch) -> pa.Table:
         anchors, numbers = np.unique(runs["anchor"].to_numpy(), return_inverse=True)
@@ -281,9 +260,9 @@ class _Search:
         for runs in map(_folded, pooled(self._suspects(batches), _POOL_BYTES)):
             *_, anchors = finder.runs(Texts.of(pc.binary_slice(runs["bytes"], 0, self.width)))
             runs, is_crowded = runs.append_column("anchor", pa.array(anchors)), np.isin(anchors, self.crowded)
-            yield _deal(runs.filter(~is_crowded), anchors[~is_crowded], self.n_buckets)
+            yield deal(runs.filter(~is_crowded), anchors[~is_crowded], self.n_buckets)
             for windows in self._single_windows(runs.filter(is_crowded)):
-                yield _deal(windows, windows["anchor"].to_numpy(), self.n_buckets)
+                yield deal(windows, windows["anchor"].to_numpy(), self.n_buckets)
 
     def _parts(self, texts: Texts, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Split a bucket's suffixes into arrays of bounded size, keeping equal windows together."""

@@ -198,10 +198,14 @@ def _within_radius(windows: DataFrame, index: DataFrame, radius: int) -> DataFra
 
 
 def _with_similarity(candidates: DataFrame, nearby: DataFrame, terms: DataFrame) -> DataFrame:
-    """The weight of the shingles that window and item share, repeats included, over the greater of their weights."""
-    pair = [*_STRIP, "start", "n_shingles", "item", "distance", "greater_mass"]
-    weighed = candidates.withColumn("greater_mass", F.greatest("mass", "item_mass"))
-    places = weighed.select(*pair, F.expr("explode(sequence(start, int(start + n_shingles - 1))) AS place"))
-    shared = lookup(places.join(nearby, [*_STRIP, "place"]), terms, "item", "shingle", how="inner")
+    """The weight of the shingles that window and item share, repeats included, over the greater of their weights.
+
+    Windows are filed by their start in cells as long as they are, so a shingle is shuffled twice, not once a window.
+    """
+    pair = [*_STRIP, "cell", "start", "n_shingles", "item", "distance", "greater_mass"]
+    windows = candidates.selectExpr("*", "start DIV size AS cell", "greatest(mass, item_mass) AS greater_mass")
+    cells = nearby.selectExpr("*", "explode(array(place DIV size - 1, place DIV size)) AS cell")
+    inside = windows.select(*pair).join(cells, [*_STRIP, "cell"]).where("place - start BETWEEN 0 AND size - 1")
+    shared = lookup(inside, terms, "item", "shingle", how="inner")
     by_shingle = shared.groupBy(*pair, "shingle").agg(F.expr("least(count(*), max(uses)) * max(weight) AS shared"))
     return by_shingle.groupBy(*pair).agg(F.expr("sum(shared) / greater_mass AS similarity"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import zlib
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from ambula.scratch import materialize
 # What is added to every count, also to the zero of an unknown word.
 _SMOOTHING = 0.5
 _LONGEST_HEAD_WORD = 48
+_BANDS_PER_DOUBLING = 16
 _COUNTING_POOL = 16 << 20
 
 # Output symbol 0 is the end of a text, and input symbol 0 what stands before its start.
@@ -43,7 +45,7 @@ class ModelSize:
         context: how many preceding words the network sees.
         predicted_words, classes: the outputs, which are the commonest words and the classes of all others.
         input_words, input_shapes: the inputs, which are the commonest words and hashes of both ends of all others.
-        head_words: how many counts tasks hold. It changes the size of a join, not the result.
+        head_words: how many counts tasks hold at most. The other words get theirs from a join.
     """
 
     dimensions: int = 16
@@ -133,8 +135,7 @@ def fit_language_model(docs: DataFrame, size: ModelSize = ModelSize(), rounds: i
     """
     counts = materialize(_count_words(docs, size.classes))
     n_texts = docs.count()
-    commonest = counts.where(F.length("word") <= _LONGEST_HEAD_WORD).orderBy(F.desc("count"), "word")
-    top = commonest.limit(max(size.head_words, size.input_words, size.predicted_words)).toArrow()
+    top = _commonest(counts, max(size.head_words, size.input_words, size.predicted_words))
     head, head_counts = top["word"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy()
 
     tokens, distinct = np.zeros((2, size.classes), np.int64)
@@ -168,6 +169,18 @@ def _count_words(docs: DataFrame, classes: int) -> DataFrame:
     return tallies.groupBy("word", "class").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, most: int) -> pa.Table:
+    """At most so many words by descending count.
+
+    A histogram of the counts says where to cut, because a sort with a limit sends each partition's best to one task.
+    """
+    short, band = counts.where(F.length("word") <= _LONGEST_HEAD_WORD), F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    bands = sorted(short.groupBy(band).count().collect(), reverse=True)
+    n_words = accumulate(size for _, size in bands)
+    left_out = next((number for (number, _), total in zip(bands, n_words) if total > most), -1)
+    return short.where(band > left_out).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _train_round(docs: DataFrame, start: Network, symbols: _Symbols, seed: int) -> Network:
     def train(batches: Batches) -> np.ndarray:
         network, n_tokens = start.with_flat(start.flat()), 0

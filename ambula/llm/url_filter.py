@@ -8,17 +8,22 @@ enough support and confidence become rules, and the most confident rule that a U
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambula.operators.joins import lookup
+from ambula.operators.joins import having, lacking, lookup, union_all
 from ambula.scratch import materialize
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _LABEL = "verdict="
 
+# About how many rows one task feeds to FP-growth.
+_LOT = 100_000
+
 
 def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
@@ -69,43 +74,93 @@ def mine_rules(
     min_support: float = 0.005,
     min_confidence: float = 0.9,
     min_rows: int = 3,
-    max_tokens: int = 12,
+    rule_tokens: int = 4,
+    tree_depth: int = 12,
 ) -> DataFrame:
     """Rules from rows of ``url`` and ``verdict``: ``tokens``, ``verdict``, ``support``, ``confidence`` and ``rarest``.
 
     A rule holds for at least the share ``min_support`` of the rows, and for ``min_rows`` of them. One that is no more
-    confident than the same rule less one token is dropped. Rows without a verdict are ignored, repeated rows count
-    again, and no rows give no rules.
+    confident than the same rule less one token is dropped. All tokens of all URLs count, however long these are. Rows
+    without a verdict are ignored, repeated rows count again, and no rows give no rules.
 
     Args:
-        max_tokens: a URL is learnt from by its commonest tokens, at most so many. Without this bound, one frequent URL
-            of 40 tokens would have a trillion frequent subsets. Matching uses all tokens.
+        rule_tokens: the most tokens that a rule combines.
+        tree_depth: the most tokens on a path of the FP-tree, which lists all their subsets. Rarer tokens of a longer
+            URL are grown into rules by joins, which skip redundant subsets. It changes the work, never the rules.
     """
-    baskets = labelled.where("verdict IS NOT NULL").select(tokens_of(F.col("url")).alias("tokens"), "verdict")
-    baskets = materialize(baskets)
-    n_rows = max(baskets.count(), 1)
+    rows = labelled.where("verdict IS NOT NULL").select(tokens_of(F.col("url")).alias("tokens"), "verdict")
+    baskets = materialize(rows.groupBy("tokens", "verdict").agg(F.count("*").alias("copies")))
+    n_rows = baskets.agg(F.sum("copies")).first()[0] or 1
     least = max(min_support * n_rows, min_rows)
-    uses = baskets.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
-    frequent = materialize(uses.where(F.col("uses") >= least))
-
-    def commonest_first(sets: DataFrame) -> DataFrame:
-        members = sets.select("tokens").distinct().select("tokens", F.explode("tokens").alias("token"))
-        ordered = F.expr("sort_array(collect_list(struct(uses, token)), false).token AS ordered")
-        return lookup(sets, lookup(members, frequent, "token", how="inner").groupBy("tokens").agg(ordered), "tokens")
-
-    items = f"array_append(slice(coalesce(ordered, array()), 1, {max_tokens}), '{_LABEL}' || verdict) AS items"
-    growth = FPGrowth(minSupport=min(max(least - 1e-6, 0) / n_rows, 1.0))
-    itemsets = materialize(growth.fit(materialize(commonest_first(baskets).selectExpr(items))).freqItemsets)
-    itemsets = itemsets.selectExpr(
+    members = materialize(_frequent_members(baskets, least))
+
+    deep = materialize(members.where(F.col("depth") > tree_depth).select(F.col("token").alias("rarest")).distinct())
+    in_tree = _tree_counts(members.where(F.col("depth") <= tree_depth), least)
+    suffixes = having(members.withColumnRenamed("token", "rarest"), deep, "rarest")
+    grown = () if deep.isEmpty() else islice(_grown_counts(suffixes, members, least), rule_tokens)
+    counts = union_all([lacking(in_tree, deep, "rarest"), *grown])
+
+    rules = counts.where((F.col("freq") >= least) & (F.size("tokens") <= rule_tokens)).selectExpr(
+        "tokens", "verdict", f"freq / {n_rows} AS support", "freq / matched AS confidence", "rarest"
+    )
+    return materialize(_without_redundant(materialize(rules.where(F.col("confidence") >= min_confidence))))
+
+
+def _frequent_members(baskets: DataFrame, least: float) -> DataFrame:
+    """Each frequent ``token`` of each ``basket`` and verdict, with its ``depth`` there: 1 for the commonest."""
+    named = baskets.withColumn("basket", F.unhex(F.md5(F.array_join("tokens", " "))))
+    members = named.select("basket", "verdict", "copies", F.explode("tokens").alias("token"))
+    frequent = members.groupBy("token").agg(F.sum("copies").alias("uses")).where(F.col("uses") >= least)
+    commonest_first = Window.partitionBy("basket", "verdict").orderBy(F.desc("uses"), F.desc("token"))
+    kept = lookup(members, materialize(frequent), "token", how="inner")
+    return kept.withColumn("depth", F.row_number().over(commonest_first))
+
+
+def _tree_counts(members: DataFrame, least: float) -> DataFrame:
+    """By FP-growth, how many rows are ``matched`` by each frequent set of tokens, and the ``freq`` of each verdict."""
+    paths = members.groupBy("basket", "verdict", "copies").agg(F.collect_list("token").alias("items"))
+    paths = paths.groupBy(F.expr(f"array_append(array_sort(items), '{_LABEL}' || verdict) AS items"))
+    # FP-growth takes no weights, so a path is repeated. A very frequent one is first dealt out in lots.
+    lots = paths.agg(F.sum("copies").alias("copies")).selectExpr("*", f"explode(sequence(1L, copies, {_LOT})) AS first")
+    lots = materialize(lots.hint("rebalance", "items", "first"))
+    n_paths = lots.where("first = 1").agg(F.sum("copies")).first()[0] or 1
+    copy = F.expr(f"explode(sequence(first, least(first + {_LOT} - 1, copies)))")
+    repeated = lots.repartition(n_paths // _LOT + 1, "items", "first").select("items", copy)
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    growth = FPGrowth(minSupport=min(max(least - 1e-6, 0) / n_paths, 1.0), numPartitions=tasks)
+    itemsets = materialize(growth.fit(repeated).freqItemsets).selectExpr(
         f"array_sort(filter(items, item -> NOT startswith(item, '{_LABEL}'))) AS tokens",
         f"substring(get(filter(items, item -> startswith(item, '{_LABEL}')), 0), {len(_LABEL) + 1}) AS verdict",
         "freq",
     )
-    premises = itemsets.where("verdict IS NULL").selectExpr("tokens", "freq AS matched")
-    rules = itemsets.where("verdict IS NOT NULL").where(F.col("freq") >= least).join(premises, "tokens")
-    rules = rules.selectExpr("tokens", "verdict", f"freq / {n_rows} AS support", "freq / matched AS confidence")
-    rules = _without_redundant(rules.where(F.col("confidence") >= min_confidence))
-    return materialize(commonest_first(rules).withColumn("rarest", F.element_at("ordered", -1)).drop("ordered"))
+    premises = itemsets.where("verdict IS NULL").selectExpr("tokens", "freq AS matched", "explode(tokens) AS token")
+    premises = lookup(premises, members.select("token", "uses").distinct(), "token", how="inner")
+    premises = premises.groupBy("tokens", "matched").agg(F.expr("min(struct(uses, token)).token AS rarest"))
+    return itemsets.where("verdict IS NOT NULL").join(premises, "tokens")
+
+
+def _grown_counts(suffixes: DataFrame, members: DataFrame, least: float) -> Iterator[DataFrame]:
+    """The counts of :func:`_tree_counts` for the sets whose ``rarest`` token is in ``suffixes``, one length at a time.
+
+    A set grows by the commoner tokens of the baskets that hold it. It stops where all longer rules would be redundant:
+    when its rows have one verdict or one basket, or its last token has ruled out no row.
+    """
+    holders = suffixes.withColumns({"tokens": F.array("rarest"), "matched_before": F.lit(None).cast("bigint")})
+    while not (holders := materialize(holders)).isEmpty():
+        own = Window.partitionBy("tokens")
+        by_verdict = holders.groupBy("tokens", "rarest", "matched_before", "verdict").agg(
+            F.sum("copies").alias("freq"), F.min("basket").alias("lowest"), F.max("basket").alias("highest")
+        )
+        varied = F.min("lowest").over(own) != F.max("highest").over(own)
+        counts = by_verdict.withColumns({"matched": F.sum("freq").over(own), "varied": varied})
+        counts = materialize(counts.where(F.col("freq") >= least))
+        yield counts.select("tokens", "verdict", "freq", "matched", "rarest")
+
+        growing = counts.where("varied AND freq < matched AND matched IS DISTINCT FROM matched_before")
+        held = lookup(holders, growing.select("tokens", "matched").distinct(), "tokens", how="inner")
+        held = held.selectExpr("basket", "verdict", "tokens", "rarest", "depth AS below", "matched AS matched_before")
+        longer = held.join(members, ["basket", "verdict"]).where("depth < below")
+        holders = longer.withColumn("tokens", F.expr("array_sort(array_append(tokens, token))")).drop("token", "below")
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

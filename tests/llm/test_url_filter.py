@@ -23,6 +23,28 @@ def labelled_of(spark, rows):
     return table(spark, rows, url=pa.string(), verdict=pa.string())
 
 
+def every_rule(baskets, least, most_tokens=4):
+    """The confidence, support, verdict and tokens of the rules, by counting all subsets of sorted tokens."""
+    counts = Counter(
+        (subset, label)
+        for tokens, verdict in baskets
+        for size in range(1, most_tokens + 1)
+        for subset in itertools.combinations(tokens, size)
+        for label in (verdict, None)
+    )
+    sure = {rule: count / counts[rule[0], None] for rule, count in counts.items() if rule[1] and count >= least}
+    sure = {rule: confidence for rule, confidence in sure.items() if confidence >= 0.9}
+    return {
+        (confidence, counts[tokens, verdict] / len(baskets), verdict, tokens)
+        for (tokens, verdict), confidence in sure.items()
+        if all(sure.get((fewer, verdict), 0) < confidence for fewer in itertools.combinations(tokens, len(tokens) - 1))
+    }
+
+
+def listed_rules(rules):
+    return sorted((row.confidence, row.support, row.verdict, tuple(row.tokens)) for row in rules.collect())
+
+
 def test_the_longest_fitting_entry_decides(spark):
     expected = {
         "https://WWW.Example.com/en/1?x#y": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -57,26 +79,13 @@ def test_rules_and_verdicts_equal_counting_every_combination(spark):
     seen = [address() for _ in range(600)]
     is_bad = [("free" in url and "bets" in url) != (chance.random() < 0.03) for url, _ in seen]
     verdicts = ["block" if bad else "allow" for bad in is_bad]
-    counts = Counter(
-        (subset, label)
-        for (_, tokens), verdict in zip(seen, verdicts)
-        for size in (1, 2, 3)
-        for subset in itertools.combinations(tokens, size)
-        for label in (verdict, None)
-    )
-    sure = {rule: count / counts[rule[0], None] for rule, count in counts.items() if rule[1] and count >= 18}
-    sure = {rule: confidence for rule, confidence in sure.items() if confidence >= 0.9}
-    expected = {
-        (confidence, counts[tokens, verdict] / 600, verdict, tokens)
-        for (tokens, verdict), confidence in sure.items()
-        if all(sure.get((fewer, verdict), 0) < confidence for fewer in itertools.combinations(tokens, len(tokens) - 1))
-    }
+    expected = every_rule([(tokens, verdict) for (_, tokens), verdict in zip(seen, verdicts)], least=18)
     labelled = labelled_of(spark, [*((url, verdict) for (url, _), verdict in zip(seen, verdicts)), (seen[0][0], None)])
 
     rules = mine_rules(labelled, min_support=0.03)
     judged = apply_rules(pages_of(spark, [*dict(seen), "http://www.free.example/7/bets.html", None]), rules).collect()
 
-    assert {(row.confidence, row.support, row.verdict, tuple(row.tokens)) for row in rules.collect()} == expected
+    assert listed_rules(rules) == sorted(expected)
     by_url = {row.url: (row.mined_verdict, tuple(row.mined_tokens or ())) for row in judged}
     for url, tokens in seen:
         satisfied = [rule for rule in expected if set(rule[3]) <= set(tokens)]
@@ -85,14 +94,33 @@ def test_rules_and_verdicts_equal_counting_every_combination(spark):
     assert by_url[None] == (None, ())
 
 
-def test_a_frequent_url_of_many_tokens_gives_few_rules(spark):
-    long = "http://spam.test/" + "/".join("".join(pair) for pair in itertools.product("abcdefgh", repeat=2))
+@pytest.mark.parametrize("tree_depth", [1, 5, 12])
+def test_the_depth_of_the_tree_changes_no_rule(spark, tree_depth):
+    chance, rows, baskets = random.Random(2), [], []
+    for _ in range(250):
+        words = {word for place, word in enumerate("abcdefg") if chance.random() < 0.8 - place / 12}
+        words |= {"twin"} if "f" in words else {"short"} if len(words) < 3 else set()
+        is_bad = ({"b", "e"} <= words or {"a", "c", "f"} <= words) != ("g" not in words and chance.random() < 0.05)
+        verdict, copies = "block" if is_bad else "allow", chance.choice([1, 1, 1, 7])
+        rows += [(f"http://site/{'/'.join(words)}", verdict)] * copies
+        baskets += [(tuple(sorted(["host:site", *(f"path:{word}" for word in words)])), verdict)] * copies
+
+    rules = mine_rules(labelled_of(spark, rows), min_rows=6, tree_depth=tree_depth)
+
+    assert listed_rules(rules) == sorted(every_rule(baskets, least=6))
+
+
+def test_a_frequent_url_of_many_tokens_gives_one_rule_for_each(spark):
+    words = ["".join(letters) for letters in itertools.product("abcdefgh", repeat=4)]
+    long = "http://spam.test/" + "/".join(words)
     rows = [(long, "block")] * 40 + [("http://fine.test/", "allow")] * 40 + [(None, "allow")] * 5
 
-    rules = mine_rules(labelled_of(spark, rows), max_tokens=8)
+    rules = mine_rules(labelled_of(spark, rows))
 
-    assert rules.count() == 8
-    assert apply_rules(pages_of(spark, [long]), rules).first().mined_verdict == "block"
+    expected = ["host:fine", "host:spam", *(f"path:{word}" for word in words)]
+    assert sorted(row.tokens for row in rules.collect()) == [[token] for token in expected]
+    judged = apply_rules(pages_of(spark, [long, "http://other.test/aaaa"]), rules)
+    assert [row.mined_verdict for row in judged.select("mined_verdict").collect()] == ["block", "block"]
 
 
 def test_empty_tables(spark):

@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def group_near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, partitions: int = 3
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, partitions: int | None = None
 ) -> DataFrame:
     """For each row, its ``fingerprint`` and its ``component_id``: the smallest ``doc_id`` that links lead to.
 

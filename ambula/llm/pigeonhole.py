@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +32,19 @@ _ROWS_AT_ONCE = 1 << 19
 _KEYED = "key bigint, node bigint, fingerprint bigint"
 
 
-def spanning_links(prints: DataFrame, distance: int, partitions: int = 3, share_rows: int = 1_024) -> DataFrame:
+def spanning_links(
+    prints: DataFrame, distance: int, partitions: int | None = None, share_rows: int = 1_024
+) -> DataFrame:
     """Edges from ``node`` to a ``lower`` one that connect just what chains of links within ``distance`` connect.
 
     A task reduces the links that it verifies to a forest, so a dense cluster never gives all its pairs.
 
     Args:
         prints: a stored table of distinct ``fingerprint`` values, each with its own ``node``.
-        partitions: from 2 to 16. Fewer take more probes and meet fewer strangers; take 2 beyond 100 million rows.
+        partitions: from 2 to 16, by default :func:`partitions_for` the table. It changes the work, never the result.
         share_rows: the fingerprints under one value are dealt into shares of about so many, each probed by itself.
     """
-    if not 2 <= partitions <= 16 or not 0 <= distance < 64:
+    if partitions not in (None, *range(2, 17)) or not 0 <= distance < 64:
         raise ValueError("There must be 2 to 16 partitions, and the distance must be from 0 to 63.")
     plan = fit_plan(prints, distance, partitions)
     prints = prints.select("node", "fingerprint")
@@ -62,6 +64,14 @@ def spanning_links(prints: DataFrame, distance: int, partitions: int = 3, share_
     return met.mapInArrow(link, "node bigint, lower bigint")
 
 
+def partitions_for(n_prints: int) -> int:
+    """How many partitions leave each about ``log2(n_prints)`` bits, so that a probe meets few strangers.
+
+    None gets under 21 bits, because near copies crowd the values of a shorter partition, and none over 32.
+    """
+    return max(round(64 / max(log2(n_prints), 21)), 2)
+
+
 def allocate(costs: np.ndarray, distance: int) -> np.ndarray:
     """The cheapest thresholds for each row, where ``costs[row, partition, t + 1]`` is the cost of threshold ``t``."""
     n_rows, n_partitions, _ = costs.shape
@@ -143,7 +153,7 @@ class Plan:
                         yield batch.take(rows[part].repeat(len(flips))).add_column(0, "key", probed)
 
 
-def fit_plan(prints: DataFrame, distance: int, n_partitions: int) -> Plan:
+def fit_plan(prints: DataFrame, distance: int, n_partitions: int | None = None) -> Plan:
     """Group the bits by their correlation in all fingerprints, then count the values of each group."""
     prints = prints.select("fingerprint")
 
@@ -156,7 +166,8 @@ def fit_plan(prints: DataFrame, distance: int, n_partitions: int) -> Plan:
     means = sums[-1, :-1] / n_prints
     spreads = np.sqrt(means * (1 - means)) + 1e-9
     correlations = (sums[:-1, :-1] / n_prints - np.outer(means, means)) / np.outer(spreads, spreads)
-    partitions = _correlated_partitions(np.abs(correlations) * (1 - np.eye(64)), n_partitions)
+    affinity = np.abs(correlations) * (1 - np.eye(64))
+    partitions = _correlated_partitions(affinity, n_partitions or partitions_for(n_prints))
 
     groups = [group for partition in partitions for group in _groups(partition)]
     bounds = offsets_of([1 << len(group) for group in groups])

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from ambula.llm.near_duplicates import first_of_each_group, group_near_duplicates
-from ambula.llm.pigeonhole import allocate, fit_plan, spanning_links
+from ambula.llm.pigeonhole import allocate, fit_plan, partitions_for, spanning_links
 from tests.llm.corpus import documents, odd_rows, prose, table
 
 
@@ -47,6 +47,11 @@ def test_the_allocation_is_the_cheapest_that_keeps_the_pigeonhole_sum():
         assert tuple(chosen) == min(allowed, key=lambda way: own[range(3), np.add(way, 1)].sum())
 
 
+@pytest.mark.parametrize("n_prints", [10**digits for digits in (0, 3, 7, 8, 9, 11)])
+def test_a_probe_meets_few_strangers_however_large_the_corpus(n_prints):
+    assert n_prints / 2 ** (64 // partitions_for(n_prints)) < 25
+
+
 @pytest.mark.background
 def test_correlated_bits_share_a_partition_that_is_then_avoided(spark):
     chance, twins = random.Random(2), sum(1 << bit for bit in range(0, 64, 4))

@@ -17,7 +17,7 @@ from ambula.llm.licences import scan_licences
 from ambula.llm.near_duplicates import group_near_duplicates
 from ambula.llm.pieces import PieceModel, encode, load_piece_model
 from ambula.llm.repeats import remove_repeats
-from ambula.llm.sharding import balanced_shards, group_links
+from ambula.llm.sharding import shard_rows
 from ambula.llm.toxicity import fit_toxicity, score_toxicity
 from ambula.llm.url_filter import apply_list, apply_rules, host_of, mine_rules, path_of
 from ambula.llm.vector_search import quantize, top_inner_products
@@ -78,16 +78,16 @@ def document_shards(spark: SparkSession, source: str, shards: int = 40) -> DataF
     """Every document's shard and slot. Shards differ by one document at most, and keep equal texts together.
 
     ``law`` says that it is the rows that are even. ``grown_shard`` is null: another number of shards needs a new run.
+    Every row gets a slot of its own, even if its id is null or repeated.
     """
     text = F.coalesce("text", F.lit(""))
-    facts = F.struct(
+    docs = read_table(spark, source, "documents").select(
+        "doc_id",
         (F.octet_length(text).cast("bigint") + RECORD_OVERHEAD).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.unhex(F.sha2("text", 256)).alias("digest"),
     )
-    docs = read_table(spark, source, "documents").select("doc_id", facts.alias("facts"))
-    docs = materialize(docs.groupBy("doc_id").agg(F.min("facts").alias("facts")).select("doc_id", "facts.*"))
-    return docs.join(balanced_shards(docs, group_links(docs, "digest"), shards), "doc_id").selectExpr(
+    return shard_rows(materialize(docs), "digest", shards).selectExpr(
         "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
 

@@ -71,6 +71,18 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int
     return numbered.select("doc_id", "shard", (F.col("place") - first_place).alias("slot"))
 
 
+def shard_rows(rows: DataFrame, group: str, shards: int, rounds: int = 10) -> DataFrame:
+    """Add a ``shard`` and a ``slot`` to every row, so that rows with the same value of ``group`` lie together.
+
+    No id is needed, and repeated rows get a slot each. Columns with the added names are replaced. The rows are told
+    apart by a sort on all their columns, so give a digest in place of a long text.
+    """
+    rows = rows.select(F.struct(*rows.drop("shard", "slot").columns).alias("row"), F.col(group).alias("group"))
+    nodes = number_rows(rows, ["row", "group"], "doc_id")
+    placement = balanced_shards(nodes, group_links(nodes, "group"), shards, rounds)
+    return nodes.join(placement, "doc_id").select("row.*", "shard", "slot")
+
+
 def write_shards(docs: DataFrame, placement: DataFrame, location: str) -> None:
     """Write the placed documents to a new location, one folder for each shard, in files ordered by slot."""
     rows = docs.drop("shard", "slot").join(placement, "doc_id").repartitionByRange("shard", "slot")

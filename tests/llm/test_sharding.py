@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ambula.llm.sharding import balanced_shards, grant_moves, group_links, write_shards
+from ambula.llm.sharding import balanced_shards, grant_moves, group_links, shard_rows, write_shards
 from tests.llm.corpus import documents, odd_rows, table
 
 
@@ -66,6 +66,20 @@ def test_odd_rows_and_links_are_placed_and_written(spark, output):
     assert written == Counter((number, text, shard[number]) for number, text in rows if number is not None)
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("copies", [0, 2])
+def test_every_row_gets_a_slot_even_without_an_id_of_its_own(spark, copies):
+    rows = odd_rows(random.Random(2)) * copies
+    docs = documents(spark, rows)
+
+    placed = shard_rows(docs, "text", 3)
+
+    assert sorted(placed.columns) == sorted(docs.columns)
+    placed = placed.collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
+    assert sorted(row.slot * 3 + row.shard for row in placed) == list(range(len(rows)))
+
+
 @pytest.mark.background
 @pytest.mark.parametrize("n_docs", [0, 2])
 def test_fewer_documents_than_shards(spark, n_docs):

@@ -5,7 +5,8 @@ k-th best score (Teflioudi et al., SIGMOD 2015). Before that, vectors are rotate
 sum over the leading components plus the Cauchy-Schwarz bound on the rest rules out most others (Li et al., SIGMOD
 2017). What survives is multiplied exactly.
 
-Both sides are cut into blocks, and a task meets one block of each, so neither side is broadcast or collected.
+Both sides are cut into blocks, and a task meets one block of each, so neither side is broadcast or collected. Only one
+row for each block is broadcast, to tell the vectors where they are needed.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ambula.scratch import materialize
 
 _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _CELLS_AT_ONCE = 1 << 20
+_VISITS_PER_TASK = 1 << 18
 
 # Bounds are computed in floating point, and widened by this share of the product of the lengths.
 _ROUNDING = 1e-9
@@ -68,7 +70,9 @@ def top_inner_products(
     queries = queries.withColumn("group", F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)))
 
     def meet(visits: DataFrame) -> DataFrame:
-        visited = items.join(visits.select("block", "group").distinct(), "block")
+        # Lengths fall from block to block, so the blocks that a group visits are consecutive.
+        routes = visits.groupBy("group").agg(F.min("block").alias("first"), F.max("block").alias("last"))
+        visited = items.join(F.broadcast(routes), F.col("block").between(F.col("first"), F.col("last")))
         theirs = visited.selectExpr("block AS at", "group AS by", "vec_id AS item_id", "vector AS item")
         cells = visits.groupBy("block", "group").cogroup(theirs.groupBy("at", "by"))
         return cells.applyInArrow(lambda own, other: search.run(own, other), "query_id long, vec_id long, score long")
@@ -77,12 +81,13 @@ def top_inner_products(
     leading = materialize(meet(queries.withColumns({"block": F.lit(0).cast("bigint"), "floor": F.lit(_LOWEST)})))
     reached = F.when(F.count("*") >= k, F.min("score")).alias("floor")
     floors = leading.groupBy(F.col("query_id").alias("vec_id")).agg(reached)
-    later_blocks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(max(n_items // block_rows, 1))))
+    later_blocks = items.where("block > 0").groupBy("block").agg(F.max("length").alias("longest"))
+    # Spark sizes this step by the queries alone, not by their copies for each block, so they are scattered first.
     visits = (
         queries.join(floors, "vec_id", "left")
-        .withColumns({"floor": F.coalesce("floor", F.lit(_LOWEST)), "block": later_blocks})
-        .join(items.groupBy("block").agg(F.max("length").alias("longest")), "block")
-        .where(F.col("length") * F.col("longest") * (1 + _ROUNDING) >= F.col("floor"))
+        .withColumn("floor", F.coalesce("floor", F.lit(_LOWEST)))
+        .repartition(n_queries * (n_items // block_rows) // _VISITS_PER_TASK + 1, F.xxhash64("vec_id"))
+        .join(F.broadcast(later_blocks), F.col("length") * F.col("longest") * (1 + _ROUNDING) >= F.col("floor"))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = leading.unionByName(meet(visits)).select("query_id", rank.alias("rank"), "vec_id", "score")

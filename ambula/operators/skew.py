@@ -22,6 +22,10 @@ _ALWAYS_CALM = 10_000
 _NEVER_CALM = 5_000_000
 _BUCKETS = 1 << 15
 
+# The session setting for about how many rows a task of :func:`sized_anti_join` sorts. It never changes a result.
+JOIN_ROWS_SETTING = "spark.ambula.joinTaskRows"
+_JOIN_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -77,6 +81,30 @@ def with_totals(rows: DataFrame, keys: Keys, within: Sequence[str] = (), **total
     return keys.apart(rows, add)
 
 
+def sized_anti_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, in which a key may be very frequent, whose key is not in a ``table`` that has few rows for each.
+
+    Adaptive execution sizes tasks by compressed bytes, and ids compress so well that one task would sort ten million
+    of them. So calm keys are partitioned by the number of rows. A small table, or the small part of a large one that
+    crowded keys can meet, is left for Spark to broadcast.
+    """
+    task_rows = int(rows.sparkSession.conf.get(JOIN_ROWS_SETTING, str(_JOIN_ROWS)))
+    ids = table.select(key)
+    n_ids = ids.count()
+    if n_ids <= task_rows:
+        return rows.join(ids, key, "left_anti")
+    n_tasks = (rows.count() + n_ids) // task_rows + 1
+
+    def merge(calm: DataFrame) -> DataFrame:
+        return calm.repartition(n_tasks, key).join(ids.repartition(n_tasks, key).hint("merge"), key, "left_anti")
+
+    crowded = measure_keys(rows, key).crowded
+    if not crowded:
+        return merge(rows)
+    frequent = rows.where(crowded).join(ids.where(crowded), key, "left_anti")
+    return merge(rows.where(f"NOT ({crowded})")).unionByName(frequent)
+
+
 def salted_join(rows: DataFrame, others: DataFrame, *keys: str, share_size: int = 250) -> DataFrame:
     """An inner join for keys that both sides may repeat many times.
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ambula.functions.rules import breaks_a_check, broken_checks, column_error, column_fault, key_value, table_keys
 from ambula.operators.joins import union_all
+from ambula.operators.skew import sized_anti_join
 from ambula.schema import TABLES, Field, Table
+from ambula.session import in_parallel
 from ambula.sources.snapshot import Source, Tables, open_tables
 
 
@@ -23,21 +25,22 @@ def row_identity(table: Table) -> tuple[Column, Column]:
 
 def orphans(tables: Tables, child: str, foreign_key: Field) -> DataFrame:
     """The rows of ``child`` whose foreign key is neither null nor the id of a stored parent."""
-    parents = tables[foreign_key.parent].select(foreign_key.name)
-    return tables[child].where(f"{foreign_key.name} IS NOT NULL").join(parents, foreign_key.name, "left_anti")
+    referring = tables[child].where(f"{foreign_key.name} IS NOT NULL")
+    return sized_anti_join(referring, tables[foreign_key.parent], foreign_key.name)
 
 
 def foreign_key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """Every row and column that names a parent which is not stored."""
     tables = open_tables(spark, source)
-    return union_all(
-        orphans(tables, table.name, key).select(
-            *row_identity(table), F.lit(key.name).alias("column_name"), F.col(key.name).alias("missing_id")
+
+    def violations(reference: tuple[str, Field]) -> DataFrame:
+        child, key = reference
+        return orphans(tables, child, key).select(
+            *row_identity(TABLES[child]), F.lit(key.name).alias("column_name"), F.col(key.name).alias("missing_id")
         )
-        for table in _present(tables)
-        for key in table.foreign_keys
-        if key.parent in tables
-    )
+
+    references = [(table.name, key) for table in _present(tables) for key in table.foreign_keys if key.parent in tables]
+    return union_all(in_parallel(spark, violations, references).values())
 
 
 def orphan_appointments(spark: SparkSession, source: Source) -> DataFrame:

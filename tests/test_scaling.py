@@ -10,7 +10,7 @@ from ambula.jobs import JOBS
 from ambula.operators.intervals import FOREVER, count_enclosures
 from ambula.operators.joins import having, lookup
 from ambula.operators.lifetimes import flag_taken_slots
-from ambula.operators.skew import CALM_ROWS_SETTING
+from ambula.operators.skew import CALM_ROWS_SETTING, JOIN_ROWS_SETTING
 from ambula.plans.exchange.publishing import publish_to_catalog
 from ambula.scratch import materialize, shared_folder, workspace
 from ambula.sources.inbox import REQUEST_FIELDS, new_messages
@@ -69,6 +69,27 @@ def test_calm_keys_take_a_single_shuffle(spark, sample, plan, job):
     assert len(re.findall(r"\bExchange ", plan(JOBS[job](spark, sample)))) == 1
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("job", ["foreign_key_violations", "orphan_appointments"])
+def test_orphans_of_large_parents_with_crowded_keys(spark, cramped, job):
+    result = JOBS[job](session_with(spark, {JOIN_ROWS_SETTING: 10, CALM_ROWS_SETTING: 3}), cramped)
+    assert bag(result) == stated_result(cramped, job)
+
+
+@pytest.mark.background
+def test_no_task_sorts_more_than_its_share_of_references(spark):
+    session = session_with(spark, NO_BROADCAST | {JOIN_ROWS_SETTING: 1_000})
+    tables = {
+        "appointment": session.range(0, 2_000, 1, 1).toDF("appt_id"),
+        "billing": session.range(0, 20_000, 1, 2).selectExpr("id AS bill_id", "id AS appt_id"),
+    }
+
+    tasks = bag(JOBS["foreign_key_violations"](session, tables).selectExpr("spark_partition_id()"))
+
+    assert tasks.total() == 18_000
+    assert max(tasks.values()) <= 1_000
+
+
 def test_a_frequent_key_is_split_even_when_it_meets_a_grouped_table(spark, plan):
     small_limits = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -1,7 +1,9 @@
 """A batch of requests leaves the same tables, refusals and audit log as the same requests one at a time."""
 
 import json
+import re
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -12,10 +14,10 @@ from ambula.operators.reissue import WALK_ROWS_SETTING
 from ambula.plans.requests.additions import add_bills, add_medications, add_patients, assign_rooms
 from ambula.plans.requests.bill_edits import mark_bills_paid, replay_bill_requests
 from ambula.plans.requests.deletions import delete_appointments, delete_bills, delete_medications
-from ambula.plans.requests.replay import continue_audit_log, replay_all_requests
+from ambula.plans.requests.replay import continue_audit_log, replay_all_requests, replay_job
 from ambula.plans.requests.resubmissions import double_submissions
 from ambula.schema import AUDIT_TABLE, STORED_TABLES
-from ambula.sources.inbox import REQUEST_FIELDS
+from ambula.sources.inbox import REQUEST_FIELDS, of_kind
 from ambula.sources.snapshot import open_snapshot
 from tests.support.front_desk import FrontDesk, in_order
 from tests.support.random_practice import random_practice
@@ -158,6 +160,24 @@ def test_the_id_of_a_deleted_row_is_given_out_again(spark, folder, output, walk_
     assert open_snapshot(spark, output).version == (1 if walk_rows == 1000 else 2)
 
 
+def test_a_kind_of_request_is_read_alone_and_errors_are_read_without_a_join(spark, folder, output):
+    job, plans = replay_job("no_past"), []
+
+    def decide(draft, batch):
+        decision = job.decide(draft, batch)
+        for rows in (of_kind(batch, "add_room"), decision.outcomes.select("seq", "error")):
+            plans.extend(spark.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first())
+        return decision
+
+    source = folder(inbox=[request(1, "add_patient", full_name="Ana"), request(2, "add_room", room_name="Hall")])
+
+    outcomes = replace(job, decide=decide).outcomes(spark, source, output)
+
+    assert sorted(tuples(outcomes, "action", "new_id")) == [("add_patient", 1), ("add_room", 1)]
+    assert re.search("PartitionFilters: .*add_room", plans[0])
+    assert "Join" not in plans[1]
+
+
 def test_an_existing_audit_log_is_continued_once(spark, folder, output):
     payment = request(5, "mark_bill_paid", bill_id=7)
     source = folder(billing=[BILL], inbox=[payment], followup=[payment, request(2, "delete_bill", bill_id=8)])

@@ -130,6 +130,33 @@ def test_overlapping_pairs(spark):
     assert bag(pairs, "one.id", "other.id") == Counter((a[0], b[0]) for a, b in combinations(rows, 2) if overlap(a, b))
 
 
+@pytest.mark.parametrize("calm_rows", [1000, 150])
+def test_pairs_span_blocks_and_keep_copies_but_never_hold_nulls(spark, calm_rows):
+    session = spark.newSession()
+    session.conf.set(CALM_ROWS_SETTING, calm_rows)
+    far_apart = [(400, 1, 1000 * HOUR, 2000 * HOUR), (401, 1, 1500 * HOUR, 1500 * HOUR), (402, 1, 1900 * HOUR, 2**42)]
+    rows = sorted([*random_intervals(3), *random_intervals(3)[::7], *far_apart])
+    incomplete = [(500, None, 0, HOUR), (501, None, 0, HOUR), (502, 1, None, HOUR), (503, 1, 0, None)]
+
+    pairs = overlapping_pairs(frame(session, rows + incomplete, INTERVAL), "key", "id")
+
+    expected = Counter((a[0], b[0]) for a, b in combinations(rows, 2) if a != b and overlap(a, b))
+    assert expected[400, 401] == expected[400, 402] == 1
+    assert bag(pairs, "one.id", "other.id") == expected
+
+
+@pytest.mark.parametrize("calm_rows", [1000, 150])
+def test_intervals_that_overlap_nothing_are_not_filed_for_pairing(spark, calm_rows):
+    session = spark.newSession()
+    session.conf.set(CALM_ROWS_SETTING, calm_rows)
+    rows = [(hour, 1, hour * HOUR, hour * HOUR + 1) for hour in range(500)] + [(500, 1, 7 * HOUR, 8 * HOUR)]
+
+    pairs = overlapping_pairs(materialize(frame(session, rows, INTERVAL)), "key", "id")
+
+    assert tuples(pairs, "one.id", "other.id") == [(7, 500)]
+    assert sorted(tuples(session.read.parquet(*pairs.inputFiles()), "id")) == [(7,), (500,)]
+
+
 @pytest.mark.parametrize("calm_rows", [1000, 200])
 def test_overlap_join_and_flags(spark, calm_rows):
     session = spark.newSession()
